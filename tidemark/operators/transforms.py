@@ -71,8 +71,8 @@ def longest_run(df: DataFrame, col: str, keys=SERIES, idx: str = "pidx") -> Data
     wr = Window.partitionBy(*keys, "_grp")
     present = present.withColumn("run_len", F.count("*").over(wr))
     best = F.max(F.struct("run_len", "_grp")).over(Window.partitionBy(*keys))
-    kept = present.filter(F.struct("run_len", "_grp") == best)
-    return kept.withColumn("pos", F.row_number().over(_w(keys, idx))).drop("_grp")
+    kept = present.withColumn("_best", best).filter(F.struct("run_len", "_grp") == F.col("_best"))
+    return kept.withColumn("pos", F.row_number().over(_w(keys, idx))).drop("_grp", "_best")
 
 
 def difference(value: str, d: int, D: int, season, keys=SERIES, idx: str = "pidx",
