@@ -50,14 +50,23 @@ def gram(df: DataFrame, keys: list[str], cols: list[str], center: bool = True) -
     return red.select(*keys, "n", "means", cross.alias("cross"))
 
 
-def _solve_rows(pdf: pd.DataFrame, ny: int, intercept: bool) -> dict:
-    """Solve every Gram row of ``pdf``; returns column arrays for the model table."""
+def _solve_rows(pdf: pd.DataFrame, ny: int, intercept: bool, used: str | None = None) -> dict:
+    """Solve every Gram row of ``pdf``; returns column arrays for the model table.
+
+    With ``used``, that column gives how many of the leading regressors each
+    row's model keeps (nested designs sharing one Gram aggregation).
+    """
     out = {"k": [], "coef": [], "se": [], "cov": [], "rss": [], "tss": [], "r2": [], "sigma2": [],
            "resid_cov": [], "status": []}
-    for n, means, cross in zip(pdf["n"], pdf["means"], pdf["cross"]):
+    nused = pdf[used] if used else [None] * len(pdf)
+    for n, means, cross, nu in zip(pdf["n"], pdf["means"], pdf["cross"], nused):
         means = np.asarray(means, dtype=float)
         m = len(means)
         C = np.asarray(cross, dtype=float).reshape(m, m)
+        if nu is not None:
+            m = ny + int(nu)
+            C = C[:m, :m]
+            means = means[:m]
         nx = m - ny
         k = nx + (1 if intercept else 0)
         Cyy, Cxy, Cxx = C[:ny, :ny], C[ny:, :ny], C[ny:, ny:]
@@ -131,7 +140,8 @@ MODEL_FIELDS = [
 ]
 
 
-def solve_gram(g: DataFrame, keys: list[str], ny: int = 1, intercept: bool = True) -> DataFrame:
+def solve_gram(g: DataFrame, keys: list[str], ny: int = 1, intercept: bool = True,
+               used: str | None = None) -> DataFrame:
     """Turn Gram rows into model rows. ``coef`` is equation-major for several responses.
 
     For ``ny`` responses, ``coef`` and ``se`` hold ``ny`` blocks of ``k``
@@ -144,7 +154,7 @@ def solve_gram(g: DataFrame, keys: list[str], ny: int = 1, intercept: bool = Tru
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            res = _solve_rows(pdf, ny, intercept)
+            res = _solve_rows(pdf, ny, intercept, used)
             o = pdf[keys].copy()
             o["n"] = pdf["n"].astype("int64")
             for c in ("k", "coef", "se", "cov", "rss", "tss", "r2", "sigma2", "resid_cov", "status"):
