@@ -49,8 +49,8 @@ def test_ols_matches_numpy(spark):
         x1, x2 = rng.normal(size=50), rng.normal(size=50)
         y = 1.0 + 2.0 * x1 - 0.5 * x2 + rng.normal(size=50)
         rows += [(k, float(a), float(b), float(c)) for a, b, c in zip(y, x1, x2)]
-    df = spark.createDataFrame(rows, "k long, y double, x1 double, x2 double")
-    m = {r.k: r for r in regression.ols(df, ["k"], "y", ["x1", "x2"]).collect()}
+    df = spark.createDataFrame(rows, "key long, y double, x1 double, x2 double")
+    m = {r.key: r for r in regression.ols(df, ["key"], "y", ["x1", "x2"]).collect()}
     for k in (1, 2):
         sub = [r for r in rows if r[0] == k]
         X = np.column_stack([np.ones(50), [r[2] for r in sub], [r[3] for r in sub]])
@@ -63,8 +63,9 @@ def test_ols_matches_numpy(spark):
 
 
 def test_ols_singular_design_reports_status(spark):
-    df = spark.createDataFrame([(1, float(i), 1.0, 2.0) for i in range(10)], "k long, y double, x1 double, x2 double")
-    assert regression.ols(df, ["k"], "y", ["x1", "x2"]).first().status == "singular"
+    df = spark.createDataFrame([(1, float(i), 1.0, 2.0) for i in range(10)],
+                               "key long, y double, x1 double, x2 double")
+    assert regression.ols(df, ["key"], "y", ["x1", "x2"]).first().status == "singular"
 
 
 def test_daily_returns_drop_copies_and_bad_close(spark):
@@ -91,7 +92,8 @@ def test_clean_trades_quarantine_reasons(spark):
             (4, 0, t0, 1000.0, 5, "A", None, t0), (5, 0, t0, 99.0, 5, "A", "T", t0)]
     ticks = spark.createDataFrame(rows, "tick_id long, instrument_id long, ts timestamp, price double, size int, "
                                         "venue string, cond string, received_at timestamp")
-    reasons = sorted((r.tick_id, r.reason) for r in intraday.classify_ticks(ticks).collect())
+    reasons = sorted(((r.tick_id, r.reason) for r in intraday.classify_ticks(ticks).collect()),
+                     key=lambda t: (t[0], t[1] or ""))
     assert reasons == [(1, None), (1, "repeat"), (2, "cancelled"), (3, "no_price"), (4, "bad_print"), (5, None)]
     assert sorted(r.tick_id for r in intraday.clean_trades(ticks).collect()) == [1, 5]
 

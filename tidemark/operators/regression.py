@@ -147,6 +147,9 @@ def solve_gram(g: DataFrame, keys: list[str], ny: int = 1, intercept: bool = Tru
     For ``ny`` responses, ``coef`` and ``se`` hold ``ny`` blocks of ``k``
     values and ``resid_cov`` the ny x ny residual cross-product matrix.
     """
+    clash = set(keys) & {f.name for f in MODEL_FIELDS}
+    if clash:
+        raise ValueError(f"key columns clash with model fields: {sorted(clash)}")
     key_fields = [f for f in g.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + MODEL_FIELDS)
 
