@@ -15,6 +15,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into the session's shuffle partition count.
+
+    Model fits are CPU-bound on a few kilobytes per group. An explicit
+    partition count keeps adaptive execution from coalescing those small
+    shuffle partitions into one task, so the fits run in parallel; the
+    grouped map that follows reuses this partitioning without a new shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def per_series(df: DataFrame, keys: list[str], order: str, cols: list[str],
                fn: Callable[[pd.DataFrame], list[dict]], schema: str) -> DataFrame:
     """Apply ``fn`` to each key's rows sorted by ``order``; ``fn`` returns output rows as dicts."""
@@ -25,5 +37,5 @@ def per_series(df: DataFrame, keys: list[str], order: str, cols: list[str],
         rows = fn(pdf) or []
         return pd.DataFrame(rows, columns=names)
 
-    return df.select(*keys, order, *[c for c in cols if c not in keys and c != order]) \
-        .groupBy(*keys).applyInPandas(run, schema)
+    staged = df.select(*keys, order, *[c for c in cols if c not in keys and c != order])
+    return spread(staged, keys).groupBy(*keys).applyInPandas(run, schema)

@@ -75,6 +75,19 @@ def longest_run(df: DataFrame, col: str, keys=SERIES, idx: str = "pidx") -> Data
     return kept.withColumn("pos", F.row_number().over(_w(keys, idx))).drop("_grp", "_best")
 
 
+def final_run(df: DataFrame, col: str, keys=SERIES, idx: str = "pidx") -> DataFrame:
+    """Rows of the run of consecutive non-null ``col`` that ends at each series' last non-null value.
+
+    Adds ``pos`` and ``run_len`` like :func:`longest_run`.
+    """
+    present = df.filter(F.col(col).isNotNull())
+    present = present.withColumn("_grp", F.col(idx) - F.row_number().over(_w(keys, idx)))
+    last = F.max(F.struct(idx, "_grp")).over(Window.partitionBy(*keys))["_grp"]
+    kept = present.withColumn("_last", last).filter(F.col("_grp") == F.col("_last")).drop("_last")
+    kept = kept.withColumn("run_len", F.count("*").over(Window.partitionBy(*keys)))
+    return kept.withColumn("pos", F.row_number().over(_w(keys, idx))).drop("_grp")
+
+
 def difference(value: str, d: int, D: int, season, keys=SERIES, idx: str = "pidx",
                max_season: int = 52) -> Column:
     """``(1 - L)^d (1 - L^s)^D v`` in calendar periods; null if a needed period is absent.

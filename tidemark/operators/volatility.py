@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import kernels as K
+from tidemark.operators.series_map import spread
 
 GARCH_SCHEMA = ("instrument_id bigint, n bigint, mu double, omega double, alpha double, beta double, "
                 "persistence double, long_run_var double, half_life double, loglik double, aic double, "
@@ -26,6 +27,10 @@ ASYM_SCHEMA = ("instrument_id bigint, model string, mu double, omega double, alp
                "beta double, persistence double, loglik double, aic double")
 
 
+def _by_instrument(rets: DataFrame) -> DataFrame:
+    return spread(rets.select("instrument_id", "day", "log_return"), ["instrument_id"])
+
+
 def _garch_row(iid, r) -> dict:
     n = len(r)
     try:
@@ -52,7 +57,7 @@ def fit_garch(rets: DataFrame, min_n: int = 500) -> DataFrame:
             return pd.DataFrame(columns=cols)
         return pd.DataFrame([_garch_row(int(pdf["instrument_id"].iloc[0]), r)], columns=cols)
 
-    return rets.select("instrument_id", "day", "log_return").groupBy("instrument_id").applyInPandas(fit, GARCH_SCHEMA)
+    return _by_instrument(rets).groupBy("instrument_id").applyInPandas(fit, GARCH_SCHEMA)
 
 
 def garch_paths(rets: DataFrame, min_n: int = 500) -> DataFrame:
@@ -71,7 +76,7 @@ def garch_paths(rets: DataFrame, min_n: int = 500) -> DataFrame:
         return pd.DataFrame({"instrument_id": pdf["instrument_id"].to_numpy(), "day": pdf["day"].to_numpy(),
                              "log_return": r, "sigma": sig, "z": (r - fit["mu"]) / sig})
 
-    return rets.select("instrument_id", "day", "log_return").groupBy("instrument_id").applyInPandas(run, PATH_SCHEMA)
+    return _by_instrument(rets).groupBy("instrument_id").applyInPandas(run, PATH_SCHEMA)
 
 
 def fit_asymmetric(rets: DataFrame, min_n: int = 500) -> DataFrame:
@@ -93,7 +98,7 @@ def fit_asymmetric(rets: DataFrame, min_n: int = 500) -> DataFrame:
                          "aic": -2 * fit["loglik"] + 10})
         return pd.DataFrame(rows, columns=cols)
 
-    return rets.select("instrument_id", "day", "log_return").groupBy("instrument_id").applyInPandas(run, ASYM_SCHEMA)
+    return _by_instrument(rets).groupBy("instrument_id").applyInPandas(run, ASYM_SCHEMA)
 
 
 def garch_var_breaches(paths: DataFrame, z_alpha: float = -2.326348) -> DataFrame:
