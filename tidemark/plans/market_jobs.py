@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import kernels as K
+from tidemark.operators.series_map import per_series
+
 from tidemark.operators import intraday as ti
 from tidemark.operators import returns as rt
 from tidemark.operators import volatility as vol
@@ -90,3 +97,103 @@ def asymmetric_volatility_fit(spark: SparkSession, root: str) -> DataFrame:
 def garch_var_backtest(spark: SparkSession, root: str) -> DataFrame:
     paths = vol.garch_paths(_returns(spark, root))
     return rt.var_backtest_summary(vol.garch_var_breaches(paths), 0.01)
+
+
+# --------------------------------------------------------------------------
+# Leverage effect and dynamic correlation
+# --------------------------------------------------------------------------
+
+def leverage_curve(spark: SparkSession, root: str, width: float = 0.5, max_z: float = 4.0) -> DataFrame:
+    """Mean next-day squared return by bins of today's standardized return, with a kernel-smoothed curve.
+
+    Bins are ``width`` standard deviations of the instrument's returns,
+    clipped at ``max_z``; the smoothed value averages the five nearest bins
+    with Gaussian weights, weighted by their counts. All built-in
+    aggregates and windows: one shuffle by instrument for the lead, one
+    aggregation by (instrument, bin).
+    """
+    r = _returns(spark, root)
+    w = Window.partitionBy("instrument_id").orderBy("day")
+    r = r.withColumn("next_sq", F.lead("log_return").over(w) ** 2) \
+        .withColumn("sd", F.stddev("log_return").over(Window.partitionBy("instrument_id")))
+    r = r.filter(F.col("next_sq").isNotNull() & (F.col("sd") > 0))
+    z = F.greatest(F.lit(-max_z), F.least(F.lit(max_z - 1e-9), F.col("log_return") / F.col("sd")))
+    b = r.withColumn("bin", F.floor(z / width).cast("int"))
+    g = b.groupBy("instrument_id", "bin").agg(F.count("*").alias("n"), F.avg("log_return").alias("mean_return"),
+                                              F.avg("next_sq").alias("mean_next_sq"))
+    wb = Window.partitionBy("instrument_id").orderBy("bin")
+    num, den = None, None
+    for k in range(-2, 3):
+        wt = math.exp(-0.5 * k * k)
+        nk = F.coalesce(F.lead("n", k).over(wb) if k > 0 else (F.lag("n", -k).over(wb) if k < 0 else F.col("n")),
+                        F.lit(0))
+        mk = F.coalesce(F.lead("mean_next_sq", k).over(wb) if k > 0 else
+                        (F.lag("mean_next_sq", -k).over(wb) if k < 0 else F.col("mean_next_sq")), F.lit(0.0))
+        term_n, term_d = F.lit(wt) * nk * mk, F.lit(wt) * nk
+        num = term_n if num is None else num + term_n
+        den = term_d if den is None else den + term_d
+    return g.select("instrument_id", "bin", ((F.col("bin") + 0.5) * width).alias("z_mid"), "n", "mean_return",
+                    "mean_next_sq", (num / den).alias("smoothed_next_sq"))
+
+
+def _broad_index(spark: SparkSession, root: str) -> DataFrame:
+    """The broad market index: kind ``index`` with the shared symbol (smallest id if listed twice)."""
+    inst = read_table(spark, root, "instruments")
+    return inst.filter((F.col("kind") == "index") & (F.trim(F.col("symbol")) == "BRX500")) \
+        .agg(F.min("instrument_id").alias("instrument_id"))
+
+
+def dcc_path(z1: np.ndarray, z2: np.ndarray, a: float, b: float):
+    """Correlation path and Gaussian log-likelihood of a bivariate DCC(1,1) on standardized residuals."""
+    qbar = np.array([np.mean(z1 * z1), np.mean(z2 * z2), np.mean(z1 * z2)])
+    out = []
+    for u, qb in zip((z1 * z1, z2 * z2, z1 * z2), qbar):
+        out.append(K.linear_recurrence((1 - a - b) * qb + a * u[:-1], b, qb))
+    q11, q22, q12 = out
+    rho = np.clip(q12 / np.sqrt(q11 * q22), -0.999999, 0.999999)
+    det = 1 - rho ** 2
+    ll = -0.5 * np.sum(np.log(det) + (z1 ** 2 + z2 ** 2 - 2 * rho * z1 * z2) / det - z1 ** 2 - z2 ** 2)
+    return rho, float(ll)
+
+
+def dynamic_correlation(spark: SparkSession, root: str, min_n: int = 500) -> DataFrame:
+    """Daily DCC(1,1) correlation of each equity with the broad index, from GARCH(1,1) standardized residuals.
+
+    The index's residual path is one instrument's calendar (bounded), so it
+    is joined to every equity's path with a broadcast after a size check;
+    each equity's DCC is then fitted in its own group.
+    """
+    paths = vol.garch_paths(_returns(spark, root), min_n)
+    idx = _broad_index(spark, root)
+    inst = read_table(spark, root, "instruments").filter(F.col("kind") == "equity").select("instrument_id")
+    index_path = paths.join(idx, "instrument_id").select("day", F.col("z").alias("z_index"))
+    eq = paths.join(inst, "instrument_id").select("instrument_id", "day", "z")
+    days = index_path.count()
+    side = F.broadcast(index_path) if days <= MAX_BROADCAST_DAYS else index_path
+    pairs = eq.join(side, "day")
+
+    def fn(pdf):
+        z1, z2 = pdf["z"].to_numpy(float), pdf["z_index"].to_numpy(float)
+        if len(z1) < 50:
+            return []
+
+        def nll(u):
+            a, b = 1 / (1 + math.exp(-u[0])), 1 / (1 + math.exp(-u[1]))
+            if a + b >= 0.999:
+                return 1e12
+            return -dcc_path(z1, z2, a, b)[1]
+
+        u, _ = K.nelder_mead(nll, np.array([-3.0, 2.0]), step=0.5, tol=1e-10, max_iter=800, restarts=1)
+        a, b = 1 / (1 + math.exp(-u[0])), 1 / (1 + math.exp(-u[1]))
+        rho, ll = dcc_path(z1, z2, a, b)
+        iid = int(pdf["instrument_id"].iloc[0])
+        return [{"instrument_id": iid, "day": d, "correlation": float(r), "dcc_a": a, "dcc_b": b, "loglik": ll}
+                for d, r in zip(pdf["day"], rho)]
+
+    return per_series(pairs, ["instrument_id"], "day", ["z", "z_index"], fn,
+                      "instrument_id bigint, day date, correlation double, dcc_a double, dcc_b double, "
+                      "loglik double")
+
+
+# One instrument's trading days over the longest possible history; the index side is never larger.
+MAX_BROADCAST_DAYS = 50_000

@@ -9,6 +9,7 @@ forecasts are computed from the small model rows in ``mapInPandas``.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -438,3 +439,200 @@ def equilibrium_error(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     ys = yield_system(spark, root)
     return ys.join(beta, R).select("region_code", F.col("quarter").alias("ts"), "beta_short",
                                    (F.col("y10") + F.col("beta_short") * F.col("b3")).alias("z"))
+
+
+# --------------------------------------------------------------------------
+# Bootstrap bands, the full VAR workflow, and the error-correction model
+# --------------------------------------------------------------------------
+
+def _system_arrays(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators.model_search import series_arrays
+    return series_arrays(macro_system(spark, root), R, "qidx", VARS)
+
+
+def _bootstrap_rows(arrays: DataFrame, reps: int, chunks: int, H: int, p_col: str | None, p: int) -> DataFrame:
+    """Replicate IRFs: one row per (region, chunk) fitted in parallel, exploded to long rows."""
+    from tidemark.functions import var as V
+    from tidemark.operators.series_map import spread
+    per = -(-reps // chunks)
+    staged = arrays.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"))
+    staged = spread(staged, [*R, "chunk"])
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(getattr(r, v), dtype=float) for v in VARS])
+                lag = int(getattr(r, p_col)) if p_col else p
+                n_here = min(per, reps - r.chunk * per)
+                if n_here <= 0 or len(Y) < lag + 10:
+                    continue
+                seed = zlib.crc32(f"{r.region_code}:{int(r.chunk)}".encode())
+                irfs = V.bootstrap_irfs(Y, lag, H, n_here, seed)
+                for b in range(n_here):
+                    for h in range(H + 1):
+                        for i, resp in enumerate(VARS):
+                            for j, shock in enumerate(VARS):
+                                out.append((r.region_code, h, resp, shock, float(irfs[b, h, i, j])))
+            yield pd.DataFrame(out, columns=["region_code", "h", "response", "shock", "value"])
+
+    return staged.mapInPandas(run, "region_code string, h int, response string, shock string, value double")
+
+
+def _point_irfs(arrays: DataFrame, H: int, p_col: str | None, p: int) -> DataFrame:
+    from tidemark.functions import var as V
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(getattr(r, v), dtype=float) for v in VARS])
+                lag = int(getattr(r, p_col)) if p_col else p
+                if len(Y) < lag + 10:
+                    continue
+                _, A, Sig, _ = V.var_ols(Y, lag)
+                irf = V.orth_irf(A, Sig, H)
+                for h in range(H + 1):
+                    for i, resp in enumerate(VARS):
+                        for j, shock in enumerate(VARS):
+                            out.append((r.region_code, lag, h, resp, shock, float(irf[h, i, j])))
+            yield pd.DataFrame(out, columns=["region_code", "p", "h", "response", "shock", "irf"])
+
+    return arrays.mapInPandas(run, "region_code string, p int, h int, response string, shock string, irf double")
+
+
+def _bands(point: DataFrame, boot: DataFrame) -> DataFrame:
+    keys = [*R, "h", "response", "shock"]
+    q = boot.groupBy(*keys).agg(F.percentile("value", F.array(F.lit(0.16), F.lit(0.84))).alias("_q"),
+                                F.count("value").alias("reps"))
+    return point.join(q, keys).select(*keys, "p", "irf", F.col("_q")[0].alias("lo_16"),
+                                      F.col("_q")[1].alias("hi_84"), "reps")
+
+
+def var_irf_bands(spark: SparkSession, root: str, p: int = 2, H: int = 20, reps: int = 500,
+                  chunks: int = 10) -> DataFrame:
+    """Residual-bootstrap 16/84% bands of each region's orthogonalized VAR(2) responses.
+
+    Replicates are fanned out as (region, chunk) rows so they run in
+    parallel; the percentiles are exact aggregates over the replicates of
+    each (region, horizon, response, shock), a group bounded by ``reps``.
+    """
+    arrays = _system_arrays(spark, root)
+    return _bands(_point_irfs(arrays, H, None, p), _bootstrap_rows(arrays, reps, chunks, H, None, p))
+
+
+def macro_var_analysis(spark: SparkSession, root: str, max_p: int = 8, H: int = 20, reps: int = 500,
+                       chunks: int = 10) -> DataFrame:
+    """Per region: lag order by BIC (1..8, common sample), VAR fit, orthogonalized responses and bootstrap bands."""
+    from tidemark.functions import var as V
+    arrays = _system_arrays(spark, root)
+
+    def choose(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(getattr(r, v), dtype=float) for v in VARS])
+                if len(Y) < max_p + 20:
+                    continue
+                bics = [V.var_bic(Y, lag, max_p) for lag in range(1, max_p + 1)]
+                out.append((r.region_code, int(np.argmin(bics)) + 1))
+            yield pd.DataFrame(out, columns=["region_code", "p_bic"])
+
+    chosen = arrays.mapInPandas(choose, "region_code string, p_bic int")
+    arrays = arrays.join(chosen, R)
+    return _bands(_point_irfs(arrays, H, "p_bic", 0), _bootstrap_rows(arrays, reps, chunks, H, "p_bic", 0))
+
+
+def vecm_fit_forecast(spark: SparkSession, root: str, k: int = 7, h: int = 40) -> DataFrame:
+    """Rank-one VECM of the quarterly yield pair per region: beta, adjustment speeds and level forecasts."""
+    from tidemark.functions import var as V
+    from tidemark.operators.model_search import series_arrays
+    arrays = series_arrays(yield_system(spark, root), R, "qidx", ["quarter", "y10", "b3"])
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
+                if len(Y) < k + 20:
+                    continue
+                fit = V.vecm_fit(Y, k)
+                fc = V.vecm_forecast(Y, fit, h)
+                last = pd.Timestamp(r.quarter[-1])
+                g1 = fit["gammas"][0]
+                for j in range(h):
+                    out.append((r.region_code, j + 1, (last + pd.DateOffset(months=3 * (j + 1))).date(),
+                                float(fc[j, 0]), float(fc[j, 1]), float(fit["beta"][1]), float(fit["alpha"][0]),
+                                float(fit["alpha"][1]), float(g1[0, 0]), float(g1[0, 1]), float(g1[1, 0]),
+                                float(g1[1, 1]), int(fit["nobs"])))
+            yield pd.DataFrame(out, columns=["region_code", "h", "ts", "y10", "b3", "beta_short", "alpha_long",
+                                             "alpha_short", "gamma1_ll", "gamma1_ls", "gamma1_sl", "gamma1_ss",
+                                             "nobs"])
+
+    return arrays.mapInPandas(run, "region_code string, h int, ts date, y10 double, b3 double, beta_short double, "
+                                   "alpha_long double, alpha_short double, gamma1_ll double, gamma1_ls double, "
+                                   "gamma1_sl double, gamma1_ss double, nobs int")
+
+
+# --------------------------------------------------------------------------
+# Mixed-frequency nowcast
+# --------------------------------------------------------------------------
+
+def gdp_nowcast(spark: SparkSession, root: str, min_quarters: int = 20) -> DataFrame:
+    """Monthly nowcast of quarterly GDP growth per region from a one-factor mixed-frequency model.
+
+    The monthly factor is the first principal component of standardized
+    industrial-production growth and unemployment changes. GDP growth
+    (400 dln, quarterly) is regressed on the quarterly average of the factor
+    over complete quarters; in each month the current quarter is nowcast
+    from the average of the factor over the months observed so far in it.
+    One grouped map per region; the monthly and quarterly series of a region
+    are bounded by its calendar.
+    """
+    p = panel(spark, root, concepts=["indprod", "unemployment", "gdp_real"])
+    w = Window.partitionBy("series_id").orderBy("pidx")
+    adj = F.lag("pidx").over(w) == F.col("pidx") - 1
+    ind = F.when(adj & (F.col("value") > 0) & (F.lag("value").over(w) > 0),
+                 100.0 * (F.log("value") - F.log(F.lag("value").over(w))))
+    ch = F.when(adj, F.col("value") - F.lag("value").over(w))
+    gr = F.when(adj & (F.col("value") > 0) & (F.lag("value").over(w) > 0),
+                400.0 * (F.log("value") - F.log(F.lag("value").over(w))))
+    x = p.withColumn("x", F.when(F.col("concept") == "indprod", ind)
+                     .when(F.col("concept") == "unemployment", ch).otherwise(gr))
+    rows = x.filter(F.col("x").isNotNull()).select("region_code", "concept", "ts", "x")
+
+    def fn(pdf):
+        reg = pdf["region_code"].iloc[0]
+        wide = pdf.pivot_table(index="ts", columns="concept", values="x", aggfunc="first")
+        if not {"indprod", "unemployment", "gdp_real"} <= set(wide.columns):
+            return []
+        monthly = wide[["indprod", "unemployment"]].dropna()
+        if len(monthly) < 3 * min_quarters:
+            return []
+        z = (monthly - monthly.mean()) / monthly.std(ddof=1)
+        vals, vecs = np.linalg.eigh(np.cov(z.to_numpy().T))
+        load = vecs[:, -1] * (1 if vecs[0, -1] >= 0 else -1)  # sign: rising production raises the factor
+        f = pd.Series(z.to_numpy() @ load, index=pd.to_datetime(monthly.index))
+        q = f.groupby(f.index.to_period("Q"))
+        fq = q.mean()[q.count() == 3]
+        g = wide["gdp_real"].dropna()
+        g.index = pd.to_datetime(g.index).to_period("Q")
+        both = pd.concat([fq.rename("f"), g.rename("g")], axis=1).dropna()
+        if len(both) < min_quarters:
+            return []
+        X = np.column_stack([np.ones(len(both)), both["f"].to_numpy()])
+        b, *_ = np.linalg.lstsq(X, both["g"].to_numpy(), rcond=None)
+        out = []
+        for quarter, grp in q:
+            running = grp.expanding().mean()
+            actual = g.get(quarter, np.nan)
+            for k, (ts, fv, avg) in enumerate(zip(grp.index, grp.to_numpy(), running.to_numpy())):
+                out.append({"region_code": reg, "ts": ts.date(), "quarter": quarter.start_time.date(),
+                            "months_in": k + 1, "factor": float(fv), "nowcast": float(b[0] + b[1] * avg),
+                            "actual": None if pd.isna(actual) else float(actual),
+                            "intercept": float(b[0]), "slope": float(b[1])})
+        return out
+
+    return per_series(rows, ["region_code"], "ts", ["concept", "x"], fn,
+                      "region_code string, ts date, quarter date, months_in int, factor double, nowcast double, "
+                      "actual double, intercept double, slope double")
