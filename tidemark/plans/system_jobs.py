@@ -410,7 +410,12 @@ def johansen_trace(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
             out = []
             for _, r in pdf.iterrows():
                 T = int(r["n"])
-                lam, _ = _johansen_solve(T, r["means"], r["cross"])
+                try:
+                    lam, _ = _johansen_solve(T, r["means"], r["cross"])
+                except np.linalg.LinAlgError:
+                    continue
+                if not all(0.0 <= x < 1.0 for x in lam):
+                    continue  # a degenerate sample: no valid canonical correlations
                 traces = [-T * sum(math.log(1 - x) for x in lam[rr:]) for rr in range(2)]
                 rank = next((rr for rr in range(2) if traces[rr] <= cv[rr]), 2)
                 for rr in range(2):
@@ -491,7 +496,10 @@ def _point_irfs(arrays: DataFrame, H: int, p_col: str | None, p: int) -> DataFra
                 if len(Y) < lag + 10:
                     continue
                 _, A, Sig, _ = V.var_ols(Y, lag)
-                irf = V.orth_irf(A, Sig, H)
+                try:
+                    irf = V.orth_irf(A, Sig, H)
+                except np.linalg.LinAlgError:
+                    continue  # residual covariance not positive definite: too few rows for this lag order
                 for h in range(H + 1):
                     for i, resp in enumerate(VARS):
                         for j, shock in enumerate(VARS):
@@ -535,6 +543,7 @@ def macro_var_analysis(spark: SparkSession, root: str, max_p: int = 8, H: int =
                 if len(Y) < max_p + 20:
                     continue
                 bics = [V.var_bic(Y, lag, max_p) for lag in range(1, max_p + 1)]
+                bics = [b if np.isfinite(b) else np.inf for b in bics]
                 out.append((r.region_code, int(np.argmin(bics)) + 1))
             yield pd.DataFrame(out, columns=["region_code", "p_bic"])
 
