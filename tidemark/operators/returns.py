@@ -19,6 +19,17 @@ from tidemark.operators.regression import ols
 INST = ["instrument_id"]
 
 
+# Reference SQL (DuckDB, tables as views by name) for daily_returns, used to test the DataFrame plan.
+DAILY_RETURNS_SQL = """
+WITH bars AS (
+    SELECT DISTINCT instrument_id, day, close FROM daily_bars WHERE close IS NOT NULL AND close > 0)
+SELECT instrument_id, day, close,
+       100 * (ln(close) - ln(lag(close) OVER w)) AS log_return,
+       CAST(day - lag(day) OVER w AS INTEGER) AS gap_days
+FROM bars WINDOW w AS (PARTITION BY instrument_id ORDER BY day)
+"""
+
+
 def daily_returns(bars: DataFrame) -> DataFrame:
     """One row per (instrument, day) with a positive close; percent log return and gap in days.
 

@@ -35,6 +35,25 @@ def merge_release_batches(spark: SparkSession, root: str, store: str | None = No
                                      read_table(spark, root, "series"), store)
 
 
+# Reference SQL (DuckDB, tables as views by name) for series_catalog.
+SERIES_CATALOG_SQL = """
+WITH usable AS (
+    SELECT DISTINCT series_id, ts FROM observations WHERE value IS NOT NULL AND NOT isnan(value)),
+spans AS (
+    SELECT series_id, count(*) AS n_obs, min(ts) AS first_ts, max(ts) AS last_ts FROM usable GROUP BY series_id),
+releases AS (
+    SELECT series_id, max(released_at) AS last_released_at FROM observations GROUP BY series_id)
+SELECT s.series_id, s.code, s.concept, s.frequency, s.units, coalesce(a.n_obs, 0) AS n_obs, a.first_ts, a.last_ts,
+       CASE WHEN a.n_obs IS NULL THEN 0
+            ELSE (CASE s.frequency WHEN 'M' THEN date_diff('month', a.first_ts, a.last_ts)
+                                   WHEN 'Q' THEN date_diff('month', a.first_ts, a.last_ts) // 3
+                                   ELSE date_diff('day', a.first_ts, a.last_ts) // 7 END) + 1 - a.n_obs
+       END AS n_missing,
+       r.last_released_at
+FROM series s LEFT JOIN spans a USING (series_id) LEFT JOIN releases r USING (series_id)
+"""
+
+
 def series_catalog(spark: SparkSession, root: str) -> DataFrame:
     return src.series_catalog(read_table(spark, root, "observations"), read_table(spark, root, "series"))
 
@@ -145,6 +164,22 @@ def recession_profile(spark: SparkSession, root: str, source: str = "committee")
                         F.when(F.col("n") > 1, F.col("sd")).alias("sd"), "min", "max")
 
 
+# Reference SQL (DuckDB, tables as views by name) for resample_quarterly.
+RESAMPLE_QUARTERLY_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1)
+SELECT f.series_id, CAST(date_trunc('quarter', f.ts) AS DATE) AS quarter, avg(f.value) AS mean,
+       CAST(count(*) AS INTEGER) AS n_values,
+       CASE WHEN s.frequency = 'M' THEN count(*) = 3 ELSE count(*) >= 13 END AS complete
+FROM final f JOIN series s USING (series_id)
+WHERE s.frequency IN ('M', 'W')
+GROUP BY f.series_id, date_trunc('quarter', f.ts), s.frequency
+"""
+
+
 def resample_quarterly(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly means of monthly and weekly series, labelled by quarter start."""
     p = panel(spark, root, frequencies=["M", "W"])
@@ -155,6 +190,20 @@ def resample_quarterly(spark: SparkSession, root: str) -> DataFrame:
     return q.select("series_id", "quarter", "mean", "n_values", complete.alias("complete"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for standardize_series.
+STANDARDIZE_SERIES_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1)
+SELECT series_id, ts, value,
+       CASE WHEN count(*) OVER s >= 2 AND stddev_samp(value) OVER s > 0
+            THEN (value - avg(value) OVER s) / stddev_samp(value) OVER s END AS z
+FROM final WINDOW s AS (PARTITION BY series_id)
+"""
+
+
 def standardize_series(spark: SparkSession, root: str) -> DataFrame:
     """z-scores of each series by its own mean and sample deviation."""
     fin = src.final_values(read_table(spark, root, "observations")).select("series_id", "ts", "value")
