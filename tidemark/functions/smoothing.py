@@ -150,7 +150,9 @@ def loess(y: np.ndarray, q: int, xs: np.ndarray | None = None, rw: np.ndarray |
     h = np.maximum(h, 1e-12)
     w = _tricube(d / h[:, None])
     if rw is not None:
-        w = w * rw[idx]
+        wr = w * rw[idx]
+        # where robustness weights zero out a whole window, fall back to the distance weights
+        w = np.where((wr.sum(axis=1) > 0)[:, None], wr, w)
     sw = w.sum(axis=1)
     sw_safe = np.where(sw > 0, sw, 1.0)
     yy = y[idx]
@@ -206,5 +208,6 @@ def stl(y: np.ndarray, period: int, seasonal: int = 7, robust: bool = True, inne
             break
         r = np.abs(y - trend - season)
         hh = 6.0 * np.median(r)
-        rw = np.clip(1.0 - (r / hh) ** 2, 0.0, None) ** 2 if hh > 0 else np.ones(n)
+        tiny = 1e-10 * max(1.0, float(np.max(np.abs(y))))
+        rw = np.clip(1.0 - (r / hh) ** 2, 0.0, None) ** 2 if hh > tiny else np.ones(n)
     return {"seasonal": season, "trend": trend, "remainder": y - trend - season, "weights": rw}
