@@ -53,6 +53,22 @@ def returns_only(bars: DataFrame) -> DataFrame:
     return daily_returns(bars).filter(F.col("log_return").isNotNull())
 
 
+# Reference SQL (DuckDB, tables as views by name) for rolling_volatility.
+ROLLING_VOLATILITY_SQL = """
+WITH bars AS (
+    SELECT DISTINCT instrument_id, day, close FROM daily_bars WHERE close IS NOT NULL AND close > 0),
+rets AS (
+    SELECT instrument_id, day,
+           100 * (ln(close) - ln(lag(close) OVER (PARTITION BY instrument_id ORDER BY day))) AS log_return
+    FROM bars)
+SELECT instrument_id, day, log_return,
+       CASE WHEN count(*) OVER w = 21 THEN var_samp(log_return) OVER w END AS var_21,
+       CASE WHEN count(*) OVER w = 21 THEN sqrt(252 * var_samp(log_return) OVER w) END AS vol_ann
+FROM rets WHERE log_return IS NOT NULL
+WINDOW w AS (PARTITION BY instrument_id ORDER BY day ROWS BETWEEN 20 PRECEDING AND CURRENT ROW)
+"""
+
+
 def rolling_variance(rets: DataFrame, n: int = 21, periods_per_year: int = 252) -> DataFrame:
     w = Window.partitionBy(*INST).orderBy("day").rowsBetween(-(n - 1), 0)
     full = F.count("log_return").over(w) == n

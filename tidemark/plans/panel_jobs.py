@@ -58,10 +58,43 @@ def series_catalog(spark: SparkSession, root: str) -> DataFrame:
     return src.series_catalog(read_table(spark, root, "observations"), read_table(spark, root, "series"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for realtime_vintage at its default vintage.
+REALTIME_VINTAGE_SQL = """
+SELECT series_id, ts, value, release, DATE '2015-06-30' AS vintage FROM (
+    SELECT o.*, row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+    FROM observations o
+    WHERE value IS NOT NULL AND NOT isnan(value) AND released_at < TIMESTAMPTZ '2015-07-01 00:00:00+00')
+WHERE rn = 1
+"""
+
+
 def realtime_vintage(spark: SparkSession, root: str, vintage: str = "2015-06-30") -> DataFrame:
     return src.vintage_values(read_table(spark, root, "observations"), vintage)
 
 
+# Reference SQL (DuckDB, tables as views by name) for revision_summary.
+REVISION_SUMMARY_SQL = """
+WITH usable AS (SELECT * FROM observations WHERE value IS NOT NULL AND NOT isnan(value)),
+firsts AS (
+    SELECT series_id, ts, value, released_at FROM (
+        SELECT u.*, row_number() OVER (PARTITION BY series_id, ts ORDER BY release, released_at) AS rn
+        FROM usable u) WHERE rn = 1),
+finals AS (
+    SELECT series_id, ts, value FROM (
+        SELECT u.*, row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM usable u) WHERE rn = 1),
+periods AS (
+    SELECT a.series_id, b.value - a.value AS rev,
+           (epoch(a.released_at) - epoch(CAST(a.ts AS TIMESTAMP))) / 86400.0 AS delay
+    FROM firsts a JOIN finals b USING (series_id, ts))
+SELECT p.series_id, s.concept, count(*) AS n_periods, count(*) FILTER (WHERE rev <> 0) AS n_revised,
+       avg(rev) AS mean_revision, avg(abs(rev)) AS mean_abs_revision, max(abs(rev)) AS max_abs_revision,
+       avg(delay) AS mean_delay_days
+FROM periods p JOIN series s USING (series_id)
+GROUP BY p.series_id, s.concept
+"""
+
+
 def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     return src.revision_summary(read_table(spark, root, "observations"), read_table(spark, root, "series"))
 
@@ -87,6 +120,29 @@ def _on_calendar(spark: SparkSession, root: str, concepts_excluded=None) -> Data
     return reindex(p.select("series_id", "frequency", "pidx", "ts", "value"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for growth_rates.
+GROWTH_RATES_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+f AS (
+    SELECT f.series_id, f.ts, f.value, s.frequency,
+           CASE s.frequency WHEN 'Q' THEN 4 WHEN 'M' THEN 12 ELSE 52 END AS k
+    FROM final f JOIN series s USING (series_id)
+    WHERE s.concept NOT IN ('policy_rate', 'bill_3m', 'yield_10y', 'unemployment'))
+SELECT a.series_id, a.ts, a.value,
+       CASE WHEN p.value > 0 AND a.value > 0 THEN 100 * a.k * (ln(a.value) - ln(p.value)) END AS growth,
+       CASE WHEN y.value > 0 AND a.value > 0 THEN 100 * (ln(a.value) - ln(y.value)) END AS yoy
+FROM f a
+LEFT JOIN f p ON p.series_id = a.series_id AND p.ts = CAST(CASE a.frequency
+    WHEN 'Q' THEN a.ts - INTERVAL 3 MONTH WHEN 'M' THEN a.ts - INTERVAL 1 MONTH ELSE a.ts - INTERVAL 7 DAY END AS DATE)
+LEFT JOIN f y ON y.series_id = a.series_id AND y.ts = CAST(CASE a.frequency
+    WHEN 'W' THEN a.ts - INTERVAL 364 DAY ELSE a.ts - INTERVAL 12 MONTH END AS DATE)
+"""
+
+
 def growth_rates(spark: SparkSession, root: str) -> DataFrame:
     """Annualized period-on-period and year-on-year log growth of positive-valued series."""
     full = _on_calendar(spark, root, NON_GROWTH_CONCEPTS)
@@ -142,6 +198,20 @@ def _committee(spark: SparkSession, root: str, source: str = "committee") -> Dat
     return read_table(spark, root, "recessions").filter(F.col("source") == source)
 
 
+# Reference SQL (DuckDB, tables as views by name) for tag_recessions.
+TAG_RECESSIONS_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1)
+SELECT f.series_id, f.ts, f.value, min(r.interval_id) IS NOT NULL AS in_recession, min(r.interval_id) AS interval_id
+FROM final f LEFT JOIN recessions r
+  ON r.source = 'committee' AND r.start_date <= f.ts AND (r.end_date IS NULL OR f.ts <= r.end_date)
+GROUP BY f.series_id, f.ts, f.value
+"""
+
+
 def tag_recessions(spark: SparkSession, root: str, source: str = "committee") -> DataFrame:
     """Flag each final observation inside a dated contraction, without duplicating rows."""
     fin = src.final_values(read_table(spark, root, "observations")).select("series_id", "ts", "value")
@@ -235,6 +305,25 @@ def yield_inversion_episodes(spark: SparkSession, root: str) -> DataFrame:
                      (F.col("_end_rn") == F.col("_last")).alias("open"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for weekly_to_monthly.
+WEEKLY_TO_MONTHLY_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+claims AS (
+    SELECT s.region_code, CAST(date_trunc('month', f.ts) AS DATE) AS month, avg(f.value) AS claims_mean,
+           CAST(count(*) AS INTEGER) AS n_weeks
+    FROM final f JOIN series s USING (series_id) WHERE s.concept = 'jobless_claims' GROUP BY 1, 2),
+unemp AS (
+    SELECT s.region_code, f.ts AS month, f.value AS unemployment
+    FROM final f JOIN series s USING (series_id) WHERE s.concept = 'unemployment')
+SELECT c.region_code, c.month, c.claims_mean, c.n_weeks, u.unemployment
+FROM claims c LEFT JOIN unemp u USING (region_code, month)
+"""
+
+
 def weekly_to_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mean of weekly jobless claims beside the monthly unemployment rate."""
     p = panel(spark, root, concepts=["jobless_claims", "unemployment"])
@@ -247,6 +336,22 @@ def weekly_to_monthly(spark: SparkSession, root: str) -> DataFrame:
         .select("region_code", "month", "claims_mean", "n_weeks", "unemployment")
 
 
+# Reference SQL (DuckDB, tables as views by name) for train_test_split.
+TRAIN_TEST_SPLIT_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1)
+SELECT series_id,
+       count(*) FILTER (WHERE ts < DATE '2016-01-01') AS n_train,
+       count(*) FILTER (WHERE ts >= DATE '2016-01-01') AS n_test,
+       max(ts) FILTER (WHERE ts < DATE '2016-01-01') AS last_train_ts,
+       min(ts) FILTER (WHERE ts >= DATE '2016-01-01') AS first_test_ts
+FROM final GROUP BY series_id
+"""
+
+
 def train_test_split(spark: SparkSession, root: str, cutoff: str = "2016-01-01") -> DataFrame:
     """Training and test sizes around a cutoff date, per series."""
     fin = src.final_values(read_table(spark, root, "observations"))
