@@ -19,6 +19,21 @@ from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
 
+# Reference SQL (DuckDB, tables as views by name) for clean_ticks; days are UTC days.
+CLEAN_TICKS_SQL = """
+WITH once AS (
+    SELECT * FROM (
+        SELECT t.*, row_number() OVER (PARTITION BY tick_id ORDER BY received_at, ts) AS rn FROM ticks t)
+    WHERE rn = 1),
+cand AS (
+    SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM once
+    WHERE (cond IS NULL OR cond <> 'X') AND price IS NOT NULL AND price > 0),
+med AS (SELECT instrument_id, day, quantile_disc(price, 0.5) AS m FROM cand GROUP BY instrument_id, day)
+SELECT c.tick_id, c.instrument_id, c.ts, c.price, c.size, c.venue, c.cond
+FROM cand c JOIN med USING (instrument_id, day) WHERE abs(ln(c.price / med.m)) <= ln(3)
+"""
+
+
 def clean_ticks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine repeated, cancelled, empty and bad prints; write clean trades by day."""
     out_dir = out_dir or work_dir(spark, "clean_ticks")
@@ -46,6 +61,30 @@ def trade_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ti.size_quantiles(read_table(spark, root, "ticks"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for intraday_volume_profile; 870 and 1260 are
+# 14:30 and 21:00 in minutes after midnight UTC.
+INTRADAY_VOLUME_PROFILE_SQL = """
+WITH once AS (
+    SELECT * FROM (
+        SELECT t.*, row_number() OVER (PARTITION BY tick_id ORDER BY received_at, ts) AS rn FROM ticks t)
+    WHERE rn = 1),
+trades AS (
+    SELECT instrument_id, CAST(timezone('UTC', ts) AS DATE) AS day,
+           hour(timezone('UTC', ts)) * 60 + minute(timezone('UTC', ts)) AS mi, size
+    FROM once WHERE (cond IS NULL OR cond <> 'X') AND price IS NOT NULL),
+slots AS (
+    SELECT instrument_id, day, CAST((mi - 870) // 30 AS INTEGER) AS slot, sum(size) AS v
+    FROM trades WHERE mi >= 870 AND mi < 1260 GROUP BY instrument_id, day, (mi - 870) // 30),
+days AS (SELECT instrument_id, day, sum(v) AS tot FROM slots GROUP BY instrument_id, day HAVING sum(v) > 0),
+shares AS (SELECT s.instrument_id, s.slot, s.v / d.tot AS share FROM slots s JOIN days d USING (instrument_id, day)),
+counts AS (SELECT instrument_id, count(*) AS n_days FROM days GROUP BY instrument_id),
+grid AS (SELECT instrument_id, n_days, CAST(unnest(range(13)) AS INTEGER) AS slot FROM counts)
+SELECT g.instrument_id, g.slot, g.n_days, coalesce(sum(sh.share), 0) / g.n_days AS mean_share
+FROM grid g LEFT JOIN shares sh ON sh.instrument_id = g.instrument_id AND sh.slot = g.slot
+GROUP BY g.instrument_id, g.slot, g.n_days
+"""
+
+
 def intraday_volume_profile(spark: SparkSession, root: str) -> DataFrame:
     return ti.volume_profile(read_table(spark, root, "ticks"))
 
@@ -62,6 +101,32 @@ def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return rt.rolling_variance(_returns(spark, root))
 
 
+# Reference SQL (DuckDB, tables as views by name) for return_moments; the chi-square(2) tail is exp(-x/2).
+RETURN_MOMENTS_SQL = """
+WITH bars AS (
+    SELECT DISTINCT instrument_id, day, close FROM daily_bars WHERE close IS NOT NULL AND close > 0),
+rets AS (
+    SELECT * FROM (
+        SELECT instrument_id, day,
+               100 * (ln(close) - ln(lag(close) OVER (PARTITION BY instrument_id ORDER BY day))) AS log_return
+        FROM bars) WHERE log_return IS NOT NULL),
+a AS (SELECT instrument_id, count(*) AS n, avg(log_return) AS mean, stddev_samp(log_return) AS sd
+      FROM rets GROUP BY instrument_id),
+c AS (SELECT r.instrument_id, avg(power(r.log_return - a.mean, 2)) AS m2, avg(power(r.log_return - a.mean, 3)) AS m3,
+             avg(power(r.log_return - a.mean, 4)) AS m4
+      FROM rets r JOIN a USING (instrument_id) GROUP BY r.instrument_id),
+j AS (SELECT a.*, c.m2, c.m3, c.m4,
+             CASE WHEN c.m2 > 0 THEN a.n / 6.0 * (power(c.m3 / power(c.m2, 1.5), 2)
+                                               + power(c.m4 / (c.m2 * c.m2) - 3, 2) / 4) END AS jb
+      FROM a JOIN c USING (instrument_id) WHERE a.n >= 4)
+SELECT instrument_id, n, mean, sd,
+       CASE WHEN m2 > 0 THEN sqrt(n * (n - 1)) / (n - 2) * m3 / power(m2, 1.5) END AS skew,
+       CASE WHEN m2 > 0 THEN (n - 1) / ((n - 2) * (n - 3)) * ((n + 1) * m4 / (m2 * m2) - 3 * (n - 1)) END AS kurt,
+       jb, exp(-jb / 2) AS jb_p
+FROM j
+"""
+
+
 def return_moments(spark: SparkSession, root: str) -> DataFrame:
     return rt.moments(_returns(spark, root))
 

@@ -21,6 +21,24 @@ from tidemark.sources.tables import read_table
 NON_GROWTH_CONCEPTS = ["policy_rate", "bill_3m", "yield_10y", "unemployment"]
 
 
+# Reference SQL (DuckDB, tables as views by name) for load_final_panel.
+LOAD_FINAL_PANEL_SQL = """
+WITH good AS (
+    SELECT DISTINCT o.* FROM observations o JOIN series s USING (series_id)
+    WHERE o.value IS NOT NULL AND NOT isnan(o.value)
+      AND (s.frequency = 'W' OR (s.frequency = 'M' AND day(o.ts) = 1)
+           OR (s.frequency = 'Q' AND day(o.ts) = 1 AND month(o.ts) IN (1, 4, 7, 10)))),
+best AS (
+    SELECT * FROM (
+        SELECT g.*, row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM good g) WHERE rn = 1),
+releases AS (
+    SELECT series_id, ts, CAST(count(DISTINCT release) AS INTEGER) AS n_releases FROM good GROUP BY series_id, ts)
+SELECT b.series_id, b.ts, b.value, b.release, b.released_at, r.n_releases
+FROM best b JOIN releases r USING (series_id, ts)
+"""
+
+
 def load_final_panel(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate releases, quarantine bad rows and write one final value per period."""
     out_dir = out_dir or work_dir(spark, "final_panel")
@@ -105,6 +123,27 @@ def export_series_files(spark: SparkSession, root: str, out_dir: str | None = No
     return src.export_series_files(spark, fin, read_table(spark, root, "series"), out_dir)
 
 
+# Reference SQL (DuckDB, tables as views by name) for reindex_calendar.
+REINDEX_CALENDAR_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+bounds AS (
+    SELECT f.series_id, s.frequency, min(f.ts) AS lo, max(f.ts) AS hi
+    FROM final f JOIN series s USING (series_id) GROUP BY f.series_id, s.frequency),
+cal AS (
+    SELECT series_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+        CASE frequency WHEN 'Q' THEN INTERVAL 3 MONTH WHEN 'M' THEN INTERVAL 1 MONTH ELSE INTERVAL 7 DAY END))
+        AS DATE) AS ts
+    FROM bounds)
+SELECT c.series_id, c.ts, CAST(row_number() OVER (PARTITION BY c.series_id ORDER BY c.ts) - 1 AS INTEGER) AS period_index,
+       f.value, f.value IS NULL AS missing
+FROM cal c LEFT JOIN final f USING (series_id, ts)
+"""
+
+
 def reindex_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Each series on its complete calendar between first and last final value."""
     p = panel(spark, root).select("series_id", "frequency", "pidx", "ts", "value")
@@ -159,6 +198,25 @@ def growth_rates(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
+# Reference SQL (DuckDB, tables as views by name) for seasonal_difference with d = D = 1.
+SEASONAL_DIFFERENCE_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+f AS (SELECT f.*, s.frequency FROM final f JOIN series s USING (series_id))
+SELECT a.series_id, a.ts, a.value, a.value - l1.value - ls.value + ls1.value AS diff
+FROM f a
+LEFT JOIN final l1 ON l1.series_id = a.series_id AND l1.ts = CAST(CASE a.frequency
+    WHEN 'Q' THEN a.ts - INTERVAL 3 MONTH WHEN 'M' THEN a.ts - INTERVAL 1 MONTH ELSE a.ts - INTERVAL 7 DAY END AS DATE)
+LEFT JOIN final ls ON ls.series_id = a.series_id AND ls.ts = CAST(CASE a.frequency
+    WHEN 'W' THEN a.ts - INTERVAL 364 DAY ELSE a.ts - INTERVAL 12 MONTH END AS DATE)
+LEFT JOIN final ls1 ON ls1.series_id = a.series_id AND ls1.ts = CAST(CASE a.frequency
+    WHEN 'Q' THEN a.ts - INTERVAL 15 MONTH WHEN 'M' THEN a.ts - INTERVAL 13 MONTH ELSE a.ts - INTERVAL 371 DAY END AS DATE)
+"""
+
+
 def seasonal_difference(spark: SparkSession, root: str) -> DataFrame:
     """``(1 - L)(1 - L^s) v`` with s = 4, 12 or 52 by frequency, in calendar periods."""
     full = _on_calendar(spark, root)
@@ -219,6 +277,31 @@ def tag_recessions(spark: SparkSession, root: str, source: str = "committee") ->
         .select("series_id", "ts", "value", "in_recession", "interval_id")
 
 
+# Reference SQL (DuckDB, tables as views by name) for recession_profile.
+RECESSION_PROFILE_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+f AS (SELECT f.series_id, f.ts, f.value, s.frequency FROM final f JOIN series s USING (series_id)
+      WHERE s.concept IN ('gdp_real', 'indprod')),
+g AS (SELECT a.series_id, a.ts,
+             100 * (CASE a.frequency WHEN 'Q' THEN 4 ELSE 12 END) * (ln(a.value) - ln(p.value)) AS growth
+      FROM f a JOIN f p ON p.series_id = a.series_id AND p.ts = CAST(CASE a.frequency
+          WHEN 'Q' THEN a.ts - INTERVAL 3 MONTH ELSE a.ts - INTERVAL 1 MONTH END AS DATE)
+      WHERE a.value > 0 AND p.value > 0),
+tagged AS (
+    SELECT g.*, CASE WHEN EXISTS (SELECT 1 FROM recessions r WHERE r.source = 'committee' AND r.start_date <= g.ts
+                                  AND (r.end_date IS NULL OR g.ts <= r.end_date))
+                     THEN 'recession' ELSE 'expansion' END AS regime
+    FROM g)
+SELECT series_id, regime, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY series_id) AS share,
+       avg(growth) AS mean, stddev_samp(growth) AS sd, min(growth) AS min, max(growth) AS max
+FROM tagged GROUP BY series_id, regime
+"""
+
+
 def recession_profile(spark: SparkSession, root: str, source: str = "committee") -> DataFrame:
     """Growth statistics in contraction and expansion periods per series."""
     from tidemark.plans.common import with_growth
@@ -284,6 +367,30 @@ def standardize_series(spark: SparkSession, root: str) -> DataFrame:
     return fin.select("series_id", "ts", "value", z.alias("z"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for yield_inversion_episodes.
+YIELD_INVERSION_EPISODES_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+wide AS (
+    SELECT s.region_code, f.ts, max(CASE WHEN s.concept = 'yield_10y' THEN f.value END) AS y,
+           max(CASE WHEN s.concept = 'bill_3m' THEN f.value END) AS b
+    FROM final f JOIN series s USING (series_id) WHERE s.concept IN ('yield_10y', 'bill_3m')
+    GROUP BY s.region_code, f.ts),
+months AS (
+    SELECT region_code, ts, y - b AS spread, row_number() OVER (PARTITION BY region_code ORDER BY ts) AS i,
+           max(ts) OVER (PARTITION BY region_code) AS last_ts
+    FROM wide WHERE y IS NOT NULL AND b IS NOT NULL),
+neg AS (
+    SELECT *, i - row_number() OVER (PARTITION BY region_code ORDER BY ts) AS g FROM months WHERE spread < 0)
+SELECT region_code, min(ts) AS start_ts, max(ts) AS end_ts, CAST(count(*) AS INTEGER) AS n_months,
+       min(spread) AS min_spread, max(ts) = max(last_ts) AS open
+FROM neg GROUP BY region_code, g
+"""
+
+
 def yield_inversion_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Runs of months with the ten-year yield below the three-month bill, per region."""
     p = panel(spark, root, concepts=["yield_10y", "bill_3m"])
