@@ -38,6 +38,39 @@ def _growth(spark, root, min_len=0, concepts=None, scale=100.0):
     return growth_run(panel(spark, root, concepts=concepts), scale=scale, min_len=min_len)
 
 
+# Reference SQL (DuckDB, tables as views by name) for acf_table with 20 lags.
+ACF_TABLE_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+f AS (
+    SELECT f.series_id, f.ts, f.value,
+           CASE s.frequency WHEN 'Q' THEN (year(f.ts) * 12 + month(f.ts) - 1) // 3
+                            WHEN 'M' THEN year(f.ts) * 12 + month(f.ts) - 1
+                            ELSE date_diff('day', DATE '1970-01-03', f.ts) // 7 END AS pidx
+    FROM final f JOIN series s USING (series_id)),
+pos AS (SELECT * FROM f WHERE series_id IN (SELECT series_id FROM f GROUP BY series_id HAVING min(value) > 0)),
+x AS (SELECT a.series_id, a.pidx, 100 * (ln(a.value) - ln(p.value)) AS x
+      FROM pos a JOIN pos p ON p.series_id = a.series_id AND p.pidx = a.pidx - 1),
+g AS (SELECT *, pidx - row_number() OVER (PARTITION BY series_id ORDER BY pidx) AS grp FROM x),
+runs AS (SELECT series_id, grp, count(*) AS len FROM g GROUP BY series_id, grp),
+best AS (SELECT series_id, grp FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY len DESC, grp DESC) AS rn FROM runs) WHERE rn = 1),
+c AS (SELECT g.series_id, g.pidx, g.x - avg(g.x) OVER (PARTITION BY g.series_id) AS c,
+             count(*) OVER (PARTITION BY g.series_id) AS t
+      FROM g JOIN best USING (series_id, grp)),
+ac AS (SELECT a.series_id, a.pidx - b.pidx AS k, sum(a.c * b.c) / max(a.t) AS acov, max(a.t) AS t
+       FROM c a JOIN c b ON b.series_id = a.series_id AND b.pidx <= a.pidx AND a.pidx - b.pidx <= 20
+       GROUP BY a.series_id, a.pidx - b.pidx)
+SELECT x.series_id, CAST(x.k AS INTEGER) AS lag, x.acov, x.acov / z.acov AS acf,
+       abs(x.acov / z.acov) > 1.96 / sqrt(x.t) AS significant
+FROM ac x JOIN ac z ON z.series_id = x.series_id AND z.k = 0
+WHERE x.k >= 1 AND x.t >= 30 AND z.acov > 0
+"""
+
+
 def acf_table(spark: SparkSession, root: str, nlags: int = 20) -> DataFrame:
     """Sample autocorrelations of growth up to ``nlags`` with a ±1.96/√T flag."""
     ac = autocovariances(_growth(spark, root, 30), S, "pidx", "x", nlags)

@@ -49,6 +49,25 @@ def _trades(spark: SparkSession, root: str) -> DataFrame:
     return ti.clean_trades(read_table(spark, root, "ticks"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for trade_bars_5min; bar_start is UTC wall time.
+TRADE_BARS_5MIN_SQL = """
+WITH once AS (
+    SELECT * FROM (
+        SELECT t.*, row_number() OVER (PARTITION BY tick_id ORDER BY received_at, ts) AS rn FROM ticks t)
+    WHERE rn = 1),
+cand AS (
+    SELECT tick_id, instrument_id, price, size, timezone('UTC', ts) AS uts, CAST(timezone('UTC', ts) AS DATE) AS day
+    FROM once WHERE (cond IS NULL OR cond <> 'X') AND price IS NOT NULL AND price > 0),
+med AS (SELECT instrument_id, day, quantile_disc(price, 0.5) AS m FROM cand GROUP BY instrument_id, day),
+clean AS (SELECT c.* FROM cand c JOIN med USING (instrument_id, day) WHERE abs(ln(c.price / med.m)) <= ln(3))
+SELECT instrument_id, time_bucket(INTERVAL 5 MINUTE, uts) AS bar_start,
+       first(price ORDER BY uts, tick_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY uts, tick_id) AS close, CAST(sum(size) AS BIGINT) AS volume, count(*) AS n_trades,
+       CASE WHEN sum(size) <> 0 THEN sum(price * size) / sum(size) END AS vwap
+FROM clean GROUP BY instrument_id, time_bucket(INTERVAL 5 MINUTE, uts)
+"""
+
+
 def trade_bars_5min(spark: SparkSession, root: str) -> DataFrame:
     return ti.trade_bars(_trades(spark, root))
 
@@ -131,6 +150,33 @@ def return_moments(spark: SparkSession, root: str) -> DataFrame:
     return rt.moments(_returns(spark, root))
 
 
+# Reference SQL (DuckDB, tables as views by name) for return_histogram with 50 bins.
+RETURN_HISTOGRAM_SQL = """
+WITH bars AS (
+    SELECT DISTINCT instrument_id, day, close FROM daily_bars WHERE close IS NOT NULL AND close > 0),
+rets AS (
+    SELECT * FROM (
+        SELECT instrument_id, day,
+               100 * (ln(close) - ln(lag(close) OVER (PARTITION BY instrument_id ORDER BY day))) AS log_return
+        FROM bars) WHERE log_return IS NOT NULL),
+st AS (
+    SELECT instrument_id, count(*) AS n, min(log_return) AS lo, max(log_return) AS hi, avg(log_return) AS mu,
+           stddev_samp(log_return) AS sd
+    FROM rets GROUP BY instrument_id HAVING count(DISTINCT log_return) >= 2),
+binned AS (
+    SELECT r.instrument_id,
+           least(CAST(floor((r.log_return - st.lo) / ((st.hi - st.lo) / 50)) AS INTEGER), 49) AS bin
+    FROM rets r JOIN st USING (instrument_id)),
+counts AS (SELECT instrument_id, bin, count(*) AS c FROM binned GROUP BY instrument_id, bin),
+grid AS (SELECT *, CAST(unnest(range(50)) AS INTEGER) AS bin FROM st)
+SELECT g.instrument_id, g.bin, g.lo + (g.bin + 0.5) * (g.hi - g.lo) / 50 AS centre, coalesce(c.c, 0) AS count,
+       coalesce(c.c, 0) / (g.n * (g.hi - g.lo) / 50) AS density,
+       exp(-0.5 * power((g.lo + (g.bin + 0.5) * (g.hi - g.lo) / 50 - g.mu) / g.sd, 2)) / (g.sd * sqrt(2 * pi()))
+           AS normal_density
+FROM grid g LEFT JOIN counts c USING (instrument_id, bin)
+"""
+
+
 def return_histogram(spark: SparkSession, root: str) -> DataFrame:
     return rt.histogram(_returns(spark, root))
 

@@ -233,6 +233,29 @@ def seasonal_difference(spark: SparkSession, root: str) -> DataFrame:
             .filter(F.col("value").isNotNull()))
 
 
+# Reference SQL (DuckDB, tables as views by name) for mixed_frequency_panel.
+MIXED_FREQUENCY_PANEL_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+f AS (SELECT s.region_code, s.concept, f.ts, f.value FROM final f JOIN series s USING (series_id)
+      WHERE s.concept IN ('indprod', 'unemployment', 'gdp_real')),
+bounds AS (SELECT region_code, min(ts) AS lo, max(ts) AS hi FROM f WHERE concept IN ('indprod', 'unemployment')
+           GROUP BY region_code),
+cal AS (SELECT region_code, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH))
+               AS DATE) AS ts FROM bounds)
+SELECT c.region_code, c.ts, ip.value AS ip, ur.value AS ur,
+       CASE WHEN month(c.ts) IN (3, 6, 9, 12) THEN g.value END AS gdp
+FROM cal c
+LEFT JOIN f ip ON ip.region_code = c.region_code AND ip.ts = c.ts AND ip.concept = 'indprod'
+LEFT JOIN f ur ON ur.region_code = c.region_code AND ur.ts = c.ts AND ur.concept = 'unemployment'
+LEFT JOIN f g ON g.region_code = c.region_code AND g.concept = 'gdp_real'
+             AND g.ts = CAST(c.ts - INTERVAL 2 MONTH AS DATE)
+"""
+
+
 def mixed_frequency_panel(spark: SparkSession, root: str) -> DataFrame:
     """Monthly ip and ur per region, with quarterly GDP placed in the quarter's third month."""
     p = panel(spark, root, concepts=["indprod", "unemployment", "gdp_real"])
