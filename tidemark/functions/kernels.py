@@ -33,6 +33,59 @@ def nelder_mead(f, x0, step=0.1, tol=1e-10, max_iter=4000, restarts=3):
     return best_x, best_f
 
 
+def bfgs(f, x0, gtol: float = 1e-5, max_iter: int = 200, h: float = 1e-6, ftol: float = 1e-12):
+    """Quasi-Newton minimization with central-difference gradients and a backtracking line search.
+
+    Stops when the gradient is below ``gtol`` or when three iterations in a
+    row improve ``f`` by less than ``ftol`` relative to its size (the
+    gradient of a long likelihood cannot get below its rounding noise).
+    Returns ``(x, fx, converged)``.
+    """
+    x = np.asarray(x0, dtype=float).copy()
+    n = len(x)
+
+    def grad(z, fz):
+        g = np.empty(n)
+        for i in range(n):
+            e = np.zeros(n)
+            e[i] = h * max(1.0, abs(z[i]))
+            g[i] = (f(z + e) - f(z - e)) / (2 * e[i])
+        return g
+
+    fx = f(x)
+    g = grad(x, fx)
+    H = np.eye(n)
+    stalls = 0
+    for _ in range(max_iter):
+        if np.max(np.abs(g)) < gtol:
+            return x, fx, True
+        d = -H @ g
+        if g @ d >= 0:
+            H = np.eye(n)
+            d = -g
+        step = 1.0
+        while True:
+            xn = x + step * d
+            fn = f(xn)
+            if fn <= fx + 1e-4 * step * (g @ d) or step < 1e-10:
+                break
+            step *= 0.5
+        if step < 1e-10:
+            return x, fx, np.max(np.abs(g)) < 1e-3
+        gn = grad(xn, fn)
+        s, y = xn - x, gn - g
+        sy = s @ y
+        if sy > 1e-12:
+            rho = 1.0 / sy
+            V = np.eye(n) - rho * np.outer(s, y)
+            H = V @ H @ V.T + rho * np.outer(s, s)
+        stalls = stalls + 1 if fx - fn < ftol * (1.0 + abs(fx)) else 0
+        x, fx, g = xn, fn, gn
+        if stalls >= 3:
+            return x, fx, True
+    return x, fx, False
+
+
 def _nm(f, x0, step, tol, max_iter):
     n = len(x0)
     pts = [x0.copy()]
@@ -140,14 +193,16 @@ def egarch_nll(e: list[float], omega, alpha, gamma, beta, s0) -> float:
     c = math.sqrt(2.0 / math.pi)
     ls = math.log(s0)
     total = 0.0
+    exp, sqrt = math.exp, math.sqrt
     for et in e:
-        if ls > 700:
+        if not -700.0 < ls < 700.0:
             return 1e300
-        s = math.exp(ls)
+        s = exp(ls)
         total += ls + et * et / s
-        z = et / math.sqrt(s)
+        z = et / sqrt(s)
         ls = omega + beta * ls + alpha * (abs(z) - c) + gamma * z
-    return 0.5 * (len(e) * LOG2PI + total)
+    out = 0.5 * (len(e) * LOG2PI + total)
+    return out if math.isfinite(out) else 1e300
 
 
 def egarch_variance(e, omega, alpha, gamma, beta, s0):
@@ -215,7 +270,9 @@ def fit_gjr(r: np.ndarray) -> dict:
     best = None
     for pers0, g0 in ((0.95, 0.6), (0.9, 0.5), (0.98, 0.75)):
         x0 = [float(np.mean(r)), math.log(max(s0 * (1 - pers0), 1e-8)), _logit(pers0), _logit(0.1), _logit(g0)]
-        x, fx = nelder_mead(obj, x0, step=0.2)
+        x, fx, converged = bfgs(obj, np.array(x0), gtol=1e-5, max_iter=150)
+        if not converged:
+            x, fx = nelder_mead(obj, x, step=0.05, max_iter=1500, restarts=1)
         if best is None or fx < best[1]:
             best = (x, fx)
     mu, omega, alpha, gamma, beta = unpack(best[0])
@@ -238,7 +295,9 @@ def fit_egarch(r: np.ndarray) -> dict:
     best = None
     for b0 in (0.95, 0.8):
         x0 = [float(np.mean(r)), (1 - b0) * math.log(s0), 0.1, -0.05, math.atanh(b0)]
-        x, fx = nelder_mead(obj, x0, step=0.1)
+        x, fx, converged = bfgs(obj, np.array(x0), gtol=1e-5, max_iter=150)
+        if not converged:
+            x, fx = nelder_mead(obj, x, step=0.05, max_iter=1500, restarts=1)
         if best is None or fx < best[1]:
             best = (x, fx)
     mu, omega, alpha, gamma, beta = unpack(best[0])
