@@ -105,3 +105,36 @@ def test_bars_open_close_ties(spark):
     b = intraday.trade_bars(df).first()
     assert (b.open, b.close, b.high, b.low, b.volume, b.n_trades) == (11.0, 12.0, 12.0, 10.0, 6, 3)
     assert b.bar_start == TS(2024, 1, 2, 15, 0)
+
+
+def test_asof_lookup_matches_brute_force(spark):
+    vals = [(1, D(2020, 1, 1), 1.0), (1, D(2020, 1, 5), None), (1, D(2020, 1, 7), 3.0), (2, D(2020, 1, 2), 9.0)]
+    probes = [(1, D(2019, 12, 31)), (1, D(2020, 1, 1)), (1, D(2020, 1, 6)), (1, D(2020, 1, 9)), (2, D(2020, 1, 3)),
+              (3, D(2020, 1, 3))]
+    v = spark.createDataFrame(vals, "series_id long, ts date, value double")
+    p = spark.createDataFrame(probes, "series_id long, ts date")
+    got = {(r.series_id, r.ts): (r.value, r.value_ts) for r in transforms.asof_lookup(v, p).collect()}
+    want = {}
+    for k, t in probes:
+        prior = [(vt, vv) for kk, vt, vv in vals if kk == k and vt <= t and vv is not None]
+        want[(k, t)] = (max(prior)[1], max(prior)[0]) if prior else (None, None)
+    assert got == want
+
+
+def test_panel_helpers(spark):
+    rows = [(1, p, D(2020, 1 + p, 1), float(p), "M") for p in range(6)]
+    df = spark.createDataFrame(rows, "series_id long, pidx long, ts date, value double, frequency string")
+    assert transforms.slice_dates(df, "2020-02-01", "2020-04-01").count() == 3
+    assert sorted(r.pidx for r in transforms.trim(df, skip=2, last=3).collect()) == [3, 4, 5]
+    lev = df.select("pidx", transforms.integrate("value", 10.0, name="lvl")).orderBy("pidx").collect()
+    assert [r.lvl for r in lev] == [10.0, 11.0, 13.0, 16.0, 20.0, 25.0]
+    fut = transforms.future_periods(df, 2).orderBy("step").collect()
+    assert [r.ts for r in fut] == [D(2020, 7, 1), D(2020, 8, 1)] and fut[0].label == "2020Q3"
+    dm = {r.pidx: (r.step, r.pulse, r.slope) for r in transforms.add_dummies(df, "2020-03-01").collect()}
+    assert dm[1] == (0.0, 0.0, 0.0) and dm[2] == (1.0, 1.0, 1.0) and dm[5] == (1.0, 0.0, 4.0)
+    other = spark.createDataFrame([(D(2020, 2, 1),), (D(2021, 1, 1),)], "ts date")
+    assert [r.ts for r in transforms.common_dates(df, other).collect()] == [D(2020, 2, 1)]
+    pv = spark.createDataFrame([(0.004,), (0.03,), (0.07,), (0.5,)], "p_value double")
+    stars, rej = transforms.significance()
+    assert [(r.stars, r.reject) for r in pv.select(stars, rej).collect()] == \
+        [("***", True), ("**", True), ("*", False), ("", False)]

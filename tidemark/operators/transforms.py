@@ -155,3 +155,88 @@ def tag_intervals(df: DataFrame, intervals: DataFrame, ts: str = "ts") -> DataFr
             .agg(F.min("interval_id").alias("interval_id")))
     return (keyed.join(hits, "_rid", "left").drop("_rid")
             .withColumn("in_recession", F.col("interval_id").isNotNull()))
+
+
+# --------------------------------------------------------------------------
+# Small panel helpers
+# --------------------------------------------------------------------------
+
+def slice_dates(df: DataFrame, start=None, end=None, ts: str = "ts") -> DataFrame:
+    """Rows with ``start <= ts <= end`` (either bound may be None); a filter the scan can push down."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(ts) >= F.lit(start).cast("date"))
+    if end is not None:
+        cond = cond & (F.col(ts) <= F.lit(end).cast("date"))
+    return df.filter(cond)
+
+
+def common_dates(df: DataFrame, other: DataFrame, keys=(), ts: str = "ts") -> DataFrame:
+    """Rows of ``df`` whose (keys, ts) also appear in ``other``: a left-semi join."""
+    return df.join(other.select(*keys, ts).distinct(), [*keys, ts], "left_semi")
+
+
+def asof_lookup(values: DataFrame, probes: DataFrame, keys=SERIES, ts: str = "ts", value: str = "value") -> DataFrame:
+    """For each probe (keys, ts), the last non-null value at or before its date, and that value's date.
+
+    Values and probes are unioned and ordered by date within each key (a
+    value sorts before a probe of the same date); a running ``last`` with
+    nulls ignored carries the latest value forward. One shuffle by key.
+    """
+    v = values.select(*keys, F.col(ts).alias("_t"), F.col(value).alias("_v"), F.lit(0).alias("_probe"),
+                      F.col(ts).alias("_vt"))
+    v = v.filter(F.col("_v").isNotNull())
+    p = probes.select(*keys, F.col(ts).alias("_t")).distinct() \
+        .select(*keys, "_t", F.lit(None).cast("double").alias("_v"), F.lit(1).alias("_probe"),
+                F.lit(None).cast("date").alias("_vt"))
+    w = Window.partitionBy(*keys).orderBy("_t", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    u = v.unionByName(p).withColumn("_lv", F.last("_v", ignorenulls=True).over(w)) \
+        .withColumn("_lt", F.last("_vt", ignorenulls=True).over(w))
+    return u.filter(F.col("_probe") == 1).select(*keys, F.col("_t").alias(ts), F.col("_lv").alias(value),
+                                                 F.col("_lt").alias("value_ts"))
+
+
+def integrate(col: str, start=0.0, keys=SERIES, idx: str = "pidx", name: str | None = None) -> Column:
+    """Running sum of ``col`` in period order plus ``start``: rebuilds levels from differences."""
+    w = Window.partitionBy(*keys).orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
+    return (F.lit(start) + F.sum(col).over(w)).alias(name or f"{col}_level")
+
+
+def trim(df: DataFrame, skip: int = 0, last: int | None = None, keys=SERIES, idx: str = "pidx") -> DataFrame:
+    """Drop the first ``skip`` rows of each series (burn-in), or keep only its last ``last`` rows."""
+    out = df
+    if skip:
+        out = out.withColumn("_rn", F.row_number().over(_w(keys, idx))).filter(F.col("_rn") > skip).drop("_rn")
+    if last is not None:
+        wd = Window.partitionBy(*keys).orderBy(F.col(idx).desc())
+        out = out.withColumn("_rd", F.row_number().over(wd)).filter(F.col("_rd") <= last).drop("_rd")
+    return out
+
+
+def significance(p_value: str = "p_value", alpha: float = 0.05) -> tuple[Column, Column]:
+    """Stars (*** 1%, ** 5%, * 10%) and a reject flag at ``alpha`` from a p-value column."""
+    p = F.col(p_value)
+    stars = F.when(p < 0.01, "***").when(p < 0.05, "**").when(p < 0.10, "*").otherwise("")
+    return stars.alias("stars"), (p < alpha).alias("reject")
+
+
+def future_periods(df: DataFrame, h: int, keys=SERIES, ts: str = "ts", freq: str = "frequency") -> DataFrame:
+    """The next ``h`` period dates after each series' last date, with step number and quarter label."""
+    last = df.groupBy(*keys).agg(F.max(ts).alias("_last"), F.first(freq).alias(freq))
+    steps = last.select(*keys, freq, "_last", F.explode(F.sequence(F.lit(1), F.lit(h))).alias("step"))
+    nxt = F.when(F.col(freq) == "Q", F.add_months("_last", F.col("step") * 3)) \
+        .when(F.col(freq) == "M", F.add_months("_last", F.col("step"))) \
+        .otherwise(F.date_add("_last", F.col("step") * 7))
+    out = steps.select(*keys, "step", nxt.alias(ts))
+    return out.withColumn("label", F.format_string("%dQ%d", F.year(ts), F.quarter(ts)))
+
+
+def add_dummies(df: DataFrame, at, ts: str = "ts", keys=SERIES, idx: str = "pidx") -> DataFrame:
+    """Break dummies at date ``at``: ``step`` (ts >= at), ``pulse`` (ts == at) and ``slope``
+    (periods since the break, 0 before it)."""
+    b = F.lit(at).cast("date")
+    after = F.col(ts) >= b
+    first_idx = F.min(F.when(after, F.col(idx))).over(Window.partitionBy(*keys))
+    return (df.withColumn("step", after.cast("double"))
+            .withColumn("pulse", (F.col(ts) == b).cast("double"))
+            .withColumn("slope", F.when(after, (F.col(idx) - first_idx + 1).cast("double")).otherwise(0.0)))
