@@ -120,3 +120,23 @@ def test_vecm_recovers_cointegrating_vector():
     assert fit["alpha"][0] < 0
     fc = V.vecm_forecast(Y, fit, 40)
     assert fc.shape == (40, 2) and np.all(np.isfinite(fc))
+
+
+def test_lowess_is_exact_on_a_line_and_resists_outliers():
+    rng = np.random.default_rng(7)
+    x = rng.uniform(-3, 3, 400)
+    y = 1.0 + 2.0 * x
+    assert np.allclose(sm.lowess(x, y, 0.2, at=np.array([-1.0, 0.0, 2.0])), [-1.0, 1.0, 5.0], atol=1e-8)
+    y2 = y.copy()
+    y2[::50] += 100.0  # made-up outliers
+    assert np.allclose(sm.lowess(x, y2, 0.3, at=np.array([0.0])), [1.0], atol=0.05)
+
+
+def test_knn_windows_pick_nearest_points():
+    xs = np.sort(np.random.default_rng(8).uniform(0, 10, 200))
+    at = np.array([0.0, 3.3, 9.99, 5.0])
+    lo = sm._knn_windows(xs, at, 15)
+    for a, s in zip(at, lo):
+        chosen = set(range(s, s + 15))
+        best = set(np.argsort(np.abs(xs - a), kind="stable")[:15])
+        assert np.max(np.abs(xs[list(chosen)] - a)) <= np.max(np.abs(xs[list(best)] - a)) + 1e-12

@@ -211,3 +211,66 @@ def stl(y: np.ndarray, period: int, seasonal: int = 7, robust: bool = True, inne
         tiny = 1e-10 * max(1.0, float(np.max(np.abs(y))))
         rw = np.clip(1.0 - (r / hh) ** 2, 0.0, None) ** 2 if hh > tiny else np.ones(n)
     return {"seasonal": season, "trend": trend, "remainder": y - trend - season, "weights": rw}
+
+
+# --------------------------------------------------------------------------
+# LOWESS
+# --------------------------------------------------------------------------
+
+def _knn_windows(xs: np.ndarray, at: np.ndarray, k: int) -> np.ndarray:
+    """Start of the k-point window of sorted ``xs`` nearest to each value of ``at``."""
+    n = len(xs)
+    lo = np.clip(np.searchsorted(xs, at) - k // 2, 0, n - k)
+    # slide each window one step at a time while that brings it closer (few steps from the centred guess)
+    for _ in range(k):
+        left_better = (lo > 0) & (np.abs(at - xs[np.maximum(lo - 1, 0)]) < np.abs(xs[np.minimum(lo + k - 1, n - 1)] - at))
+        right_better = (lo + k < n) & (np.abs(xs[np.minimum(lo + k, n - 1)] - at) < np.abs(at - xs[lo]))
+        if not (left_better.any() or right_better.any()):
+            break
+        lo = lo - left_better.astype(int) + right_better.astype(int)
+    return lo
+
+
+def _local_linear(xs, ys, rw, at, k, chunk=512):
+    out = np.empty(len(at))
+    starts = _knn_windows(xs, at, k)
+    off = np.arange(k)
+    for c0 in range(0, len(at), chunk):
+        a = at[c0:c0 + chunk]
+        idx = starts[c0:c0 + chunk, None] + off[None, :]
+        xx, yy = xs[idx], ys[idx]
+        d = np.abs(xx - a[:, None])
+        h = np.maximum(d.max(axis=1), 1e-12)
+        w = np.clip(1 - (d / h[:, None]) ** 3, 0, None) ** 3 * rw[idx]
+        sw = np.maximum(w.sum(axis=1), 1e-300)
+        xb = (w * xx).sum(axis=1) / sw
+        yb = (w * yy).sum(axis=1) / sw
+        sxx = (w * (xx - xb[:, None]) ** 2).sum(axis=1)
+        b = np.where(sxx > 1e-12, (w * (xx - xb[:, None]) * yy).sum(axis=1) / np.maximum(sxx, 1e-12), 0.0)
+        out[c0:c0 + chunk] = yb + b * (a - xb)
+    return out
+
+
+def lowess(x: np.ndarray, y: np.ndarray, frac: float = 0.15, iterations: int = 3,
+           at: np.ndarray | None = None) -> np.ndarray:
+    """Cleveland's robust locally weighted linear regression of y on x, evaluated at ``at`` (default x).
+
+    Each fit uses the ``ceil(frac * n)`` nearest points with tricube weights;
+    after each pass, bisquare weights of the residuals (scale 6 x median
+    absolute residual) down-weight outliers.
+    """
+    x, y = np.asarray(x, dtype=float), np.asarray(y, dtype=float)
+    order = np.argsort(x, kind="stable")
+    xs, ys = x[order], y[order]
+    n = len(xs)
+    k = int(min(n, max(2, math.ceil(frac * n))))
+    rw = np.ones(n)
+    for _ in range(iterations):
+        fit = _local_linear(xs, ys, rw, xs, k)
+        r = np.abs(ys - fit)
+        s = np.median(r)
+        if s <= 0:
+            break
+        rw = np.clip(1 - (r / (6 * s)) ** 2, 0, None) ** 2
+    targets = xs if at is None else np.asarray(at, dtype=float)
+    return _local_linear(xs, ys, rw, targets, k)

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import kernels as K
+from tidemark.functions import smoothing as sm
 from tidemark.operators.series_map import per_series
 
 from tidemark.operators import intraday as ti
@@ -219,9 +220,9 @@ def leverage_curve(spark: SparkSession, root: str, width: float = 0.5, max_z: fl
 
     Bins are ``width`` standard deviations of the instrument's returns,
     clipped at ``max_z``; the smoothed value averages the five nearest bins
-    with Gaussian weights, weighted by their counts. All built-in
-    aggregates and windows: one shuffle by instrument for the lead, one
-    aggregation by (instrument, bin).
+    with Gaussian weights, weighted by their counts (built-in aggregates and
+    windows). ``lowess_next_sq`` is a robust LOWESS curve through all days,
+    read at each bin's centre.
     """
     r = _returns(spark, root)
     w = Window.partitionBy("instrument_id").orderBy("day")
@@ -243,8 +244,25 @@ def leverage_curve(spark: SparkSession, root: str, width: float = 0.5, max_z: fl
         term_n, term_d = F.lit(wt) * nk * mk, F.lit(wt) * nk
         num = term_n if num is None else num + term_n
         den = term_d if den is None else den + term_d
-    return g.select("instrument_id", "bin", ((F.col("bin") + 0.5) * width).alias("z_mid"), "n", "mean_return",
-                    "mean_next_sq", (num / den).alias("smoothed_next_sq"))
+    binned = g.select("instrument_id", "bin", ((F.col("bin") + 0.5) * width).alias("z_mid"), "n", "mean_return",
+                      "mean_next_sq", (num / den).alias("smoothed_next_sq"))
+    # robust LOWESS of next-day squared return on today's return (15% span), read at the bin centres;
+    # one instrument's daily history per group, bounded by its calendar
+    centres = [(k + 0.5) * width for k in range(-int(max_z / width), int(max_z / width))]
+
+    def curve(pdf):
+        x, y = pdf["log_return"].to_numpy(float), pdf["next_sq"].to_numpy(float)
+        sd = float(pdf["sd"].iloc[0])
+        if len(x) < 30:
+            return []
+        fit = sm.lowess(x, y, 0.15, at=np.array(centres) * sd)
+        iid = int(pdf["instrument_id"].iloc[0])
+        return [{"instrument_id": iid, "bin": int(math.floor(c / width)), "lowess_next_sq": float(v)}
+                for c, v in zip(centres, fit)]
+
+    lw = per_series(r, ["instrument_id"], "day", ["log_return", "next_sq", "sd"], curve,
+                    "instrument_id bigint, bin int, lowess_next_sq double")
+    return binned.join(lw, ["instrument_id", "bin"], "left")
 
 
 def _broad_index(spark: SparkSession, root: str) -> DataFrame:
