@@ -207,7 +207,7 @@ def _applied_batches(spark: SparkSession, state_path: str) -> int | None:
 
 
 def merge_release_batches(spark: SparkSession, obs: DataFrame, series: DataFrame, store: str,
-                          batches_per_commit: int = 120, stop_after: int | None = None) -> DataFrame:
+                          batches_per_commit: int = 300, stop_after: int | None = None) -> DataFrame:
     """Upsert usable releases into a stored panel, one calendar month of released_at at a time.
 
     The store is an append-only log of accepted upserts partitioned by batch
