@@ -106,6 +106,43 @@ def yule_walker_ar(spark: SparkSession, root: str, p: int = 4) -> DataFrame:
     return ex.select("series_id", (F.col("i") + 1).cast("int").alias("lag"), "coef", "sigma2")
 
 
+# Reference SQL (DuckDB, tables as views by name) for long_run_variance (Bartlett weights).
+LONG_RUN_VARIANCE_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+f AS (
+    SELECT f.series_id, f.ts, f.value,
+           CASE s.frequency WHEN 'Q' THEN (year(f.ts) * 12 + month(f.ts) - 1) // 3
+                            WHEN 'M' THEN year(f.ts) * 12 + month(f.ts) - 1
+                            ELSE date_diff('day', DATE '1970-01-03', f.ts) // 7 END AS pidx
+    FROM final f JOIN series s USING (series_id)),
+pos AS (SELECT * FROM f WHERE series_id IN (SELECT series_id FROM f GROUP BY series_id HAVING min(value) > 0)),
+x AS (SELECT a.series_id, a.pidx, 100 * (ln(a.value) - ln(p.value)) AS x
+      FROM pos a JOIN pos p ON p.series_id = a.series_id AND p.pidx = a.pidx - 1),
+g AS (SELECT *, pidx - row_number() OVER (PARTITION BY series_id ORDER BY pidx) AS grp FROM x),
+runs AS (SELECT series_id, grp, count(*) AS len FROM g GROUP BY series_id, grp),
+best AS (SELECT series_id, grp FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY len DESC, grp DESC) AS rn FROM runs) WHERE rn = 1),
+c AS (SELECT g.series_id, g.pidx, g.x - avg(g.x) OVER (PARTITION BY g.series_id) AS c,
+             count(*) OVER (PARTITION BY g.series_id) AS t
+      FROM g JOIN best USING (series_id, grp)),
+bw AS (SELECT series_id, max(t) AS t, CAST(floor(4 * power(max(t) / 100.0, 2.0 / 9.0)) AS INTEGER) AS kk
+       FROM c GROUP BY series_id),
+ac AS (SELECT a.series_id, a.pidx - b.pidx AS lag_k, sum(a.c * b.c) / max(bw.t) AS gk
+       FROM c a JOIN c b ON b.series_id = a.series_id AND b.pidx <= a.pidx
+       JOIN bw ON bw.series_id = a.series_id AND a.pidx - b.pidx <= bw.kk
+       GROUP BY a.series_id, a.pidx - b.pidx)
+SELECT bw.series_id, bw.t, bw.kk AS k, max(ac.gk) FILTER (WHERE ac.lag_k = 0) AS gamma0,
+       sum(CASE WHEN ac.lag_k = 0 THEN ac.gk ELSE 2 * (1 - ac.lag_k / (bw.kk + 1.0)) * ac.gk END) AS lrv
+FROM bw JOIN ac USING (series_id)
+WHERE bw.t >= 10
+GROUP BY bw.series_id, bw.t, bw.kk
+"""
+
+
 def long_run_variance(spark: SparkSession, root: str) -> DataFrame:
     """Newey-West long-run variance of growth with bandwidth floor(4 (T/100)^(2/9))."""
     g = _growth(spark, root, 10)
@@ -571,6 +608,46 @@ def seasonal_adjustment_check(spark: SparkSession, root: str) -> DataFrame:
     return j.withColumn("gap", F.col("own_sa") - F.col("official"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for detrend_polynomial. Time is centred (u = t - mean t),
+# so the normal equations of the quadratic fit have zeros where sum(u) appears; they are solved by Cramer's rule.
+DETREND_POLYNOMIAL_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1),
+f AS (
+    SELECT f.series_id, f.ts, f.value,
+           CASE s.frequency WHEN 'Q' THEN (year(f.ts) * 12 + month(f.ts) - 1) // 3
+                            WHEN 'M' THEN year(f.ts) * 12 + month(f.ts) - 1
+                            ELSE date_diff('day', DATE '1970-01-03', f.ts) // 7 END AS pidx
+    FROM final f JOIN series s USING (series_id)),
+pos AS (SELECT * FROM f WHERE series_id IN (SELECT series_id FROM f GROUP BY series_id HAVING min(value) > 0)),
+g AS (SELECT series_id, pidx, ts, 100 * ln(value) AS y,
+             pidx - row_number() OVER (PARTITION BY series_id ORDER BY pidx) AS grp FROM pos),
+runs AS (SELECT series_id, grp, count(*) AS len FROM g GROUP BY series_id, grp),
+best AS (SELECT series_id, grp FROM (
+    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY len DESC, grp DESC) AS rn FROM runs) WHERE rn = 1),
+r AS (SELECT g.series_id, g.ts, g.y, row_number() OVER (PARTITION BY g.series_id ORDER BY g.pidx) AS t
+      FROM g JOIN best USING (series_id, grp)),
+n AS (SELECT series_id, avg(t) AS tb FROM r GROUP BY series_id HAVING count(*) >= 10),
+u AS (SELECT r.series_id, r.ts, r.y, r.t - n.tb AS u FROM r JOIN n USING (series_id)),
+s AS (SELECT series_id, count(*) AS s0, sum(u * u) AS s2, sum(u * u * u) AS s3, sum(u * u * u * u) AS s4,
+             sum(y) AS y0, sum(u * y) AS y1, sum(u * u * y) AS y2 FROM u GROUP BY series_id),
+q AS (SELECT *, s0 * (s2 * s4 - s3 * s3) - s2 * s2 * s2 AS det FROM s),
+coef AS (SELECT series_id, y0 / s0 AS a1, y1 / s2 AS b1,
+                (y0 * (s2 * s4 - s3 * s3) + s2 * (y1 * s3 - s2 * y2)) / det AS a2,
+                (s0 * (y1 * s4 - s3 * y2) + y0 * s3 * s2 - s2 * s2 * y1) / det AS b2,
+                (s0 * (s2 * y2 - y1 * s3) - y0 * s2 * s2) / det AS c2 FROM q)
+SELECT u.series_id, 1 AS degree, u.ts, u.y, c.a1 + c.b1 * u.u AS trend, u.y - (c.a1 + c.b1 * u.u) AS cycle
+FROM u JOIN coef c USING (series_id)
+UNION ALL
+SELECT u.series_id, 2 AS degree, u.ts, u.y, c.a2 + c.b2 * u.u + c.c2 * u.u * u.u AS trend,
+       u.y - (c.a2 + c.b2 * u.u + c.c2 * u.u * u.u) AS cycle
+FROM u JOIN coef c USING (series_id)
+"""
+
+
 def detrend_polynomial(spark: SparkSession, root: str) -> DataFrame:
     """Linear and quadratic trends of 100 ln v and the cycles around them."""
     p = all_positive(panel(spark, root)).withColumn("y", 100.0 * F.log("value"))

@@ -117,6 +117,17 @@ def revision_summary(spark: SparkSession, root: str) -> DataFrame:
     return src.revision_summary(read_table(spark, root, "observations"), read_table(spark, root, "series"))
 
 
+# Reference SQL (DuckDB, tables as views by name) for the rows export_series_files writes.
+EXPORT_SERIES_FILES_SQL = """
+WITH final AS (
+    SELECT series_id, ts, value FROM (
+        SELECT series_id, ts, value,
+               row_number() OVER (PARTITION BY series_id, ts ORDER BY released_at DESC, release DESC) AS rn
+        FROM observations WHERE value IS NOT NULL AND NOT isnan(value)) WHERE rn = 1)
+SELECT s.code, f.ts AS date, f.value FROM final f JOIN series s USING (series_id)
+"""
+
+
 def export_series_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or work_dir(spark, "series_files")
     fin = src.final_values(read_table(spark, root, "observations"))
