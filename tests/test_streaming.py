@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import intraday
 from tidemark.plans import macro_jobs, market_jobs, stream_jobs
+from tidemark.plans.common import growth_run, panel
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming.changelog import current_view, read_changelog, run_to_changelog
 from tidemark.streaming.realized import DailyRealizedVariance
@@ -123,3 +124,19 @@ def test_realized_variance_stream_days_and_late_rows(spark):
         assert got[d].n_returns == want[d].n_returns and abs(got[d].rv - want[d].rv) < 1e-12
     # day 1: eight trades seven minutes apart fall in eight different five-minute bars
     assert got[D(2024, 1, 2)].n_returns == 7
+
+
+def test_ses_stream_matches_batch_growth_and_recursion(spark, data_dir):
+    root = _sf(data_dir)
+    got = _rows(stream_jobs.stream_ses_level(spark, root), ["series_id", "ts"])
+    # the batch panel pipeline (independent of the stream's pandas reductions) gives the growth run
+    x = _rows(growth_run(panel(spark, root, frequencies=["M"]), 1200.0).select("series_id", "ts", "x"),
+              ["series_id", "ts"])
+    assert len(got) == len(x) > 0
+    assert (got[["series_id", "ts"]].values == x[["series_id", "ts"]].values).all()
+    assert np.allclose(got["x"].to_numpy(), x["x"].to_numpy())
+    for sid, g in x.groupby("series_id"):
+        level = []
+        for v in g["x"]:
+            level.append(v if not level else level[-1] + 0.3 * (v - level[-1]))
+        assert np.allclose(got.loc[got["series_id"] == sid, "level"].to_numpy(), level)
