@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import kernels as K
 from tidemark.functions import smoothing as sm
-from tidemark.operators.series_map import per_series
-
 from tidemark.operators import intraday as ti
 from tidemark.operators import returns as rt
 from tidemark.operators import volatility as vol
+from tidemark.operators.series_map import per_series
 from tidemark.session import work_dir
+from tidemark.sources.panel import MAX_RECORDS_PER_FILE
 from tidemark.sources.tables import read_table
 
 
@@ -41,7 +41,8 @@ def clean_ticks(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     tagged = ti.classify_ticks(read_table(spark, root, "ticks"))
     clean_path, quarantine_path = f"{out_dir}/trades", f"{out_dir}/quarantine"
     (tagged.filter(F.col("reason").isNull()).drop("reason")
-     .repartition("day").write.mode("overwrite").partitionBy("day").parquet(clean_path))
+     .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("day").parquet(clean_path))
     tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(clean_path).select("tick_id", "instrument_id", "ts", "price", "size", "venue", "cond")
 

@@ -17,6 +17,9 @@ from tidemark.functions.periods import is_period_start, period_index
 from tidemark.sources.tables import read_table
 
 KEY = ["series_id", "ts"]
+# Files are capped by row count instead of gathering a partition value (a frequency, a month of
+# releases) into one task, which would not scale with the number of series.
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def is_usable(value: str = "value") -> Column:
@@ -109,7 +112,7 @@ def write_final_panel(spark: SparkSession, obs: DataFrame, series: DataFrame, ou
     """
     panel, quarantine = build_final_panel(obs, series)
     panel_path, quarantine_path = f"{out_dir}/panel", f"{out_dir}/quarantine"
-    (panel.repartition("frequency").write.mode("overwrite")
+    (panel.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("frequency").parquet(panel_path))
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     return (spark.read.parquet(panel_path)
@@ -230,7 +233,6 @@ def merge_release_batches(spark: SparkSession, obs: DataFrame, series: DataFrame
     pending = [b for b in batches if done is None or b > done]
     if stop_after is not None:
         pending = pending[:stop_after]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     fs, log_p = _fs(spark, log_path)
     for i in range(0, len(pending), batches_per_commit):
         group = pending[i:i + batches_per_commit]
@@ -251,7 +253,8 @@ def merge_release_batches(spark: SparkSession, obs: DataFrame, series: DataFrame
         (accepted.select("series_id", "ts", F.col("w.value").alias("value"),
                          F.col("w.release").alias("release"), F.col("w.released_at").alias("released_at"),
                          "batch")
-         .repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(log_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("batch").parquet(log_path))
         spark.createDataFrame([(int(group[-1]),)], "batch int").write.mode("append").parquet(state_path)
     if not fs.exists(log_p):
         return spark.createDataFrame([], "series_id bigint, ts date, value double, release int, released_at timestamp")

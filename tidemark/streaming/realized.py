@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from tidemark.operators import intraday as ti
 
 LATE_MICROS = 3600 * 1_000_000
-FILES_PER_DAY = 8
+MAX_RECORDS_PER_FILE = 5_000_000
 STAGE_COLS = ["tick_id", "instrument_id", "ts", "price", "size", "venue", "cond"]
 
 
@@ -61,9 +61,8 @@ class DailyRealizedVariance:
         batch = batch.persist()
         try:
             kept = batch.filter(on_time(self.delay)).select(*STAGE_COLS).withColumn("day", F.to_date("ts"))
-            # a few files per day: the day is salted by tick so one busy day still spreads over tasks
-            salt = F.pmod(F.xxhash64("tick_id"), F.lit(FILES_PER_DAY))
-            (kept.repartition("day", salt).write.mode("overwrite").partitionBy("day")
+            # every task writes its own files per day: a busy day is never gathered into one task
+            (kept.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("day")
              .parquet(f"{self.state}/staged/batch_id={batch_id}"))
             clock = batch.agg(F.max("received_at")).first()[0]
             days = kept.select("day").distinct().withColumn("clock", F.lit(clock).cast("timestamp"))
