@@ -32,6 +32,29 @@ from pyspark.sql import types as T
 from tidemark.operators import intraday as ti
 
 LATE_MICROS = 3600 * 1_000_000
+
+# Reference SQL (DuckDB, tables as views by name) for the final result of the feed job: the batch
+# realized variance over trades received at most one hour after their trade time; times in UTC.
+STREAM_REALIZED_VARIANCE_SQL = """
+WITH once AS (
+    SELECT * FROM (
+        SELECT t.*, row_number() OVER (PARTITION BY tick_id ORDER BY received_at, ts) AS rn FROM ticks t
+        WHERE epoch_us(received_at) - epoch_us(ts) <= 3600000000)
+    WHERE rn = 1),
+cand AS (
+    SELECT tick_id, instrument_id, price, timezone('UTC', ts) AS uts, CAST(timezone('UTC', ts) AS DATE) AS day
+    FROM once WHERE (cond IS NULL OR cond <> 'X') AND price IS NOT NULL AND price > 0),
+med AS (SELECT instrument_id, day, quantile_disc(price, 0.5) AS m FROM cand GROUP BY instrument_id, day),
+clean AS (SELECT c.* FROM cand c JOIN med USING (instrument_id, day) WHERE abs(ln(c.price / med.m)) <= ln(3)),
+bars AS (
+    SELECT instrument_id, day, time_bucket(INTERVAL 5 MINUTE, uts) AS bar, last(price ORDER BY uts, tick_id) AS p
+    FROM clean GROUP BY instrument_id, day, time_bucket(INTERVAL 5 MINUTE, uts)),
+rets AS (
+    SELECT instrument_id, day, 100 * ln(p / lag(p) OVER (PARTITION BY instrument_id, day ORDER BY bar)) AS r
+    FROM bars)
+SELECT instrument_id, day, count(r) AS n_returns, coalesce(sum(r * r), 0) AS rv, sqrt(coalesce(sum(r * r), 0)) AS rvol
+FROM rets GROUP BY instrument_id, day
+"""
 MAX_RECORDS_PER_FILE = 5_000_000
 STAGE_COLS = ["tick_id", "instrument_id", "ts", "price", "size", "venue", "cond"]
 
