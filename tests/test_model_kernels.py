@@ -140,3 +140,53 @@ def test_knn_windows_pick_nearest_points():
         chosen = set(range(s, s + 15))
         best = set(np.argsort(np.abs(xs - a), kind="stable")[:15])
         assert np.max(np.abs(xs[list(chosen)] - a)) <= np.max(np.abs(xs[list(best)] - a)) + 1e-12
+
+
+def test_vecm_as_levels_var_and_responses():
+    rng = np.random.default_rng(9)
+    n = 300
+    x = np.cumsum(rng.normal(size=n))
+    Y = np.column_stack([x + rng.normal(scale=0.3, size=n), x])
+    fit = V.vecm_fit(Y, 2)
+    A = V.vecm_to_var(fit)
+    # the levels VAR reproduces the VECM's one-step change
+    t = n - 1
+    d_vecm = fit["c"] + fit["alpha"] * (Y[t - 1] @ fit["beta"]) + sum(
+        fit["gammas"][j] @ (Y[t - 1 - j] - Y[t - 2 - j]) for j in range(2))
+    d_var = fit["c"] + sum(A[i] @ Y[t - 1 - i] for i in range(3)) - Y[t - 1]
+    assert np.allclose(d_vecm, d_var)
+    irf = V.vecm_irf(fit, 40)
+    assert irf.shape == (41, 2, 2) and np.allclose(irf[0], np.eye(2))
+
+
+def test_structural_shocks_are_orthonormal_and_lr_test_runs():
+    rng = np.random.default_rng(10)
+    Y = np.cumsum(rng.normal(size=(200, 3)), axis=0) * 0.1 + rng.normal(size=(200, 3))
+    _, _, Sig, E = V.var_ols(Y, 2)
+    z = V.structural_shocks(E, Sig)
+    assert np.allclose(np.cov(z.T, ddof=0) * len(z) / (len(z) - 7), np.eye(3), atol=1e-8)
+    lr = V.var_lr_test(Y, 1, 2)
+    assert lr["df"] == 9 and lr["statistic"] > 0
+
+
+def test_css_fit_is_close_to_exact_ml():
+    from tidemark.functions import arma as A
+    rng = np.random.default_rng(11)
+    e = rng.normal(size=600)
+    x = np.zeros(600)
+    for t in range(1, 600):
+        x[t] = 0.6 * x[t - 1] + e[t] + 0.3 * e[t - 1]
+    css, ml = A.fit_css(x[100:], 1, 1), A.fit_arma(x[100:], 1, 1)
+    assert css["status"] == "ok"
+    assert abs(css["phi"][0] - ml["phi"][0]) < 0.05 and abs(css["theta"][0] - ml["theta"][0]) < 0.05
+
+
+def test_regime_forecast_and_ergodic_share():
+    rng = np.random.default_rng(12)
+    s, y = 0, [3.0, 3.0]
+    for _ in range(160):
+        s = s if rng.random() < (0.95 if s == 0 else 0.75) else 1 - s
+        y.append((3.0 if s == 0 else -2.0) + rng.normal())
+    fit = ss.fit_ms_ar2(np.array(y), starts=1)
+    assert 0 < fit["ergodic_high"] < 1
+    assert len(fit["forecast_next"]) == len(y) - 2 and np.all(np.isfinite(fit["forecast_next"]))

@@ -216,7 +216,18 @@ def fit_ms_ar2(y: np.ndarray, starts: int = 3, seed: int = 0) -> dict:
     ll, filt, pred = ms_ar2_filter(y, mu0, mu1, f1, f2, sig, p00, p11)
     sm = kim_smoother(filt, pred, p00, p11)
     low = np.array([a == 1 for a, _, _ in _STATES])
+    # one-step forecast of y(t+1) from data to t, weighted by the predicted regime probabilities:
+    # row i of the filter is period t = i + 2; state (a, b, c) at t + 1 means (s(t+1), s(t), s(t-1))
+    nxt = filt @ _ms_transition(p00, p11)
+    mus = np.array([mu0, mu1])
+    m_a = np.array([mus[a] for a, _, _ in _STATES])
+    m_b = np.array([mus[b] for _, b, _ in _STATES])
+    m_c = np.array([mus[c] for _, _, c in _STATES])
+    y_t, y_t1 = y[2:][:, None], y[1:-1][:, None]
+    cond = m_a[None, :] + f1 * (y_t - m_b[None, :]) + f2 * (y_t1 - m_c[None, :])
+    forecast = (nxt * cond).sum(axis=1)
     return {"mu0": mu0, "mu1": mu1, "phi1": f1, "phi2": f2, "sigma": sig, "p00": p00, "p11": p11,
+            "ergodic_high": (1 - p11) / (2 - p00 - p11), "forecast_next": forecast,
             "loglik": ll, "filtered_low": filt[:, low].sum(axis=1), "smoothed_low": sm[:, low].sum(axis=1),
             "status": "ok" if best[1] < 1e11 else "not_converged"}
 

@@ -140,7 +140,9 @@ def changepoints_pelt(spark: SparkSession, root: str, pen_per_log_n: float = 3.0
 
 def markov_switching_ar(spark: SparkSession, root: str, min_len: int = 40) -> DataFrame:
     """Two-regime Markov-switching AR(2) of GDP growth: smoothed low-growth probability per quarter,
-    model parameters, expected durations, and whether the quarter lies in a dated contraction."""
+    model parameters, expected durations, the ergodic share of the high regime, the one-step forecast of
+    the next quarter weighted by predicted regime probabilities, and whether the quarter lies in a dated
+    contraction."""
     g = growth_run(panel(spark, root, concepts=["gdp_real"]), 400.0, min_len=min_len)
     g = tag_intervals(g, read_table(spark, root, "recessions"))
 
@@ -158,14 +160,15 @@ def markov_switching_ar(spark: SparkSession, root: str, min_len: int = 40) -> Da
                          "in_recession": bool(pdf["in_recession"].iloc[i]),
                          "mu_high": fit["mu0"], "mu_low": fit["mu1"], "phi1": fit["phi1"], "phi2": fit["phi2"],
                          "sigma": fit["sigma"], "p_stay_high": fit["p00"], "p_stay_low": fit["p11"],
-                         "duration_high": d0, "duration_low": d1, "loglik": fit["loglik"]})
+                         "duration_high": d0, "duration_low": d1, "ergodic_high": fit["ergodic_high"],
+                         "forecast_next": float(fit["forecast_next"][i - 2]), "loglik": fit["loglik"]})
         return rows
 
     return per_series(g, S, "pidx", ["ts", "x", "in_recession"], fn,
                       "series_id bigint, ts date, y double, filtered_low double, smoothed_low double, "
                       "in_recession boolean, mu_high double, mu_low double, phi1 double, phi2 double, "
                       "sigma double, p_stay_high double, p_stay_low double, duration_high double, "
-                      "duration_low double, loglik double")
+                      "duration_low double, ergodic_high double, forecast_next double, loglik double")
 
 
 def smooth_transition_ar(spark: SparkSession, root: str, p: int = 2) -> DataFrame:
