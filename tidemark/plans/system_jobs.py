@@ -645,3 +645,58 @@ def gdp_nowcast(spark: SparkSession, root: str, min_quarters: int = 20) -> DataF
     return per_series(rows, ["region_code"], "ts", ["concept", "x"], fn,
                       "region_code string, ts date, quarter date, months_in int, factor double, nowcast double, "
                       "actual double, intercept double, slope double")
+
+
+def vecm_impulse_responses(spark: SparkSession, root: str, k: int = 7, periods: int = 40) -> DataFrame:
+    """Non-orthogonalized level responses of the yield pair to a unit shock, from each region's rank-one VECM.
+
+    The VECM is rewritten as a VAR in levels; with a unit root its responses settle at a permanent
+    level instead of decaying.
+    """
+    from tidemark.functions import var as V
+    from tidemark.operators.model_search import series_arrays
+    arrays = series_arrays(yield_system(spark, root), R, "qidx", ["y10", "b3"])
+    names = ["y10", "b3"]
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
+                if len(Y) < k + 20:
+                    continue
+                irf = V.vecm_irf(V.vecm_fit(Y, k), periods)
+                for h in range(periods + 1):
+                    for i, resp in enumerate(names):
+                        for j, shock in enumerate(names):
+                            out.append((r.region_code, h, resp, shock, float(irf[h, i, j])))
+            yield pd.DataFrame(out, columns=["region_code", "h", "response", "shock", "value"])
+
+    return arrays.mapInPandas(run, "region_code string, h int, response string, shock string, value double")
+
+
+def var_lr_lag_test(spark: SparkSession, root: str, max_p: int = 8) -> DataFrame:
+    """Sequential likelihood-ratio tests of VAR(p) against VAR(p - 1), from max_p down, per region.
+
+    Each test compares the two orders on their common sample; the statistic is small-sample corrected
+    and compared with chi-square(n^2).
+    """
+    from tidemark.functions import var as V
+    arrays = _system_arrays(spark, root)
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(getattr(r, v), dtype=float) for v in VARS])
+                if len(Y) < max_p + 20:
+                    continue
+                for p in range(max_p, 0, -1):
+                    if p == 1:
+                        continue
+                    t = V.var_lr_test(Y, p - 1, p)
+                    out.append((r.region_code, p, float(t["statistic"]), int(t["df"]), int(t["nobs"])))
+            yield pd.DataFrame(out, columns=["region_code", "p", "lr", "df", "nobs"])
+
+    tests = arrays.mapInPandas(run, "region_code string, p int, lr double, df int, nobs int")
+    return tests.withColumn("p_value", chi2_pvalue(F.col("lr"), F.col("df")))
