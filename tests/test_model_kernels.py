@@ -190,3 +190,38 @@ def test_regime_forecast_and_ergodic_share():
     fit = ss.fit_ms_ar2(np.array(y), starts=1)
     assert 0 < fit["ergodic_high"] < 1
     assert len(fit["forecast_next"]) == len(y) - 2 and np.all(np.isfinite(fit["forecast_next"]))
+
+
+def _garch_sample(n, seed, t_df=None):
+    rng = np.random.default_rng(seed)
+    e = rng.standard_t(t_df, size=n) / math.sqrt(t_df / (t_df - 2)) if t_df else rng.normal(size=n)
+    r, s2 = np.zeros(n), 1.0
+    for t in range(n):
+        r[t] = math.sqrt(s2) * e[t]
+        s2 = 0.05 + 0.1 * r[t] ** 2 + 0.85 * s2
+    return r
+
+
+def test_arch_and_student_t_garch_recover_their_parameters():
+    from tidemark.functions import kernels as K
+    rng = np.random.default_rng(13)
+    e = rng.normal(size=4000)
+    r, prev = np.zeros(4000), 0.0
+    for t in range(4000):
+        r[t] = math.sqrt(0.5 + 0.4 * prev ** 2) * e[t]
+        prev = r[t]
+    arch = K.fit_arch(r, 1)
+    assert abs(arch["alpha"][0] - 0.4) < 0.08 and abs(arch["omega"] - 0.5) < 0.1
+    gt = K.fit_garch_t(_garch_sample(4000, 14, t_df=6))
+    assert 3.5 < gt["nu"] < 12 and abs(gt["alpha"] + gt["beta"] - 0.95) < 0.05
+
+
+def test_exponential_transition_fits_a_symmetric_regime_change():
+    rng = np.random.default_rng(15)
+    x = np.zeros(600)
+    for t in range(1, 600):
+        g = 1 - math.exp(-2.0 * x[t - 1] ** 2)
+        x[t] = 0.9 * x[t - 1] * (1 - g) - 0.3 * x[t - 1] * g + rng.normal(scale=0.5)
+    est = ss.lstar_fit(x, 1, kind="exponential")
+    lst = ss.lstar_fit(x, 1, kind="logistic")
+    assert est["rss"] <= lst["rss"] + 1e-6 and est["n"] == 599

@@ -305,6 +305,65 @@ def fit_egarch(r: np.ndarray) -> dict:
             "persistence": beta, "loglik": -best[1]}
 
 
+def fit_arch(r: np.ndarray, q: int = 1) -> dict:
+    """ARCH(q) with constant mean: s2(t) = omega + sum_i a_i e(t-i)^2, Gaussian quasi-likelihood.
+
+    Presample squared errors are the sample variance (divisor n); sum a_i < 1.
+    """
+    r = np.asarray(r, dtype=float)
+    s0 = float(np.var(r))
+
+    def unpack(x):
+        pers = _logistic(x[2])
+        w = np.exp(x[3:3 + q] - np.max(x[3:3 + q])) if q > 1 else np.ones(1)
+        return x[0], math.exp(x[1]), pers * w / w.sum()
+
+    def obj(x):
+        mu, omega, a = unpack(x)
+        e2 = np.concatenate([np.full(q, s0), (r - mu) ** 2])
+        s2 = omega + sum(a[i] * e2[q - 1 - i:len(e2) - 1 - i] for i in range(q))
+        if not np.all(s2 > 0):
+            return 1e300
+        return 0.5 * (len(r) * LOG2PI + float(np.sum(np.log(s2) + (r - mu) ** 2 / s2)))
+
+    x0 = np.concatenate([[float(np.mean(r)), math.log(s0 * 0.5), _logit(0.5)], np.zeros(q)])
+    x, fx, ok = bfgs(obj, x0, gtol=1e-5, max_iter=200)
+    mu, omega, a = unpack(x)
+    return {"mu": mu, "omega": omega, "alpha": a.tolist(), "loglik": -fx, "status": "ok" if ok else "not_converged"}
+
+
+def garch_t_nll(e, omega, alpha, beta, s0, nu) -> float:
+    """Negative log-likelihood of GARCH(1,1) with standardized Student-t errors (nu > 2)."""
+    s = garch_variance(e, omega, alpha, beta, s0)
+    if not np.all(s > 0) or not np.all(np.isfinite(s)) or nu <= 2:
+        return 1e300
+    e = np.asarray(e, dtype=float)
+    c = math.lgamma((nu + 1) / 2) - math.lgamma(nu / 2) - 0.5 * math.log(math.pi * (nu - 2))
+    return -float(np.sum(c - 0.5 * np.log(s) - (nu + 1) / 2 * np.log1p(e * e / (s * (nu - 2)))))
+
+
+def fit_garch_t(r: np.ndarray) -> dict:
+    """GARCH(1,1) with constant mean and standardized Student-t errors; nu = 2 + exp(x)."""
+    r = np.asarray(r, dtype=float)
+    s0 = float(np.var(r))
+
+    def unpack(x):
+        pers = _logistic(x[2])
+        alpha = pers * _logistic(x[3])
+        return x[0], math.exp(x[1]), alpha, pers - alpha, 2.0 + math.exp(min(x[4], 6.0))
+
+    def obj(x):
+        mu, omega, alpha, beta, nu = unpack(x)
+        return garch_t_nll(r - mu, omega, alpha, beta, s0, nu)
+
+    x0 = np.array([float(np.mean(r)), math.log(max(s0 * 0.05, 1e-8)), _logit(0.95), _logit(0.08 / 0.95),
+                   math.log(6.0)])
+    x, fx, ok = bfgs(obj, x0, gtol=1e-5, max_iter=200)
+    mu, omega, alpha, beta, nu = unpack(x)
+    return {"mu": mu, "omega": omega, "alpha": alpha, "beta": beta, "nu": nu, "loglik": -fx,
+            "status": "ok" if ok else "not_converged"}
+
+
 # --------------------------------------------------------------------------
 # Local level model and the Kalman filter
 # --------------------------------------------------------------------------

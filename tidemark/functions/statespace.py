@@ -236,8 +236,10 @@ def fit_ms_ar2(y: np.ndarray, starts: int = 3, seed: int = 0) -> dict:
 # Logistic smooth-transition AR
 # --------------------------------------------------------------------------
 
-def lstar_fit(x: np.ndarray, p: int = 2, grid: int = 30) -> dict:
-    """LSTAR(p) with transition variable x(t-1): grid over (speed, location), then a local refinement.
+def lstar_fit(x: np.ndarray, p: int = 2, grid: int = 30, kind: str = "logistic") -> dict:
+    """Smooth-transition AR(p) with transition variable x(t-1): grid over (speed, location), then a
+    local refinement. ``kind`` is ``logistic`` (LSTAR) or ``exponential`` (ESTAR, symmetric around the
+    location).
 
     For fixed speed and location the model is linear, so the two regimes'
     coefficients are concentrated out by least squares.
@@ -250,7 +252,10 @@ def lstar_fit(x: np.ndarray, p: int = 2, grid: int = 30) -> dict:
     ss = float(np.std(s)) or 1.0
 
     def rss_of(gamma, c):
-        G = 1.0 / (1.0 + np.exp(-np.clip(gamma * (s - c) / ss, -500, 500)))
+        if kind == "exponential":
+            G = 1.0 - np.exp(-np.clip(gamma * ((s - c) / ss) ** 2, 0, 500))
+        else:
+            G = 1.0 / (1.0 + np.exp(-np.clip(gamma * (s - c) / ss, -500, 500)))
         X = np.column_stack([X1 * (1 - G)[:, None], X1 * G[:, None]])
         b, *_ = np.linalg.lstsq(X, y, rcond=None)
         e = y - X @ b
