@@ -225,3 +225,16 @@ def test_exponential_transition_fits_a_symmetric_regime_change():
     est = ss.lstar_fit(x, 1, kind="exponential")
     lst = ss.lstar_fit(x, 1, kind="logistic")
     assert est["rss"] <= lst["rss"] + 1e-6 and est["n"] == 599
+
+
+def test_vecm_bootstrap_bands_bracket_the_point_responses():
+    rng = np.random.default_rng(16)
+    n = 250
+    x = np.cumsum(rng.normal(size=n))
+    Y = np.column_stack([x + rng.normal(scale=0.3, size=n), x])
+    boot = V.bootstrap_vecm_irfs(Y, 2, 10, 60, seed=1)
+    point = V.vecm_irf(V.vecm_fit(Y, 2), 10)
+    lo, hi = np.nanpercentile(boot, 2.5, axis=0), np.nanpercentile(boot, 97.5, axis=0)
+    assert boot.shape == (60, 11, 2, 2) and np.allclose(boot[:, 0], np.eye(2))
+    inside = (point >= lo - 1e-9) & (point <= hi + 1e-9)
+    assert inside.mean() > 0.8

@@ -700,3 +700,45 @@ def var_lr_lag_test(spark: SparkSession, root: str, max_p: int = 8) -> DataFrame
 
     tests = arrays.mapInPandas(run, "region_code string, p int, lr double, df int, nobs int")
     return tests.withColumn("p_value", chi2_pvalue(F.col("lr"), F.col("df")))
+
+
+def vecm_irf_bands(spark: SparkSession, root: str, k: int = 7, periods: int = 40, reps: int = 200,
+                   chunks: int = 10) -> DataFrame:
+    """2.5 and 97.5 percent residual-bootstrap bands around each region's VECM level responses.
+
+    Replicates are fanned out as (region, chunk) rows; the percentiles are exact aggregates over the
+    replicates of each (region, horizon, response, shock).
+    """
+    from tidemark.functions import var as V
+    from tidemark.operators.model_search import series_arrays
+    from tidemark.operators.series_map import spread
+    arrays = series_arrays(yield_system(spark, root), R, "qidx", ["y10", "b3"])
+    names = ["y10", "b3"]
+    per = -(-reps // chunks)
+    staged = spread(arrays.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk")),
+                    [*R, "chunk"])
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
+                n_here = min(per, reps - r.chunk * per)
+                if n_here <= 0 or len(Y) < k + 20:
+                    continue
+                seed = zlib.crc32(f"vecm:{r.region_code}:{int(r.chunk)}".encode())
+                irfs = V.bootstrap_vecm_irfs(Y, k, periods, n_here, seed)
+                for b in range(n_here):
+                    for h in range(periods + 1):
+                        for i, resp in enumerate(names):
+                            for j, shock in enumerate(names):
+                                out.append((r.region_code, h, resp, shock, float(irfs[b, h, i, j])))
+            yield pd.DataFrame(out, columns=["region_code", "h", "response", "shock", "value"])
+
+    boot = staged.mapInPandas(run, "region_code string, h int, response string, shock string, value double")
+    keys = [*R, "h", "response", "shock"]
+    q = boot.filter(~F.isnan("value")).groupBy(*keys).agg(
+        F.percentile("value", F.array(F.lit(0.025), F.lit(0.975))).alias("_q"), F.count("value").alias("reps"))
+    point = vecm_impulse_responses(spark, root, k, periods).withColumnRenamed("value", "irf")
+    return point.join(q, keys).select(*keys, "irf", F.col("_q")[0].alias("lo_2_5"), F.col("_q")[1].alias("hi_97_5"),
+                                      "reps")
