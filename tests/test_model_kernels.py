@@ -238,3 +238,14 @@ def test_vecm_bootstrap_bands_bracket_the_point_responses():
     assert boot.shape == (60, 11, 2, 2) and np.allclose(boot[:, 0], np.eye(2))
     inside = (point >= lo - 1e-9) & (point <= hi + 1e-9)
     assert inside.mean() > 0.8
+
+
+def test_portmanteau_is_small_for_white_noise_and_large_for_ar():
+    rng = np.random.default_rng(17)
+    U = rng.normal(size=(400, 2))
+    white = V.portmanteau(U, 12, 0)
+    X = np.zeros((400, 2))
+    for t in range(1, 400):
+        X[t] = 0.8 * X[t - 1] + U[t]
+    persistent = V.portmanteau(X, 12, 0)
+    assert white["df"] == 48 and white["statistic"] < 80 < persistent["statistic"]

@@ -742,3 +742,40 @@ def vecm_irf_bands(spark: SparkSession, root: str, k: int = 7, periods: int = 40
     point = vecm_impulse_responses(spark, root, k, periods).withColumnRenamed("value", "irf")
     return point.join(q, keys).select(*keys, "irf", F.col("_q")[0].alias("lo_2_5"), F.col("_q")[1].alias("hi_97_5"),
                                       "reps")
+
+
+def var_select_white(spark: SparkSession, root: str, max_p: int = 6, nlags: int = 12,
+                     level: float = 0.05) -> DataFrame:
+    """Lag order per region: the BIC choice, raised one lag at a time until the residuals pass the
+    adjusted portmanteau test at ``level`` (else the maximum order)."""
+    from tidemark.functions import var as V
+    from tidemark.functions.distributions import chi2_sf
+    arrays = _system_arrays(spark, root)
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(getattr(r, v), dtype=float) for v in VARS])
+                if len(Y) < max_p + nlags + 10:
+                    continue
+                bics = [V.var_bic(Y, lag, max_p) for lag in range(1, max_p + 1)]
+                p_bic = int(np.nanargmin([b if np.isfinite(b) else np.inf for b in bics])) + 1
+                chosen, test = max_p, None
+                for lag in range(p_bic, max_p + 1):
+                    _, _, _, E = V.var_ols(Y, lag)
+                    try:
+                        test = V.portmanteau(E, nlags, lag)
+                    except np.linalg.LinAlgError:
+                        continue
+                    test["p_value"] = chi2_sf(test["statistic"], test["df"])
+                    if test["p_value"] >= level:
+                        chosen = lag
+                        break
+                if test is None:
+                    continue
+                out.append((r.region_code, p_bic, chosen, test["statistic"], int(test["df"]), test["p_value"]))
+            yield pd.DataFrame(out, columns=["region_code", "p_bic", "p_white", "stat", "df", "p_value"])
+
+    return arrays.mapInPandas(run, "region_code string, p_bic int, p_white int, stat double, df int, "
+                                   "p_value double")
