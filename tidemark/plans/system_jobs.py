@@ -779,3 +779,34 @@ def var_select_white(spark: SparkSession, root: str, max_p: int = 6, nlags: int
 
     return arrays.mapInPandas(run, "region_code string, p_bic int, p_white int, stat double, df int, "
                                    "p_value double")
+
+
+def vecm_residuals(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+    """Per region and quarter: the rank-one VECM's fitted changes of the yield pair, its residuals and the
+    equilibrium error beta'y(t-1) that drives the adjustment."""
+    from tidemark.functions import var as V
+    from tidemark.operators.model_search import series_arrays
+    arrays = series_arrays(yield_system(spark, root), R, "qidx", ["quarter", "y10", "b3"])
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
+                if len(Y) < k + 20:
+                    continue
+                fit = V.vecm_fit(Y, k)
+                dY = np.diff(Y, axis=0)
+                for t in range(k, len(dY)):
+                    ect = float(Y[t] @ fit["beta"])
+                    d = fit["c"] + fit["alpha"] * ect
+                    for j in range(1, k + 1):
+                        d = d + fit["gammas"][j - 1] @ dY[t - j]
+                    e = dY[t] - d
+                    out.append((r.region_code, r.quarter[t + 1], ect, float(d[0]), float(d[1]), float(e[0]),
+                                float(e[1])))
+            yield pd.DataFrame(out, columns=["region_code", "ts", "ect_lag", "fitted_d_y10", "fitted_d_b3",
+                                             "resid_y10", "resid_b3"])
+
+    return arrays.mapInPandas(run, "region_code string, ts date, ect_lag double, fitted_d_y10 double, "
+                                   "fitted_d_b3 double, resid_y10 double, resid_b3 double")
