@@ -138,3 +138,27 @@ def test_panel_helpers(spark):
     stars, rej = transforms.significance()
     assert [(r.stars, r.reject) for r in pv.select(stars, rej).collect()] == \
         [("***", True), ("**", True), ("*", False), ("", False)]
+
+
+def test_benchmark_forecasts_match_pandas(spark, data_dir):
+    import os
+    from tidemark.plans import arima_jobs
+    from tidemark.plans.common import panel
+    root = os.path.join(data_dir, "sf0.001")
+    got = arima_jobs.benchmark_forecasts(spark, root, window=8, horizons=(1, 2)).toPandas()
+    p = panel(spark, root, concepts=["gdp_real"]).select("series_id", "ts", "pidx", "value").toPandas()
+    want = {}
+    for sid, g in p[p["value"] > 0].groupby("series_id"):
+        y = dict(zip(g["pidx"], 100 * np.log(g["value"])))
+        for t in y:
+            dys = [y[t - i] - y[t - i - 1] for i in range(8) if t - i in y and t - i - 1 in y]
+            if len(dys) < 8:
+                continue
+            for h in (1, 2):
+                want[(sid, t, h)] = (y[t] + h * np.mean(dys), y.get(t + h))
+    assert len(got) == len(want) > 0
+    idx = {d: i for i, d in zip(p["pidx"], p["ts"])}
+    for r in got.itertuples(index=False):
+        drift, actual = want[(r.series_id, idx[r.origin], r.h)]
+        assert abs(r.drift - drift) < 1e-9
+        assert (actual is None and np.isnan(r.actual)) or abs(r.actual - actual) < 1e-9
