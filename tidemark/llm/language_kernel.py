@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import attach
@@ -89,19 +89,21 @@ def train_languages(train: DataFrame, per_language: int = 600, landmarks: int =
     return fit_languages(marks, list(rows["lang"]), landmarks)
 
 
-def name_languages(texts: pd.Series, has_letter: pd.Series, model: Model) -> tuple[np.ndarray, np.ndarray]:
+def name_languages(texts: pd.Series, lettered: pd.Series, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """The best language of every text and its share of the odds, 0 to 1; ``und`` and 0 for texts without a letter."""
     names, weights = model
     if not names or not len(texts):
         return np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
     raw = np.concatenate([_normalised(marks) @ weights for marks in gram_presence(texts)])
     odds = np.exp(4 * (raw - raw.max(axis=1, keepdims=True)))
-    known = has_letter.to_numpy(dtype=bool)
+    known = lettered.to_numpy(dtype=bool)
     best = np.array(names, dtype=object)[raw.argmax(axis=1)]
     return np.where(known, best, UNKNOWN), np.where(known, odds.max(axis=1) / odds.sum(axis=1), 0.0).astype(float)
 
 
-HAS_LETTER = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+def has_letter() -> Column:
+    """Whether the column ``text`` has a letter of any script."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
 def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
@@ -115,7 +117,7 @@ def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
             names, shares = name_languages(batch["text"], batch["has_letter"], model)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": shares})
 
-    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", HAS_LETTER.alias("has_letter"))
+    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter().alias("has_letter"))
     return wanted.mapInPandas(score, "doc_id long, lang_pred string, score double")
 
 
@@ -128,7 +130,7 @@ def keep_known_languages(docs: DataFrame, model: Model) -> DataFrame:
             names, _ = name_languages(batch["text"], batch.pop(letter), model)
             yield batch[names != UNKNOWN]
 
-    return docs.withColumn(letter, HAS_LETTER).mapInPandas(keep, docs.schema)
+    return docs.withColumn(letter, has_letter()).mapInPandas(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
