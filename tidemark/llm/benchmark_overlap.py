@@ -20,8 +20,9 @@ from .text_arrays import Block, blocks, mix, span_hash
 
 #: Places of a window that count (1) or are ignored (0).
 MASKS = ("1110110111", "1101011001111", "11110010101101")
-#: The filter of benchmark seeds has this many bits, whatever the benchmark's size: 2 MB.
+#: The Bloom filter of benchmark seeds has this many bits, whatever the benchmark's size: 2 MB. Each seed sets one for each shift.
 FILTER_BITS = 1 << 24
+FILTER_SHIFTS = (0, 24)
 
 _U = np.uint64
 _IN_WORD = np.zeros(256, dtype=bool)
@@ -79,9 +80,11 @@ def _scan(bits: np.ndarray, reach: int) -> Callable:
                 words, first = word_hashes(block)
                 hits = []
                 for at, seed in seeds_of(words, first):
-                    slot = seed & _U(FILTER_BITS - 1)
-                    held = (bits[(slot >> _U(3)).astype(np.int64)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
-                    hits.append((at[held], seed[held]))
+                    for shift in FILTER_SHIFTS:
+                        slot = (seed >> _U(shift)) & _U(FILTER_BITS - 1)
+                        held = (bits[(slot >> _U(3)).astype(np.int64)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
+                        at, seed = at[held], seed[held]
+                    hits.append((at, seed))
                 if not hits:
                     continue
                 at, seed = np.concatenate([h[0] for h in hits]), np.concatenate([h[1] for h in hits])
@@ -139,8 +142,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 20, reach:
     checkpoint_dir(spark)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
     seeds = items.mapInPandas(_benchmark_seeds, "item_id long, place long, seed long").checkpoint()
-    slot = F.col("seed").bitwiseAND(F.lit(FILTER_BITS - 1))
-    held = (seeds.select(F.floor(slot / 8).alias("byte"), F.pow(F.lit(2), slot % 8).cast("int").alias("bit"))
+    slots = F.array(*(F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) for shift in FILTER_SHIFTS))
+    slot = F.col("slot")
+    held = (seeds.select(F.explode(slots).alias("slot")).select(F.floor(slot / 8).alias("byte"), F.pow(F.lit(2), slot % 8).cast("int").alias("bit"))
             .groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas())
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     bits[held["byte"].to_numpy(dtype=np.int64)] = held["bits"].to_numpy(dtype=np.uint8)
