@@ -45,16 +45,16 @@ class Words:
         zero = stream == 0
         single = ~(zero & np.concatenate(([True], zero[:-1])))
         kept, stream = kept[single], stream[single]
-        self.stream = np.concatenate(([0], stream, np.zeros(6, dtype=np.uint8))).astype(np.uint32)
+        self.stream = np.concatenate((np.zeros(1, dtype=np.uint8), stream, np.zeros(6, dtype=np.uint8)))
         ends = np.flatnonzero(stream == 0)
         self.starts = np.concatenate(([0], ends[:-1] + 1)) if len(ends) else np.zeros(0, dtype=int)
         self.length = ends + 1 - self.starts
         self.text = np.searchsorted(block.starts, kept[ends], side="right") - 1
-        self.zeros = np.cumsum(self.stream == 0)
+        self.zeros = np.cumsum(self.stream == 0, dtype=np.int32)
 
     def features(self) -> Iterator[tuple[np.ndarray, float, np.ndarray]]:
         """For each pattern the subsequence at every place, its weight, and whether it lies in one word."""
-        n, s = len(self.stream) - 6, self.stream
+        n, s = len(self.stream) - 6, self.stream.astype(np.uint32)
         for a, b, c in PATTERNS:
             ids = ((s[:n] * 32 + s[a:n + a]) * 32 + s[b:n + b]) * 32 + s[c:n + c]
             yield ids, DECAY ** (c - 3), self.zeros[c - 1:n + c - 1] == self.zeros[:n]
@@ -68,10 +68,20 @@ class Words:
             total += table[ids] * (inside * np.float32(weight))
         return np.add.reduceat(total, self.starts) / word_norm(self.length)
 
-    def keys(self) -> list[bytes]:
-        """The symbols of every word."""
-        raw = self.stream.astype(np.uint8).tobytes()
-        return [raw[a + 1:a + n] for a, n in zip(self.starts.tolist(), self.length.tolist())]
+    def keys(self, at: np.ndarray | slice = slice(None)) -> list[bytes]:
+        """The symbols of every word, or of those at the given places."""
+        raw = self.stream.tobytes()
+        return [raw[a + 1:a + n] for a, n in zip(self.starts[at].tolist(), self.length[at].tolist())]
+
+
+def highest(scores: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every text that has words, the place of its first word and of its highest one."""
+    first = np.flatnonzero(np.diff(text, prepend=-1))
+    if not len(first):
+        return first, first
+    best = np.repeat(np.maximum.reduceat(scores, first), np.diff(np.append(first, len(text))))
+    at = np.flatnonzero(scores == best)
+    return first, at[np.diff(text[at], prepend=-1) > 0]
 
 
 def top_two(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
@@ -80,16 +90,12 @@ def top_two(scores: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     A text with one word has its score twice, and one without has NaN everywhere.
     """
     out = np.full((n, 3), np.nan)
-    if len(scores):
-        first = np.flatnonzero(np.diff(text, prepend=-1))
-        out[text[first], 0] = best = np.maximum.reduceat(scores, first)
+    first, at = highest(scores, text)
+    if len(first):
         size = np.diff(np.append(first, len(text)))
-        out[text[first], 2] = np.log(size)
-        at = np.flatnonzero(scores == np.repeat(best, size))
-        at = at[np.diff(text[at], prepend=-1) > 0]
         rest = scores.copy()
         rest[at[size > 1]] = -np.inf
-        out[text[first], 1] = np.maximum.reduceat(rest, first)
+        out[text[first]] = np.column_stack((scores[at], np.maximum.reduceat(rest, first), np.log(size)))
     return out
 
 
@@ -105,7 +111,7 @@ def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """Word number, subsequence and normalised weight of everything the given words contain."""
     raw = np.frombuffer(b"\0".join([b"", *words, b""]), dtype=np.uint8)
     stream = Words.__new__(Words)
-    stream.stream = np.concatenate((raw, np.zeros(6, dtype=np.uint8))).astype(np.uint32)
+    stream.stream = np.concatenate((raw, np.zeros(6, dtype=np.uint8)))
     stream.zeros = np.cumsum(stream.stream == 0)
     number = np.minimum(stream.zeros[:len(raw)] - 1, len(words) - 1)
     norm = word_norm(np.fromiter((len(w) + 1 for w in words), dtype=float, count=len(words)))
@@ -158,12 +164,14 @@ def fit_machine(positive: list[bytes], negative: list[bytes], landmarks: int, se
     return table.astype(np.float32)
 
 
-def _first_examples(words: list[list[bytes]], toxic: np.ndarray) -> np.ndarray:
+def _first_examples(streams: list[tuple[int, Words]], toxic: np.ndarray) -> np.ndarray:
     """Subsequence weights to start from: how much more often toxic documents contain each, in standard errors."""
-    seen = np.zeros((2, TABLE))
-    for own, label in zip(words, toxic):
-        if own:
-            seen[int(label), np.unique(word_features(own)[1])] += 1
+    seen = np.zeros((2, TABLE), dtype=np.float32)
+    for first, words in streams:
+        cut = np.append(np.flatnonzero(np.diff(words.text, prepend=-1)), len(words.text))
+        keys = words.keys()
+        for a, b in zip(cut, cut[1:]):
+            seen[int(toxic[first + words.text[a]]), np.unique(word_features(keys[a:b])[1])] += 1
     n = np.maximum(np.bincount(toxic.astype(int), minlength=2), 1)
     both = (seen.sum(axis=0) + 1) / (n.sum() + 2)
     return ((seen[1] / n[1] - seen[0] / n[0]) / np.sqrt(both * (1 - both) * (1 / n[0] + 1 / n[1]))).astype(np.float32)
@@ -171,38 +179,28 @@ def _first_examples(words: list[list[bytes]], toxic: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, rounds: int = 4, seed: int = 9) -> tuple[np.ndarray, np.ndarray]:
     """Subsequence weights, and the weights that turn a document's scores and 1 into log odds."""
-    words: list[list[bytes]] = []
-    for block in blocks(texts):
-        own: list[dict[bytes, None]] = [{} for _ in block.starts]
-        stream = Words(block)
-        for text, key in zip(stream.text.tolist(), stream.keys()):
-            own[text][key] = None
-        words += [list(o) for o in own]
-    used = [i for i, own in enumerate(words) if own]
-    words, toxic = [words[i] for i in used], toxic[used]
-    features = [word_features(own) for own in words]
-
-    def ranked(table: np.ndarray, best: Callable) -> list[tuple[float, bytes]]:
-        out = []
-        for own, (number, ids, value) in zip(words, features):
-            score = best(number, value * table[ids], len(own))
-            at = int(score.argmax())
-            out.append((float(score[at]), own[at]))
-        return out
-
-    total = lambda number, value, n: np.bincount(number, weights=value, minlength=n)
-    table = _first_examples(words, toxic)
+    streams = [(block.first, Words(block)) for block in blocks(texts)]
+    clean: set[bytes] = set()
+    for first, words in streams:
+        clean.update(words.keys(~toxic[first + words.text]))
+    usual = sorted(clean)
+    table = _first_examples(streams, toxic)
     for step in range(rounds):
-        top = ranked(table, total)
-        positive = list(dict.fromkeys(word for (_, word), label in zip(top, toxic) if label))
-        negative = {word: None for (_, word), label in zip(top, toxic) if not label}
-        for own, label in zip(words, toxic):  # and ordinary words, so that the machine knows them too
-            if not label:
-                negative.update(dict.fromkeys(own[step::max(1, len(own) // 2)]))
-        clean = {word for own, label in zip(words, toxic) if not label for word in own}
-        positive = [word for word in positive if word not in clean] or positive
-        table = fit_machine(positive, [word for word in negative if word not in set(positive)], landmarks, seed + step)
-    return table, _log_odds(document_scores(texts, table)[used], toxic)
+        # The highest word of every document, and ordinary words so that the machine knows them too.
+        examples: tuple[dict[bytes, None], dict[bytes, None]] = ({}, {})
+        for first, words in streams:
+            _, at = highest(words.scores(table), words.text)
+            for key, label in zip(words.keys(at), toxic[first + words.text[at]]):
+                examples[int(label)][key] = None
+        chosen = np.random.default_rng(seed + step).permutation(len(usual))[:2 * int((~toxic).sum())]
+        negative = list(dict.fromkeys([*examples[0], *(usual[i] for i in chosen)]))
+        positive = [word for word in examples[1] if word not in clean]
+        if not positive or not negative:
+            break
+        table = fit_machine(positive, negative, landmarks, seed + step)
+    scores = document_scores(texts, table)
+    used = ~np.isnan(scores[:, 0])
+    return table, _log_odds(scores[used], toxic[used])
 
 
 def document_scores(texts: pd.Series | list, table: np.ndarray) -> np.ndarray:
@@ -237,7 +235,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, p
     wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").distinct()
     chosen = bounded_sample(known, "toxic", per_label)
-    rows = wanted.join(chosen, "doc_id").where("text is not null").toPandas().sort_values(["doc_id", "toxic", "text"])
+    # At most about per_label rows of two labels, whatever the input.
+    rows = wanted.join(F.broadcast(chosen), "doc_id").where("text is not null").toPandas().sort_values(["doc_id", "toxic", "text"])
     if rows["toxic"].nunique() < 2:
         return wanted.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     table, odds = fit_toxicity(list(rows["text"]), rows["toxic"].to_numpy() == 1)
