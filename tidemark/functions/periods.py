@@ -57,3 +57,16 @@ def is_period_start(ts, freq) -> Column:
     return (F.when(freq == "M", F.dayofmonth(ts) == 1)
             .when(freq == "Q", (F.dayofmonth(ts) == 1) & F.month(ts).isin(1, 4, 7, 10))
             .otherwise(F.lit(True)))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def utc_day(ts: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / DAY_MICROS).cast("int"))
+
+
+def utc_minute(ts: str) -> Column:
+    """Minutes since midnight UTC of a timestamp."""
+    return F.floor(F.pmod(F.unix_micros(F.col(ts)), F.lit(DAY_MICROS)) / 60_000_000).cast("int")

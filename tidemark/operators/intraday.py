@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.periods import utc_day, utc_minute
+
 LN3 = math.log(3.0)
 BAR_MICROS = 5 * 60 * 1_000_000
 
@@ -64,7 +66,7 @@ def daily_medians(cands: DataFrame) -> DataFrame:
 def classify_ticks(ticks: DataFrame) -> DataFrame:
     """Every raw tick with ``reason`` (repeat, cancelled, no_price, bad_print) or null if clean."""
     w = Window.partitionBy("tick_id").orderBy("received_at", "ts")
-    t = ticks.withColumn("_rn", F.row_number().over(w)).withColumn("day", F.to_date("ts"))
+    t = ticks.withColumn("_rn", F.row_number().over(w)).withColumn("day", utc_day("ts"))
     valid_price = F.col("price").isNotNull() & (F.col("price") > 0)
     t = t.withColumn("_cand", (F.col("_rn") == 1) & not_cancelled() & valid_price)
     med = daily_medians(t.filter("_cand"))
@@ -77,7 +79,7 @@ def classify_ticks(ticks: DataFrame) -> DataFrame:
 
 def clean_trades(ticks: DataFrame) -> DataFrame:
     """Valid trades: one per tick_id, not cancelled, positive price, within a factor 3 of the day's median."""
-    d = ticks.dropDuplicates(["tick_id"]).withColumn("day", F.to_date("ts"))
+    d = ticks.dropDuplicates(["tick_id"]).withColumn("day", utc_day("ts"))
     cands = d.filter(not_cancelled() & F.col("price").isNotNull() & (F.col("price") > 0))
     med = daily_medians(cands)
     return (cands.join(med, ["instrument_id", "day"])
@@ -128,9 +130,9 @@ def volume_profile(ticks: DataFrame, open_minute: int = 14 * 60 + 30, slot_minut
                    n_slots: int = 13) -> DataFrame:
     """Mean share of daily volume per half-hour slot of the session, per instrument."""
     d = ticks.dropDuplicates(["tick_id"]).filter(not_cancelled() & F.col("price").isNotNull())
-    minute = F.hour("ts") * 60 + F.minute("ts")
+    minute = utc_minute("ts")
     d = d.withColumn("slot", F.floor((minute - open_minute) / slot_minutes).cast("int")) \
-        .withColumn("day", F.to_date("ts"))
+        .withColumn("day", utc_day("ts"))
     d = d.filter((minute >= open_minute) & (F.col("slot") < n_slots))
     per_slot = d.groupBy("instrument_id", "day", "slot").agg(F.sum("size").cast("double").alias("v"))
     day_tot = F.sum("v").over(Window.partitionBy("instrument_id", "day"))

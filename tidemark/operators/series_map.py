@@ -29,13 +29,13 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def per_series(df: DataFrame, keys: list[str], order: str, cols: list[str],
                fn: Callable[[pd.DataFrame], list[dict]], schema: str) -> DataFrame:
-    """Apply ``fn`` to each key's rows sorted by ``order``; ``fn`` returns output rows as dicts."""
+    """Apply ``fn`` to each key's rows sorted by ``order``; ``fn`` returns output rows as dicts; absent entries are null."""
     names = [c.strip().split()[0] for c in schema.split(",")]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order).reset_index(drop=True)
         rows = fn(pdf) or []
-        return pd.DataFrame(rows, columns=names)
+        return pd.DataFrame([[row.get(name) for name in names] for row in rows], columns=names)
 
     staged = df.select(*keys, order, *[c for c in cols if c not in keys and c != order])
     return spread(staged, keys).groupBy(*keys).applyInPandas(run, schema)

@@ -126,34 +126,23 @@ def reindex(df: DataFrame, keys=SERIES, idx: str = "pidx", freq: str = "frequenc
     return cal.drop("_lo").join(df.drop("ts", freq), [*keys, idx], "left")
 
 
-MAX_INLINE_INTERVALS = 10_000
-
-
 def tag_intervals(df: DataFrame, intervals: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``interval_id`` (smallest interval holding ``ts``) and ``in_recession``.
 
-    An interval is ``[start_date, end_date]``, a null end being open. Dated
-    contractions form a small fixed table; after a size check it is inlined
-    as an array literal and matched with a filter expression per row, so there
-    is no join and overlapping intervals cannot duplicate rows. Beyond the
-    size limit the match is a range join aggregated back per row.
+    An interval is ``[start_date, end_date]``, a null end being open. Only the distinct dates meet the intervals: both
+    are matched on the month, each interval listed for every month it touches, and then exactly. One
+    interval per date is left, so overlapping intervals cannot duplicate rows.
     """
-    iv = intervals.select("interval_id", "start_date", "end_date")
-    rows = iv.limit(MAX_INLINE_INTERVALS + 1).collect()
-    if len(rows) <= MAX_INLINE_INTERVALS:
-        lit = F.array(*[F.struct(F.lit(r["interval_id"]).cast("long").alias("id"),
-                                 F.lit(r["start_date"]).cast("date").alias("s"),
-                                 F.lit(r["end_date"]).cast("date").alias("e")) for r in rows]) \
-            if rows else F.array().cast("array<struct<id:bigint,s:date,e:date>>")
-        t = F.col(ts)
-        hits = F.filter(lit, lambda x: (t >= x["s"]) & (x["e"].isNull() | (t <= x["e"])))
-        iid = F.array_min(F.transform(hits, lambda x: x["id"]))
-        return df.withColumn("interval_id", iid).withColumn("in_recession", F.col("interval_id").isNotNull())
-    keyed = df.withColumn("_rid", F.monotonically_increasing_id())
-    cond = (F.col(ts) >= F.col("start_date")) & (F.col("end_date").isNull() | (F.col(ts) <= F.col("end_date")))
-    hits = (keyed.select("_rid", ts).join(iv, cond).groupBy("_rid")
-            .agg(F.min("interval_id").alias("interval_id")))
-    return (keyed.join(hits, "_rid", "left").drop("_rid")
+    dates = df.select(F.col(ts).cast("date").alias("_date")).where("_date is not null").distinct()
+    last = F.lit(dates.agg(F.max("_date")).first()[0]).cast("date")
+    end = F.least(F.coalesce("end_date", last), last)
+    months = (intervals.where(F.col("start_date") <= end)
+              .select("interval_id", "start_date", end.alias("end_date"),
+                      F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc(end, "month"), F.expr("interval 1 month"))).alias("_month")))
+    held = (dates.withColumn("_month", F.trunc("_date", "month")).join(months, "_month")
+            .where(F.col("_date").between(F.col("start_date"), F.col("end_date")))
+            .groupBy("_date").agg(F.min("interval_id").alias("interval_id")))
+    return (df.join(held, F.col(ts).cast("date") == F.col("_date"), "left").drop("_date")
             .withColumn("in_recession", F.col("interval_id").isNotNull()))
 
 

@@ -33,6 +33,8 @@ def _by_instrument(rets: DataFrame) -> DataFrame:
 
 def _garch_row(iid, r) -> dict:
     n = len(r)
+    if not np.ptp(r) > 0:
+        return {"instrument_id": iid, "n": n, "status": "not_converged"}
     try:
         fit = K.fit_garch(r)
         pers = fit["alpha"] + fit["beta"]
@@ -67,7 +69,7 @@ def garch_paths(rets: DataFrame, min_n: int = 500) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
         r = pdf["log_return"].to_numpy(dtype=float)
-        if len(r) < min_n:
+        if len(r) < min_n or not np.ptp(r) > 0:  # a price that never moves has no volatility path
             return pd.DataFrame(columns=cols)
         fit = K.fit_garch(r)
         e = (r - fit["mu"]).tolist()
@@ -91,6 +93,9 @@ def fit_asymmetric(rets: DataFrame, min_n: int = 500) -> DataFrame:
         iid = int(pdf["instrument_id"].iloc[0])
         rows = []
         for name, fitter in (("gjr", K.fit_gjr), ("egarch", K.fit_egarch)):
+            if not np.ptp(r) > 0:
+                rows.append({"instrument_id": iid, "model": name})
+                continue
             fit = fitter(r)
             rows.append({"instrument_id": iid, "model": name, "mu": fit["mu"], "omega": fit["omega"],
                          "alpha": fit["alpha"], "gamma": fit["gamma"], "beta": fit["beta"],

@@ -360,10 +360,11 @@ def levene_test(spark: SparkSession, root: str, min_group: int = 5) -> DataFrame
     ssb = F.aggregate("gs", F.lit(0.0), lambda a, s: a + s["ni"] * (s["di"] - F.col("dbar")) ** 2)
     t = tot.join(within, "series_id").filter(F.col("n_groups") >= 2)
     gcount, n = F.col("n_groups"), F.col("n")
-    w = ((n - gcount) / (gcount - 1)) * ssb / F.col("ssw")
+    # A series that never varies around its decade means has no statistic.
+    w = ((n - gcount) / (gcount - 1)) * F.try_divide(ssb, F.col("ssw"))
     t = t.withColumn("w", w)
     return t.select("series_id", F.col("n_groups").cast("int").alias("n_groups"), F.col("n").cast("long").alias("n"), "w",
-                    f_pvalue(F.col("w"), gcount - 1, n - gcount).alias("p_value"))
+                    F.when(F.col("w").isNotNull(), f_pvalue(F.coalesce("w", F.lit(0.0)), gcount - 1, n - gcount)).alias("p_value"))
 
 
 def _series_arrays(df, cols):
@@ -749,6 +750,8 @@ def stationarity_report(spark: SparkSession, root: str) -> DataFrame:
     def fn(pdf):
         y = pdf["y"].to_numpy(float)
         a, k = ur.adf(y), ur.kpss_level(y)
+        if a["statistic"] is None or k["statistic"] is None:
+            return [{"series_id": int(pdf["series_id"].iloc[0])}]
         ar, kr = a["p_value"] < 0.05, k["statistic"] > 0.463
         verdict = ("stationary" if ar and not kr else "unit_root" if kr and not ar
                    else "inconclusive_both_reject" if ar and kr else "inconclusive_neither")
@@ -769,6 +772,8 @@ def integration_order(spark: SparkSession, root: str, max_d: int = 2) -> DataFra
             z = np.diff(y, n=d) if d else y
             if len(z) < 30:
                 break
+            if ur.is_flat(z):
+                break
             if ur.adf(z)["p_value"] < 0.05 and ur.kpss_level(z)["statistic"] <= 0.463:
                 order = d
                 break

@@ -289,18 +289,14 @@ def dcc_path(z1: np.ndarray, z2: np.ndarray, a: float, b: float):
 def dynamic_correlation(spark: SparkSession, root: str, min_n: int = 500) -> DataFrame:
     """Daily DCC(1,1) correlation of each equity with the broad index, from GARCH(1,1) standardized residuals.
 
-    The index's residual path is one instrument's calendar (bounded), so it
-    is joined to every equity's path with a broadcast after a size check;
-    each equity's DCC is then fitted in its own group.
+    The index's residual path is joined to every equity's path on the day; each equity's DCC is then fitted in
+    its own group.
     """
-    paths = vol.garch_paths(_returns(spark, root), min_n)
-    idx = _broad_index(spark, root)
+    returns, idx = _returns(spark, root), _broad_index(spark, root)
     inst = read_table(spark, root, "instruments").filter(F.col("kind") == "equity").select("instrument_id")
-    index_path = paths.join(idx, "instrument_id").select("day", F.col("z").alias("z_index"))
-    eq = paths.join(inst, "instrument_id").select("instrument_id", "day", "z")
-    days = index_path.count()
-    side = F.broadcast(index_path) if days <= MAX_BROADCAST_DAYS else index_path
-    pairs = eq.join(side, "day")
+    fitted = lambda some: vol.garch_paths(returns.join(some.select("instrument_id"), "instrument_id", "left_semi"), min_n)
+    index_path = fitted(idx).select("day", F.col("z").alias("z_index"))
+    pairs = fitted(inst).select("instrument_id", "day", "z").join(index_path, "day")
 
     def fn(pdf):
         z1, z2 = pdf["z"].to_numpy(float), pdf["z_index"].to_numpy(float)
@@ -324,6 +320,3 @@ def dynamic_correlation(spark: SparkSession, root: str, min_n: int = 500) -> Dat
                       "instrument_id bigint, day date, correlation double, dcc_a double, dcc_b double, "
                       "loglik double")
 
-
-# One instrument's trading days over the longest possible history; the index side is never larger.
-MAX_BROADCAST_DAYS = 50_000

@@ -103,6 +103,8 @@ def zivot_andrews_test(spark: SparkSession, root: str, trim: float = 0.15, min_l
 
     def fn(pdf):
         y = pdf["y"].to_numpy(float)
+        if ur.is_flat(y):
+            return [{"series_id": int(pdf["series_id"].iloc[0]), "nobs": len(y) - 1}]
         lags = int(ur.adf(y)["lags"])
         r = seg.zivot_andrews(y, lags, trim)
         bi = r["break_index"]

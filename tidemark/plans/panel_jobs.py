@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.periods import periods_per_year
 from tidemark.operators.transforms import reindex, tag_intervals
 from tidemark.plans.common import panel
-from tidemark.session import work_dir
+from tidemark.session import table_store, work_dir
 from tidemark.sources import panel as src
 from tidemark.sources.tables import read_table
 
@@ -47,8 +47,8 @@ def load_final_panel(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def merge_release_batches(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Upsert releases month by month of release time into a stored panel."""
-    store = store or work_dir(spark, "release_store", fresh=True)
+    """Upsert releases month by month of release time into a stored panel; a later call goes on from there."""
+    store = store or table_store(spark, "release_store", root)
     return src.merge_release_batches(spark, read_table(spark, root, "observations"),
                                      read_table(spark, root, "series"), store)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import kernels as K
 from tidemark.plans.macro_jobs import hamilton_filter
-from tidemark.session import work_dir
+from tidemark.session import table_store
 from tidemark.sources.tables import read_table
 from tidemark.streaming.changelog import current_view, read_changelog, run_to_changelog
 from tidemark.streaming.keyed import marker, recompute_by_key
@@ -194,48 +194,50 @@ def garch_variance_stream(bars: DataFrame, omega: float = 0.02, alpha: float = 0
 
 
 # --------------------------------------------------------------------------
-# Jobs over the whole tables
+# Jobs over the whole tables. Each keeps its state in ``store`` (by default a folder for these tables), so that the next call
+# goes on where the last one ended or was stopped.
 # --------------------------------------------------------------------------
 
-def _run(spark: SparkSession, name: str, stream: DataFrame, keys, row_keys, mode) -> DataFrame:
-    run = work_dir(spark, name, fresh=True)
-    run_to_changelog(stream, f"{run}/changelog", f"{run}/checkpoint")
-    return current_view(read_changelog(spark, f"{run}/changelog"), keys, row_keys, mode)
+def _run(store: str, stream: DataFrame, keys, row_keys, mode) -> DataFrame:
+    """Process what is new since the last call with the same store, and return the current view."""
+    spark = stream.sparkSession
+    run_to_changelog(stream, f"{store}/changelog", f"{store}/checkpoint")
+    return current_view(read_changelog(spark, f"{store}/changelog"), keys, row_keys, mode)
 
 
-def stream_ses_level(spark: SparkSession, root: str) -> DataFrame:
+def stream_ses_level(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Exponentially smoothed monthly growth (alpha 0.3) kept current as releases stream in."""
     rel = _releases_of(spark, root, stream_table(spark, root, "observations"), frequency="M")
-    return _run(spark, "stream_ses_level", ses_level_stream(rel), ["series_id"], ["ts"], "replace") \
+    return _run(store or table_store(spark, "stream_ses_level", root), ses_level_stream(rel), ["series_id"], ["ts"], "replace") \
         .select("series_id", "ts", "x", "level")
 
 
-def stream_kalman_level(spark: SparkSession, root: str) -> DataFrame:
+def stream_kalman_level(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Local-level Kalman state of core inflation advanced as monthly releases stream in."""
     rel = _releases_of(spark, root, stream_table(spark, root, "observations"), ["core_prices"])
-    return _run(spark, "stream_kalman_level", kalman_level_stream(rel), ["series_id"], ["ts"], "replace") \
+    return _run(store or table_store(spark, "stream_kalman_level", root), kalman_level_stream(rel), ["series_id"], ["ts"], "replace") \
         .select("series_id", "ts", "state", "variance")
 
 
-def stream_regime_probability(spark: SparkSession, root: str) -> DataFrame:
+def stream_regime_probability(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """High-growth regime probability of each GDP series updated as quarterly releases stream in."""
     rel = _releases_of(spark, root, stream_table(spark, root, "observations"), ["gdp_real"])
-    return _run(spark, "stream_regime_probability", regime_probability_stream(rel), ["series_id"], ["ts"],
+    return _run(store or table_store(spark, "stream_regime_probability", root), regime_probability_stream(rel), ["series_id"], ["ts"],
                 "replace").select("series_id", "ts", "filtered_p0")
 
 
-def stream_garch_variance(spark: SparkSession, root: str) -> DataFrame:
+def stream_garch_variance(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """GARCH(1,1) variance per instrument updated day by day from daily bars read as a stream."""
     bars = stream_table(spark, root, "daily_bars")
-    return _run(spark, "stream_garch_variance", garch_variance_stream(bars), ["instrument_id"], ["day"],
+    return _run(store or table_store(spark, "stream_garch_variance", root), garch_variance_stream(bars), ["instrument_id"], ["day"],
                 "upsert").select("instrument_id", "day", "log_return", "var")
 
 
-def stream_realized_variance(spark: SparkSession, root: str) -> DataFrame:
+def stream_realized_variance(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Daily realized variance per instrument from the trade feed, late trades (over an hour) discarded."""
-    run = work_dir(spark, "stream_realized_variance", fresh=True)
-    job = DailyRealizedVariance(f"{run}/state", f"{run}/out")
-    job.run(stream_table(spark, root, "ticks"), f"{run}/checkpoint")
+    store = store or table_store(spark, "stream_realized_variance", root)
+    job = DailyRealizedVariance(f"{store}/state", f"{store}/out")
+    job.run(stream_table(spark, root, "ticks"), f"{store}/checkpoint")
     job.flush(spark)
     return job.result(spark)
 

@@ -435,7 +435,10 @@ def equilibrium_error(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
         for pdf in batches:
             out = []
             for _, r in pdf.iterrows():
-                _, vecs = _johansen_solve(int(r["n"]), r["means"], r["cross"])
+                try:
+                    _, vecs = _johansen_solve(int(r["n"]), r["means"], r["cross"])
+                except np.linalg.LinAlgError:
+                    continue  # a rate that never changes has no cointegrating vector
                 b = vecs[:, 0]
                 out.append({"region_code": r["region_code"], "beta_short": float(b[1] / b[0])})
             yield pd.DataFrame(out, columns=["region_code", "beta_short"])
@@ -511,7 +514,8 @@ def _point_irfs(arrays: DataFrame, H: int, p_col: str | None, p: int) -> DataFra
 
 def _bands(point: DataFrame, boot: DataFrame) -> DataFrame:
     keys = [*R, "h", "response", "shock"]
-    q = boot.groupBy(*keys).agg(F.percentile("value", F.array(F.lit(0.16), F.lit(0.84))).alias("_q"),
+    # Replicates whose refit failed are NaN.
+    q = boot.filter(~F.isnan("value")).groupBy(*keys).agg(F.percentile("value", F.array(F.lit(0.16), F.lit(0.84))).alias("_q"),
                                 F.count("value").alias("reps"))
     return point.join(q, keys).select(*keys, "p", "irf", F.col("_q")[0].alias("lo_16"),
                                       F.col("_q")[1].alias("hi_84"), "reps")
@@ -563,7 +567,7 @@ def vecm_fit_forecast(spark: SparkSession, root: str, k: int = 7, h: int = 40) -
             out = []
             for r in pdf.itertuples(index=False):
                 Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
-                if len(Y) < k + 20:
+                if len(Y) < k + 20 or not V.varies(Y):
                     continue
                 fit = V.vecm_fit(Y, k)
                 fc = V.vecm_forecast(Y, fit, h)
@@ -663,7 +667,7 @@ def vecm_impulse_responses(spark: SparkSession, root: str, k: int = 7, periods:
             out = []
             for r in pdf.itertuples(index=False):
                 Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
-                if len(Y) < k + 20:
+                if len(Y) < k + 20 or not V.varies(Y):
                     continue
                 irf = V.vecm_irf(V.vecm_fit(Y, k), periods)
                 for h in range(periods + 1):
@@ -724,7 +728,7 @@ def vecm_irf_bands(spark: SparkSession, root: str, k: int = 7, periods: int = 40
             for r in pdf.itertuples(index=False):
                 Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
                 n_here = min(per, reps - r.chunk * per)
-                if n_here <= 0 or len(Y) < k + 20:
+                if n_here <= 0 or len(Y) < k + 20 or not V.varies(Y):
                     continue
                 seed = zlib.crc32(f"vecm:{r.region_code}:{int(r.chunk)}".encode())
                 irfs = V.bootstrap_vecm_irfs(Y, k, periods, n_here, seed)
@@ -793,7 +797,7 @@ def vecm_residuals(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
             out = []
             for r in pdf.itertuples(index=False):
                 Y = np.column_stack([np.asarray(r.y10, dtype=float), np.asarray(r.b3, dtype=float)])
-                if len(Y) < k + 20:
+                if len(Y) < k + 20 or not V.varies(Y):
                     continue
                 fit = V.vecm_fit(Y, k)
                 dY = np.diff(Y, axis=0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +67,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="tidemark-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
@@ -79,3 +82,11 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     root = spark.conf.get("tidemark.output.dir", None) or f"{checkpoint_dir(spark)}/tidemark-out"
     suffix = f"-{uuid.uuid4().hex[:8]}" if fresh else ""
     return f"{root.rstrip('/')}/{name}{suffix}"
+
+
+def table_store(spark: SparkSession, name: str, root: str) -> str:
+    """The folder in which a job keeps its state for the tables under ``root``, the same on every call of an application.
+
+    To go on in a later application, pass the job a store of your own.
+    """
+    return work_dir(spark, f"{name}-{zlib.crc32(root.rstrip('/').encode()):08x}")

@@ -213,15 +213,13 @@ def merge_release_batches(spark: SparkSession, obs: DataFrame, series: DataFrame
                           batches_per_commit: int = 300, stop_after: int | None = None) -> DataFrame:
     """Upsert usable releases into a stored panel, one calendar month of released_at at a time.
 
-    The store is an append-only log of accepted upserts partitioned by batch
-    (``yyyymm``); the panel is its latest row per key. A batch row is accepted
-    when it beats the stored row for its key (later released_at, or equal with
-    a higher release). Every commit applies its batches in ascending order and
-    records the last one in ``<store>/state``; a restart resumes from the next
-    batch, and re-applying a batch rewrites its own partition with the same
-    rows, so it changes nothing. Because the merge keeps a maximum, applying
-    several consecutive batches in one commit equals applying them one by one;
-    ``batches_per_commit`` trades commit count against lineage depth.
+    The store is a log partitioned by batch (``yyyymm``) with the latest row per key of each batch; the panel is
+    its latest row per key (later released_at, or equal with a higher release). Applying a batch merges its rows with
+    those the log already holds for it and rewrites its partition if there is news, so applying it again changes nothing and
+    loses nothing.
+    Every commit records its last batch in ``<store>/state``. A restart begins with that batch, because more
+    rows of the same month may have been released since. Several consecutive batches in one commit give the same log as
+    one by one.
     """
     log_path, state_path = f"{store}/log", f"{store}/state"
     known = series.select("series_id")
@@ -230,29 +228,25 @@ def merge_release_batches(spark: SparkSession, obs: DataFrame, series: DataFrame
             .withColumn("batch", (F.year("released_at") * 100 + F.month("released_at")).cast("int")))
     batches = [r[0] for r in rows.select("batch").distinct().orderBy("batch").collect()]
     done = _applied_batches(spark, state_path)
-    pending = [b for b in batches if done is None or b > done]
+    pending = [b for b in batches if done is None or b >= done]
     if stop_after is not None:
         pending = pending[:stop_after]
     fs, log_p = _fs(spark, log_path)
     for i in range(0, len(pending), batches_per_commit):
         group = pending[i:i + batches_per_commit]
-        incoming = rows.filter(F.col("batch").isin(group))
-        best_in = (incoming.groupBy("series_id", "ts", "batch")
-                   .agg(F.max(F.struct("released_at", "release", "value")).alias("w")))
-        # Order within the commit: a batch row is kept only if it beats every earlier batch.
-        w = Window.partitionBy("series_id", "ts").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-        best_in = best_in.withColumn("_prev", F.max("w").over(w))
+        latest = lambda df: (df.groupBy("series_id", "ts", "batch")
+                             .agg(F.max(F.struct("released_at", "release", "value")).alias("w")))
+        best = latest(rows.filter(F.col("batch").isin(group)))
         if fs.exists(log_p):
-            stored = (spark.read.schema(LOG_SCHEMA).parquet(log_path).groupBy("series_id", "ts")
-                      .agg(F.max(F.struct("released_at", "release", "value")).alias("_stored")))
-            best_in = best_in.join(stored, ["series_id", "ts"], "left")
-        else:
-            best_in = best_in.withColumn("_stored", F.lit(None).cast(best_in.schema["w"].dataType))
-        accepted = best_in.filter((F.col("_stored").isNull() | (F.col("w") > F.col("_stored")))
-                                  & (F.col("_prev").isNull() | (F.col("w") > F.col("_prev"))))
-        (accepted.select("series_id", "ts", F.col("w.value").alias("value"),
-                         F.col("w.release").alias("release"), F.col("w.released_at").alias("released_at"),
-                         "batch")
+            stored = latest(spark.read.schema(LOG_SCHEMA).parquet(log_path).filter(F.col("batch").isin(group)))
+            # Only months with rows that the log lacks are written again.
+            news = best.join(stored.withColumnRenamed("w", "_stored"), ["series_id", "ts", "batch"], "left")
+            changed = [r[0] for r in news.filter(F.col("_stored").isNull() | (F.col("w") > F.col("_stored")))
+                       .select("batch").distinct().collect()]
+            best = (best.unionByName(stored).filter(F.col("batch").isin(changed))
+                    .groupBy("series_id", "ts", "batch").agg(F.max("w").alias("w")))
+        (best.select("series_id", "ts", F.col("w.value").alias("value"),
+                     F.col("w.release").alias("release"), F.col("w.released_at").alias("released_at"), "batch")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("batch").parquet(log_path))
         spark.createDataFrame([(int(group[-1]),)], "batch int").write.mode("append").parquet(state_path)

@@ -17,18 +17,20 @@ the most traded instrument is never gathered into one task.
 Every write is keyed by the micro-batch id or by the day and overwrites,
 so a micro-batch replayed after a stop replaces what it wrote before, and
 a day recomputed twice replaces its own partition: nothing is counted
-twice. ``flush`` computes the days still open when the feed is known to
-have ended.
+twice. ``flush`` computes the days still open when the feed pauses or ends.
+If on-time trades of an emitted day arrive later, after a flush or out of
+order, the day is computed again from all its trades.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tidemark.functions.periods import utc_day
 from tidemark.operators import intraday as ti
 
 LATE_MICROS = 3600 * 1_000_000
@@ -83,7 +85,7 @@ class DailyRealizedVariance:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            kept = batch.filter(on_time(self.delay)).select(*STAGE_COLS).withColumn("day", F.to_date("ts"))
+            kept = batch.filter(on_time(self.delay)).select(*STAGE_COLS).withColumn("day", utc_day("ts"))
             # every task writes its own files per day: a busy day is never gathered into one task
             (kept.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("day")
              .parquet(f"{self.state}/staged/batch_id={batch_id}"))
@@ -102,9 +104,11 @@ class DailyRealizedVariance:
             return []
         prog = spark.read.parquet(f"{self.state}/progress")
         clock = prog.agg(F.max("clock")).first()[0]
-        days = prog.filter(F.col("day").isNotNull()).select("day").distinct()
+        days = prog.filter(F.col("day").isNotNull()).groupBy("day").agg(F.max("batch_id").alias("staged"))
         if _exists(spark, f"{self.state}/emitted"):
-            days = days.join(spark.read.parquet(f"{self.state}/emitted").select("day"), "day", "left_anti")
+            # A day is open again once a later micro-batch brings trades for it.
+            done = spark.read.parquet(f"{self.state}/emitted").groupBy("day").agg(F.max("through").alias("through"))
+            days = days.join(done, "day", "left").filter(F.col("through").isNull() | (F.col("staged") > F.col("through")))
         # The set of trading days is a calendar, not data: a few hundred dates at most.
         pending = sorted(r.day for r in days.collect())
         if final or clock is None:
@@ -120,13 +124,14 @@ class DailyRealizedVariance:
         rv = ti.realized_variance(ti.clean_trades(staged.drop("batch_id", "day")))
         (rv.select("instrument_id", "n_returns", "rv", "rvol", "day")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.out))
-        tag = f"final-{batch_id}" if final else str(batch_id)
-        marks = spark.createDataFrame([(d,) for d in days], T.StructType([T.StructField("day", T.DateType())]))
+        tag = f"final-{uuid.uuid4().hex[:8]}" if final else str(batch_id)
+        through = spark.read.parquet(f"{self.state}/progress").agg(F.max("batch_id")).first()[0]
+        marks = spark.createDataFrame([(d, int(through)) for d in days], "day date, through bigint")
         marks.write.mode("overwrite").parquet(f"{self.state}/emitted/batch_id={tag}")
         return days
 
     def flush(self, spark: SparkSession) -> list[dt.date]:
-        """Emit every staged day not yet emitted; call once the feed has ended."""
+        """Emit every day with trades not yet counted; call when the feed pauses or ends."""
         return self.emit(spark, -1, final=True)
 
     def result(self, spark: SparkSession) -> DataFrame:
