@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -63,6 +65,17 @@ def daily_medians(cands: DataFrame) -> DataFrame:
     return counts.filter(F.col("_cum") >= k).groupBy("instrument_id", "day").agg(F.min("price").alias("median"))
 
 
+#: Parts into which the trades of one instrument and day are dealt when they meet their median.
+SALTS = 32
+
+
+def join_medians(trades: DataFrame, medians: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the day's median price; medians are repeated per salt, so a busy instrument's day is shared by many tasks."""
+    spread = medians.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = trades.withColumn("_salt", F.pmod("tick_id", F.lit(SALTS)).cast("int"))
+    return salted.join(spread, ["instrument_id", "day", "_salt"], how).drop("_salt")
+
+
 def classify_ticks(ticks: DataFrame) -> DataFrame:
     """Every raw tick with ``reason`` (repeat, cancelled, no_price, bad_print) or null if clean."""
     w = Window.partitionBy("tick_id").orderBy("received_at", "ts")
@@ -70,7 +83,7 @@ def classify_ticks(ticks: DataFrame) -> DataFrame:
     valid_price = F.col("price").isNotNull() & (F.col("price") > 0)
     t = t.withColumn("_cand", (F.col("_rn") == 1) & not_cancelled() & valid_price)
     med = daily_medians(t.filter("_cand"))
-    t = t.join(med, ["instrument_id", "day"], "left")
+    t = join_medians(t, med, "left")
     bad = F.abs(F.log(F.col("price") / F.col("median"))) > LN3
     reason = (F.when(F.col("_rn") > 1, "repeat").when(~not_cancelled(), "cancelled")
               .when(~valid_price, "no_price").when(bad, "bad_print"))
@@ -82,7 +95,7 @@ def clean_trades(ticks: DataFrame) -> DataFrame:
     d = ticks.dropDuplicates(["tick_id"]).withColumn("day", utc_day("ts"))
     cands = d.filter(not_cancelled() & F.col("price").isNotNull() & (F.col("price") > 0))
     med = daily_medians(cands)
-    return (cands.join(med, ["instrument_id", "day"])
+    return (join_medians(cands, med)
             .filter(F.abs(F.log(F.col("price") / F.col("median"))) <= LN3).drop("median"))
 
 
@@ -144,3 +157,62 @@ def volume_profile(ticks: DataFrame, open_minute: int = 14 * 60 + 30, slot_minut
     out = grid.join(sums, ["instrument_id", "slot"], "left")
     return out.select("instrument_id", "slot", "n_days",
                       (F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("n_days")).alias("mean_share"))
+
+
+def bar_prices(trades: DataFrame, micros: int = BAR_MICROS) -> DataFrame:
+    """Last price of each instrument, day and bar with trades."""
+    return trades.groupBy("instrument_id", "day", bar_start("ts", micros).alias("bar")).agg(
+        F.max_by("price", F.struct("ts", "tick_id")).alias("p"))
+
+
+def realized_correlation(bars: DataFrame, index_bars: DataFrame) -> DataFrame:
+    """Daily realized covariance and correlation of every instrument with an index, over the bars both have.
+
+    Each day's first common bar has no return. ``rcorr`` is null if either side never moves.
+    """
+    both = bars.join(index_bars.select("day", "bar", F.col("p").alias("p_index")), ["day", "bar"])
+    w = Window.partitionBy("instrument_id", "day").orderBy("bar")
+    change = lambda c: 100.0 * F.log(F.col(c) / F.lag(c).over(w))
+    r = both.select("instrument_id", "day", change("p").alias("r"), change("p_index").alias("r_index")).where("r is not null")
+    return (r.groupBy("instrument_id", "day")
+            .agg(F.count("*").alias("n_returns"), F.sum(F.col("r") * F.col("r_index")).alias("rcov"),
+                 F.sqrt(F.sum(F.col("r") ** 2) * F.sum(F.col("r_index") ** 2)).alias("_scale"))
+            .withColumn("rcorr", F.when(F.col("_scale") > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("rcov", "_scale"))))).drop("_scale"))
+
+
+def har_forecasts(rv: DataFrame, least_examples: int = 40) -> DataFrame:
+    """Next-day forecasts of realized variance from its day, week and month averages, re-estimated at every origin.
+
+    Running cross-products over the examples known at an origin give its normal equations, so no origin reads the
+    history again; they are then solved a batch at a time. Origins without unique coefficients are left out.
+    """
+    days = Window.partitionBy("instrument_id").orderBy("day")
+    recent = lambda n: F.when(F.row_number().over(days) >= n, F.avg("rv").over(days.rowsBetween(1 - n, 0)))
+    x = rv.where("n_returns >= 1").select("instrument_id", "day", F.col("rv").alias("x1"), recent(5).alias("x5"), recent(22).alias("x22"),
+                                          F.lead("rv").over(days).alias("actual"))
+    terms = [F.lit(1.0), F.col("x1"), F.col("x5"), F.col("x22"), F.col("actual")]
+    known = days.rowsBetween(Window.unboundedPreceding, -1)
+    usable = F.col("x22").isNotNull()
+    sums = {f"s{i}{j}": F.sum(F.when(usable, terms[i] * terms[j])).over(known) for i in range(4) for j in range(i, 5)}
+    origins = x.withColumns(sums).where(F.col("s00") >= least_examples)
+
+    def solve(batches):
+        for pdf in batches:
+            gram = np.empty((len(pdf), 4, 4))
+            for i in range(4):
+                for j in range(i, 4):
+                    gram[:, i, j] = gram[:, j, i] = pdf[f"s{i}{j}"]
+            scale = np.sqrt(np.maximum(np.einsum("nii->ni", gram), 1e-300))
+            even = gram / scale[:, :, None] / scale[:, None, :]
+            unique = np.linalg.eigvalsh(even)[:, 0] > 1e-12 if len(pdf) else np.zeros(0, dtype=bool)
+            right = pdf[["s04", "s14", "s24", "s34"]].to_numpy(dtype=float) / scale
+            b = np.linalg.solve(even[unique], right[unique][:, :, None])[:, :, 0] / scale[unique]
+            pdf = pdf[unique]
+            forecast = b[:, 0] + (b[:, 1:] * pdf[["x1", "x5", "x22"]].to_numpy(dtype=float)).sum(axis=1)
+            yield pd.DataFrame({"instrument_id": pdf["instrument_id"], "origin": pdf["day"], "n": pdf["s00"].astype("int64"), "intercept": b[:, 0],
+                                "b_day": b[:, 1], "b_week": b[:, 2], "b_month": b[:, 3], "forecast": forecast, "actual": pdf["actual"],
+                                "error": pdf["actual"] - forecast})
+
+    found = origins.mapInPandas(solve, "instrument_id bigint, origin date, n bigint, intercept double, b_day double, b_week double, "
+                                       "b_month double, forecast double, actual double, error double")
+    return found.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("actual", "error")})

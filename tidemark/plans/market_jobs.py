@@ -320,3 +320,15 @@ def dynamic_correlation(spark: SparkSession, root: str, min_n: int = 500) -> Dat
                       "instrument_id bigint, day date, correlation double, dcc_a double, dcc_b double, "
                       "loglik double")
 
+
+def realized_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Daily realized correlation of each equity with the broad index from synchronized five-minute returns."""
+    bars = ti.bar_prices(_trades(spark, root))
+    equities = read_table(spark, root, "instruments").where("kind = 'equity'").select("instrument_id")
+    return ti.realized_correlation(bars.join(equities, "instrument_id", "left_semi"),
+                                   bars.join(_broad_index(spark, root), "instrument_id", "left_semi"))
+
+
+def har_realized_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """One-day-ahead forecasts of each instrument's realized variance from its day, week and month averages."""
+    return ti.har_forecasts(ti.realized_variance(_trades(spark, root)))
