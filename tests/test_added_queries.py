@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.evaluation import combination_regression
 from tidemark.operators.intraday import har_forecasts, realized_correlation
+from tidemark.plans.macro_jobs import smoothing_bands
 
 
 def test_combination_regression_matches_least_squares(spark):
@@ -44,3 +45,19 @@ def test_variance_forecasts_match_least_squares(spark):
         assert row.n == t - 21 and row.forecast == pytest.approx(b @ x[t])
         assert row.actual == (pytest.approx(rv[t + 1]) if t < 79 else None)
     assert got[-1].error is None
+
+
+def test_smoothing_bands_match_simulated_paths(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(2, 1, 40)
+    got = smoothing_bands(spark.createDataFrame([(1, i, float(v)) for i, v in enumerate(x)][::-1], "series_id long, pidx int, x double"), 0.3, 4).orderBy("h").collect()
+    level, errors = x[0], []
+    for v in x[1:]:
+        errors.append(v - level)
+        level += 0.3 * errors[-1]
+    shocks = rng.normal(0, math.sqrt(np.mean(np.square(errors))), (400_000, 4))
+    paths = level + 0.3 * (np.cumsum(shocks, axis=1) - shocks) + shocks
+    for k, row in enumerate(got):
+        assert row.mean == pytest.approx(level)
+        want = np.percentile(paths[:, k], [10, 90, 2.5, 97.5])
+        assert [row.lo_80, row.hi_80, row.lo_95, row.hi_95] == pytest.approx(list(want), abs=0.02)

@@ -994,32 +994,32 @@ def ses_forecast(spark: SparkSession, root: str) -> DataFrame:
     return per_series(g, S, "pidx", ["x"], fn, "series_id bigint, n bigint, alpha double, level double, sse double")
 
 
-def ets_simulated_intervals(spark: SparkSession, root: str, alpha: float = 0.3, h: int = 8,
-                            paths: int = 50_000, seed: int = 7) -> DataFrame:
-    """80% and 95% bands of the SES forecast from simulated future paths (seeded per series)."""
-    g = _growth(spark, root, 20)
+#: Standard normal quantiles at 90 and 97.5 percent.
+Z_80, Z_95 = 1.2815515655446004, 1.959963984540054
+
+
+def smoothing_bands(growth: DataFrame, alpha: float, h: int) -> DataFrame:
+    """80% and 95% bands of the exponential-smoothing forecast of ``x`` per series, ``h`` periods ahead.
+
+    With normal errors the value at horizon k is normal around the last level with variance
+    ``sigma^2 (1 + (k - 1) alpha^2)``, so the limit that simulated paths approach is known exactly.
+    """
+    values = F.transform(F.array_sort(F.collect_list(F.struct("pidx", "x"))), lambda r: r["x"])
+
+    def smooth(state, x):
+        error = x - state["level"]
+        return F.struct((state["level"] + alpha * error).alias("level"), (state["sse"] + error * error).alias("sse"))
+
+    start = F.struct(F.col("xs")[0].alias("level"), F.lit(0.0).alias("sse"))
+    last = (growth.groupBy("series_id").agg(values.alias("xs"))
+            .withColumn("end", F.aggregate(F.slice("xs", 2, F.size("xs")), start, smooth))
+            .select("series_id", F.col("end.level").alias("mean"), F.sqrt(F.col("end.sse") / (F.size("xs") - 1)).alias("sigma"),
+                    F.explode(F.sequence(F.lit(1), F.lit(h))).alias("h")))
+    sd = F.col("sigma") * F.sqrt(1 + (F.col("h") - 1) * alpha ** 2)
+    return last.select("series_id", "h", "mean", (F.col("mean") - Z_80 * sd).alias("lo_80"), (F.col("mean") + Z_80 * sd).alias("hi_80"),
+                       (F.col("mean") - Z_95 * sd).alias("lo_95"), (F.col("mean") + Z_95 * sd).alias("hi_95"))
 
-    def fn(pdf):
-        x = pdf["x"].to_numpy(float)
-        level = x[0]
-        e2 = []
-        for t in range(1, len(x)):
-            e = x[t] - level
-            e2.append(e * e)
-            level = level + alpha * e
-        sigma = math.sqrt(float(np.mean(e2)))
-        sid = int(pdf["series_id"].iloc[0])
-        rng = np.random.default_rng([seed, sid])
-        lv = np.full(paths, level)
-        out = []
-        for k in range(1, h + 1):
-            e = rng.normal(0.0, sigma, paths)
-            xk = lv + e
-            lo80, hi80, lo95, hi95 = np.percentile(xk, [10, 90, 2.5, 97.5])
-            out.append({"series_id": sid, "h": k, "mean": level, "lo_80": lo80, "hi_80": hi80,
-                        "lo_95": lo95, "hi_95": hi95})
-            lv = lv + alpha * e
-        return out
 
-    return per_series(g, S, "pidx", ["x"], fn,
-                      "series_id bigint, h int, mean double, lo_80 double, hi_80 double, lo_95 double, hi_95 double")
+def ets_simulated_intervals(spark: SparkSession, root: str, alpha: float = 0.3, h: int = 8) -> DataFrame:
+    """Prediction bands of each series' smoothed growth, at the exact limit of simulated future paths."""
+    return smoothing_bands(_growth(spark, root, 20), alpha, h)
