@@ -45,17 +45,23 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
             .select("source", "weight", "source_size", "target"))
 
 
+def _row_key() -> Column:
+    """One value for a row's id and text, which a join can use where ids repeat or are missing."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
+
+
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: float = 2.0,
                 seed: int = 17) -> DataFrame:
     """How many words the mix takes from every document.
 
-    Returns ``doc_id, source, size, source_size, target, taken``, one row per input row. Each source is repeated as often as
-    its target holds it whole; the rest is taken in a seeded order of its documents until the target is reached, the
-    last of them in part. The order depends on ``doc_id`` and ``seed`` alone, so reruns agree; documents with the same
-    id count as one unit in it. A null text has size 0 and gives nothing; null is a source like any other.
+    Returns ``doc_id, source, size, source_size, target, taken`` and ``row_key``, a hash of id and text, one row per
+    input row. Each source is repeated as often as its target holds it whole; the rest is taken in a seeded order of
+    its documents until the target is reached, the last of them in part. The order depends on ``doc_id`` and ``seed``
+    alone, so reruns agree; documents with the same id count as one unit in it. A null text has size 0 and gives
+    nothing; null is a source like any other.
     """
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), _row_key().alias("row_key"))
     checkpoint_dir(docs.sparkSession)
     sized = sized.checkpoint()
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
@@ -74,7 +80,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_e
                     F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("slice_start")))
 
     row = (sized.alias("d").join(plan.alias("p"), same("d", "p") & (F.col("d.slice") == F.col("p.slice")))
-           .select("doc_id", "d.source", "size", "order", "d.slice", "source_size", "target", "epochs", "slice_size",
+           .select("doc_id", "row_key", "d.source", "size", "order", "d.slice", "source_size", "target", "epochs", "slice_size",
                    (F.col("rest") - F.col("slice_start")).alias("room")))
     cut = (F.col("room") > 0) & (F.col("room") < F.col("slice_size"))
     whole = row.where(~cut).withColumn("part", F.when(F.col("room") > 0, F.col("size")).otherwise(F.lit(0)))
@@ -83,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_e
         "size", F.col("room") - F.coalesce(F.sum("size").over(inside), F.lit(0)))))
     return (whole.unionByName(last)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken")))
+                    (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken"), "row_key"))
 
 
 def _first_words(text: Column, words: Column) -> Column:
@@ -94,13 +100,17 @@ def _first_words(text: Column, words: Column) -> Column:
 def repeat_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, the last copy cut after the last word taken.
 
-    Columns are those of ``docs``. Documents of which nothing is taken are left out. ``doc_id`` must be unique.
+    Columns are those of ``docs``. Documents of which nothing is taken are left out. Ids may repeat or be
+    null: rows are matched by id and text, and those that repeat both are matched one by one.
     """
-    taken = mixture.select(F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    number = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("source"))
+    taken = (mixture.withColumn("__number", number("row_key"))
+             .select("row_key", "__number", F.col("size").alias("__size"), F.col("taken").alias("__taken")))
     copies = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
     left = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
     text = F.when(left >= F.col("__size"), F.col("text")).otherwise(_first_words(F.col("text"), left))
-    mixed = (docs.join(taken.where("__taken > 0"), docs["doc_id"] == F.col("__id"))
+    numbered = docs.withColumn("__key", _row_key()).withColumn("__own", number("__key"))
+    mixed = (numbered.join(taken.where("__taken > 0"), (F.col("__key") == F.col("row_key")) & (F.col("__own") == F.col("__number")))
              .withColumn("__copy", F.explode(copies)).withColumn("text", text))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
