@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import attach, checkpoint_dir
@@ -161,13 +161,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the smallest of their group; all columns stay.
 
-    Of rows that repeat both id and text one stays. Rows without an id can't be named as copies, so each of their texts stays.
+    Of rows that repeat both id and text one stays. Rows without an id can't be named as copies, so they all stay.
     """
-    copies = (near_duplicate_groups(docs, shingle, max_bits).groupBy(F.col("doc_id").alias("__copy"))
-              .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("__first")).where("not __first").select("__copy"))
-    same = Window.partitionBy("doc_id", "__text").orderBy("__text")
-    return (docs.join(copies, docs["doc_id"] == F.col("__copy"), "left_anti").withColumn("__text", F.xxhash64("text"))
-            .withColumn("__row", F.row_number().over(same)).where("__row = 1").select(*docs.columns))
+    ids = (near_duplicate_groups(docs, shingle, max_bits).groupBy(F.col("doc_id").alias("__id"))
+           .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("__first"), F.count("*").alias("__rows")))
+    # Ids seldom repeat, so only their rows are compared by text.
+    once = docs.join(ids.where("not __first or __rows > 1"), docs["doc_id"] == F.col("__id"), "left_anti")
+    again = docs.join(ids.where("__first and __rows > 1"), docs["doc_id"] == F.col("__id"), "left_semi")
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -103,14 +103,21 @@ def repeat_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
     Columns are those of ``docs``. Documents of which nothing is taken are left out. Ids may repeat or be
     null: rows are matched by id and text, and those that repeat both are matched one by one.
     """
-    number = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("source"))
-    taken = (mixture.withColumn("__number", number("row_key"))
-             .select("row_key", "__number", F.col("size").alias("__size"), F.col("taken").alias("__taken")))
+    taken = (mixture.withColumn("__rows", F.count("*").over(Window.partitionBy("row_key")))
+             .select("row_key", "source", "__rows", F.col("size").alias("__size"), F.col("taken").alias("__taken")))
     copies = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
     left = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
     text = F.when(left >= F.col("__size"), F.col("text")).otherwise(_first_words(F.col("text"), left))
-    numbered = docs.withColumn("__key", _row_key()).withColumn("__own", number("__key"))
-    mixed = (numbered.join(taken.where("__taken > 0"), (F.col("__key") == F.col("row_key")) & (F.col("__own") == F.col("__number")))
+    keyed = docs.withColumn("__key", _row_key())
+    once = keyed.join(taken.where("__rows = 1 and __taken > 0").drop("source"), F.col("__key") == F.col("row_key"))
+    # Rows seldom repeat, so only those that do are numbered.
+    repeated = taken.where("__rows > 1")
+    number = lambda key: F.row_number().over(Window.partitionBy(key).orderBy("source"))
+    again = (keyed.join(repeated.select("row_key").distinct(), F.col("__key") == F.col("row_key"), "left_semi").withColumn("__own", number("__key"))
+             .join(repeated.withColumn("__number", number("row_key")).drop("source"),
+                   (F.col("__key") == F.col("row_key")) & (F.col("__own") == F.col("__number")))
+             .where("__taken > 0").drop("__own", "__number"))
+    mixed = (once.unionByName(again)
              .withColumn("__copy", F.explode(copies)).withColumn("text", text))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
