@@ -8,6 +8,7 @@ likelihood in NumPy. A failed fit yields a status row, not a failed job.
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -81,6 +82,32 @@ def garch_paths(rets: DataFrame, min_n: int = 500) -> DataFrame:
     return _by_instrument(rets).groupBy("instrument_id").applyInPandas(run, PATH_SCHEMA)
 
 
+def variance_forecasts(rets: DataFrame, cutoff: date, min_n: int = 500, window: int = 21) -> DataFrame:
+    """One-day-ahead variances from ``cutoff`` on: a GARCH(1,1) fitted on earlier returns only, and the last ``window`` returns' variance.
+
+    Instruments with fewer than ``min_n`` earlier returns, a flat price before the cutoff or a failed fit have no rows.
+    """
+    cols = ["instrument_id", "day", "garch", "rolling"]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        r = pdf["log_return"].to_numpy(dtype=float)
+        n = int((pdf["day"] < cutoff).sum())
+        if n < min_n or n == len(r) or not np.ptp(r[:n]) > 0:
+            return pd.DataFrame(columns=cols)
+        try:
+            fit = K.fit_garch(r[:n])
+        except (ValueError, OverflowError, FloatingPointError, np.linalg.LinAlgError):
+            return pd.DataFrame(columns=cols)
+        garch = K.garch_variance(r - fit["mu"], fit["omega"], fit["alpha"], fit["beta"], fit["s0"])
+        rolling = np.lib.stride_tricks.sliding_window_view(r[n - window:-1], window).var(axis=1, ddof=1)
+        later = pdf.iloc[n:]
+        return pd.DataFrame({"instrument_id": later["instrument_id"].to_numpy(), "day": later["day"].to_numpy(),
+                             "garch": garch[n:], "rolling": rolling})
+
+    return _by_instrument(rets).groupBy("instrument_id").applyInPandas(run, "instrument_id bigint, day date, garch double, rolling double")
+
+
 def fit_asymmetric(rets: DataFrame, min_n: int = 500) -> DataFrame:
     """GJR-GARCH and EGARCH(1,1) with leverage terms, compared by AIC."""
     cols = [c.split()[0] for c in ASYM_SCHEMA.split(", ")]

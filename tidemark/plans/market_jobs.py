@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -207,6 +208,16 @@ def asymmetric_volatility_fit(spark: SparkSession, root: str) -> DataFrame:
     return vol.fit_asymmetric(_returns(spark, root))
 
 
+def volatility_forecast_scores(spark: SparkSession, root: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """Mean squared errors of GARCH and 21-day variance forecasts against the variance that intraday trades then showed."""
+    realized = realized_variance(spark, root).where("n_returns >= 1").select("instrument_id", "day", "rv")
+    error = lambda forecast: F.avg((F.col("rv") - F.col(forecast)) ** 2).alias(forecast)
+    scores = (vol.variance_forecasts(_returns(spark, root), cutoff).join(realized, ["instrument_id", "day"])
+              .groupBy("instrument_id").agg(F.count("*").alias("n"), error("garch"), error("rolling")))
+    return (scores.select("instrument_id", "n", "rolling", F.expr("stack(2, 'garch', garch, 'rolling_21', rolling) as (model, mse)"))
+            .select("instrument_id", "model", "n", "mse", F.try_divide("mse", "rolling").alias("mse_ratio")))
+
+
 def garch_var_backtest(spark: SparkSession, root: str) -> DataFrame:
     paths = vol.garch_paths(_returns(spark, root))
     return rt.var_backtest_summary(vol.garch_var_breaches(paths), 0.01)

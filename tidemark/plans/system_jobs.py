@@ -591,11 +591,30 @@ def vecm_fit_forecast(spark: SparkSession, root: str, k: int = 7, h: int = 40) -
 # Mixed-frequency nowcast
 # --------------------------------------------------------------------------
 
+def common_factor(monthly: pd.DataFrame) -> pd.Series | None:
+    """The first principal component of two standardized indicators, for every month that has either.
+
+    A missing indicator is replaced by what the other one lets expect, so the latest months count before both are
+    released. None if an indicator never changes.
+    """
+    a, b = monthly.columns
+    z = (monthly - monthly.mean()) / monthly.std(ddof=1)
+    both = z.dropna()
+    if not (monthly.max() > monthly.min()).all() or len(both) < 3:
+        return None
+    cov = np.cov(both.to_numpy().T)
+    vecs = np.linalg.eigh(cov)[1]
+    load = vecs[:, -1] * (1 if vecs[0, -1] >= 0 else -1)  # sign: a rising first indicator raises the factor
+    full = pd.DataFrame({a: z[a].fillna(z[b] * cov[0, 1] / cov[1, 1]), b: z[b].fillna(z[a] * cov[0, 1] / cov[0, 0])}).dropna()
+    return full @ load
+
+
 def gdp_nowcast(spark: SparkSession, root: str, min_quarters: int = 20) -> DataFrame:
     """Monthly nowcast of quarterly GDP growth per region from a one-factor mixed-frequency model.
 
     The monthly factor is the first principal component of standardized
-    industrial-production growth and unemployment changes. GDP growth
+    industrial-production growth and unemployment changes; months for which
+    only one of them is released have a factor too. GDP growth
     (400 dln, quarterly) is regressed on the quarterly average of the factor
     over complete quarters; in each month the current quarter is nowcast
     from the average of the factor over the months observed so far in it.
@@ -619,13 +638,13 @@ def gdp_nowcast(spark: SparkSession, root: str, min_quarters: int = 20) -> DataF
         wide = pdf.pivot_table(index="ts", columns="concept", values="x", aggfunc="first")
         if not {"indprod", "unemployment", "gdp_real"} <= set(wide.columns):
             return []
-        monthly = wide[["indprod", "unemployment"]].dropna()
-        if len(monthly) < 3 * min_quarters:
+        monthly = wide[["indprod", "unemployment"]]
+        if len(monthly.dropna()) < 3 * min_quarters:
+            return []
+        f = common_factor(monthly)
+        if f is None:
             return []
-        z = (monthly - monthly.mean()) / monthly.std(ddof=1)
-        vals, vecs = np.linalg.eigh(np.cov(z.to_numpy().T))
-        load = vecs[:, -1] * (1 if vecs[0, -1] >= 0 else -1)  # sign: rising production raises the factor
-        f = pd.Series(z.to_numpy() @ load, index=pd.to_datetime(monthly.index))
+        f.index = pd.to_datetime(f.index)
         q = f.groupby(f.index.to_period("Q"))
         fq = q.mean()[q.count() == 3]
         g = wide["gdp_real"].dropna()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def read_series_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Long panel ``(series, ts, value)`` from ``date,<ID>`` files; a non-numeric value (such as ".") is null."""
-    raw = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    raw = spark.read.schema("value string").text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
     parts = F.split(F.col("line"), ",", 2)
     lines = raw.select("file", F.trim(parts.getItem(0)).alias("a"), F.trim(parts.getItem(1)).alias("b"))
     heads = lines.filter(F.lower(F.col("a")) == "date").select("file", F.col("b").alias("series"))
@@ -33,3 +33,12 @@ def merge_extracts(parts: list[DataFrame], keys=("series", "ts")) -> DataFrame:
         tagged = t if tagged is None else tagged.unionByName(t)
     w = Window.partitionBy(*keys).orderBy("_part")
     return tagged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "_part")
+
+
+def import_extracts(spark: SparkSession, extracts: list[str]) -> DataFrame:
+    """One panel from folders of series files, the older downloads first: ``code, date, value, extract``.
+
+    Where several extracts hold a date of a series, the first one's value stays. ``extract`` numbers, from 1, the one it came from.
+    """
+    parts = [read_series_files(spark, path).withColumn("extract", F.lit(i)) for i, path in enumerate(extracts, 1)]
+    return merge_extracts(parts).select(F.col("series").alias("code"), F.col("ts").alias("date"), "value", "extract")
