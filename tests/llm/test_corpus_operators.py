@@ -173,6 +173,15 @@ def test_secrets_and_linked_parts(spark):
     assert clean[0] == "x [removed]' [removed]" and clean[1] == texts[1] and clean[3] is None
 
 
+def test_weak_parts_need_no_certain_match(spark):
+    key, site = "k9Q8w7E6r5T4y3U2i1O0" * 2, "https://db.example.com"  # made up
+    texts = [f"login: deploybot {key} {site}", f"login: deploybot {site}/?token=abcd1234efgh", f"{key} {site}", "login: deploybot " + "far " * 60 + f"{key} {site}"]
+    found = by_id(credential_links.find_secrets(documents(spark, texts)))
+    assert list(found.spans) == ["user:0:16,key:17:57,endpoint:58:80", "user:0:16,endpoint:17:59,assign:41:59", "", ""]
+    clean = {r.doc_id: r.text for r in credential_links.redact_secrets(documents(spark, texts)).collect()}
+    assert [clean[i] for i in range(4)] == ["[removed] [removed] [removed]", "[removed] [removed]", *texts[2:]]
+
+
 def page(menu, body):
     return (f"<!DOCTYPE html><html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=x>{menu}</a></ul></nav>"
             f"<div class='layout'><div class=story>{body}<div>Written by our staff every day</div></div><div class='user-comments'><p>Nice one</p></div></div>"

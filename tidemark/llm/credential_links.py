@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -53,44 +54,34 @@ def base_spans(text: str) -> list[Span]:
 def linked_spans(text: str, certain: list[Span], reach: int) -> list[Span]:
     """Weak candidates whose scope, ``reach`` code points to either side, meets both complementary parts.
 
-    A candidate inside a certain match is that match. At least one part of a credential must be certain, so that
-    texts without any are left alone.
+    The complementary parts may be certain matches or weak candidates themselves. A candidate inside a certain match is that match, and so
+    is a key that overlaps one. An address or a login that holds a certain match stays a part of its own.
     """
-    if not certain:
-        return []
     covered = sorted(certain)
-    begins = [s for s, _, _ in covered]
-    longest = max(e - s for s, e, _ in covered)
-
-    def overlaps(start: int, end: int) -> bool:
-        at = bisect_left(begins, start - longest)
-        while at < len(covered) and covered[at][0] < end:
-            if covered[at][1] > start:
-                return True
-            at += 1
-        return False
-
-    weak = [(m.start(), m.end(), kind) for kind, _, pattern in WEAK for m in pattern.finditer(text) if not overlaps(*m.span())]
-    if not weak:
-        return []
-    # Interval join: per part, starts in order; an interval meets a scope if the first one that can reach it does.
-    by_part: dict[str, list[tuple[int, int]]] = {part: [] for part in PARTS}
-    for start, end, kind in sorted(certain + weak):
-        by_part[PART[kind]].append((start, end))
-    starts = {part: [s for s, _ in spans] for part, spans in by_part.items()}
-    certain_starts = begins
+    begins, ends = [s for s, _, _ in covered], list(accumulate((e for _, e, _ in covered), max))
+
+    def taken(start: int, end: int, kind: str) -> bool:
+        at = bisect_left(begins, end) if kind == "key" else bisect_right(begins, start)
+        return at > 0 and (ends[at - 1] > start if kind == "key" else ends[at - 1] >= end)
+
+    # Interval join: per part, starts in order and the furthest end so far.
+    weak: list[Span] = []
+    starts, reached = {}, {}
+    for part in ("endpoint", "identifier", "secret"):
+        own = [(m.start(), m.end(), kind) for kind, of, pattern in WEAK if of == part for m in pattern.finditer(text)
+               if not taken(*m.span(), kind)]
+        spans = sorted(own + [c for c in certain if PART[c[2]] == part])
+        if not spans:
+            return []
+        weak += own
+        starts[part], reached[part] = [s for s, _, _ in spans], list(accumulate((e for _, e, _ in spans), max))
 
     def meets(part: str, low: int, high: int) -> bool:
-        at = bisect_left(starts[part], low)
-        return at < len(starts[part]) and starts[part][at] < high or at > 0 and by_part[part][at - 1][1] > low
-
-    def certain_near(low: int, high: int) -> bool:
-        at = bisect_left(certain_starts, low)
-        return at < len(covered) and covered[at][0] < high or at > 0 and covered[at - 1][1] > low
+        at = bisect_left(starts[part], high)
+        return at > 0 and reached[part][at - 1] > low
 
     return [(start, end, kind) for start, end, kind in weak
-            if certain_near(start - reach, end + reach)
-            and all(meets(part, start - reach, end + reach) for part in PARTS if part != PART[kind])]
+            if all(meets(part, start - reach, end + reach) for part in PARTS if part != PART[kind])]
 
 
 def written(spans: list[Span]) -> str:
@@ -139,8 +130,8 @@ def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at, text in enumerate(batch["text"]):
-                if isinstance(text, str) and (base := base_spans(text)):
-                    text = redact(text, base + linked_spans(text, base, reach))
+                if isinstance(text, str) and (spans := (base := base_spans(text)) + linked_spans(text, base, reach)):
+                    text = redact(text, spans)
                     batch.iat[at, batch.columns.get_loc("text")] = text
                     if has_length:
                         batch.iat[at, batch.columns.get_loc("n_chars")] = len(text)
