@@ -159,6 +159,18 @@ def test_overlaps_tolerate_replaced_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(25) if i not in (20, 21)]
 
 
+def test_short_items_are_found_with_any_word_replaced(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(2000)]
+    items = {n: [rng.choice(words) for _ in range(n)] for n in (1, 2, 5, 9, 10, 11, 12, 13, 16, 20, 21, 22)}
+    around = ["before"] * 30, ["after"] * 30
+    cases = [(n, None) for n in items] + [(n, k) for n in items if n >= 10 for k in range(n)]
+    texts = [" ".join(around[0] + ["other" if i == k else w for i, w in enumerate(items[n])] + around[1]) for n, k in cases]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id int, text string")
+    found = benchmark_overlap.find_overlaps(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, n) for i, (n, _) in enumerate(cases)}
+
+
 def test_secrets_and_linked_parts(spark):
     secret, access, digest = "Token = 'abcd1234efgh'", "AKIAABCDEFGH1234", "0123456789abcdef" * 2
     texts = [f"x {secret} {digest}", "token=abc password: short", f"token=passwd:{digest[:12]}", None, "",

@@ -7,7 +7,7 @@ by word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,11 @@ from .text_arrays import Block, blocks, mix, span_hash
 
 #: Places of a window that count (1) or are ignored (0).
 MASKS = ("1110110111", "1101011001111", "11110010101101")
+#: One replaced word can meet every mask in an item of up to 12 words, but it leaves a run of five whole.
+PIECE, PIECE_ITEM = "11111", 12
+#: An item shorter than every mask is sought by all its words.
+WHOLE = tuple("1" * n for n in range(1, min(map(len, MASKS))))
+PATTERNS = (*MASKS, PIECE, *WHOLE)
 #: The Bloom filter of benchmark seeds has this many bits, whatever the benchmark's size: 2 MB. Each seed sets one for each shift.
 FILTER_BITS = 1 << 24
 FILTER_SHIFTS = (0, 24)
@@ -38,10 +43,11 @@ def word_hashes(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return span_hash(block.prefix_hash(), begin, end), np.searchsorted(begin, np.append(block.starts, len(block.data)))
 
 
-def seeds_of(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask the windows' first words and hashes; windows stay inside one text."""
+def seeds_of(words: np.ndarray, first: np.ndarray, patterns: Iterable[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each of the ``PATTERNS`` its number and the windows' first words and hashes; windows stay inside one text."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    for number, mask in enumerate(MASKS):
+    for number in patterns:
+        mask = PATTERNS[number]
         size = len(words) - len(mask) + 1
         if size <= 0:
             continue
@@ -50,7 +56,16 @@ def seeds_of(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray,
             if used == "1":
                 total = total * _U(0x100000001B3) + words[place:place + size]
         at = np.flatnonzero(text[:size] == text[len(mask) - 1:])
-        yield at, mix(total[at])
+        yield number, at, mix(total[at])
+
+
+def _seeks(number: int, sizes: np.ndarray) -> np.ndarray:
+    """Whether items of these sizes are sought by a pattern."""
+    if number < len(MASKS):
+        return np.full(len(sizes), True)
+    if number == len(MASKS):
+        return (sizes > len(WHOLE)) & (sizes <= PIECE_ITEM)
+    return sizes == len(PATTERNS[number])
 
 
 def _benchmark_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,9 +73,11 @@ def _benchmark_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids = batch["item_id"].to_numpy()
         for block in blocks(batch["text"]):
             words, first = word_hashes(block)
-            for at, seed in seeds_of(words, first):
+            for number, at, seed in seeds_of(words, first, range(len(PATTERNS))):
                 item = np.searchsorted(first, at, side="right") - 1
-                yield pd.DataFrame({"item_id": ids[block.first + item], "place": at - first[item], "seed": seed.view(np.int64)})
+                sought = _seeks(number, np.diff(first)[item])
+                at, seed, item = at[sought], seed[sought], item[sought]
+                yield pd.DataFrame({"item_id": ids[block.first + item], "place": at - first[item], "seed": seed.view(np.int64), "pattern": number})
 
 
 def _benchmark_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,18 +89,22 @@ def _benchmark_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"item_id": batch["item_id"], "item_words": found})
 
 
-def _scan(bits: np.ndarray, reach: int) -> Callable:
+def _scan(bits: np.ndarray, patterns: list[int], reach: int) -> Callable:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, rows = batch["doc_id"].to_numpy(), []
             for block in blocks(batch["text"]):
                 words, first = word_hashes(block)
                 hits = []
-                for at, seed in seeds_of(words, first):
+                for number, at, seed in seeds_of(words, first, patterns):
                     for shift in FILTER_SHIFTS:
                         slot = (seed >> _U(shift)) & _U(FILTER_BITS - 1)
                         held = (bits[(slot >> _U(3)).astype(np.int64)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
                         at, seed = at[held], seed[held]
+                    if number > len(MASKS):  # a whole item: its first place in a text is enough
+                        text = np.searchsorted(first, at, side="right") - 1
+                        new = ~pd.DataFrame({"text": text, "seed": seed}).duplicated().to_numpy()
+                        at, seed = at[new], seed[new]
                     hits.append((at, seed))
                 if not hits:
                     continue
@@ -124,24 +145,28 @@ def _verify(least: int) -> Callable:
                     continue
                 same = item[start:end] == doc[start + shift - low:end + shift - low]
                 a, b = best_overlap(same)
-                if b - a >= min(least, len(item)):
+                enough = b - a >= min(least, len(item))
+                if not enough and 3 * same.sum() >= 2 * len(item):
+                    # The best stretch leaves out a mismatch near an edge, though the item agrees as a whole.
+                    a, b, enough = 0, len(same), True
+                if enough:
                     rows.append((doc_id, item_id, start + a + shift, start + b + shift, int(same[a:b].sum()), len(item)))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "end_word", "n_same", "item_words"])
     return verify
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 20, reach: int = 64) -> DataFrame:
-    """Overlaps of at least ``least`` words (or a whole shorter item) between documents and benchmark items.
+    """Overlaps of at least ``least`` words, or of two thirds of an item's words in place, between documents and benchmark items.
 
     Returns, per document and item, ``doc_id, item_id``, the longest overlap as ``first_word`` and ``end_word`` in the document, how many of its words
-    agree (``n_same``) and the item's length ``item_words``. Every third word may differ at most. An item that has fewer words than the
-    shortest window can't be found. Null and empty texts overlap with nothing; repeated rows count once.
+    agree (``n_same``) and the item's length ``item_words``. Every third word may differ at most. One replaced word
+    never hides an item of ten or more words; shorter items are found word for word, even if they are a single common word. Null and empty texts overlap with nothing; repeated rows count once.
     """
     spark = docs.sparkSession
     attach(spark)
     checkpoint_dir(spark)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
-    seeds = items.mapInPandas(_benchmark_seeds, "item_id long, place long, seed long").checkpoint()
+    seeds = items.mapInPandas(_benchmark_seeds, "item_id long, place long, seed long, pattern int").checkpoint()
     slots = F.array(*(F.shiftrightunsigned("seed", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) for shift in FILTER_SHIFTS))
     slot = F.col("slot")
     held = (seeds.select(F.explode(slots).alias("slot")).select(F.floor(slot / 8).alias("byte"), F.pow(F.lit(2), slot % 8).cast("int").alias("bit"))
@@ -149,8 +174,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 20, reach:
     bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     bits[held["byte"].to_numpy(dtype=np.int64)] = held["bits"].to_numpy(dtype=np.uint8)
 
+    patterns = sorted(row.pattern for row in seeds.select("pattern").distinct().collect())
     stretches = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
-                 .mapInPandas(_scan(bits, reach), "doc_id long, low long, doc_words binary, places array<long>, seeds array<long>")
+                 .mapInPandas(_scan(bits, patterns, reach), "doc_id long, low long, doc_words binary, places array<long>, seeds array<long>")
                  .checkpoint())
     hits = (stretches.select("doc_id", "low", F.explode(F.arrays_zip("places", "seeds")).alias("hit"))
             .select("doc_id", "low", F.col("hit.places").alias("at"), F.col("hit.seeds").alias("seed")))
