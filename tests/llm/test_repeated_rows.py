@@ -38,6 +38,15 @@ def test_operators_give_a_row_for_every_row(spark, rows):
     assert [r.doc_id for r in benchmark_overlap.find_overlaps(docs, item).collect()] == [0]
 
 
+def test_only_rows_with_a_passage_are_dropped(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    items = spark.createDataFrame([(1, rows[6][1]), (2, rows[7][1])], "item_id long, text string")  # a shared id's second text, one without an id
+    found = benchmark_overlap.find_overlaps(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (None, 2)}
+    kept = benchmark_overlap.drop_overlapping(docs, items).collect()
+    assert Counter(map(tuple, kept)) == Counter(r for i, r in enumerate(rows) if i not in (6, 7))
+
+
 def test_one_row_of_each_group_stays(spark, rows):
     kept = simhash_groups.keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
     assert Counter(r.text for r in kept) == Counter({r[1] for r in rows})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import attach, checkpoint_dir
 
+from .source_mixture import row_key
 from .text_arrays import Block, blocks, mix, span_hash
 
 #: Places of a window that count (1) or are ignored (0).
@@ -92,7 +93,7 @@ def _benchmark_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _scan(bits: np.ndarray, patterns: list[int], reach: int) -> Callable:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, rows = batch["doc_id"].to_numpy(), []
+            keys, ids, rows = batch["row_key"].to_numpy(), batch["doc_id"].to_numpy(), []
             for block in blocks(batch["text"]):
                 words, first = word_hashes(block)
                 hits = []
@@ -119,9 +120,9 @@ def _scan(bits: np.ndarray, patterns: list[int], reach: int) -> Callable:
                         continue
                     doc = np.searchsorted(first, here[0], side="right") - 1
                     low, high = max(first[doc], here[0] - reach), min(first[doc + 1], here[-1] + reach)
-                    rows.append((ids[block.first + doc], low - first[doc], words[low:high].tobytes(),
+                    rows.append((keys[block.first + doc], ids[block.first + doc], low - first[doc], words[low:high].tobytes(),
                                  (here - first[doc]).tolist(), found.view(np.int64).tolist()))
-            yield pd.DataFrame(rows, columns=["doc_id", "low", "doc_words", "places", "seeds"])
+            yield pd.DataFrame(rows, columns=["row_key", "doc_id", "low", "doc_words", "places", "seeds"])
     return scan
 
 
@@ -137,8 +138,8 @@ def _verify(least: int) -> Callable:
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, low, raw, item_id, item_raw, shift in zip(*(batch[c] for c in (
-                    "doc_id", "low", "doc_words", "item_id", "item_words", "shift"))):
+            for key, doc_id, low, raw, item_id, item_raw, shift in zip(*(batch[c] for c in (
+                    "row_key", "doc_id", "low", "doc_words", "item_id", "item_words", "shift"))):
                 doc, item = np.frombuffer(raw, dtype=np.uint64), np.frombuffer(item_raw, dtype=np.uint64)
                 start, end = max(0, low - shift), min(len(item), low + len(doc) - shift)
                 if end <= start:
@@ -150,18 +151,13 @@ def _verify(least: int) -> Callable:
                     # The best stretch leaves out a mismatch near an edge, though the item agrees as a whole.
                     a, b, enough = 0, len(same), True
                 if enough:
-                    rows.append((doc_id, item_id, start + a + shift, start + b + shift, int(same[a:b].sum()), len(item)))
-            yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "end_word", "n_same", "item_words"])
+                    rows.append((key, doc_id, item_id, start + a + shift, start + b + shift, int(same[a:b].sum()), len(item)))
+            yield pd.DataFrame(rows, columns=["row_key", "doc_id", "item_id", "first_word", "end_word", "n_same", "item_words"])
     return verify
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 20, reach: int = 64) -> DataFrame:
-    """Overlaps of at least ``least`` words, or of two thirds of an item's words in place, between documents and benchmark items.
-
-    Returns, per document and item, ``doc_id, item_id``, the longest overlap as ``first_word`` and ``end_word`` in the document, how many of its words
-    agree (``n_same``) and the item's length ``item_words``. Every third word may differ at most. One replaced word
-    never hides an item of ten or more words; shorter items are found word for word, even if they are a single common word. Null and empty texts overlap with nothing; repeated rows count once.
-    """
+def _row_overlaps(docs: DataFrame, benchmark: DataFrame, least: int, reach: int = 64) -> DataFrame:
+    """The result of ``find_overlaps`` with the ``row_key`` of each document, which tells rows apart where ids repeat or are missing."""
     spark = docs.sparkSession
     attach(spark)
     checkpoint_dir(spark)
@@ -175,24 +171,35 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 20, reach:
     bits[held["byte"].to_numpy(dtype=np.int64)] = held["bits"].to_numpy(dtype=np.uint8)
 
     patterns = sorted(row.pattern for row in seeds.select("pattern").distinct().collect())
-    stretches = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
-                 .mapInPandas(_scan(bits, patterns, reach), "doc_id long, low long, doc_words binary, places array<long>, seeds array<long>")
+    # Ids travel as strings: one null would turn a batch of numbers into floats.
+    stretches = (docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.lower("text").alias("text"))
+                 .mapInPandas(_scan(bits, patterns, reach), "row_key long, doc_id string, low long, doc_words binary, places array<long>, seeds array<long>")
                  .checkpoint())
-    hits = (stretches.select("doc_id", "low", F.explode(F.arrays_zip("places", "seeds")).alias("hit"))
-            .select("doc_id", "low", F.col("hit.places").alias("at"), F.col("hit.seeds").alias("seed")))
-    lines = (hits.join(seeds, "seed").select("doc_id", "low", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct())
+    hits = (stretches.select("row_key", "low", F.explode(F.arrays_zip("places", "seeds")).alias("hit"))
+            .select("row_key", "low", F.col("hit.places").alias("at"), F.col("hit.seeds").alias("seed")))
+    lines = (hits.join(seeds, "seed").select("row_key", "low", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct())
     words = items.mapInPandas(_benchmark_words, "item_id long, item_words binary")
-    found = (lines.join(stretches.select("doc_id", "low", "doc_words"), ["doc_id", "low"]).join(words, "item_id")
-             .mapInPandas(_verify(least), "doc_id long, item_id long, first_word long, end_word long, n_same long, item_words long"))
+    found = (lines.join(stretches.select("row_key", "doc_id", "low", "doc_words"), ["row_key", "low"]).join(words, "item_id")
+             .mapInPandas(_verify(least), "row_key long, doc_id string, item_id long, first_word long, end_word long, n_same long, item_words long"))
     size = F.struct(F.col("n_same"), -F.col("first_word"), "end_word", "item_words")
-    return (found.groupBy("doc_id", "item_id").agg(F.max(size).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.end_word", "best.n_same", "best.item_words"))
+    return (found.groupBy("row_key", "doc_id", "item_id").agg(F.max(size).alias("best"))
+            .select("row_key", F.col("doc_id").cast("long").alias("doc_id"), "item_id", (-F.col("best.col2")).alias("first_word"), "best.end_word", "best.n_same", "best.item_words"))
+
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 20, reach: int = 64) -> DataFrame:
+    """Overlaps of at least ``least`` words, or of two thirds of an item's words in place, between documents and benchmark items.
+
+    Returns, per document and item, ``doc_id, item_id``, the longest overlap as ``first_word`` and ``end_word`` in the document, how many of its words
+    agree (``n_same``) and the item's length ``item_words``. Every third word may differ at most. One replaced word
+    never hides an item of ten or more words; shorter items are found word for word, even if they are a single common word. Null and empty texts overlap with nothing; repeated rows count
+    once, and different texts with the same id or none each count on their own.
+    """
+    return _row_overlaps(docs, benchmark, least, reach).drop("row_key")
 
 
 def drop_overlapping(docs: DataFrame, benchmark: DataFrame, least: int = 20) -> DataFrame:
     """The documents without those that overlap with a benchmark item; columns and other rows stay."""
-    hit = find_overlaps(docs, benchmark, least).select(F.col("doc_id").alias("__hit")).distinct()
-    return docs.join(hit, docs["doc_id"] == F.col("__hit"), "left_anti")
+    hit = _row_overlaps(docs, benchmark, least).select(F.col("row_key").alias("__hit")).distinct()
+    return docs.join(hit, row_key() == F.col("__hit"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

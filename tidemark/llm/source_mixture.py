@@ -45,7 +45,7 @@ def water_fill(sources: DataFrame, share: float, max_epochs: float) -> DataFrame
             .select("source", "weight", "source_size", "target"))
 
 
-def _row_key() -> Column:
+def row_key() -> Column:
     """One value for a row's id and text, which a join can use where ids repeat or are missing."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
 
@@ -61,7 +61,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, max_e
     nothing; null is a source like any other.
     """
     sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), _row_key().alias("row_key"))
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), row_key().alias("row_key"))
     checkpoint_dir(docs.sparkSession)
     sized = sized.checkpoint()
     order = F.xxhash64(F.col("doc_id"), F.lit(seed))
@@ -108,7 +108,7 @@ def repeat_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
     copies = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
     left = F.col("__taken") - (F.col("__copy") - 1) * F.col("__size")
     text = F.when(left >= F.col("__size"), F.col("text")).otherwise(_first_words(F.col("text"), left))
-    keyed = docs.withColumn("__key", _row_key())
+    keyed = docs.withColumn("__key", row_key())
     once = keyed.join(taken.where("__rows = 1 and __taken > 0").drop("source"), F.col("__key") == F.col("row_key"))
     # Rows seldom repeat, so only those that do are numbered.
     repeated = taken.where("__rows > 1")
