@@ -229,6 +229,7 @@ def test_languages_held_out(spark):
     assert language_kernel.keep_known_languages(odd, model).count() == 120
     nothing = language_kernel.train_languages(train.where("false"))
     assert {r.lang_pred for r in language_kernel.predict_languages(odd, nothing).collect()} == {"und"}
+    assert language_kernel.keep_known_languages(odd, nothing).count() == 120
 
 
 def labelled(spark, rows, name):

@@ -122,7 +122,9 @@ def predict_languages(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: Model) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text has a language."""
+    """The rows of ``docs``, unchanged, whose text has a language; any text with a letter if the model knows no language."""
+    if not model[0]:
+        return docs.where(has_letter())
     letter = "__has_letter"
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
