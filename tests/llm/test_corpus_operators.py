@@ -208,6 +208,16 @@ def test_articles_without_template(spark):
     assert list(found.text) == want and list(found.n_chars) == [len(w) for w in want]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rows = [(i, f"https://copies.example.com/{i}", page("m", "<h1>Title</h1><p>The same text under many addresses")) for i in range(25)]
+    rows += [(100 + i, f"https://mixed.example.com/{i}", page("m", f"<p>Text {i} of its own, longer than the line about our staff")) for i in range(25)]
+    rows += [(200 + i, f"https://mixed.example.com/copy{i}", page("m", "<p>A text that stands on many pages of this host<blockquote>and a quote</blockquote>")) for i in range(25)]
+    found = {r.page_id: r.text for r in page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert {found[i] for i in range(25)} == {"Title\nThe same text under many addresses\nWritten by our staff every day"}
+    assert [found[100 + i] for i in range(25)] == [f"Text {i} of its own, longer than the line about our staff" for i in range(25)]
+    assert {found[200 + i] for i in range(25)} == {"A text that stands on many pages of this host\nand a quote"}
+
+
 def test_tree_matching_aligns_in_order():
     leaf = lambda label, *children: [label, 1, 0, 0, 0, 0, list(children)]
     a, b = leaf("r", leaf("x"), leaf("y", leaf("k")), leaf("z")), leaf("r", leaf("y", leaf("k")), leaf("w"), leaf("z"))

@@ -12,6 +12,7 @@ import html
 import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pandas as pd
@@ -134,6 +135,11 @@ class Page:
         self.parent.append(parent)
         return len(self.slots) - 1
 
+    def text_hash(self) -> int:
+        """64 bits of a hash of all text blocks; copies of a page share it."""
+        text = "\n".join(words for _, words in self.blocks)
+        return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
     def shape(self) -> str:
         """The tree without its text: label and parent of every slot."""
         return json.dumps([[s[LABEL], p] for s, p in zip(self.slots, self.parent)], ensure_ascii=False, separators=(",", ":"))
@@ -256,25 +262,25 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for page_id, url, host, source in zip(batch["page_id"], batch["url"], batch["host"], batch["html"]):
             page = Page(source if isinstance(source, str) else "")
             slots = [(i, s[CHARS], s[LINKS], s[LOW]) for i, s in enumerate(page.slots) if s[CHARS]]
-            rows.append((page_id, url, host, page.shape(), slots, page.blocks))
-        yield pd.DataFrame(rows, columns=["page_id", "url", "host", "shape", "slots", "blocks"])
+            rows.append((page_id, url, host, page.shape(), page.text_hash(), slots, page.blocks))
+        yield pd.DataFrame(rows, columns=["page_id", "url", "host", "shape", "text_hash", "slots", "blocks"])
 
 
 def extract_articles(pages: DataFrame, least_pages: int = 20) -> DataFrame:
     """``page_id, url, text`` and ``n_chars`` (code points) for every row of ``pages`` (``page_id, url, html``).
 
     ``text`` holds the article's blocks in page order, one per line, with character references decoded and white space inside a block turned into
-    one space. It is empty if a page has none. A slot counts as fixed if at least ``least_pages`` pages of its host
-    agree on its text. Pages without a host share one wrapper. Repeated rows give repeated results; other columns are ignored.
+    one space. It is empty if a page has none. A slot counts as fixed if at least ``least_pages`` different pages of
+    its host agree on its text; copies of a page count once. Pages without a host share one wrapper. Repeated rows give repeated results; other columns are ignored.
     """
     attach(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     parsed = (pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), host.alias("host"), "html")
-              .mapInPandas(_parse, "page_id long, url string, host string, shape string, "
+              .mapInPandas(_parse, "page_id long, url string, host string, shape string, text_hash long, "
                                    "slots array<struct<slot: int, chars: long, links: long, hash: long>>, "
                                    "blocks array<struct<slot: int, text: string>>"))
-    # Pages of one shape differ only in their counts, so a host's trees are as many as its shapes.
-    shapes = (parsed.select("host", "shape", F.explode("slots").alias("s")).groupBy("host", "shape", "s.slot")
+    # Pages of one shape differ only in their counts, so a host's trees are as many as its shapes. Copies of a page count once.
+    shapes = (parsed.select("host", "shape", "text_hash", "slots").distinct().select("host", "shape", F.explode("slots").alias("s")).groupBy("host", "shape", "s.slot")
               .agg(F.count("*").alias("pages"), F.sum("s.chars").alias("chars"), F.sum("s.links").alias("links"),
                    F.min("s.hash").alias("low"), F.max("s.hash").alias("high"))
               .groupBy("host", "shape").agg(F.collect_list(F.struct("slot", "pages", "chars", "links", "low", "high")).alias("slots")))
