@@ -218,6 +218,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {found[200 + i] for i in range(25)} == {"A text that stands on many pages of this host\nand a quote"}
 
 
+def test_layout_names_do_not_hide_the_article(spark):
+    body = "<h1>Title {0}</h1><p>The text of article {0} is long enough to be most of its page</p>"
+    inside = "<nav>menu</nav><div class='{1}'><div class=story>" + body + "</div><div class=sidebar><p>Also read</p></div></div><footer>us</footer>"
+    names = ["content-sidebar-wrap", "has-sidebar", "elementor-widget-container"]
+    rows = [(100 * k + i, f"https://{name}.example.com/{i}", inside.format(i, name)) for k, name in enumerate(names) for i in range(25 if k else 1)]
+    rows.append((900, "https://talk.example.com/", f"<div class=story>{body.format(900)}</div><div class=comments>{'<p>I think so too, and more' * 8}</div>"))
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.text.replace(str(r.page_id % 100 if r.page_id < 900 else 900), "N") for r in found} == {
+        "Title N\nThe text of article N is long enough to be most of its page"}
+
+
 def test_tree_matching_aligns_in_order():
     leaf = lambda label, *children: [label, 1, 0, 0, 0, 0, list(children)]
     a, b = leaf("r", leaf("x"), leaf("y", leaf("k")), leaf("z")), leaf("r", leaf("y", leaf("k")), leaf("w"), leaf("z"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from hashlib import blake2b
 from zlib import crc32
 
@@ -47,10 +47,10 @@ def _label(tag: str, attributes: str) -> str:
     return " ".join([tag, *dict.fromkeys(re.findall(r"[a-z]+", names))])
 
 
-def is_template(label: str) -> bool:
-    """Whether an element's tag or names mark it as template."""
+def is_template(label: str, layout: Set[str] = frozenset()) -> bool:
+    """Whether an element's tag or names mark it as template; the names of ``layout`` labels don't."""
     tag, *names = label.split(" ")
-    return tag in TEMPLATE_TAGS or tag not in ("body", "html", "article", "main") and not TEMPLATE_NAMES.isdisjoint(names)
+    return tag in TEMPLATE_TAGS or label not in layout and tag not in ("body", "html", "article", "main") and not TEMPLATE_NAMES.isdisjoint(names)
 
 
 class Page:
@@ -180,17 +180,49 @@ def merge_trees(a: list, b: list) -> list:
             max((n[HIGH] for n in texts), default=0), children]
 
 
-def _mass(node: list) -> int:
+def _mass(node: list, layout: Set[str] = frozenset()) -> int:
     """Readable characters outside links and template."""
-    return 0 if is_template(node[LABEL]) else node[CHARS] - node[LINKS] + sum(map(_mass, node[CHILDREN]))
+    return 0 if is_template(node[LABEL], layout) else node[CHARS] - node[LINKS] + sum(_mass(c, layout) for c in node[CHILDREN])
 
 
-def article_path(tree: list, share: float = 0.6) -> list[str]:
+def _is_fixed(node: list, least_pages: int) -> bool:
+    return bool(node[CHARS]) and node[PAGES] >= least_pages and node[LOW] == node[HIGH]
+
+
+def _varying(node: list, least_pages: int) -> list:
+    """The tree without the text of slots that read the same on every page, and without elements whose tag marks them as template."""
+    chars, links = (0, 0) if _is_fixed(node, least_pages) else (node[CHARS], node[LINKS])
+    children = [_varying(c, least_pages) for c in node[CHILDREN] if c[LABEL].split(" ")[0] not in TEMPLATE_TAGS]
+    return [node[LABEL], node[PAGES], chars, links, node[LOW], node[HIGH], children]
+
+
+def layout_labels(tree: list, least_pages: int) -> set[str]:
+    """Labels of containers that hold the article although a name such as ``has-sidebar`` would mark them as template.
+
+    They hold most of the varying text outside links, and hardly any is left without them; long comments below an article stay template.
+    """
+    def unlinked(node: list) -> int:
+        return node[CHARS] - node[LINKS] + sum(map(unlinked, node[CHILDREN]))
+
+    layout: set[str] = set()
+    tree = node = _varying(tree, least_pages)
+    whole = unlinked(tree)
+    while True:
+        node = max(node[CHILDREN], key=unlinked, default=None)
+        if node is None or 2 * unlinked(node) <= whole:
+            return layout
+        if is_template(node[LABEL], layout):
+            if 4 * _mass(tree, layout) >= unlinked(node):
+                return layout
+            layout.add(node[LABEL])
+
+
+def article_path(tree: list, layout: Set[str] = frozenset(), share: float = 0.6) -> list[str]:
     """Labels from the root to the element that holds the article: the deepest container with most of the text."""
     path, node = [tree[LABEL]], tree
     while True:
-        inner = max(node[CHILDREN], key=_mass, default=None)
-        if inner is None or inner[LABEL].split(" ")[0] in LEAVES or _mass(inner) <= share * _mass(node):
+        inner = max(node[CHILDREN], key=lambda c: _mass(c, layout), default=None)
+        if inner is None or inner[LABEL].split(" ")[0] in LEAVES or _mass(inner, layout) <= share * _mass(node, layout):
             return path
         node = inner
         path.append(node[LABEL])
@@ -200,30 +232,33 @@ def content_slots(page: list, wrapper: list, least_pages: int) -> list[int]:
     """Slots of a page shape (a tree whose nodes end with their slot number) that hold article text, by its host's wrapper."""
     found: list[int] = []
 
-    def collect(node: list, model: list | None) -> None:
-        fixed = model is not None and model[CHARS] and model[PAGES] >= least_pages and model[LOW] == model[HIGH]
-        if is_template(node[LABEL]):
+    def collect(node: list, model: list | None, layout: Set[str]) -> None:
+        if is_template(node[LABEL], layout):
             return
-        if not fixed:
+        if model is None or not _is_fixed(model, least_pages):
             found.append(node[-1])
         pairs = dict(matched_children(node, model)[1]) if model else {}
         for i, child in enumerate(node[CHILDREN]):
-            collect(child, model[CHILDREN][pairs[i]] if i in pairs else None)
+            collect(child, model[CHILDREN][pairs[i]] if i in pairs else None, layout)
 
-    def follow(path: list[str]) -> int:
+    def follow(tree: list, layout: Set[str]) -> int:
         node, model = page, wrapper
-        for label in path[1:]:
+        for label in article_path(tree, layout)[1:]:
             node = next((c for c in node[CHILDREN] if c[LABEL] == label), None)
             model = next((c for c in model[CHILDREN] if c[LABEL] == label), None) if model else None
             if node is None:
                 return 0
         found.clear()
-        collect(node, model)
-        return _mass(node)
+        collect(node, model, layout)
+        return _mass(node, layout)
 
     # A page laid out unlike most of its host is read by its own tree.
-    if follow(article_path(wrapper)) * 5 < _mass(page) or not found:
-        follow(article_path(page))
+    shared = layout_labels(wrapper, least_pages)
+    held = follow(wrapper, shared)
+    if held * 5 < _mass(page, shared) or not found or not held:
+        own = shared | layout_labels(page, least_pages)
+        if held or not found or own > shared:
+            follow(page, own)
     return found
 
 
