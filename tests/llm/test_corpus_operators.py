@@ -229,6 +229,11 @@ def test_layout_names_do_not_hide_the_article(spark):
         "Title N\nThe text of article N is long enough to be most of its page"}
 
 
+def test_ids_of_sections_do_not_change_the_shape():
+    shapes = {page_wrappers.Page(f"<div id=comments>x</div><h2 id='{name}'>Part</h2>").shape() for name in ("early-life", "later-years")}
+    assert shapes == {'[["html",-1],["div comments",0],["h2",0]]'}
+
+
 def test_tree_matching_aligns_in_order():
     leaf = lambda label, *children: [label, 1, 0, 0, 0, 0, list(children)]
     a, b = leaf("r", leaf("x"), leaf("y", leaf("k")), leaf("z")), leaf("r", leaf("y", leaf("k")), leaf("w"), leaf("z"))

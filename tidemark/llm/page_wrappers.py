@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.session import attach
 
 _TAG = re.compile(r"<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that start a block of text of their own.
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
@@ -43,8 +43,9 @@ LABEL, PAGES, CHARS, LINKS, LOW, HIGH, CHILDREN = range(7)
 
 
 def _label(tag: str, attributes: str) -> str:
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-    return " ".join([tag, *dict.fromkeys(re.findall(r"[a-z]+", names))])
+    """Tag and names of an element. Ids often name one page's section, so only those of their words count that can mark template."""
+    names = [(kind.lower(), word) for kind, *value in _NAMES.findall(attributes) for word in re.findall(r"[a-z]+", "".join(value).lower())]
+    return " ".join([tag, *dict.fromkeys(word for kind, word in names if kind != "id" or word in TEMPLATE_NAMES)])
 
 
 def is_template(label: str, layout: Set[str] = frozenset()) -> bool:
