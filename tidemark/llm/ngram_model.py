@@ -231,7 +231,7 @@ def _answer_pairs(prior: float) -> Callable:
     return answer
 
 
-def score_texts(docs: DataFrame, held_out: Column, prior: float = 2000.0, block_bytes: int = 16 << 20, shard_entries: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, prior: float = 500.0, block_bytes: int = 16 << 20, shard_entries: int = 2_000_000) -> DataFrame:
     """The log10 probability of every row's whole ``text``, learned from the rows that aren't ``held_out``.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score`` and ``score``, one row per input row. Tokens are the
