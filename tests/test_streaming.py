@@ -5,6 +5,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
+from tidemark.functions.kernels import local_level_filter
 from tidemark.operators import intraday
 from tidemark.plans import macro_jobs, market_jobs, stream_jobs
 from tidemark.plans.common import growth_run, panel
@@ -21,23 +22,36 @@ def _sf(data_dir):
     return os.path.join(data_dir, "sf0.001")
 
 
+def walk(step, size, values):
+    """The settled rows of a filter over periods 0, 1, ...; later rows replace earlier ones."""
+    carry, rows = (float("nan"),) * size, {}
+    for period, value in enumerate(values):
+        if value is not None:
+            carry, settled = step(carry, period, value)
+            rows.update((r[0], r[1:]) for r in settled)
+    return rows
+
+
 def test_garch_recursion_example():
-    v = stream_jobs.garch_path(np.array([3.0, 0.5, 0.3, 0.0]), 0.02, 0.08, 0.9, 1.0)
-    assert np.allclose(v, [1.0, 1.64, 1.5160, 1.3916])
+    closes = np.exp(np.cumsum([0.0, 3.0, 0.5, 0.3, 0.0]) / 100)
+    assert np.allclose([v for _, v in walk(stream_jobs.garch_step(), 3, closes).values()], [1.0, 1.64, 1.5160, 1.3916])
 
 
 def test_ses_updates_example():
     # from a zero level each update equals alpha times the error
-    steps = [stream_jobs.ses_path(np.array([0.0, e]), 0.3)[1] for e in (-4.0, -2.0, -1.0, 0.0, 1.0, 2.0, 4.0)]
-    assert np.allclose(steps, [-1.2, -0.6, -0.3, 0.0, 0.3, 0.6, 1.2])
-    path = stream_jobs.ses_path(np.array([2.0, 4.0, 1.0]), 0.3)
-    assert np.allclose(path, [2.0, 2.6, 2.12])
+    for error in (-4.0, -2.0, -1.0, 0.0, 1.0, 2.0, 4.0):
+        path = walk(stream_jobs.ses_step(0.3, 100.0), 4, np.exp(np.array([0.0, 0.0, error]) / 100))
+        assert np.isclose(path[2][1], 0.3 * error)
+    path = walk(stream_jobs.ses_step(0.3, 100.0), 4, np.exp(np.cumsum([0.0, 2.0, 4.0, 1.0]) / 100))
+    assert np.allclose([path[i][1] for i in (1, 2, 3)], [2.0, 2.6, 2.12])
 
 
-def test_longest_run_prefers_latest():
-    g = np.array([np.nan, 1, 2, np.nan, 3, 4, np.nan, np.nan])
-    assert stream_jobs.longest_run_slice(g) == slice(4, 6)
-    assert stream_jobs.longest_run_slice(np.array([1.0, 2.0])) == slice(0, 2)
+def test_longest_run_prefers_latest(spark):
+    values = [1.0, 1.1, 1.2, None, 1.3, 1.4, 1.5, None, 2.0]
+    rows = [(series, p, x, level, None if run != run else float(run), positive) for series, path in ((1, values), (2, [1.0, 2.0, -1.0]))
+            for p, (x, level, run, positive) in walk(stream_jobs.ses_step(), 4, path).items()]
+    table = spark.createDataFrame(rows, "series_id long, period int, x double, level double, run double, positive boolean")
+    assert sorted((r.series_id, r.period) for r in stream_jobs.on_longest_run(table).collect()) == [(1, 5), (1, 6)]
 
 
 def _rows(df, keys):
@@ -82,17 +96,62 @@ def test_garch_stream_resumes_over_out_of_order_files(spark, data_dir):
         spark.createDataFrame(p, read_table(spark, _sf(data_dir), "daily_bars").schema) \
             .write.parquet(f"{land}/part{i}")
     go()
-    got = _rows(current_view(read_changelog(spark, log), ["instrument_id"], ["day"], "upsert"),
-                ["instrument_id", "day"])
+    got = _rows(current_view(read_changelog(spark, log), ["instrument_id", "period"]), ["instrument_id", "period"])
     rets = _rows(market_jobs.daily_returns(spark, _sf(data_dir)).filter(F.col("log_return").isNotNull()),
                  ["instrument_id", "day"])
     assert len(got) == len(rets)
     assert np.allclose(got["log_return"], rets["log_return"])
     for iid, g in got.groupby("instrument_id"):
-        want = stream_jobs.garch_path(g["log_return"].to_numpy(), 0.02, 0.08, 0.9, 1.0)
+        want = [1.0]
+        for r in g["log_return"].to_numpy()[:-1]:
+            want.append(0.02 + 0.08 * r ** 2 + 0.9 * want[-1])
         assert np.allclose(g["var"].to_numpy(), want)
 
 
+def test_revision_restarts_the_filter_at_its_month(spark):
+    """Made-up releases: eight years, then a revised month, a late first value of a gap, and an outdated release."""
+    rng = np.random.default_rng(2)
+    months = [D(2010 + m // 12, m % 12 + 1, 1) for m in range(96)]
+    gap = months[70]
+    first = [(1, ts, float(v), 1, TS(2020, 1, 1), None) for ts, v in zip(months, 100 + rng.normal(size=96).cumsum()) if ts != gap]
+    run = tempfile.mkdtemp(prefix="revision-stream-")
+    series = spark.createDataFrame([(1, "core_prices")], "series_id long, concept string")
+
+    def stream(rows):
+        spark.createDataFrame(rows, SCHEMAS["observations"]).coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        releases = stream_jobs.releases_of(series, stream_path(spark, f"{run}/landing", "observations"), stream_jobs.MONTH, "concept = 'core_prices'")
+        run_to_changelog(stream_jobs.kalman_level_stream(releases), f"{run}/log", f"{run}/checkpoint")
+        log = read_changelog(spark, f"{run}/log").toPandas()
+        return log[log["batch_id"] == log["batch_id"].max()] if len(log) else log
+
+    def batch(rows):
+        final = {}
+        for _, ts, value, release, at, _ in sorted(rows, key=lambda r: (r[4], r[3])):
+            final[(ts.year - 1970) * 12 + ts.month - 1] = value
+        y = {p: 1200 * np.log(v / final[p - 1]) for p, v in final.items() if p - 1 in final}
+        grid = range(min(y), max(y) + 1)
+        state, variance, _, _ = local_level_filter([y.get(p) for p in grid], 4.0, 0.5, y[min(y)], 1.44)
+        return {p: (s, v) for p, s, v in zip(grid, state, variance)}
+
+    def live():
+        rows = current_view(read_changelog(spark, f"{run}/log"), ["series_id", "period"]).where("state is not null").collect()
+        return {r.period: (r.state, r.variance) for r in rows}
+
+    def same(rows):
+        got, want = live(), batch(rows)
+        return got.keys() == want.keys() and all(np.allclose(got[p], want[p]) for p in want)
+
+    assert len(stream(first)) == 95 + 1 and same(first)
+    late = [(1, months[50], 90.0, 2, TS(2020, 2, 1), None)]
+    changed = stream(late)
+    assert changed["period"].min() == 480 + 50 and len(changed) == 96 - 50 and same(first + late)
+    filled = [(1, gap, 101.0, 1, TS(2020, 3, 1), None)]
+    assert stream(filled)["period"].min() == 480 + 70 and same(first + late + filled)
+    outdated = [(1, months[10], 500.0, 1, TS(2019, 1, 1), None)]
+    stream(outdated)
+    assert read_changelog(spark, f"{run}/log").count() == 96 + 46 + 26 and same(first + late + filled + outdated)
+
+
 def test_realized_variance_stream_days_and_late_rows(spark):
     # made-up trades over two days, arriving in two files
     schema = SCHEMAS["ticks"]

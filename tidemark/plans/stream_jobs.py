@@ -10,187 +10,136 @@ streaming DataFrame, so the same code serves a live landing folder.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import kernels as K
-from tidemark.plans.macro_jobs import hamilton_filter
 from tidemark.session import table_store
 from tidemark.sources.tables import read_table
 from tidemark.streaming.changelog import current_view, read_changelog, run_to_changelog
-from tidemark.streaming.keyed import marker, recompute_by_key
+from tidemark.streaming.keyed import Step, filter_stream
 from tidemark.streaming.realized import DailyRealizedVariance
 from tidemark.streaming.sources import stream_table
 
-RELEASE_COLS = ["ts", "value", "release", "released_at"]
+MONTH = "(year(ts) - 1970) * 12 + month(ts) - 1"
+NONE = float("nan")
 
 
 # --------------------------------------------------------------------------
-# Per-key reductions and kernels (pandas / NumPy on one key's history)
+# Filters: one step per period, with what it needs from the period before
 # --------------------------------------------------------------------------
 
-def final_per_period(hist: pd.DataFrame) -> pd.DataFrame:
-    """Usable releases reduced to the final one per period: latest released_at, then highest release."""
-    h = hist[hist["value"].notna()]
-    return h.sort_values(["ts", "released_at", "release"]).drop_duplicates("ts", keep="last").sort_values("ts")
-
-
-def month_index(ts: pd.Series) -> np.ndarray:
-    d = pd.to_datetime(ts)
-    return (d.dt.year * 12 + d.dt.month - 1).to_numpy(dtype=np.int64)
-
+def growth(before: tuple[float, float], period: int, value: float, scale: float) -> float:
+    """``scale * dln v`` if the period before has a value and both are positive, else NaN."""
+    last, previous = before
+    return scale * (math.log(value) - math.log(previous)) if last == period - 1 and value > 0 and previous > 0 else NONE
+
+
+def ses_step(alpha: float = 0.3, scale: float = 1200.0) -> Step:
+    """Smoothed growth over each run of adjacent periods; every period settles its own row."""
+    def step(carry, period, value):
+        last, previous, level, run = carry
+        x = growth((last, previous), period, value, scale)
+        if math.isnan(x):
+            level, run = NONE, NONE
+        elif math.isnan(run):
+            level, run = x, period
+        else:
+            level += alpha * (x - level)
+        return (period, value, level, run), [(period, x, level, run, value > 0)]
+    return step
+
+
+def regime_step(mu0: float = 3.0, mu1: float = -2.0, var: float = 4.0, p00: float = 0.9, p11: float = 0.7, scale: float = 400.0) -> Step:
+    """Probability of the high-growth regime, started from its long-run share in every run of adjacent periods."""
+    def step(carry, period, value):
+        last, previous, p0, run = carry
+        y = growth((last, previous), period, value, scale)
+        if math.isnan(y):
+            p0, run = NONE, NONE
+        else:
+            ahead = (1 - p11) / (2 - p00 - p11) if math.isnan(run) else p00 * p0 + (1 - p11) * (1 - p0)
+            high, low = ahead * math.exp(-(y - mu0) ** 2 / (2 * var)), (1 - ahead) * math.exp(-(y - mu1) ** 2 / (2 * var))
+            p0, run = high / (high + low), period if math.isnan(run) else run
+        return (period, value, p0, run), [(period, y, p0, run, value > 0)]
+    return step
+
+
+def kalman_step(s2_eps: float = 4.0, s2_eta: float = 0.5, p0: float = 1.44, scale: float = 1200.0) -> Step:
+    """Local-level state from the first growth value on; a gap is settled once a later growth value ends it."""
+    def step(carry, period, value):
+        last, previous, done, state, variance = carry
+        y = growth((last, previous), period, value, scale)
+        if math.isnan(y):
+            # Rows that an earlier value may have settled are void until a later one settles them again.
+            since = period if math.isnan(done) else int(done) + 1
+            return (period, value, done, state, variance), [(p, NONE, NONE) for p in range(since, period + 1)]
+        if math.isnan(done):
+            return (period, value, period, y, p0), [(period, y, p0)]
+        settled = []
+        for gap in range(int(done) + 1, period):
+            variance += s2_eta
+            settled.append((gap, state, variance))
+        ahead = variance + s2_eta
+        gain = ahead / (ahead + s2_eps)
+        state, variance = state + gain * (y - state), (1 - gain) * ahead
+        return (period, value, period, state, variance), [*settled, (period, state, variance)]
+    return step
+
+
+def garch_step(omega: float = 0.02, alpha: float = 0.08, beta: float = 0.9, v0: float = 1.0) -> Step:
+    """Return in percent and the variance that applied to it; the first day settles no row."""
+    def step(carry, day, close):
+        previous, last_return, variance = carry
+        if math.isnan(previous):
+            return (close, NONE, v0), []
+        r = 100.0 * (math.log(close) - math.log(previous))
+        variance = v0 if math.isnan(last_return) else omega + alpha * last_return ** 2 + beta * variance
+        return (close, r, variance), [(day, r, variance)]
+    return step
 
-def quarter_index(ts: pd.Series) -> np.ndarray:
-    return month_index(ts) // 3
 
+# --------------------------------------------------------------------------
+# Stream builders
+# --------------------------------------------------------------------------
 
-def adjacent_growth(idx: np.ndarray, v: np.ndarray, scale: float):
-    """Growth ``scale * dln v`` at positions whose previous period has a value (NaN elsewhere)."""
-    g = np.full(len(v), np.nan)
-    if len(v) > 1:
-        ok = (np.diff(idx) == 1) & (v[1:] > 0) & (v[:-1] > 0)
-        g[1:][ok] = scale * (np.log(v[1:][ok]) - np.log(v[:-1][ok]))
-    return g
-
+def releases_of(series: DataFrame, releases: DataFrame, period: str, where: str) -> DataFrame:
+    """Usable releases of the selected series, with periods as whole numbers."""
+    return (releases.join(series.where(where).select("series_id"), "series_id").where("value is not null and not isnan(value)")
+            .select("series_id", F.expr(period).cast("int").alias("period"), "value", F.unix_micros("released_at").alias("released_at"),
+                    "release"))
 
-def longest_run_slice(g: np.ndarray) -> slice:
-    """Positions of the longest run of consecutive non-NaN values in ``g`` (ties: the latest)."""
-    best, start, best_span = 0, None, slice(0, 0)
-    for i, present in enumerate(~np.isnan(g)):
-        if present and start is None:
-            start = i
-        if start is not None and (not present or i == len(g) - 1):
-            end = i + 1 if present else i
-            if end - start >= best:
-                best, best_span = end - start, slice(start, end)
-            start = None
-    return best_span
 
+def ses_level_stream(releases: DataFrame, alpha: float = 0.3) -> DataFrame:
+    """Growth and its smoothed level per series and month."""
+    return filter_stream(releases, "series_id", ses_step(alpha), (NONE,) * 4, "x double, level double, run double, positive boolean", 12)
 
-def growth_on_run(hist: pd.DataFrame, index, scale: float, positive_series: bool = True):
-    """(ts, growth) on the longest run of adjacent-period growth of one series' final values."""
-    h = final_per_period(hist)
-    v = h["value"].to_numpy(dtype=float)
-    if len(v) < 2 or (positive_series and (v <= 0).any()):
-        return h["ts"].iloc[:0], np.zeros(0)
-    g = adjacent_growth(index(h["ts"]), v, scale)
-    span = longest_run_slice(g)
-    return h["ts"].iloc[span], g[span]
 
+def kalman_level_stream(releases: DataFrame, **variances: float) -> DataFrame:
+    """Local-level state and variance per series and month."""
+    return filter_stream(releases, "series_id", kalman_step(**variances), (NONE,) * 5, "state double, variance double", 12)
 
-def ses_path(x: np.ndarray, alpha: float) -> np.ndarray:
-    level = np.empty(len(x))
-    if len(x):
-        level[0] = x[0]
-    for t in range(1, len(x)):
-        level[t] = level[t - 1] + alpha * (x[t] - level[t - 1])
-    return level
 
+def regime_probability_stream(releases: DataFrame, **parameters: float) -> DataFrame:
+    """High-growth regime probability per series and quarter."""
+    return filter_stream(releases, "series_id", regime_step(**parameters), (NONE,) * 4,
+                         "y double, filtered_p0 double, run double, positive boolean", 8)
 
-def garch_path(r: np.ndarray, omega: float, alpha: float, beta: float, v0: float) -> np.ndarray:
-    """Variance applying to each return: v(1) = v0, v(t+1) = omega + alpha r(t)^2 + beta v(t)."""
-    v = np.empty(len(r))
-    if len(r):
-        v[0] = v0
-    for t in range(1, len(r)):
-        v[t] = omega + alpha * r[t - 1] ** 2 + beta * v[t - 1]
-    return v
 
+def garch_variance_stream(bars: DataFrame, **parameters: float) -> DataFrame:
+    """Return and GARCH(1,1) variance per instrument and day; repeated rows of a day are equal."""
+    days = bars.where("close > 0 and not isnan(close)").select(
+        "instrument_id", F.unix_date("day").alias("period"), F.col("close").alias("value"), F.lit(0).alias("released_at"), F.lit(0).alias("release"))
+    return filter_stream(days, "instrument_id", garch_step(**parameters), (NONE,) * 3, "log_return double, var double", 365)
 
-# --------------------------------------------------------------------------
-# Stream builders
-# --------------------------------------------------------------------------
 
-def _releases_of(spark: SparkSession, root: str, obs_stream: DataFrame, concepts: list[str] | None = None,
-                 frequency: str | None = None) -> DataFrame:
-    """Value releases of the selected series (stream-static join on the series dimension)."""
-    s = read_table(spark, root, "series")
-    if concepts:
-        s = s.filter(F.col("concept").isin(concepts))
-    if frequency:
-        s = s.filter(F.col("frequency") == frequency)
-    return obs_stream.join(s.select("series_id"), "series_id")
-
-
-def ses_level_stream(releases: DataFrame, alpha: float = 0.3, scale: float = 1200.0) -> DataFrame:
-    """Smoothed monthly growth level per series, re-emitted whole when the series changes."""
-    names = ["series_id", "ts", "x", "level"]
-
-    def compute(key, hist, new):
-        ts, x = growth_on_run(hist, month_index, scale)
-        if len(x) == 0:
-            return marker(["series_id"], key, names)
-        return pd.DataFrame({"series_id": key[0], "ts": ts.to_numpy(), "x": x, "level": ses_path(x, alpha)})
-
-    return recompute_by_key(releases, ["series_id"], RELEASE_COLS, final_per_period, compute,
-                            "series_id long, ts date, x double, level double")
-
-
-def kalman_level_stream(releases: DataFrame, s2_eps: float = 4.0, s2_eta: float = 0.5, p0: float = 1.44,
-                        scale: float = 1200.0) -> DataFrame:
-    """Local-level filter of monthly growth on the grid from the first to the last observed month."""
-    names = ["series_id", "ts", "state", "variance"]
-
-    def compute(key, hist, new):
-        h = final_per_period(hist)
-        idx = month_index(h["ts"])
-        y = adjacent_growth(idx, h["value"].to_numpy(dtype=float), scale)
-        have = ~np.isnan(y)
-        if not have.any():
-            return marker(["series_id"], key, names)
-        lo, hi = idx[have].min(), idx[have].max()
-        grid = np.arange(lo, hi + 1)
-        ys = [None] * len(grid)
-        for i, v in zip(idx[have], y[have]):
-            ys[int(i - lo)] = float(v)
-        st, var, _, _ = K.local_level_filter(ys, s2_eps, s2_eta, ys[0], p0)
-        ts = pd.to_datetime(pd.DataFrame({"year": grid // 12, "month": grid % 12 + 1, "day": 1})).dt.date
-        return pd.DataFrame({"series_id": key[0], "ts": ts.to_numpy(), "state": st, "variance": var})
-
-    return recompute_by_key(releases, ["series_id"], RELEASE_COLS, final_per_period, compute,
-                            "series_id long, ts date, state double, variance double")
-
-
-def regime_probability_stream(releases: DataFrame, scale: float = 400.0, **params) -> DataFrame:
-    """Filtered high-growth regime probability of quarterly growth on the longest run."""
-    names = ["series_id", "ts", "filtered_p0"]
-
-    def compute(key, hist, new):
-        ts, y = growth_on_run(hist, quarter_index, scale)
-        if len(y) == 0:
-            return marker(["series_id"], key, names)
-        _, filt = hamilton_filter(y.tolist(), **params)
-        return pd.DataFrame({"series_id": key[0], "ts": ts.to_numpy(), "filtered_p0": filt})
-
-    return recompute_by_key(releases, ["series_id"], RELEASE_COLS, final_per_period, compute,
-                            "series_id long, ts date, filtered_p0 double")
-
-
-def usable_days(hist: pd.DataFrame) -> pd.DataFrame:
-    """One row per day with a positive close (repeated rows of a day are identical)."""
-    h = hist[hist["close"].notna() & (hist["close"] > 0)]
-    return h.drop_duplicates("day").sort_values("day")
-
-
-def garch_variance_stream(bars: DataFrame, omega: float = 0.02, alpha: float = 0.08, beta: float = 0.9,
-                          v0: float = 1.0) -> DataFrame:
-    """GARCH(1,1) variance per instrument and day with fixed parameters, upserted from the earliest new day."""
-    def compute(key, hist, new):
-        if len(hist) < 2:
-            return pd.DataFrame(columns=["instrument_id", "day", "log_return", "var"])
-        c = hist["close"].to_numpy(dtype=float)
-        r = 100.0 * np.diff(np.log(c))
-        v = garch_path(r, omega, alpha, beta, v0)
-        out = pd.DataFrame({"instrument_id": key[0], "day": hist["day"].to_numpy()[1:], "log_return": r, "var": v})
-        fresh = usable_days(new)
-        if len(fresh) == 0:
-            return out.iloc[:0]
-        return out[out["day"] >= fresh["day"].min()]
-
-    return recompute_by_key(bars, ["instrument_id"], ["day", "close"], usable_days, compute,
-                            "instrument_id long, day date, log_return double, var double")
+def on_longest_run(rows: DataFrame) -> DataFrame:
+    """Of every all-positive series, the longest run of adjacent growth values (ties: the latest)."""
+    series = Window.partitionBy("series_id")
+    runs = rows.withColumn("n", F.count("run").over(Window.partitionBy("series_id", "run")))
+    runs = runs.withColumn("best", F.max(F.when(F.col("run").isNotNull(), F.struct("n", "run"))).over(series))
+    return runs.withColumn("all_positive", F.min("positive").over(series)).where("all_positive and struct(n, run) = best")
 
 
 # --------------------------------------------------------------------------
@@ -198,39 +147,42 @@ def garch_variance_stream(bars: DataFrame, omega: float = 0.02, alpha: float = 0
 # goes on where the last one ended or was stopped.
 # --------------------------------------------------------------------------
 
-def _run(store: str, stream: DataFrame, keys, row_keys, mode) -> DataFrame:
-    """Process what is new since the last call with the same store, and return the current view."""
-    spark = stream.sparkSession
+def _run(store: str, stream: DataFrame, key: str) -> DataFrame:
+    """Process what is new since the last call with the same store, and return the current row of every period."""
     run_to_changelog(stream, f"{store}/changelog", f"{store}/checkpoint")
-    return current_view(read_changelog(spark, f"{store}/changelog"), keys, row_keys, mode)
+    return current_view(read_changelog(stream.sparkSession, f"{store}/changelog"), [key, "period"])
+
+
+def _releases(spark: SparkSession, root: str, period: str, where: str) -> DataFrame:
+    return releases_of(read_table(spark, root, "series"), stream_table(spark, root, "observations"), period, where)
 
 
 def stream_ses_level(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Exponentially smoothed monthly growth (alpha 0.3) kept current as releases stream in."""
-    rel = _releases_of(spark, root, stream_table(spark, root, "observations"), frequency="M")
-    return _run(store or table_store(spark, "stream_ses_level", root), ses_level_stream(rel), ["series_id"], ["ts"], "replace") \
-        .select("series_id", "ts", "x", "level")
+    levels = _run(store or table_store(spark, "stream_ses_level", root), ses_level_stream(_releases(spark, root, MONTH, "frequency = 'M'")), "series_id")
+    return on_longest_run(levels).select("series_id", F.expr("add_months(date'1970-01-01', period)").alias("ts"), "x", "level")
 
 
 def stream_kalman_level(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Local-level Kalman state of core inflation advanced as monthly releases stream in."""
-    rel = _releases_of(spark, root, stream_table(spark, root, "observations"), ["core_prices"])
-    return _run(store or table_store(spark, "stream_kalman_level", root), kalman_level_stream(rel), ["series_id"], ["ts"], "replace") \
-        .select("series_id", "ts", "state", "variance")
+    states = _run(store or table_store(spark, "stream_kalman_level", root),
+                  kalman_level_stream(_releases(spark, root, MONTH, "concept = 'core_prices'")), "series_id")
+    return states.where("state is not null").select("series_id", F.expr("add_months(date'1970-01-01', period)").alias("ts"), "state", "variance")
 
 
 def stream_regime_probability(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """High-growth regime probability of each GDP series updated as quarterly releases stream in."""
-    rel = _releases_of(spark, root, stream_table(spark, root, "observations"), ["gdp_real"])
-    return _run(store or table_store(spark, "stream_regime_probability", root), regime_probability_stream(rel), ["series_id"], ["ts"],
-                "replace").select("series_id", "ts", "filtered_p0")
+    quarter = f"floor(({MONTH}) / 3)"
+    regimes = _run(store or table_store(spark, "stream_regime_probability", root),
+                   regime_probability_stream(_releases(spark, root, quarter, "concept = 'gdp_real'")), "series_id")
+    return on_longest_run(regimes).select("series_id", F.expr("add_months(date'1970-01-01', 3 * period)").alias("ts"), "filtered_p0")
 
 
 def stream_garch_variance(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """GARCH(1,1) variance per instrument updated day by day from daily bars read as a stream."""
-    bars = stream_table(spark, root, "daily_bars")
-    return _run(store or table_store(spark, "stream_garch_variance", root), garch_variance_stream(bars), ["instrument_id"], ["day"],
-                "upsert").select("instrument_id", "day", "log_return", "var")
+    days = _run(store or table_store(spark, "stream_garch_variance", root), garch_variance_stream(stream_table(spark, root, "daily_bars")),
+                "instrument_id")
+    return days.select("instrument_id", F.date_from_unix_date("period").alias("day"), "log_return", "var")
 
 
 def stream_realized_variance(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

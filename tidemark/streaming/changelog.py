@@ -1,18 +1,8 @@
 """A changelog sink for keyed streaming results, and its current view.
 
-Stateful stream operators here emit, per micro-batch, the rows of each key
-that changed, tagged with the key's state ``version``. The sink writes each
-micro-batch into its own ``batch_id=N`` folder with overwrite, so a batch
-that is replayed after a failure replaces its own output instead of adding
-to it. Readers take the current view:
-
-* ``replace`` — per key, only the rows of its latest version (a key's whole
-  result is re-emitted whenever it changes, so rows may disappear);
-* ``upsert`` — per key and row key, the row of the latest version (a key
-  re-emits only the rows from its earliest change onward).
-
-A key whose result became empty emits one marker row with a null row key,
-which the view drops after choosing the latest version.
+Stateful stream operators here emit, per micro-batch, the rows that changed. The sink writes each micro-batch into its own
+``batch_id=N`` folder with overwrite, so a batch that is replayed after a failure replaces its own output instead of adding to it.
+The current view takes each row from the latest micro-batch that holds it.
 """
 
 from __future__ import annotations
@@ -21,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def batch_writer(path: str):
     """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=N``."""
@@ -32,25 +25,27 @@ def batch_writer(path: str):
 def run_to_changelog(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                      processing_time: str | None = None):
     """Start ``stream`` into the changelog at ``path``; with ``available_now`` wait until the input is drained."""
+    conf = stream.sparkSession.conf
     w = (stream.writeStream.outputMode("update").foreachBatch(batch_writer(path))
          .option("checkpointLocation", checkpoint))
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "1 minute"}
+    # Map state needs this store; a query keeps the setting it starts with.
+    before = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        q = w.trigger(**trigger).start()
+    finally:
+        conf.set(_PROVIDER, before)
     if available_now:
-        q = w.trigger(availableNow=True).start()
         q.awaitTermination()
-        return q
-    return w.trigger(processingTime=processing_time or "1 minute").start()
+    return q
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def current_view(log: DataFrame, keys: list[str], row_keys: list[str], mode: str = "replace") -> DataFrame:
-    """The live rows of a changelog: latest version per key (``replace``) or per row (``upsert``)."""
-    part = keys if mode == "replace" else [*keys, *row_keys]
-    w = Window.partitionBy(*part)
-    latest = log.withColumn("_latest", F.max("version").over(w)).filter(F.col("version") == F.col("_latest"))
-    live = latest
-    for c in row_keys:
-        live = live.filter(F.col(c).isNotNull())
-    return live.drop("_latest", "version", "batch_id")
+def current_view(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest row of every key in a changelog."""
+    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+    return log.withColumn("_at", F.row_number().over(latest)).where("_at = 1").drop("_at", "batch_id")

@@ -1,82 +1,107 @@
-"""Per-key recomputation over a stream, with the key's history kept as state.
-
-Each key (a series or an instrument) keeps, in Spark's state store, the
-reduced history it needs: for value releases the current final value of
-each period, for daily bars one usable row per day. A micro-batch merges
-the key's new rows into that history, recomputes the key's result with a
-NumPy kernel and emits the changed rows with the key's next ``version``.
-Rows may arrive in any order: a late or revised period simply makes the
-key recompute from that period onward, so the result after any prefix of
-the stream equals the batch computation on that prefix.
-
-The history of one key is bounded by its calendar (a series or an
-instrument spans a fixed range of periods), so state per key stays small
-while Spark spreads keys over tasks. State is checkpointed with the query,
-so a restarted query resumes from the last committed micro-batch.
+"""Recursive filters over a stream, restarted at the earliest period that changed.
+
+A filter walks a key's periods in order and carries a few numbers from one to the next. Each key (a series or an instrument) keeps its
+periods in Spark's state store as a map of pages, a page being a fixed span of periods with the numbers carried out of it. When a
+late or revised value arrives, the filter restarts there with what the page before carried out. It goes on only until a page
+carries out the same numbers as before. Pages before the change are neither read nor written, and only recomputed rows are emitted.
 """
 
 from __future__ import annotations
 
-import io
-from typing import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-STATE_SCHEMA = "history binary, version long"
-
-
-def _dump(pdf: pd.DataFrame) -> bytes:
-    table = pa.Table.from_pandas(pdf, preserve_index=False)
-    sink = io.BytesIO()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue()
-
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+Carry = tuple[float, ...]
+#: ``step(carry, period, value)`` gives the next carry and the results it settles, each a tuple that starts with its period.
+Step = Callable[[Carry, int, float], tuple[Carry, list[tuple]]]
+
+_COLUMNS = ["period", "released_at", "release", "value"]
+
+
+def _latest(rows: np.ndarray) -> np.ndarray:
+    """One row per period: the latest release, then the highest number."""
+    rows = rows[np.lexsort((rows[:, 2], rows[:, 1], rows[:, 0]))]
+    return rows[np.append(rows[1:, 0] != rows[:-1, 0], True)]
+
+
+class _PagedFilter(StatefulProcessor):
+    def __init__(self, key: str, names: list[str], step: Step, start: Carry, page: int):
+        self.key, self.names, self.step, self.start, self.size = key, names, step, start, page
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pages = handle.getMapState("pages", "page int", "rows binary, carry binary")
+        self.span = handle.getValueState("span", "first int, last int")
+
+    def _load(self, page: int) -> tuple[np.ndarray, bytes | None]:
+        if not self.pages.containsKey((page,)):
+            return np.zeros((0, 4)), None
+        rows, carry = self.pages.getValue((page,))
+        return np.frombuffer(rows).reshape(-1, 4), carry
+
+    def _carried_into(self, page: int, first: int) -> Carry:
+        for before in range(page - 1, first - 1, -1):
+            if self.pages.containsKey((before,)):
+                return tuple(np.frombuffer(self.pages.getValue((before,))[1]))
+        return self.start
+
+    def _merge(self, new: np.ndarray) -> tuple[dict[int, np.ndarray], dict[int, int]]:
+        """The touched pages with their new rows, and the first changed period of each that has one."""
+        touched, changed = {}, {}
+        page_of = (new[:, 0] // self.size).astype(int)
+        for page in np.unique(page_of).tolist():
+            held, _ = self._load(page)
+            touched[page] = _latest(np.concatenate([held, new[page_of == page]]))
+            values = dict(held[:, [0, 3]].tolist())
+            differs = [int(period) for period, value in touched[page][:, [0, 3]].tolist() if values.get(period) != value]
+            if differs:
+                changed[page] = differs[0]
+        return touched, changed
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        touched, changed = self._merge(_latest(np.concatenate([batch[_COLUMNS].to_numpy(dtype=float) for batch in rows])))
+        first, last = self.span.get() if self.span.exists() else (min(touched), max(touched))
+        first, last = min(first, *touched), max(last, *touched)
+        self.span.update((first, last))
+        for page in touched.keys() - changed.keys():
+            # A newer release of the same value: nothing to recompute.
+            self.pages.updateValue((page,), (touched[page].tobytes(), self._load(page)[1]))
+        results = {}
+        while changed:
+            page = min(changed)
+            since, carry = changed[page], self._carried_into(page, first)
+            while page <= last:
+                held, before = self._load(page)
+                held = touched.get(page, held)
+                for period, _, _, value in held.tolist():
+                    carry, settled = self.step(carry, int(period), value)
+                    if period >= since:
+                        results.update((row[0], row) for row in settled)
+                changed.pop(page, None)
+                if len(held):
+                    after = np.array(carry, dtype=float).tobytes()
+                    self.pages.updateValue((page,), (held.tobytes(), after))
+                    if after == before:
+                        break
+                page += 1
+        out = pd.DataFrame([results[period] for period in sorted(results)], columns=self.names)
+        out.insert(0, self.key, key[0])
+        yield out
 
-def _load(raw: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(io.BytesIO(raw)).read_all().to_pandas()
+    def close(self) -> None:
+        pass
 
 
-def recompute_by_key(events: DataFrame, keys: list[str], history_cols: list[str],
-                     reduce: Callable[[pd.DataFrame], pd.DataFrame],
-                     compute: Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame],
-                     out_schema: str) -> DataFrame:
-    """Stateful per-key recomputation of a streaming DataFrame.
+def filter_stream(events: DataFrame, key: str, step: Step, start: Carry, results: str, page: int) -> DataFrame:
+    """Run a filter over a stream of ``key``, ``period``, ``value``, ``released_at`` (a number) and ``release``, in any order.
 
-    ``reduce(rows)`` shrinks the concatenated history and new rows to the
-    history kept as state. ``compute(key, history, new_rows)`` returns the
-    output rows to emit (key columns included). Output rows carry
-    ``version``; see :mod:`tidemark.streaming.changelog` for the view.
+    Of several rows of a period the latest counts. ``results`` names and types the columns after ``period`` that ``step`` settles. Emits
+    the key's recomputed rows; a later micro-batch's row replaces an earlier one of the same period.
     """
-    names = [c.strip().split()[0] for c in out_schema.split(",")]
-
-    def step(key, batches, state):
-        new = pd.concat([b[history_cols] for b in batches], ignore_index=True)
-        if state.exists:
-            raw, version = state.get
-            hist = pd.concat([_load(raw), new], ignore_index=True)
-        else:
-            version = 0
-            hist = new
-        hist = reduce(hist).reset_index(drop=True)
-        out = compute(key, hist, new)
-        version += 1
-        state.update((_dump(hist), version))
-        out = out.reindex(columns=names)
-        out["version"] = version
-        yield out
-
-    return (events.select(*keys, *[c for c in history_cols if c not in keys])
-            .groupBy(*keys)
-            .applyInPandasWithState(step, f"{out_schema}, version long", STATE_SCHEMA, "update",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def marker(key_cols: list[str], key: tuple, names: list[str]) -> pd.DataFrame:
-    """A single row carrying only the key: tells the view that the key's result is empty."""
-    row = {c: None for c in names}
-    row.update(dict(zip(key_cols, key)))
-    return pd.DataFrame([row], columns=names)
+    schema = f"period int, {results}"
+    names = [column.split()[0] for column in schema.split(", ")]
+    return events.select(key, *_COLUMNS).groupBy(key).transformWithStateInPandas(
+        _PagedFilter(key, names, step, start, page), f"{key} long, {schema}", "Update", "None")
