@@ -216,17 +216,6 @@ def test_arch_and_student_t_garch_recover_their_parameters():
     assert 3.5 < gt["nu"] < 12 and abs(gt["alpha"] + gt["beta"] - 0.95) < 0.05
 
 
-def test_exponential_transition_fits_a_symmetric_regime_change():
-    rng = np.random.default_rng(15)
-    x = np.zeros(600)
-    for t in range(1, 600):
-        g = 1 - math.exp(-2.0 * x[t - 1] ** 2)
-        x[t] = 0.9 * x[t - 1] * (1 - g) - 0.3 * x[t - 1] * g + rng.normal(scale=0.5)
-    est = ss.lstar_fit(x, 1, kind="exponential")
-    lst = ss.lstar_fit(x, 1, kind="logistic")
-    assert est["rss"] <= lst["rss"] + 1e-6 and est["n"] == 599
-
-
 def test_vecm_bootstrap_bands_bracket_the_point_responses():
     rng = np.random.default_rng(16)
     n = 250

@@ -230,43 +230,3 @@ def fit_ms_ar2(y: np.ndarray, starts: int = 3, seed: int = 0) -> dict:
             "ergodic_high": (1 - p11) / (2 - p00 - p11), "forecast_next": forecast,
             "loglik": ll, "filtered_low": filt[:, low].sum(axis=1), "smoothed_low": sm[:, low].sum(axis=1),
             "status": "ok" if best[1] < 1e11 else "not_converged"}
-
-
-# --------------------------------------------------------------------------
-# Logistic smooth-transition AR
-# --------------------------------------------------------------------------
-
-def lstar_fit(x: np.ndarray, p: int = 2, grid: int = 30, kind: str = "logistic") -> dict:
-    """Smooth-transition AR(p) with transition variable x(t-1): grid over (speed, location), then a
-    local refinement. ``kind`` is ``logistic`` (LSTAR) or ``exponential`` (ESTAR, symmetric around the
-    location).
-
-    For fixed speed and location the model is linear, so the two regimes'
-    coefficients are concentrated out by least squares.
-    """
-    x = np.asarray(x, dtype=float)
-    y = x[p:]
-    lags = np.column_stack([x[p - i:len(x) - i] for i in range(1, p + 1)])
-    X1 = np.column_stack([np.ones(len(y)), lags])
-    s = lags[:, 0]
-    ss = float(np.std(s)) or 1.0
-
-    def rss_of(gamma, c):
-        if kind == "exponential":
-            G = 1.0 - np.exp(-np.clip(gamma * ((s - c) / ss) ** 2, 0, 500))
-        else:
-            G = 1.0 / (1.0 + np.exp(-np.clip(gamma * (s - c) / ss, -500, 500)))
-        X = np.column_stack([X1 * (1 - G)[:, None], X1 * G[:, None]])
-        b, *_ = np.linalg.lstsq(X, y, rcond=None)
-        e = y - X @ b
-        return float(e @ e), b
-
-    cs = np.quantile(s, np.linspace(0.15, 0.85, grid))
-    gs = np.exp(np.linspace(math.log(0.5), math.log(100.0), grid))
-    best = min(((rss_of(g, c)[0], g, c) for g in gs for c in cs))
-    u, f = nelder_mead(lambda u: rss_of(math.exp(u[0]), u[1])[0], np.array([math.log(best[1]), best[2]]),
-                       step=0.2, tol=1e-12, max_iter=800, restarts=1)
-    gamma, c = math.exp(u[0]), float(u[1])
-    rss, b = rss_of(gamma, c)
-    return {"gamma": gamma, "c": c, "rss": rss, "n": len(y), "coef_low": b[:p + 1].tolist(),
-            "coef_high": b[p + 1:].tolist()}

@@ -112,3 +112,42 @@ def mean_breaks(y: np.ndarray, m: int, h: int):
         starts.append(i)
         j = i
     return sorted(starts), best[m][T]
+
+
+def mean_partitions(y: np.ndarray, most: int, h: int) -> tuple[list[tuple[float, list[int]]], list[float | None]]:
+    """Best partitions of ``y`` into 1 to ``most`` + 1 segments of at least ``h`` rows with a mean each, from one search.
+
+    Returns the residual sum of squares and the first rows of later segments for 0..most breaks (ties: earliest), and the lowest sum
+    after one more break inside each of them, None where no segment can be split. Partitions that don't fit are left out.
+    """
+    T = len(y)
+    c1, c2 = np.append(0.0, np.cumsum(y)), np.append(0.0, np.cumsum(y * y))
+
+    def cost(i, j):
+        return np.maximum(c2[j] - c2[i] - (c1[j] - c1[i]) ** 2 / (j - i), 0.0)
+
+    best, came = np.full((most + 1, T + 1), np.inf), np.zeros((most + 1, T + 1), dtype=int)
+    best[0, h:] = cost(np.zeros(T + 1 - h, dtype=int), np.arange(h, T + 1))
+    for m in range(1, most + 1):
+        for j in range((m + 1) * h, T + 1):
+            i = np.arange(m * h, j - h + 1)
+            total = best[m - 1, i] + cost(i, j)
+            came[m, j] = i[np.flatnonzero(total <= total.min() * (1 + 1e-12))[0]]
+            best[m, j] = total.min()
+    found, refined = [], []
+    for m in range(most + 1):
+        if (m + 1) * h > T:
+            break
+        starts, j = [], T
+        for left in range(m, 0, -1):
+            j = int(came[left, j])
+            starts.append(j)
+        edges = [0, *reversed(starts), T]
+        found.append((float(best[m, T]), edges[1:-1]))
+        gains = []
+        for a, b in zip(edges, edges[1:]):
+            at = np.arange(a + h, b - h + 1)
+            if len(at):
+                gains.append(float((cost(a, b) - cost(a, at) - cost(at, b)).max()))
+        refined.append(max(float(best[m, T]) - max(gains), 0.0) if gains else None)
+    return found, refined

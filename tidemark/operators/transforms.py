@@ -126,22 +126,26 @@ def reindex(df: DataFrame, keys=SERIES, idx: str = "pidx", freq: str = "frequenc
     return cal.drop("_lo").join(df.drop("ts", freq), [*keys, idx], "left")
 
 
-def tag_intervals(df: DataFrame, intervals: DataFrame, ts: str = "ts") -> DataFrame:
-    """Add ``interval_id`` (smallest interval holding ``ts``) and ``in_recession``.
+def dates_in_intervals(df: DataFrame, intervals: DataFrame, ts: str = "ts") -> DataFrame:
+    """``_date`` and the columns of every interval that holds it, for the distinct dates of ``df``.
 
     An interval is ``[start_date, end_date]``, a null end being open. Only the distinct dates meet the intervals: both
-    are matched on the month, each interval listed for every month it touches, and then exactly. One
-    interval per date is left, so overlapping intervals cannot duplicate rows.
+    are matched on the month, each interval listed for every month it touches, and then exactly.
     """
     dates = df.select(F.col(ts).cast("date").alias("_date")).where("_date is not null").distinct()
     last = F.lit(dates.agg(F.max("_date")).first()[0]).cast("date")
-    end = F.least(F.coalesce("end_date", last), last)
-    months = (intervals.where(F.col("start_date") <= end)
-              .select("interval_id", "start_date", end.alias("end_date"),
-                      F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc(end, "month"), F.expr("interval 1 month"))).alias("_month")))
-    held = (dates.withColumn("_month", F.trunc("_date", "month")).join(months, "_month")
-            .where(F.col("_date").between(F.col("start_date"), F.col("end_date")))
-            .groupBy("_date").agg(F.min("interval_id").alias("interval_id")))
+    listed = intervals.where(F.col("start_date") <= last).withColumn("end_date", F.least(F.coalesce("end_date", last), last))
+    months = listed.withColumn("_month", F.explode(F.expr("sequence(trunc(start_date, 'month'), trunc(end_date, 'month'), interval 1 month)")))
+    return (dates.withColumn("_month", F.trunc("_date", "month")).join(months, "_month")
+            .where(F.col("_date").between(F.col("start_date"), F.col("end_date"))).drop("_month"))
+
+
+def tag_intervals(df: DataFrame, intervals: DataFrame, ts: str = "ts") -> DataFrame:
+    """Add ``interval_id`` (smallest interval holding ``ts``) and ``in_recession``.
+
+    One interval per date is left, so overlapping intervals cannot duplicate rows.
+    """
+    held = dates_in_intervals(df, intervals, ts).groupBy("_date").agg(F.min("interval_id").alias("interval_id"))
     return (df.join(held, F.col(ts).cast("date") == F.col("_date"), "left").drop("_date")
             .withColumn("in_recession", F.col("interval_id").isNotNull()))
 

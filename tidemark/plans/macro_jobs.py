@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from tidemark.operators.regression import coefficient_table, ols, residuals, sim
 from tidemark.operators.series_map import per_series
 from tidemark.operators.transforms import all_positive, lag_exact, longest_run
 from tidemark.plans.common import growth_run, level_run, panel, with_growth
+from tidemark.session import work_dir
 
 S = ["series_id"]
 AR2_TERMS = ["const", "ar1", "ar2"]
@@ -598,6 +599,43 @@ def classical_decomposition(spark: SparkSession, root: str) -> DataFrame:
     return d.select("series_id", "ts", "value", "trend", "seasonal", "remainder")
 
 
+def multiplicative_factors(df: DataFrame) -> DataFrame:
+    """Trend, seasonal factor, irregular part and adjusted value of every unbroken run of at least two years.
+
+    ``df`` has ``series_id``, ``pidx``, ``value`` and ``m``, the periods of a year. The centred average lacks half a year at either end of
+    a run; the trend goes on there along the least-squares line through the nearest year of averages. Other rows have nulls.
+    """
+    df = df.withColumn("run", F.col("pidx") - F.row_number().over(Window.partitionBy(*S).orderBy("pidx")))
+    run = ["series_id", "run"]
+    whole, half = Window.partitionBy(*run), F.floor(F.col("m") / 2)
+    average = F.when(F.col("m") == 4, _centered_ma("value", 4, run)).otherwise(_centered_ma("value", 12, run))
+    df = (df.withColumn("pos", F.row_number().over(Window.partitionBy(*run).orderBy("pidx"))).withColumn("n", F.count("*").over(whole))
+          .withColumn("average", F.when(F.col("n") >= 2 * F.col("m"), average)))
+
+    def line(near: Column) -> Column:
+        y, x = F.when(near, F.col("average")), F.col("pos").cast("double")
+        return F.regr_intercept(y, x).over(whole) + F.regr_slope(y, x).over(whole) * x
+
+    first = F.col("pos") <= half + F.col("m")
+    last = F.col("pos") > F.col("n") - half - F.col("m")
+    df = df.withColumn("trend", F.coalesce("average", F.when(F.col("pos") <= half, line(first)).otherwise(line(last))))
+    place = F.pmod("pidx", "m")
+    df = df.withColumn("factor", F.avg(F.col("value") / F.col("trend")).over(Window.partitionBy(*run, place)))
+    # Positions may hold one value more or less, so each counts by the share of one value.
+    weight = 1 / F.count("*").over(Window.partitionBy(*run, place))
+    df = df.withColumn("weight", weight).withColumn("seasonal", F.col("factor") / (F.sum(F.col("factor") * F.col("weight")).over(whole) / F.col("m")))
+    return df.withColumn("adjusted", F.col("value") / F.col("seasonal")).withColumn("irregular", F.col("adjusted") / F.col("trend"))
+
+
+def seasonally_adjusted_panel(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Adjust every unadjusted positive series with multiplicative factors, up to its latest period, and write the panel."""
+    rows = all_positive(panel(spark, root, frequencies=["M", "Q"]).where("not adjusted"))
+    rows = multiplicative_factors(rows.withColumn("m", F.when(F.col("frequency") == "M", 12).otherwise(4)))
+    path = output or work_dir(spark, "seasonally-adjusted", fresh=True)
+    rows.select("series_id", "ts", "value", "trend", "seasonal", "irregular", "adjusted").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def seasonal_adjustment_check(spark: SparkSession, root: str) -> DataFrame:
     """Own classical adjustment of unadjusted CPI against the published adjusted CPI."""
     p = panel(spark, root, concepts=["cpi_nsa", "cpi"])

@@ -173,29 +173,6 @@ def markov_switching_ar(spark: SparkSession, root: str, min_len: int = 40) -> Da
                       "duration_low double, ergodic_high double, forecast_next double, loglik double")
 
 
-def smooth_transition_ar(spark: SparkSession, root: str, p: int = 2) -> DataFrame:
-    """Logistic smooth-transition AR(2) of monthly unemployment changes, transition on last month's change."""
-    pn = panel(spark, root, concepts=["unemployment"])
-    pn = pn.withColumn("x", F.col("value") - lag_exact("value", 1))
-    run = longest_run(pn, "x").filter(F.col("run_len") >= 40)
-
-    def fn(pdf):
-        x = pdf["x"].to_numpy(float)
-        r = ss.lstar_fit(x, p)
-        sid = int(pdf["series_id"].iloc[0])
-        terms = ["const"] + [f"ar{i}" for i in range(1, p + 1)]
-        rows = []
-        for regime, coef in (("low", r["coef_low"]), ("high", r["coef_high"])):
-            for t, c in zip(terms, coef):
-                rows.append({"series_id": sid, "regime": regime, "term": t, "estimate": float(c),
-                             "gamma": r["gamma"], "location": r["c"], "rss": r["rss"], "n": r["n"]})
-        return rows
-
-    return per_series(run, S, "pidx", ["x"], fn,
-                      "series_id bigint, regime string, term string, estimate double, gamma double, "
-                      "location double, rss double, n bigint")
-
-
 def tvp_regression(spark: SparkSession, root: str) -> DataFrame:
     """Monthly CPI inflation on the unemployment rate per region with a random-walk slope (Kalman filter)."""
     pn = panel(spark, root, concepts=["cpi", "unemployment"], frequencies=["M"])

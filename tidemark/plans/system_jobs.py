@@ -326,6 +326,57 @@ def granger_causality(spark: SparkSession, root: str, p: int = 2) -> DataFrame:
     return j.select(*keys, "nobs", f.alias("f")).withColumn("p_value", f_pvalue(F.col("f"), F.lit(p), dof))
 
 
+def block_tests(cross: np.ndarray, means: np.ndarray, n: int, blocks: dict[str, list[int]]) -> dict[tuple[str, str], tuple[float, int] | None]:
+    """F statistic and degrees of freedom of every block of regressors in every other variable's equation.
+
+    ``cross`` holds the cross-products of centred columns: first one response per block, then all regressors; ``blocks`` gives each
+    response's own regressors. Leaving a block out raises the residual sum of squares by a quadratic form of its coefficients, so no
+    equation is fitted twice. None where coefficients aren't unique or nothing is left to explain.
+    """
+    ny, names = len(blocks), list(blocks)
+    size = np.sqrt(np.diag(cross))
+    flat = size <= 1e-9 * np.sqrt(n) * np.maximum(np.abs(means), 1e-9)
+    dof = n - (len(cross) - ny) - 1
+    none = {(cause, effect): None for effect in names for cause in names if cause != effect}
+    if dof <= 0 or flat[ny:].any():
+        return none
+    scaled = cross[ny:, ny:] / np.outer(size[ny:], size[ny:])
+    if not np.isfinite(scaled).all() or np.linalg.cond(scaled) > 1e12:
+        return none
+    inverse = np.linalg.inv(scaled)
+    for i, effect in enumerate(names):
+        if flat[i]:
+            continue
+        towards = cross[ny:, i] / size[ny:] / size[i]
+        slopes = inverse @ towards
+        rss = 1.0 - slopes @ towards
+        for cause in names:
+            own = [place - ny for place in blocks[cause]]
+            if cause != effect and rss > 1e-12:
+                lost = slopes[own] @ np.linalg.solve(inverse[np.ix_(own, own)], slopes[own])
+                none[cause, effect] = float(max(lost, 0.0) / len(own) / (rss / dof)), dof
+    return none
+
+
+def system_granger_tests(spark: SparkSession, root: str, p: int = 2) -> DataFrame:
+    """Whether the past of one variable helps to predict another in each region's whole VAR: six F tests from one aggregation."""
+    rows = _with_lags(macro_system(spark, root), VARS, p).filter(F.col("pos") > p)
+    columns = VARS + _lag_names(VARS, p)
+    blocks = {name: [i for i, c in enumerate(columns) if c.startswith(f"{name}_l")] for name in VARS}
+
+    def test(batches):
+        for batch in batches:
+            out = []
+            for region, n, means, cross in batch.itertuples(index=False, name=None):
+                found = block_tests(np.asarray(cross, dtype=float).reshape(len(columns), -1), np.asarray(means, dtype=float), n, blocks)
+                out += [(region, cause, effect, n, *(f or (None, None))) for (cause, effect), f in found.items()]
+            yield pd.DataFrame(out, columns=["region_code", "cause", "effect", "nobs", "f", "dof"]).astype({"f": float, "dof": float})
+
+    tests = gram(rows, R, columns).mapInPandas(test, "region_code string, cause string, effect string, nobs bigint, f double, dof double")
+    return (tests.withColumn("p_value", f_pvalue(F.col("f"), F.lit(p), F.col("dof"))).withColumn("reject", F.col("p_value") < 0.05)
+            .drop("dof"))
+
+
 def varx_oil_compare(spark: SparkSession, root: str, p: int = 2) -> DataFrame:
     """BIC of the VAR(p) with and without current and lagged oil price growth."""
     sys_df = _with_lags(macro_system(spark, root, with_oil=True), VARS + ["oil"], p).filter(F.col("pos") > p)
