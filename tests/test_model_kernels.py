@@ -11,11 +11,11 @@ from tidemark.functions import var as V
 def _brute_partition(x, pen, min_size):
     """Optimal partitioning by exhaustive dynamic programming (no pruning)."""
     n = len(x)
-    S = seg.rbf_gram_prefix(x)
+    gaps = (x[:, None] - x[None, :]) ** 2
+    kernel = np.exp(-gaps / np.median(gaps[np.triu_indices(n, 1)]))
 
     def cost(a, b):
-        block = S[b, b] - S[a, b] - S[b, a] + S[a, a]
-        return (b - a) - block / (b - a)
+        return (b - a) - kernel[a:b, a:b].sum() / (b - a)
 
     F = [math.inf] * (n + 1)
     F[0] = -pen

@@ -133,6 +133,11 @@ def _logistic(x):
     return 1.0 / (1.0 + math.exp(-x)) if x > -700 else 0.0
 
 
+def _exp(x):
+    """``exp``, held within a range that a search may overstep."""
+    return math.exp(min(max(x, -50.0), 50.0))
+
+
 def _logit(p):
     p = min(max(p, 1e-12), 1 - 1e-12)
     return math.log(p / (1 - p))
@@ -316,22 +321,34 @@ def fit_arch(r: np.ndarray, q: int = 1) -> dict:
     def unpack(x):
         pers = _logistic(x[2])
         w = np.exp(x[3:3 + q] - np.max(x[3:3 + q])) if q > 1 else np.ones(1)
-        return x[0], math.exp(x[1]), pers * w / w.sum()
+        return x[0], _exp(x[1]), pers * w / w.sum()
 
     def obj(x):
         mu, omega, a = unpack(x)
-        e2 = np.concatenate([np.full(q, s0), (r - mu) ** 2])
-        s2 = omega + sum(a[i] * e2[q - 1 - i:len(e2) - 1 - i] for i in range(q))
-        if not np.all(s2 > 0):
-            return 1e300
+        s2 = arch_variance(r - mu, omega, a, s0)
         return 0.5 * (len(r) * LOG2PI + float(np.sum(np.log(s2) + (r - mu) ** 2 / s2)))
 
-    x0 = np.concatenate([[float(np.mean(r)), math.log(s0 * 0.5), _logit(0.5)], np.zeros(q)])
-    x, fx, ok = bfgs(obj, x0, gtol=1e-5, max_iter=200)
+    # Even and falling weights: a weight that belongs at zero is reached from one of them.
+    starts = [(p0, -slope * np.arange(q)) for p0 in (0.3, 0.7) for slope in (0.0, 1.0)]
+    x, fx, ok = best_search(obj, [np.concatenate([[float(np.mean(r)), math.log(s0 * (1 - p0)), _logit(p0)], w]) for p0, w in starts])
     mu, omega, a = unpack(x)
     return {"mu": mu, "omega": omega, "alpha": a.tolist(), "loglik": -fx, "status": "ok" if ok else "not_converged"}
 
 
+def arch_variance(e: np.ndarray, omega: float, alpha, s0: float) -> np.ndarray:
+    """Conditional variances of an ARCH model; squared errors before the first are ``s0``."""
+    q = len(alpha)
+    e2 = np.concatenate([np.full(q, s0), np.asarray(e, dtype=float) ** 2])
+    return omega + sum(alpha[i] * e2[q - 1 - i:len(e2) - 1 - i] for i in range(q))
+
+
+def best_search(objective, starts) -> tuple[np.ndarray, float, bool]:
+    """The lowest point that searches from several starts find, polished by a simplex search."""
+    x, fx, ok = min((bfgs(objective, np.asarray(start, dtype=float), gtol=1e-5, max_iter=200) for start in starts), key=lambda found: found[1])
+    polished, fp = nelder_mead(objective, x, step=0.05, max_iter=1500, restarts=1)
+    return (polished, fp, True) if fp < fx else (x, fx, ok)
+
+
 def garch_t_nll(e, omega, alpha, beta, s0, nu) -> float:
     """Negative log-likelihood of GARCH(1,1) with standardized Student-t errors (nu > 2)."""
     s = garch_variance(e, omega, alpha, beta, s0)
@@ -350,15 +367,15 @@ def fit_garch_t(r: np.ndarray) -> dict:
     def unpack(x):
         pers = _logistic(x[2])
         alpha = pers * _logistic(x[3])
-        return x[0], math.exp(x[1]), alpha, pers - alpha, 2.0 + math.exp(min(x[4], 6.0))
+        return x[0], _exp(x[1]), alpha, pers - alpha, 2.0 + math.exp(min(x[4], 6.0))
 
     def obj(x):
         mu, omega, alpha, beta, nu = unpack(x)
         return garch_t_nll(r - mu, omega, alpha, beta, s0, nu)
 
-    x0 = np.array([float(np.mean(r)), math.log(max(s0 * 0.05, 1e-8)), _logit(0.95), _logit(0.08 / 0.95),
-                   math.log(6.0)])
-    x, fx, ok = bfgs(obj, x0, gtol=1e-5, max_iter=200)
+    starts = [[float(np.mean(r)), math.log(max(s0 * (1 - pers), 1e-8)), _logit(pers), _logit(share), math.log(6.0)]
+              for pers, share in ((0.95, 0.08), (0.8, 0.2), (0.99, 0.05))]
+    x, fx, ok = best_search(obj, starts)
     mu, omega, alpha, beta, nu = unpack(x)
     return {"mu": mu, "omega": omega, "alpha": alpha, "beta": beta, "nu": nu, "loglik": -fx,
             "status": "ok" if ok else "not_converged"}

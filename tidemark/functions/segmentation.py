@@ -3,8 +3,7 @@
 PELT (Killick, Fearnhead and Eckley 2012) minimizes total segment cost plus
 a penalty per change, pruning candidate last changes that can no longer be
 optimal. The cost is the kernel (RBF) cost: the within-segment spread of
-the points in the kernel's feature space, read in O(1) from 2-D prefix sums
-of the Gram matrix. The Zivot-Andrews test scans every trimmed break date.
+the points in the kernel's feature space. The Zivot-Andrews test scans every trimmed break date.
 """
 
 from __future__ import annotations
@@ -17,45 +16,55 @@ import numpy as np
 ZA_CRIT_BOTH = {1: -5.57, 5: -5.08, 10: -4.82}
 
 
-def rbf_gram_prefix(x: np.ndarray, gamma: float | None = None):
-    """2-D prefix sums of the RBF Gram matrix; ``gamma`` defaults to 1 / median squared distance."""
-    x = np.asarray(x, dtype=float)
-    d2 = (x[:, None] - x[None, :]) ** 2
-    if gamma is None:
-        med = float(np.median(d2[np.triu_indices(len(x), 1)])) if len(x) > 1 else 1.0
-        gamma = 1.0 / med if med > 0 else 1.0
-    K = np.exp(-gamma * d2)
-    S = np.zeros((len(x) + 1, len(x) + 1))
-    S[1:, 1:] = K.cumsum(axis=0).cumsum(axis=1)
-    return S
+def pair_gap(x: np.ndarray, rank: int) -> float:
+    """The ``rank``-th smallest absolute difference (from 0) between two values, without listing the pairs."""
+    v = np.sort(x)
+    at = np.arange(len(v))
+    within = lambda gap: int((np.searchsorted(v, v + gap, side="right") - 1 - at).sum())
+    low, high = -1.0, float(v[-1] - v[0])
+    while True:
+        middle = (low + high) / 2
+        if not low < middle < high:
+            return high
+        low, high = (low, middle) if within(middle) > rank else (middle, high)
 
 
-def pelt_rbf(x: np.ndarray, pen: float, min_size: int = 2) -> list[int]:
-    """End indices (exclusive) of the optimal segments under the RBF cost."""
-    n = len(x)
-    S = rbf_gram_prefix(x)
-    diag = np.arange(n + 1, dtype=float)  # K(i, i) = 1, so the diagonal sum of [a, b) is b - a
+def rbf_scale(x: np.ndarray) -> float:
+    """1 / median squared difference of all pairs; 1 if that is 0."""
+    pairs = len(x) * (len(x) - 1) // 2
+    median = sum(pair_gap(x, rank) ** 2 for rank in ((pairs - 1) // 2, pairs // 2)) / 2 if pairs else 1.0
+    return 1.0 / median if median > 0 else 1.0
 
-    def cost(a: np.ndarray, b: int) -> np.ndarray:
-        block = S[b, b] - S[a, b] - S[b, a] + S[a, a]
-        return (diag[b] - diag[a]) - block / (b - a)
 
-    F = np.full(n + 1, np.inf)
-    F[0] = -pen
-    last = np.zeros(n + 1, dtype=int)
-    cands = np.array([0])
-    for t in range(min_size, n + 1):
-        ok = cands[t - cands >= min_size]
-        if len(ok) == 0:
+def pelt_rbf(x: np.ndarray, pen: float, min_size: int = 2) -> list[int]:
+    """End indices (exclusive) of the optimal segments under the RBF cost.
+
+    The kernel sums of all segments that end at one row follow from those that end a row earlier, so memory grows with the
+    series' length, not with its square.
+    """
+    x = np.asarray(x, dtype=float)
+    n, gamma = len(x), rbf_scale(np.asarray(x, dtype=float))
+    # block[s]: sum of the kernel over all pairs of rows s..t-1, of both orders and with themselves.
+    block = np.zeros(n + 1)
+    best, last = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=int)
+    best[0] = -pen
+    starts = np.array([0])
+    for t in range(1, n + 1):
+        near = np.exp(-gamma * (x[:t] - x[t - 1]) ** 2)
+        block[:t] += 2 * np.cumsum(near[::-1])[::-1] - 1.0
+        if t < min_size:
             continue
-        vals = F[ok] + cost(ok, t) + pen
-        j = int(np.argmin(vals))
-        F[t], last[t] = vals[j], ok[j]
-        keep = F[cands] + cost(cands, t) <= F[t] if len(cands) else np.array([], dtype=bool)
-        # candidates too close to t to be tested yet are kept
-        keep = keep | (t - cands < min_size)
-        cands = np.concatenate([cands[keep], [t - min_size + 1]]) if t - min_size + 1 > 0 else cands[keep]
-        cands = np.unique(cands)
+        size = t - starts
+        long_enough = size >= min_size
+        cost = size - block[starts] / size
+        if long_enough.any():
+            totals = np.where(long_enough, best[starts] + cost + pen, np.inf)
+            j = int(np.argmin(totals))
+            best[t], last[t] = totals[j], starts[j]
+            # Starts too close to t to be tested yet are kept.
+            starts = starts[~long_enough | (best[starts] + cost <= best[t])]
+        if t - min_size + 1 > 0:
+            starts = np.union1d(starts, [t - min_size + 1])
     ends, t = [], n
     while t > 0:
         ends.append(t)

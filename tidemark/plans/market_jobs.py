@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import kernels as K
 from tidemark.functions import smoothing as sm
+from tidemark.functions.distributions import chi2_pvalue
 from tidemark.operators import intraday as ti
 from tidemark.operators import returns as rt
 from tidemark.operators import volatility as vol
@@ -208,6 +209,17 @@ def asymmetric_volatility_fit(spark: SparkSession, root: str) -> DataFrame:
     return vol.fit_asymmetric(_returns(spark, root))
 
 
+def volatility_model_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Five volatility models per instrument, what each leaves unexplained, and the one to use: the lowest AIC without leftover clustering."""
+    fits = vol.fit_models(_returns(spark, root))
+    for name, degrees in (("lb", 10), ("lb_sq", 10), ("jb", 2)):
+        fits = fits.withColumn(f"{name}_p", chi2_pvalue(F.col(name), F.lit(degrees)))
+    usable = F.when(F.col("lb_sq_p") >= 0.05, F.col("aic"))
+    first = F.min(F.struct(usable.isNull().alias("unusable"), usable.alias("aic"), "model")).over(Window.partitionBy("instrument_id"))
+    return fits.select("instrument_id", "model", "n", "params", "loglik", "aic", "bic", "lb_p", "lb_sq_p", "jb_p",
+                       (usable.isNotNull() & (F.col("model") == first["model"])).alias("best"))
+
+
 def volatility_forecast_scores(spark: SparkSession, root: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """Mean squared errors of GARCH and 21-day variance forecasts against the variance that intraday trades then showed."""
     realized = realized_variance(spark, root).where("n_returns >= 1").select("instrument_id", "day", "rv")
@@ -246,16 +258,13 @@ def leverage_curve(spark: SparkSession, root: str, width: float = 0.5, max_z: fl
     g = b.groupBy("instrument_id", "bin").agg(F.count("*").alias("n"), F.avg("log_return").alias("mean_return"),
                                               F.avg("next_sq").alias("mean_next_sq"))
     wb = Window.partitionBy("instrument_id").orderBy("bin")
-    num, den = None, None
+    num, den = F.lit(0.0), F.lit(0.0)
     for k in range(-2, 3):
-        wt = math.exp(-0.5 * k * k)
-        nk = F.coalesce(F.lead("n", k).over(wb) if k > 0 else (F.lag("n", -k).over(wb) if k < 0 else F.col("n")),
-                        F.lit(0))
-        mk = F.coalesce(F.lead("mean_next_sq", k).over(wb) if k > 0 else
-                        (F.lag("mean_next_sq", -k).over(wb) if k < 0 else F.col("mean_next_sq")), F.lit(0.0))
-        term_n, term_d = F.lit(wt) * nk * mk, F.lit(wt) * nk
-        num = term_n if num is None else num + term_n
-        den = term_d if den is None else den + term_d
+        # The bin k places on, if any day fell into it.
+        at = wb.rangeBetween(k, k)
+        count = F.coalesce(F.sum("n").over(at), F.lit(0))
+        num += math.exp(-0.5 * k * k) * count * F.coalesce(F.sum("mean_next_sq").over(at), F.lit(0.0))
+        den += math.exp(-0.5 * k * k) * count
     binned = g.select("instrument_id", "bin", ((F.col("bin") + 0.5) * width).alias("z_mid"), "n", "mean_return",
                       "mean_next_sq", (num / den).alias("smoothed_next_sq"))
     # robust LOWESS of next-day squared return on today's return (15% span), read at the bin centres;

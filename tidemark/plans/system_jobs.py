@@ -114,7 +114,8 @@ def var_lag_order(spark: SparkSession, root: str, max_p: int = 8) -> DataFrame:
             for _, r in pdf.iterrows():
                 T = int(r["n"])
                 E = np.asarray(r["resid_cov"], dtype=float).reshape(n, n) / T
-                ld = float(np.linalg.slogdet(E)[1])
+                # With fewer rows to spare than variables the covariance is singular and can't be compared.
+                ld = float(np.linalg.slogdet(E)[1]) if T - int(r["k"]) >= n else math.nan
                 K = n * (n * int(r["p"]) + 1)
                 rows.append({"region_code": r["region_code"], "p": int(r["p"]), "nobs": T, "logdet": ld,
                              "aic": ld + 2 * K / T, "bic": ld + K * math.log(T) / T,
@@ -124,7 +125,7 @@ def var_lag_order(spark: SparkSession, root: str, max_p: int = 8) -> DataFrame:
     c = m.mapInPandas(crit, "region_code string, p int, nobs bigint, logdet double, aic double, bic double, hq double")
     wr = Window.partitionBy("region_code")
     for k in ("aic", "bic", "hq"):
-        c = c.withColumn(f"best_{k}", F.col(k) == F.min(k).over(wr))
+        c = c.withColumn(f"best_{k}", F.coalesce(F.col(k) == F.min(k).over(wr), F.lit(False)))
     return c
 
 
