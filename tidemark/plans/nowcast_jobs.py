@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.factor import expected_factor, fit_factor
+from tidemark.functions.periods import utc_day
 from tidemark.operators.series_map import spread
 from tidemark.sources.panel import usable
 from tidemark.sources.tables import read_table
@@ -89,8 +90,8 @@ def realtime_nowcast(spark: SparkSession, root: str, least: int = 40) -> DataFra
     series = read_table(spark, root, "series").where(F.col("concept").isin(CONCEPTS)).select("series_id", "region_code", "concept")
     month = F.expr("(year(ts) - 1970) * 12 + month(ts) - 1")
     # What is released on a month's last day (UTC) counts at its end.
-    day = "date_from_unix_date(cast(floor(unix_micros(released_at) / 86400000000) as int))"
-    known_from = F.expr(f"(year({day}) - 1970) * 12 + month({day}) - 1")
+    day = utc_day("released_at")
+    known_from = (F.year(day) - 1970) * 12 + F.month(day) - 1
     rows = usable(read_table(spark, root, "observations")).join(series, "series_id").select(
         "region_code", F.struct("released_at", "release", (F.array_position(F.array(*map(F.lit, CONCEPTS)), F.col("concept")) - 1).cast("int").alias("concept"),
                                 (month + F.when(F.col("concept") == "gdp_real", 2).otherwise(0)).alias("month"), "value",
