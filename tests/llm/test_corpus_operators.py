@@ -229,6 +229,21 @@ def test_layout_names_do_not_hide_the_article(spark):
         "Title N\nThe text of article N is long enough to be most of its page"}
 
 
+def test_articles_do_not_depend_on_the_number_of_pages(spark):
+    counts = (2, 5, 19, 20, 40)
+    rows = [(100 * k + i, f"https://host{k}.example.com/{i}", page(f"m{i}", f"<h1>Title {i}</h1><p>First text {i}<p>and another {i}"))
+            for k, n in enumerate(counts) for i in range(n)]
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {r[0]: "Title {0}\nFirst text {0}\nand another {0}".format(r[0] % 100) for r in rows}
+
+
+def test_deeply_nested_pages(spark):
+    deep = "<nav>menu</nav>" + "<div>" * 5000 + "<p>Text at the bottom<ul class=social><li>share</li></ul><p>of many unclosed elements"
+    rows = [(i, f"https://{host}.example.com/{i}", deep + str(i)) for i, host in enumerate(["one", "two", "two", "two"])]
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text at the bottom\nof many unclosed elements{i}" for i in range(4)}
+
+
 def test_ids_of_sections_do_not_change_the_shape():
     shapes = {page_wrappers.Page(f"<div id=comments>x</div><h2 id='{name}'>Part</h2>").shape() for name in ("early-life", "later-years")}
     assert shapes == {'[["html",-1],["div comments",0],["h2",0]]'}

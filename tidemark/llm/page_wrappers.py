@@ -38,6 +38,9 @@ TEMPLATE_NAMES = set("ad ads advert adverts advertisement advertising banner bre
                      "disclaimer discussion footer header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo "
                      "promoted recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
 
+#: Elements nested deeper than this share the slot of the last one that isn't, so that unclosed tags can't grow a tree without end.
+DEEPEST = 64
+
 # A node is [label, pages, characters, characters in links, least and greatest text hash, children].
 LABEL, PAGES, CHARS, LINKS, LOW, HIGH, CHILDREN = range(7)
 
@@ -61,7 +64,8 @@ class Page:
         self.slots: list[list] = []
         self.parent: list[int] = []
         self.blocks: list[tuple[int, str]] = []
-        stack = [self._slot(-1, "html")]
+        # The slot and tag of every open element.
+        stack, tags = [self._slot(-1, "html")], ["html"]
         text: list[str] = []
         linked = hidden = 0
         hidden_tag, at = "", 0
@@ -114,17 +118,23 @@ class Page:
             elif name in BLOCKS and not (name == "html"):
                 flush()
                 if not closing:
-                    while len(stack) > 1 and self._tag(stack[-1]) in CLOSES.get(name, {"p"}):
+                    while len(stack) > 1 and tags[-1] in CLOSES.get(name, {"p"}):
                         stack.pop()
+                        tags.pop()
                     if name != "hr":
-                        stack.append(self._slot(stack[-1], _label(name, attributes)))
-                elif any(self._tag(s) == name for s in stack):
-                    while self._tag(stack.pop()) != name:
-                        pass
+                        stack.append(self._inner(stack[-1], len(stack), _label(name, attributes)))
+                        tags.append(name)
+                elif name in tags:
+                    while tags.pop() != name:
+                        stack.pop()
+                    stack.pop()
         flush()
 
-    def _tag(self, slot: int) -> str:
-        return self.slots[slot][LABEL].split(" ")[0]
+    def _inner(self, parent: int, depth: int, label: str) -> int:
+        """The slot of an element; a deep one has its own only where template begins."""
+        if depth < DEEPEST or is_template(label) and not is_template(self.slots[parent][LABEL]):
+            return self._slot(parent, label)
+        return parent
 
     def _slot(self, parent: int, label: str) -> int:
         if parent >= 0:
@@ -186,18 +196,33 @@ def _mass(node: list, layout: Set[str] = frozenset()) -> int:
     return 0 if is_template(node[LABEL], layout) else node[CHARS] - node[LINKS] + sum(_mass(c, layout) for c in node[CHILDREN])
 
 
-def _is_fixed(node: list, least_pages: int) -> bool:
-    return bool(node[CHARS]) and node[PAGES] >= least_pages and node[LOW] == node[HIGH]
+class Evidence:
+    """Whether a slot is template because all pages that have it agree on its text.
+
+    Two pages suffice for a slot that every page of the host has, ``rare`` ones for one that few have; what lies between needs a number
+    between.
+    """
+
+    def __init__(self, wrapper: list, rare: int):
+        self.rare, self.most, open_ = rare, 1, [wrapper]
+        while open_:
+            node = open_.pop()
+            self.most = max(self.most, node[PAGES])
+            open_ += node[CHILDREN]
+
+    def fixes(self, node: list) -> bool:
+        needed = 2 + (self.rare - 2) * (1 - node[PAGES] / self.most)
+        return bool(node[CHARS]) and node[LOW] == node[HIGH] and node[PAGES] >= max(2, needed)
 
 
-def _varying(node: list, least_pages: int) -> list:
+def _varying(node: list, evidence: Evidence) -> list:
     """The tree without the text of slots that read the same on every page, and without elements whose tag marks them as template."""
-    chars, links = (0, 0) if _is_fixed(node, least_pages) else (node[CHARS], node[LINKS])
-    children = [_varying(c, least_pages) for c in node[CHILDREN] if c[LABEL].split(" ")[0] not in TEMPLATE_TAGS]
+    chars, links = (0, 0) if evidence.fixes(node) else (node[CHARS], node[LINKS])
+    children = [_varying(c, evidence) for c in node[CHILDREN] if c[LABEL].split(" ")[0] not in TEMPLATE_TAGS]
     return [node[LABEL], node[PAGES], chars, links, node[LOW], node[HIGH], children]
 
 
-def layout_labels(tree: list, least_pages: int) -> set[str]:
+def layout_labels(tree: list, evidence: Evidence) -> set[str]:
     """Labels of containers that hold the article although a name such as ``has-sidebar`` would mark them as template.
 
     They hold most of the varying text outside links, and hardly any is left without them; long comments below an article stay template.
@@ -206,7 +231,7 @@ def layout_labels(tree: list, least_pages: int) -> set[str]:
         return node[CHARS] - node[LINKS] + sum(map(unlinked, node[CHILDREN]))
 
     layout: set[str] = set()
-    tree = node = _varying(tree, least_pages)
+    tree = node = _varying(tree, evidence)
     whole = unlinked(tree)
     while True:
         node = max(node[CHILDREN], key=unlinked, default=None)
@@ -229,14 +254,14 @@ def article_path(tree: list, layout: Set[str] = frozenset(), share: float = 0.6)
         path.append(node[LABEL])
 
 
-def content_slots(page: list, wrapper: list, least_pages: int) -> list[int]:
+def content_slots(page: list, wrapper: list, evidence: Evidence) -> list[int]:
     """Slots of a page shape (a tree whose nodes end with their slot number) that hold article text, by its host's wrapper."""
     found: list[int] = []
 
     def collect(node: list, model: list | None, layout: Set[str]) -> None:
         if is_template(node[LABEL], layout):
             return
-        if model is None or not _is_fixed(model, least_pages):
+        if model is None or not evidence.fixes(model):
             found.append(node[-1])
         pairs = dict(matched_children(node, model)[1]) if model else {}
         for i, child in enumerate(node[CHILDREN]):
@@ -254,10 +279,10 @@ def content_slots(page: list, wrapper: list, least_pages: int) -> list[int]:
         return _mass(node, layout)
 
     # A page laid out unlike most of its host is read by its own tree.
-    shared = layout_labels(wrapper, least_pages)
+    shared = layout_labels(wrapper, evidence)
     held = follow(wrapper, shared)
     if held * 5 < _mass(page, shared) or not found or not held:
-        own = shared | layout_labels(page, least_pages)
+        own = shared | layout_labels(page, evidence)
         if held or not found or own > shared:
             follow(page, own)
     return found
@@ -302,12 +327,12 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["page_id", "url", "host", "shape", "text_hash", "slots", "blocks"])
 
 
-def extract_articles(pages: DataFrame, least_pages: int = 20) -> DataFrame:
+def extract_articles(pages: DataFrame, rare_pages: int = 20) -> DataFrame:
     """``page_id, url, text`` and ``n_chars`` (code points) for every row of ``pages`` (``page_id, url, html``).
 
     ``text`` holds the article's blocks in page order, one per line, with character references decoded and white space inside a block turned into
-    one space. It is empty if a page has none. A slot counts as fixed if at least ``least_pages`` different pages of
-    its host agree on its text; copies of a page count once. Pages without a host share one wrapper. Repeated rows give repeated results; other columns are ignored.
+    one space. It is empty if a page has none. A slot is template if all pages that have it agree on its text: two are enough if the
+    whole host has it, ``rare_pages`` if few pages have it. Copies of a page count once. Pages without a host share one wrapper. Repeated rows give repeated results; other columns are ignored.
     """
     attach(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -326,8 +351,8 @@ def extract_articles(pages: DataFrame, least_pages: int = 20) -> DataFrame:
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            models = {w: json.loads(w) for w in batch["wrapper"].unique()}
-            kept = [content_slots(tree, models[w], least_pages) for tree, w in zip(_trees(batch), batch["wrapper"])]
+            models = {w: (json.loads(w), Evidence(json.loads(w), rare_pages)) for w in batch["wrapper"].unique()}
+            kept = [content_slots(tree, *models[w]) for tree, w in zip(_trees(batch), batch["wrapper"])]
             yield pd.DataFrame({"host": batch["host"], "shape": batch["shape"], "kept": kept})
 
     chosen = shapes.join(wrappers, "host").mapInPandas(choose, "host string, shape string, kept array<int>")

@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import attach, checkpoint_dir
+from tidemark.session import attach
 
+from .storage import stored
 from .text_arrays import Block, blocks, span_hash
 
 _U = np.uint64
@@ -170,16 +171,17 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     texts lose nothing. Other columns are ignored.
     """
     attach(docs.sparkSession)
-    checkpoint_dir(docs.sparkSession)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The key stands for a row's id and text, so that equal ids with different texts stay apart.
     texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("row", F.xxhash64("doc_id", "text")))
-    strings = texts.select("row", "text").mapInPandas(_scan(length), "row long, span long, at int, anchor long, string long").checkpoint()
+    strings = texts.select("row", "text").mapInPandas(_scan(length), "row long, span long, at int, anchor long, string long")
+    strings = stored(strings, "anchored-strings")
 
     kinds = strings.groupBy("anchor", "string").agg(F.count("*").alias("copies"), F.min(F.struct("row", "span", "at")).alias("one"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    kinds = kinds.join(shared, "anchor", "left").where("copies > 1 or kinds > 1").checkpoint()
+    kinds = kinds.join(shared, "anchor", "left").where("copies > 1 or kinds > 1")
+    kinds = stored(kinds, "repeated-strings")
 
     whole = strings.join(kinds.where("copies > 1").select("anchor", "string"), ["anchor", "string"]).select("row", "span")
     parts = F.ceil(F.col("kinds") / BUCKET_STRINGS).cast("int")
