@@ -3,11 +3,14 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidemark.llm import (benchmark_overlap, credential_links, isolation_rules, language_kernel, repeated_strings, rule_ensemble,
                           simhash_groups, source_mixture, toxicity_kernel)
+from tidemark.llm.row_filter import split_by_keys
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -62,3 +65,44 @@ def test_mix_takes_what_was_planned(spark, rows):
     for r in mixed:
         taken[r.source] += len((r.text or "").split())
     assert taken == planned and sum(taken.values()) > 0
+
+
+def test_filter_keeps_every_key(spark):
+    rows = spark.range(20000).select(F.xxhash64("id").alias("key"), "id")
+    may, never = split_by_keys(rows, rows.where("id % 10 = 0").select("key"), "key")
+    assert may.where("id % 10 = 0").count() == 2000 and may.count() + never.count() == 20000
+    assert may.count() < 2010 and may.columns == never.columns == ["key", "id"]
+
+
+def test_one_shared_id_still_trains_a_language(spark):
+    texts = [f"{word} {i} {word}er" for i in range(1500) for word in ("shon", "çeau")]
+    docs = spark.createDataFrame([(7, t, t[:2], None, len(t)) for t in texts], SCHEMA)
+    names, _ = language_kernel.train_languages(docs, per_language=100)
+    assert names == ["sh", "çe"]
+
+
+def test_short_texts_are_read_in_small_blocks():
+    sizes = [len(marks) for marks in language_kernel.gram_presence(pd.Series(["a few words"] * 1300))]
+    assert sizes == [512, 512, 276]
+
+
+def test_login_beside_an_ordinary_link_is_no_secret():
+    # A made-up address whose path looks like a key.
+    link = "login: reader1 see https://news.example.com/2024/a1b2c3d4e5f6g7h8i9j0k1l2m3n4"
+    assert credential_links.linked_spans(link, [], 200) == []
+    assert {kind for *_, kind in credential_links.linked_spans(link + " x9y8z7w6v5u4t3s2r1q0p9o8", [], 200)} == {"user", "key", "endpoint"}
+
+
+def test_common_short_items_drop_nothing_and_replaced_words_hide_nothing(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(3000)]
+    items = [[rng.choice(words) for _ in range(rng.randint(14, 30))] for _ in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] + [(900, "yes")], "item_id long, text string")
+    rows = []
+    for i, item in enumerate(items):
+        for place in rng.sample(range(len(item)), len(item) // 5):
+            item[place] = "other"
+        rows.append((i, " ".join(["yes", *rng.choices(words, k=30), *item, *rng.choices(words, k=30)]), None, None, 0))
+    rows += [(1000 + i, " ".join(["yes", *rng.choices(words, k=60)]), None, None, 0) for i in range(40)]
+    kept = {r.doc_id for r in benchmark_overlap.drop_overlapping(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert kept >= set(range(1000, 1040)) and len(kept) <= 40 + 6

@@ -21,8 +21,9 @@ from .text_arrays import Block, blocks, mix, span_hash
 
 #: Places of a window that count (1) or are ignored (0).
 MASKS = ("1110110111", "1101011001111", "11110010101101")
-#: One replaced word can meet every mask in an item of up to 12 words, but it leaves a run of five whole.
-PIECE, PIECE_ITEM = "11111", 12
+#: A few replaced words can meet every mask in a short item. This one still hits items of 14 to 30 words of which a fifth is replaced, and
+#: any of ten or more words with one replaced.
+PIECE = "11101"
 #: An item shorter than every mask is sought by all its words.
 WHOLE = tuple("1" * n for n in range(1, min(map(len, MASKS))))
 PATTERNS = (*MASKS, PIECE, *WHOLE)
@@ -65,7 +66,7 @@ def _seeks(number: int, sizes: np.ndarray) -> np.ndarray:
     if number < len(MASKS):
         return np.full(len(sizes), True)
     if number == len(MASKS):
-        return (sizes > len(WHOLE)) & (sizes <= PIECE_ITEM)
+        return sizes > len(WHOLE)
     return sizes == len(PATTERNS[number])
 
 
@@ -196,9 +197,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 20, reach:
     return _row_overlaps(docs, benchmark, least, reach).drop("row_key")
 
 
-def drop_overlapping(docs: DataFrame, benchmark: DataFrame, least: int = 20) -> DataFrame:
-    """The documents without those that overlap with a benchmark item; columns and other rows stay."""
-    hit = _row_overlaps(docs, benchmark, least).select(F.col("row_key").alias("__hit")).distinct()
+def drop_overlapping(docs: DataFrame, benchmark: DataFrame, least: int = 20, shortest: int = 8) -> DataFrame:
+    """The documents without those that overlap with a benchmark item; columns and other rows stay.
+
+    Items of fewer than ``shortest`` words drop nothing, as ordinary sentences hold them.
+    """
+    hit = _row_overlaps(docs, benchmark, least).where(F.col("item_words") >= shortest).select(F.col("row_key").alias("__hit")).distinct()
     return docs.join(hit, row_key() == F.col("__hit"), "left_anti")
 
 

@@ -55,7 +55,7 @@ def linked_spans(text: str, certain: list[Span], reach: int) -> list[Span]:
     """Weak candidates whose scope, ``reach`` code points to either side, meets both complementary parts.
 
     The complementary parts may be certain matches or weak candidates themselves. A candidate inside a certain match is that match, and so
-    is a key that overlaps one. An address or a login that holds a certain match stays a part of its own.
+    is a key that overlaps one. A key inside an address belongs to the address and is no part of its own. An address or a login that holds a certain match stays a part of its own.
     """
     covered = sorted(certain)
     begins, ends = [s for s, _, _ in covered], list(accumulate((e for _, e, _ in covered), max))
@@ -70,6 +70,10 @@ def linked_spans(text: str, certain: list[Span], reach: int) -> list[Span]:
     for part in ("endpoint", "identifier", "secret"):
         own = [(m.start(), m.end(), kind) for kind, of, pattern in WEAK if of == part for m in pattern.finditer(text)
                if not taken(*m.span(), kind)]
+        if part == "secret":
+            # Addresses don't overlap each other, so the last one that starts before a key is the one that may hold it.
+            addresses = [span for span in weak if span[2] == "endpoint"]
+            own = [key for key in own if not (at := bisect_right(addresses, key[0], key=lambda a: a[0])) or addresses[at - 1][1] < key[1]]
         spans = sorted(own + [c for c in certain if PART[c[2]] == part])
         if not spans:
             return []

@@ -95,7 +95,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, sample: int = 20000, spa
     stats = text_ratios(text_counts(docs)).withColumn("base_failed", F.expr(BASE_FAILED)).checkpoint()
     passed = stats.where("not base_failed")
     share = sample / max(passed.count(), 1)
-    rows = passed.where(hash_share(share, 23)).select("doc_id", *RULE_STATS).toPandas().sort_values(["doc_id", *RULE_STATS])
+    rows = passed.where(hash_share(share, 23, ("doc_id", *RULE_STATS))).select("doc_id", *RULE_STATS).toPandas().sort_values(["doc_id", *RULE_STATS])
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     if rows.empty:
         return stats.select(*counts, F.lit(0.0).alias("anomaly"), (~F.col("base_failed")).alias("kept"))

@@ -21,6 +21,8 @@ from .text_arrays import blocks
 
 UNKNOWN = "und"
 DIMENSIONS = 1 << 14
+#: Texts whose rows of marks are held at once.
+BLOCK_TEXTS = 512
 
 #: Letters fold to lower case, bytes of other letters stay, all else is one gap symbol.
 _SYMBOL = np.zeros(256, dtype=np.uint32)
@@ -31,7 +33,7 @@ _STEP = np.uint32(2654435761)
 
 def gram_presence(texts: pd.Series) -> Iterator[np.ndarray]:
     """For each block of texts, a row per text that marks the hashed n-grams it contains."""
-    for block in blocks(texts):
+    for block in blocks(texts, most=BLOCK_TEXTS):
         symbol, owner = _SYMBOL[block.data], block.owner().astype(np.int64) * DIMENSIONS
         marks = np.zeros(len(block.starts) * DIMENSIONS, dtype=bool)
         gram = np.zeros(len(symbol), dtype=np.uint32)
@@ -81,7 +83,7 @@ def train_languages(train: DataFrame, per_language: int = 600, landmarks: int =
     """Learn from about ``per_language`` texts of every non-null ``lang``; a model without languages if there are none."""
     attach(train.sparkSession)
     labelled = train.where("text is not null and lang is not null").select("doc_id", "lang", "text")
-    rows = bounded_sample(labelled, "lang", per_language).select("lang", "text").mapInPandas(_pack, "lang string, marks binary").toPandas()
+    rows = bounded_sample(labelled, "lang", per_language, keys=("doc_id", "text")).select("lang", "text").mapInPandas(_pack, "lang string, marks binary").toPandas()
     if rows.empty:
         return [], np.zeros((DIMENSIONS, 0), dtype=np.float32)
     rows = rows.sort_values(["lang", "marks"])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import attach
 
+from .row_filter import split_by_keys
 from .storage import stored
 from .text_arrays import Block, blocks, span_hash
 
@@ -188,15 +189,19 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
     wanted = (kinds.where("kinds > 1").select("one.row", F.struct("one.span", "one.at", "anchor", parts.alias("parts"),
                                                                   (F.col("copies") == 1).alias("unique")).alias("string"))
               .groupBy("row").agg(F.collect_list("string").alias("strings")))
-    distinct_texts = texts.select("row", "text").join(wanted, "row").dropDuplicates(["row"])
+    candidates, _ = split_by_keys(texts.select("row", "text"), wanted, "row")
+    distinct_texts = candidates.join(wanted, "row").dropDuplicates(["row"])
     suffixes = (distinct_texts.mapInPandas(_cut_strings, "lead binary, anchor long, parts int, row long, begin long, unique boolean, bytes binary")
                 .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     edges = (suffixes.repartitionByRange(tasks, "lead", "anchor", "part").drop("lead", "anchor")
              .mapInPandas(_compare(length), "row long, span long"))
 
-    spans = whole.union(edges).groupBy("row").agg(F.collect_set("span").alias("spans"))
-    return (texts.join(spans, "row", "left").select("doc_id", "text", "spans")
-            .mapInPandas(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    spans = stored(whole.union(edges).groupBy("row").agg(F.collect_set("span").alias("spans")), "repeated-spans")
+    # Most texts lose nothing and pass by without a shuffle.
+    affected, whole_texts = split_by_keys(texts, spans, "row")
+    cut = affected.join(spans, "row", "left").unionByName(whole_texts, allowMissingColumns=True)
+    return cut.select("doc_id", "text", "spans").mapInPandas(
+        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, pe
     checkpoint_dir(docs.sparkSession)
     stats = text_ratios(text_counts(docs)).select("doc_id", *RATIOS).checkpoint()
     known = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label")).distinct()
-    rows = bounded_sample(stats.join(known, "doc_id"), "label", per_label).checkpoint()
+    rows = bounded_sample(stats.join(known, "doc_id"), "label", per_label, keys=("doc_id", *RATIOS)).checkpoint()
     seen = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
         score = F.lit(float(next(iter(seen), 0.5)))

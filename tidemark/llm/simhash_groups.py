@@ -21,6 +21,8 @@ from tidemark.session import attach, checkpoint_dir
 from .components import connected_components
 
 _U = np.uint64
+#: All bits but the top one of every byte.
+_LOW = _U(0x7F7F7F7F7F7F7F7F)
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 #: A longer list is cut into parts of about this size, and every two parts meet in a group of their own.
 PART = 4096
@@ -107,9 +109,10 @@ def _link_lists(max_bits: int) -> Callable:
             if not len(at):
                 break
             differ = prints[at] ^ prints[at + step]
-            close = np.flatnonzero(np.bitwise_count(differ) <= max_bits)
-            matches = 8 - np.count_nonzero(differ[close].view(np.uint8).reshape(-1, 8), axis=1)
-            close = at[close[matches >= agree]]
+            # Count the bytes that differ: a byte's top bit is set if any of its bits is.
+            counted = np.bitwise_count(((differ & _LOW) + _LOW | differ) & ~_LOW)
+            near = np.flatnonzero(counted <= 8 - agree)
+            close = at[near[np.bitwise_count(differ[near]) <= max_bits]]
             forest.join(close, close + step)
             step += 1
         linked = np.flatnonzero(forest.label != np.arange(len(prints)))

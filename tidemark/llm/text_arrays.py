@@ -78,12 +78,12 @@ def span_hash(prefix: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(raw + (end - begin).astype(np.uint64))
 
 
-def blocks(texts: pd.Series | list, budget: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a batch of texts (null: empty) into blocks of about ``budget`` bytes; a longer text has its own."""
+def blocks(texts: pd.Series | list, budget: int = BLOCK_BYTES, most: int | None = None) -> Iterator[Block]:
+    """Cut a batch of texts (null: empty) into blocks of about ``budget`` bytes and ``most`` texts; a longer text has its own."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
         raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
-        if held and size + len(raw) > budget:
+        if held and (size + len(raw) > budget or len(held) == most):
             yield _block(first, held)
             first, held, size = i, [], 0
         held.append(raw)
