@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of the bitmap and of each of its pieces: 16 MB in 4096 rows at most, whatever the number of keys.
-SIZE, PIECE = 1 << 27, 1 << 15
+#: Bits of the bitmap and of each of its pieces: 8 MB in 2048 rows at most, whatever the number of keys.
+SIZE, PIECE = 1 << 26, 1 << 15
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Rows whose ``key`` (a hash) may be among ``keys``, and rows whose key certainly isn't.
 
-    A row goes to the first part by mistake as often as the bitmap's bits are set, so the first part still needs its join.
+    A row goes to the first part by mistake as often as the bitmap's bits are set, so the first part still needs its join. With far more
+    keys than bits that is every row, and the join costs what it would without the bitmap.
     """
     place = F.pmod(F.col(key), F.lit(SIZE))
     pieces = (keys.select(F.floor(place / PIECE).alias("__piece"), (place % PIECE).alias("bit")).groupBy("__piece")
