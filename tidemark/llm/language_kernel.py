@@ -50,7 +50,8 @@ def gram_presence(texts: pd.Series) -> Iterator[np.ndarray]:
 
 def _normalised(marks: np.ndarray) -> np.ndarray:
     rows = marks.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    return rows
 
 
 def fit_languages(marks: np.ndarray, langs: list[str], landmarks: int = 300, ridge: float = 1e-4,
