@@ -298,6 +298,20 @@ def test_toxicity_held_out_and_with_inserted_letters(spark):
     assert {r.score for r in toxicity_kernel.score_toxicity(docs, labelled(spark, [], "toxic")).collect()} == {0.0}
 
 
+def test_toxicity_in_another_alphabet_and_under_one_id(spark):
+    rng = random.Random(12)
+    letters = "абвгдежзиклмнопрстуф"
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(3, 8))) for _ in range(400)]
+    # Made-up insults.
+    texts = [prose(rng, words, 60) + (" " + rng.choice(["грымзяка", "шлёпохвост"]) if i % 4 == 0 else "") for i in range(400)]
+    toxic = [int(i % 4 == 0) for i in range(400)]
+    found = by_id(toxicity_kernel.score_toxicity(documents(spark, texts + [prose(rng, words, 60) + " ГРЫМ-ЗЯКА"]), labelled(spark, list(enumerate(toxic))[:300], "toxic")))
+    assert np.mean(found.predicted[300:400].to_numpy() == np.array(toxic[300:])) > 0.95 and found.predicted[400] == 1
+    same = documents(spark, texts).selectExpr("cast(doc_id % 4 as long) as doc_id", "text")
+    few = toxicity_kernel.score_toxicity(same, labelled(spark, [(0, 1), (1, 0), (2, 0), (3, 0)], "toxic"), per_label=60)
+    assert few.groupBy("doc_id").avg("predicted").where("doc_id = 0").first()[1] > 0.9
+
+
 def quality_rows():
     rng = random.Random(9)
     words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(500)]

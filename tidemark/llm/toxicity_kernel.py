@@ -5,6 +5,9 @@ an insult keeps its score with a letter put in, and marks inside a word are drop
 make a document toxic. Only documents carry labels, so each training round takes the most toxic word
 of every labelled document as its example. The kernel is an inner product over subsequences, so the fitted machine
 folds into one weight per subsequence, and scoring a text is table lookup.
+
+Labelled texts stay on the executors. What comes to the driver is one weight per subsequence, one word for each labelled document and round, and three numbers for each
+labelled document.
 """
 
 from __future__ import annotations
@@ -20,15 +23,23 @@ from pyspark.sql import functions as F
 from tidemark.session import attach
 
 from .sampling import bounded_sample, in_fold
+from .storage import stored
 from .text_arrays import SEPARATOR, Block, blocks
 
-#: Symbols: 0 ends a word, 1 to 26 are letters in either case, 27 to 31 stand for classes of other letters.
+#: Symbols: 0 ends a word, 1 to 26 are the letters a to z. Other letters have one for each byte after their first, which tells the letters
+#: of an alphabet apart.
 _DROP = 255
 _SYMBOL = np.full(256, _DROP, dtype=np.uint8)
 _SYMBOL[SEPARATOR] = 0
 _SYMBOL[ord("a"):ord("z") + 1] = _SYMBOL[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-_SYMBOL[0x80:0xC0] = 27 + (np.arange(64) & 0x1F) % 5
-TABLE = 1 << 20
+_SYMBOL[0x80:0xC0] = 27 + np.arange(64)
+#: What a symbol adds to the number of a subsequence. Letters a to z number theirs without clashes in the table's first half; those of other letters
+#: spread over the whole table.
+TABLE = 1 << 21
+_CODE = np.arange(256, dtype=np.uint32)
+_CODE[27:91] = np.random.default_rng(5).permutation(np.arange(1 << 12, dtype=np.uint32))[:64] * 512 + np.arange(64, dtype=np.uint32)
+#: Longer runs of letters are scored like any word, but aren't taken as examples.
+LONGEST_EXAMPLE = 64
 DECAY = 0.5
 #: Offsets of the second to fourth symbol from the first.
 PATTERNS = [(a, b, c) for c in (3, 4, 5) for a, b in combinations(range(1, c), 2)]
@@ -54,9 +65,9 @@ class Words:
 
     def features(self) -> Iterator[tuple[np.ndarray, float, np.ndarray]]:
         """For each pattern the subsequence at every place, its weight, and whether it lies in one word."""
-        n, s = len(self.stream) - 6, self.stream.astype(np.uint32)
+        n, s = len(self.stream) - 6, _CODE[self.stream]
         for a, b, c in PATTERNS:
-            ids = ((s[:n] * 32 + s[a:n + a]) * 32 + s[b:n + b]) * 32 + s[c:n + c]
+            ids = (((s[:n] * 32 + s[a:n + a]) * 32 + s[b:n + b]) * 32 + s[c:n + c]) & np.uint32(TABLE - 1)
             yield ids, DECAY ** (c - 3), self.zeros[c - 1:n + c - 1] == self.zeros[:n]
 
     def scores(self, table: np.ndarray) -> np.ndarray:
@@ -124,11 +135,15 @@ def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _kernel(rows: list[bytes], points: list[bytes]) -> np.ndarray:
     number, ids, value = word_features(rows)
-    out = np.empty((len(rows), len(points)))
     point, point_ids, point_value = word_features(points)
-    cut = np.searchsorted(np.sort(point), np.arange(len(points) + 1))
+    # Only subsequences that some point has count, numbered anew so that the look-ups stay within a small table.
+    known, point_ids = np.unique(point_ids, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, ids), len(known) - 1)
+    shared = known[at] == ids
+    number, ids, value = number[shared], at[shared], value[shared]
     order = np.argsort(point, kind="stable")
-    table = np.zeros(TABLE)
+    cut = np.searchsorted(point[order], np.arange(len(points) + 1))
+    out, table = np.empty((len(rows), len(points))), np.zeros(len(known))
     for j in range(len(points)):
         own = order[cut[j]:cut[j + 1]]
         np.add.at(table, point_ids[own], point_value[own])
@@ -164,49 +179,89 @@ def fit_machine(positive: list[bytes], negative: list[bytes], landmarks: int, se
     return table.astype(np.float32)
 
 
-def _first_examples(streams: list[tuple[int, Words]], toxic: np.ndarray) -> np.ndarray:
-    """Subsequence weights to start from: how much more often toxic documents contain each, in standard errors."""
-    seen = np.zeros((2, TABLE), dtype=np.float32)
-    for first, words in streams:
-        cut = np.append(np.flatnonzero(np.diff(words.text, prepend=-1)), len(words.text))
-        keys = words.keys()
-        for a, b in zip(cut, cut[1:]):
-            seen[int(toxic[first + words.text[a]]), np.unique(word_features(keys[a:b])[1])] += 1
-    n = np.maximum(np.bincount(toxic.astype(int), minlength=2), 1)
-    both = (seen.sum(axis=0) + 1) / (n.sum() + 2)
-    return ((seen[1] / n[1] - seen[0] / n[0]) / np.sqrt(both * (1 - both) * (1 / n[0] + 1 / n[1]))).astype(np.float32)
-
-
-def fit_toxicity(texts: list[str], toxic: np.ndarray, landmarks: int = 400, rounds: int = 4, seed: int = 9) -> tuple[np.ndarray, np.ndarray]:
-    """Subsequence weights, and the weights that turn a document's scores and 1 into log odds."""
-    streams = [(block.first, Words(block)) for block in blocks(texts)]
-    clean: set[bytes] = set()
-    for first, words in streams:
-        clean.update(words.keys(~toxic[first + words.text]))
-    usual = sorted(clean)
-    table = _first_examples(streams, toxic)
+def lowered(texts: pd.Series) -> list[str | None]:
+    """Texts in lower case, for the alphabets other than a to z that have one."""
+    return [text.lower() if isinstance(text, str) else None for text in texts]
+
+
+def _subsequences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many toxic and other texts of a task contain each subsequence."""
+    seen = np.zeros((2, TABLE), dtype=np.int32)
+    for batch in batches:
+        toxic = batch["toxic"].to_numpy()
+        for block in blocks(lowered(batch["text"])):
+            words = Words(block)
+            cut = np.append(np.flatnonzero(np.diff(words.text, prepend=-1)), len(words.text))
+            keys = words.keys()
+            for a, b in zip(cut, cut[1:]):
+                seen[toxic[block.first + words.text[a]], np.unique(word_features(keys[a:b])[1])] += 1
+    ids = np.flatnonzero(seen.any(axis=0))
+    yield pd.DataFrame({"id": ids, "other": seen[0, ids], "toxic": seen[1, ids]})
+
+
+def _clean_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for block in blocks(lowered(batch["text"])):
+            yield pd.DataFrame({"word": list({word for word in Words(block).keys() if len(word) <= LONGEST_EXAMPLE})})
+
+
+def _highest_words(table: np.ndarray) -> Callable:
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            toxic = batch["toxic"].to_numpy()
+            for block in blocks(lowered(batch["text"])):
+                words = Words(block)
+                _, at = highest(words.scores(table), words.text)
+                yield pd.DataFrame({"toxic": toxic[block.first + words.text[at]], "word": words.keys(at)})
+    return pick
+
+
+def _scores_with_label(table: np.ndarray) -> Callable:
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = document_scores(batch["text"], table)
+            yield pd.DataFrame({"toxic": batch["toxic"], **dict(zip(("first", "second", "size"), found.T))})
+    return score
+
+
+def fit_toxicity(sample: DataFrame, landmarks: int = 400, rounds: int = 4, seed: int = 9) -> tuple[np.ndarray, np.ndarray] | None:
+    """Subsequence weights, and the weights that turn a document's scores and 1 into log odds; None if either label has no text.
+
+    ``sample`` has ``text`` and ``toxic`` (0 or 1). Its rows must be few enough that one word of each fits in the driver.
+    """
+    n = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
+    if len(n) < 2:
+        return None
+    # To start from: how much more often toxic documents contain a subsequence, in standard errors.
+    both = (F.col("toxic") + F.col("other") + 1) / F.lit(n[0] + n[1] + 2.0)
+    errors = (F.col("toxic") / n[1] - F.col("other") / n[0]) / F.sqrt(both * (1 - both) * (1 / n[0] + 1 / n[1]))
+    start = (sample.mapInPandas(_subsequences, "id int, other int, toxic int").groupBy("id").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+             .select("id", errors.cast("float").alias("weight")).toPandas())
+    table = np.zeros(TABLE, dtype=np.float32)
+    table[start["id"]] = start["weight"]
+
+    clean = stored(sample.where("toxic = 0").select("text").mapInPandas(_clean_words, "word binary").distinct(), "clean-words")
+    # Ordinary words, so that the machine knows them too: other ones in each round.
+    usual = [bytes(row.word) for row in clean.orderBy(F.xxhash64("word", F.lit(seed)), "word").limit(2 * n[0] * rounds).collect()]
     for step in range(rounds):
-        # The highest word of every document, and ordinary words so that the machine knows them too.
-        examples: tuple[dict[bytes, None], dict[bytes, None]] = ({}, {})
-        for first, words in streams:
-            _, at = highest(words.scores(table), words.text)
-            for key, label in zip(words.keys(at), toxic[first + words.text[at]]):
-                examples[int(label)][key] = None
-        chosen = np.random.default_rng(seed + step).permutation(len(usual))[:2 * int((~toxic).sum())]
-        negative = list(dict.fromkeys([*examples[0], *(usual[i] for i in chosen)]))
-        positive = [word for word in examples[1] if word not in clean]
+        top = sample.select("text", "toxic").mapInPandas(_highest_words(table), "toxic int, word binary").where(F.length("word") <= LONGEST_EXAMPLE).distinct()
+        insults = top.where("toxic = 1").join(clean, "word", "left_anti").select("toxic", "word")
+        examples: tuple[list[bytes], list[bytes]] = ([], [])
+        for row in insults.union(top.where("toxic = 0")).collect():
+            examples[row.toxic].append(bytes(row.word))
+        positive, negative = sorted(examples[1]), sorted({*examples[0], *usual[step::rounds]})
         if not positive or not negative:
             break
         table = fit_machine(positive, negative, landmarks, seed + step)
-    scores = document_scores(texts, table)
-    used = ~np.isnan(scores[:, 0])
-    return table, _log_odds(scores[used], toxic[used])
+    scores = sample.select("text", "toxic").mapInPandas(_scores_with_label(table), "toxic int, first double, second double, size double").toPandas().dropna()
+    scores = scores.sort_values(list(scores.columns))
+    return table, _log_odds(scores[["first", "second", "size"]].to_numpy(), scores["toxic"].to_numpy() == 1)
 
 
-def document_scores(texts: pd.Series | list, table: np.ndarray) -> np.ndarray:
+def document_scores(texts: pd.Series, table: np.ndarray) -> np.ndarray:
     """The two highest word scores of every text, and how long it is: a long one meets more words by chance."""
     found = []
-    for block in blocks(texts):
+    for block in blocks(lowered(texts)):
         words = Words(block)
         found.append(top_two(words.scores(table), words.text, len(block.starts)))
     return np.concatenate(found) if found else np.zeros((0, 3))
@@ -235,11 +290,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, p
     wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").distinct()
     chosen = bounded_sample(known, "toxic", per_label)
-    # At most about per_label rows of two labels, whatever the input.
-    rows = wanted.join(F.broadcast(chosen), "doc_id").where("text is not null").toPandas().sort_values(["doc_id", "toxic", "text"])
-    if rows["toxic"].nunique() < 2:
+    rows = stored(wanted.join(F.broadcast(chosen), "doc_id").where("text is not null"), "labelled-texts")
+    # Where documents share an id, the ids alone don't bound the rows.
+    rows = bounded_sample(rows, "toxic", per_label, seed=12, keys=("doc_id", "text"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitted = fit_toxicity(stored(rows.repartition(n, F.xxhash64("doc_id", "text")), "toxicity-sample"))
+    if fitted is None:
         return wanted.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    table, odds = fit_toxicity(list(rows["text"]), rows["toxic"].to_numpy() == 1)
+    table, odds = fitted
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
