@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from tidemark.operators.series_map import spread
 
@@ -81,11 +82,12 @@ def forecast_windows(fit: dict[str, np.ndarray], horizon: int) -> tuple[np.ndarr
 
 
 def fit_origins(windows: DataFrame, horizons: tuple[int, ...], block: int = 64) -> DataFrame:
-    """Fit and forecasts for each row of ``series_id``, ``origin`` and the array ``window``; all arrays have one length.
+    """Fit and forecasts for each row of ``series_id``, ``origin`` and the array ``window``; all arrays have one length. Other columns stay.
 
-    Adds the columns ``phi, theta, mu, sigma2, loglik`` and, per horizon, ``mean_<h>`` and ``se_<h>``. They are null where no fit exists, as for a window
+    Replaces the window by the columns ``phi, theta, mu, sigma2, loglik`` and, per horizon, ``mean_<h>`` and ``se_<h>``. They are null where no fit exists, as for a window
     of equal values.
     """
+    kept = windows.drop("window")
     columns = FIT_COLUMNS + [f"{name}_{h}" for h in horizons for name in ("mean", "se")]
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,8 +99,9 @@ def fit_origins(windows: DataFrame, horizons: tuple[int, ...], block: int = 64)
                 for h in horizons:
                     found[f"mean_{h}"], found[f"se_{h}"] = forecast_windows(found, h)
                 good = np.isfinite(found["loglik"]) & (found["sigma2"] > 1e-18 * (x ** 2).mean(axis=1))
-                yield pd.DataFrame({"series_id": part["series_id"].to_numpy(), "origin": part["origin"].to_numpy(),
-                                    **{name: pd.Series(found[name]).where(good).astype(object).where(good, None) for name in columns}})
+                fits = pd.DataFrame({name: found[name] for name in columns}, index=part.index)
+                fits.loc[~good] = np.nan
+                yield pd.concat((part.drop(columns="window"), fits), axis=1)
 
-    return spread(windows, ["series_id", "origin"]).mapInPandas(
-        fit, "series_id long, origin date, " + ", ".join(f"{name} double" for name in columns))
+    schema = T.StructType([*kept.schema.fields, *(T.StructField(name, T.DoubleType()) for name in columns)])
+    return spread(windows, ["series_id", "origin"]).mapInPandas(fit, schema)

@@ -24,11 +24,10 @@ def rolling_origin_arima(spark: SparkSession, root: str, window: int = 40, horiz
     origins = growth.select("series_id", F.col("ts").alias("origin"), F.collect_list("g").over(along.rowsBetween(1 - window, 0)).alias("window"),
                             *(F.lead("g", h).over(along).alias(f"actual_{h}") for h in horizons))
     origins = origins.where((F.size("window") == window) & F.coalesce(*(f"actual_{h}" for h in horizons)).isNotNull())
-    fits = fit_origins(origins.select("series_id", "origin", "window"), horizons)
     mean = F.aggregate("window", F.lit(0.0), lambda total, g: total + g) / window
     each = F.explode(F.array(*(F.struct(F.lit(h).alias("h"), F.col(f"mean_{h}").alias("mean"), F.col(f"se_{h}").alias("se"),
                                         F.col(f"actual_{h}").alias("actual")) for h in horizons))).alias("f")
-    rows = (origins.withColumn("rw_mean", mean).drop("window").join(fits, ["series_id", "origin"])
+    rows = (fit_origins(origins.withColumn("rw_mean", mean), horizons)
             .select("series_id", "origin", *FIT_COLUMNS, "rw_mean", each).where("f.actual is not null"))
     scored = Window.partitionBy("series_id", "f.h")
     squares = lambda forecast: F.sum(F.when(F.col("f.mean").isNotNull(), (F.col("f.actual") - F.col(forecast)) ** 2)).over(scored)
