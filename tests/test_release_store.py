@@ -39,3 +39,13 @@ def test_rows_that_arrive_after_a_stop_are_merged(spark):
     other = work_dir(spark, "release-store-test", fresh=True)
     spark.read.parquet(f"{store}/log").where(F.col("batch") == 202002).write.partitionBy("batch").parquet(f"{other}/log")
     assert panel(src.merge_release_batches(spark, spark.createDataFrame(late, schema), series, other)) == got
+
+
+def test_a_month_of_releases_is_one_file(spark):
+    import datetime as dt
+    rows = [(i, dt.date(2020, 1, 1), float(i), 1, dt.datetime(2020, month, 3), "final") for i in range(40) for month in (2, 3)]
+    obs = spark.createDataFrame(rows, "series_id long, ts date, value double, release int, released_at timestamp, status string").repartition(8)
+    series = spark.createDataFrame([(i, "M") for i in range(40)], "series_id long, frequency string")
+    store = work_dir(spark, "release-store-test", fresh=True)
+    assert src.merge_release_batches(spark, obs, series, store).count() == 40
+    assert len(spark.read.parquet(f"{store}/log").inputFiles()) == 2
