@@ -14,3 +14,10 @@ def test_every_chunk_of_replicates_leaves_the_task_alone(spark, monkeypatch):
     batch = pd.DataFrame([{"region_code": r, "chunk": c, **{v: rng.normal(size=60) for v in system_jobs.VARS}} for r in "AB" for c in (0, 1)])
     frames = list(caught["fn"]([batch]))
     assert [len(f) for f in frames] == [2 * 4 * 9] * 4
+
+
+def test_replicate_rows_follow_the_array():
+    irfs = np.arange(2 * 3 * 4.0).reshape(2, 3, 2, 2)
+    rows = system_jobs.replicate_rows("A", irfs, ["x", "y"])
+    want = [("A", h, a, b, irfs[k, h, i, j]) for k in range(2) for h in range(3) for i, a in enumerate("xy") for j, b in enumerate("xy")]
+    assert list(rows.itertuples(index=False, name=None)) == want
