@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 
-from tidemark.functions.kernels import nelder_mead
+from tidemark.functions.searches import by_length, in_parts, nelder_mead_search, together
 
 
 def _sig(u: float, lo: float = 0.0, hi: float = 1.0) -> float:
@@ -44,23 +44,62 @@ def holt_damped_path(y: np.ndarray, alpha: float, beta: float, phi: float):
     return err, level, trend
 
 
-def fit_holt_damped(y: np.ndarray, phi_bounds=(0.8, 0.98)) -> dict:
-    y = np.asarray(y, dtype=float)
+def _sigs(u: np.ndarray, lo: float = 0.0, hi: float = 1.0) -> np.ndarray:
+    return lo + (hi - lo) / (1.0 + np.exp(-np.maximum(u, -700.0)))
+
 
-    def unpack(u):
-        return _sig(u[0]), _sig(u[1]), _sig(u[2], *phi_bounds)
+def _least_squares(series: list[np.ndarray], start: np.ndarray, max_iter: int, errors) -> list[np.ndarray]:
+    """Each series' parameters with the least sum of squared errors, all searches side by side.
 
-    def sse(u):
-        a, b, ph = unpack(u)
-        e, _, _ = holt_damped_path(y, a, b, ph)
-        return float(e @ e)
+    ``errors(y, points)`` gives the errors by time for columns of values, each with its own point; a column may go on
+    with zeros after its last value.
+    """
+    out: list = [None] * len(series)
+    for group in by_length([len(y) for y in series]):
+        n = np.array([len(series[i]) for i in group])
+        y = np.zeros((n.max(), len(group)))
+        for k, i in enumerate(group):
+            y[:n[k], k] = series[i]
+
+        def squares(owners: np.ndarray, points: np.ndarray) -> np.ndarray:
+            rows = n[owners].max()
+            e = errors(y[:rows, owners], points.T)
+            e[np.arange(rows)[:, None] >= n[owners]] = 0.0
+            return np.einsum("tk,tk->k", e, e)
+
+        searches = [nelder_mead_search(start, step=0.5, tol=1e-10, max_iter=max_iter, restarts=2) for _ in group]
+        for i, (u, _) in zip(group, together(searches, in_parts(squares, len(y), 2_000_000))):
+            out[i] = u
+    return out
 
-    u0 = np.array([_logit(0.5), _logit(0.1), _logit(0.9, *phi_bounds)])
-    u, f = nelder_mead(sse, u0, step=0.5, tol=1e-10, max_iter=1500, restarts=2)
-    a, b, ph = unpack(u)
-    e, level, trend = holt_damped_path(y, a, b, ph)
-    return {"alpha": a, "beta": b, "phi": ph, "sse": float(e @ e), "level": level, "trend": trend,
-            "n": len(y)}
+
+def fit_holt_damped(y: np.ndarray, phi_bounds=(0.8, 0.98)) -> dict:
+    return fit_holt_damped_many([y], phi_bounds)[0]
+
+
+def fit_holt_damped_many(series: list[np.ndarray], phi_bounds=(0.8, 0.98)) -> list[dict]:
+    """Least-squares weights of damped Holt for each series."""
+    series = [np.asarray(y, dtype=float) for y in series]
+
+    def errors(y, u):
+        alpha, beta, phi = _sigs(u[0]), _sigs(u[1]), _sigs(u[2], *phi_bounds)
+        kept = (1 - beta) * phi
+        level, trend, out = y[0], y[1] - y[0], np.zeros_like(y)
+        for t in range(1, len(y)):
+            pred = level + phi * trend
+            e = np.subtract(y[t], pred, out=out[t])
+            new_level = pred + alpha * e
+            trend = beta * (new_level - level) + kept * trend
+            level = new_level
+        return out
+
+    start = np.array([_logit(0.5), _logit(0.1), _logit(0.9, *phi_bounds)])
+    fits = []
+    for y, u in zip(series, _least_squares(series, start, 1500, errors)):
+        a, b, ph = _sig(u[0]), _sig(u[1]), _sig(u[2], *phi_bounds)
+        e, level, trend = holt_damped_path(y, a, b, ph)
+        fits.append({"alpha": a, "beta": b, "phi": ph, "sse": float(e @ e), "level": level, "trend": trend, "n": len(y)})
+    return fits
 
 
 def holt_damped_forecast(fit: dict, h: int) -> np.ndarray:
@@ -101,19 +140,35 @@ def hw_path(y: np.ndarray, m: int, alpha: float, beta: float, gamma: float, phi:
 
 def fit_holt_winters(y: np.ndarray, m: int, phi_bounds=(0.8, 0.98)) -> dict:
     """Least-squares weights of additive damped Holt-Winters (error-correction form)."""
-    y = np.asarray(y, dtype=float)
-
-    def unpack(u):
-        return _sig(u[0]), _sig(u[1]), _sig(u[2]), _sig(u[3], *phi_bounds)
-
-    def sse(u):
-        f, *_ = hw_path(y, m, *unpack(u))
-        e = y[m:] - f[m:]
-        return float(e @ e)
-
-    u0 = np.array([_logit(0.3), _logit(0.1), _logit(0.1), _logit(0.9, *phi_bounds)])
-    u, _ = nelder_mead(sse, u0, step=0.5, tol=1e-10, max_iter=2000, restarts=2)
-    a, b, g, ph = unpack(u)
+    return fit_holt_winters_many([y], m, phi_bounds)[0]
+
+
+def fit_holt_winters_many(series: list[np.ndarray], m: int, phi_bounds=(0.8, 0.98)) -> list[dict]:
+    """:func:`fit_holt_winters` of many series with seasons of ``m`` periods."""
+    series = [np.asarray(y, dtype=float) for y in series]
+
+    def errors(y, u):
+        alpha, beta, gamma, phi = _sigs(u[0]), _sigs(u[1]), _sigs(u[2]), _sigs(u[3], *phi_bounds)
+        both = alpha * beta
+        level = y[:m].mean(axis=0)
+        trend = (y[m:2 * m].mean(axis=0) - level) / m
+        season, out = y[:m] - level, np.zeros_like(y)
+        for t in range(m, len(y)):
+            now = season[t % m]
+            trend = phi * trend
+            level = level + trend
+            e = np.subtract(y[t], level + now, out=out[t])
+            level += alpha * e
+            trend += both * e
+            now += gamma * e
+        return out
+
+    start = np.array([_logit(0.3), _logit(0.1), _logit(0.1), _logit(0.9, *phi_bounds)])
+    return [_holt_winters_fit(y, m, _sig(u[0]), _sig(u[1]), _sig(u[2]), _sig(u[3], *phi_bounds))
+            for y, u in zip(series, _least_squares(series, start, 2000, errors))]
+
+
+def _holt_winters_fit(y: np.ndarray, m: int, a: float, b: float, g: float, ph: float) -> dict:
     fitted, lv, tr, se = hw_path(y, m, a, b, g, ph)
     e = y[m:] - fitted[m:]
     n = len(e)

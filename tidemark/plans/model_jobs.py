@@ -18,7 +18,8 @@ from tidemark.functions import segmentation as seg
 from tidemark.functions import smoothing as sm
 from tidemark.functions import statespace as ss
 from tidemark.functions import unitroot as ur
-from tidemark.operators.series_map import per_series
+from tidemark.operators.model_search import series_arrays
+from tidemark.operators.series_map import per_series, spread
 from tidemark.operators.transforms import lag_exact, longest_run, tag_intervals
 from tidemark.plans.common import growth_run, level_run, panel
 from tidemark.sources.tables import read_table
@@ -36,20 +37,18 @@ def _period_dates(last, freq: str, h: int) -> list:
 def holt_damped_forecast(spark: SparkSession, root: str, h: int = 8, min_len: int = 10) -> DataFrame:
     """Damped-trend Holt on each series' log level (level where not positive), with an eight-period forecast."""
     lv = level_run(panel(spark, root), min_len=min_len)
+    arrays = series_arrays(lv, [*S, "frequency"], "pidx", ["ts", "y"]).select(*S, "frequency", F.element_at("ts", -1).alias("last"), "y")
 
-    def fn(pdf):
-        y = pdf["y"].to_numpy(float)
-        fit = sm.fit_holt_damped(y)
-        fc = sm.holt_damped_forecast(fit, h)
-        dates = _period_dates(pdf["ts"].iloc[-1], pdf["frequency"].iloc[0], h)
-        sid = int(pdf["series_id"].iloc[0])
-        return [{"series_id": sid, "h": j + 1, "ts": d, "forecast": float(f), "alpha": fit["alpha"],
-                 "beta": fit["beta"], "phi": fit["phi"], "sse": fit["sse"], "n": fit["n"]}
-                for j, (d, f) in enumerate(zip(dates, fc))]
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for sid, freq, last, fit in zip(pdf["series_id"], pdf["frequency"], pdf["last"], sm.fit_holt_damped_many(list(pdf["y"]))):
+                rows += [(sid, j + 1, d, float(f), fit["alpha"], fit["beta"], fit["phi"], fit["sse"], fit["n"])
+                         for j, (d, f) in enumerate(zip(_period_dates(last, freq, h), sm.holt_damped_forecast(fit, h)))]
+            yield pd.DataFrame(rows, columns=["series_id", "h", "ts", "forecast", "alpha", "beta", "phi", "sse", "n"])
 
-    return per_series(lv, S, "pidx", ["ts", "y", "frequency"], fn,
-                      "series_id bigint, h int, ts date, forecast double, alpha double, beta double, phi double, "
-                      "sse double, n bigint")
+    return spread(arrays, S).mapInPandas(run, "series_id bigint, h int, ts date, forecast double, alpha double, beta double, phi double, "
+                                              "sse double, n bigint")
 
 
 def _unadjusted_levels(spark, root, min_years: int = 4):
@@ -61,24 +60,19 @@ def _unadjusted_levels(spark, root, min_years: int = 4):
 
 def holt_winters_seasonal(spark: SparkSession, root: str) -> DataFrame:
     """Additive damped Holt-Winters on each unadjusted series' log level: per-period fit and model criteria."""
-    def fn(pdf):
-        y = pdf["y"].to_numpy(float)
-        m = PERIOD[pdf["frequency"].iloc[0]]
-        fit = sm.fit_holt_winters(y, m)
-        sid = int(pdf["series_id"].iloc[0])
-        rows = []
-        for i, ts in enumerate(pdf["ts"]):
-            f = fit["fitted"][i]
-            rows.append({"series_id": sid, "ts": ts, "y": float(y[i]),
-                         "fitted": None if np.isnan(f) else float(f),
-                         "resid": None if np.isnan(f) else float(y[i] - f),
-                         "alpha": fit["alpha"], "beta": fit["beta"], "gamma": fit["gamma"], "phi": fit["phi"],
-                         "sse": fit["sse"], "aic": fit["aic"], "bic": fit["bic"]})
-        return rows
-
-    return per_series(_unadjusted_levels(spark, root), S, "pidx", ["ts", "y", "frequency"], fn,
-                      "series_id bigint, ts date, y double, fitted double, resid double, alpha double, "
-                      "beta double, gamma double, phi double, sse double, aic double, bic double")
+    arrays = series_arrays(_unadjusted_levels(spark, root), [*S, "frequency"], "pidx", ["ts", "y"])
+
+    def run(batches):
+        for pdf in batches:
+            for freq, same in pdf.groupby("frequency"):
+                for sid, ts, y, fit in zip(same["series_id"], same["ts"], same["y"], sm.fit_holt_winters_many(list(same["y"]), PERIOD[freq])):
+                    yield pd.DataFrame({"series_id": sid, "ts": ts, "y": y, "fitted": fit["fitted"], "resid": y - fit["fitted"],
+                                        **{name: fit[name] for name in ("alpha", "beta", "gamma", "phi", "sse")},
+                                        **{name: np.nan if fit[name] is None else fit[name] for name in ("aic", "bic")}})
+
+    rows = spread(arrays, S).mapInPandas(run, "series_id bigint, ts date, y double, fitted double, resid double, alpha double, "
+                                              "beta double, gamma double, phi double, sse double, aic double, bic double")
+    return rows.select(*(F.nanvl(c, F.lit(None)).alias(c) if c in ("fitted", "resid", "aic", "bic") else c for c in rows.columns))
 
 
 def stl_decomposition(spark: SparkSession, root: str, seasonal: int = 7) -> DataFrame:
