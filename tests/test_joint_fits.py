@@ -3,6 +3,7 @@
 import numpy as np
 
 from tidemark.functions import smoothing as sm
+from tidemark.functions import statespace as ss
 from tidemark.functions.kernels import nelder_mead
 
 
@@ -47,3 +48,12 @@ def test_holt_winters_fits_side_by_side_equal_single_searches():
 
         _, least = nelder_mead(squares, start, step=0.5, tol=1e-10, max_iter=2000, restarts=2)
         np.testing.assert_allclose(fit["sse"], least, rtol=1e-9)
+
+
+def test_regime_fits_side_by_side_equal_single_fits():
+    series = [np.where(np.arange(len(y)) % 40 < 30, 4.0, -2.0) + y for y in _series((60, 90, 75))]
+    for y, fit in zip(series, ss.fit_ms_ar2_many(series, starts=2)):
+        alone = ss.fit_ms_ar2(y, starts=2)
+        names = ("mu0", "mu1", "phi1", "phi2", "sigma", "p00", "p11")
+        np.testing.assert_allclose(fit["loglik"], ss.ms_ar2_filter(y, *(fit[name] for name in names))[0], rtol=1e-10)
+        np.testing.assert_allclose([fit[name] for name in names], [alone[name] for name in names], rtol=1e-4, atol=1e-5)

@@ -17,7 +17,7 @@ from typing import Callable
 import numpy as np
 
 from tidemark.functions.arma import bfgs
-from tidemark.functions.kernels import nelder_mead
+from tidemark.functions.searches import Search, polished_search, search_series
 
 LOG2PI = math.log(2.0 * math.pi)
 
@@ -187,30 +187,65 @@ def kim_smoother(filt: np.ndarray, pred: np.ndarray, p00: float, p11: float) ->
     return sm
 
 
+def ms_ar2_logliks(y: np.ndarray, n: np.ndarray, mu0, mu1, phi1, phi2, sigma, p00, p11) -> np.ndarray:
+    """The log-likelihood of :func:`ms_ar2_filter` for every column of ``y``, each with its own parameters; a column's last ``n`` values count."""
+    into = np.array([[p00, 1 - p11], [1 - p00, p11]])  # regime, regime before, column
+    high = (1 - p11) / (2 - p00 - p11)
+    start = into[:, :, None] * into[None] * np.array([high, 1 - high])
+    mu = np.array([mu0, mu1])
+    mean = (mu[:, None, None] - phi1 * mu[:, None] - phi2 * mu) / sigma
+    x = (y[2:] - phi1 * y[1:-1] - phi2 * y[:-2]) / sigma
+    first = len(y) - n
+    likely = x[:, None, None, None] - mean
+    likely *= likely
+    likely *= -0.5
+    np.exp(likely, out=likely)
+    begins = set(first.tolist())
+    total, pair = np.empty_like(x), np.zeros_like(start[0])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for t, joint in enumerate(likely):
+            joint *= np.where(first == t, start, into[:, :, None] * pair) if t in begins else into[:, :, None] * pair
+            pair = joint[:, :, 0] + joint[:, :, 1]
+            np.add.reduce(pair, axis=(0, 1), out=total[t])
+            pair /= total[t]
+    counts = np.arange(len(x))[:, None] >= first
+    with np.errstate(divide="ignore", invalid="ignore"):
+        logs = np.where(counts, np.log(total), 0.0).sum(axis=0) - (n - 2) * (0.5 * LOG2PI + np.log(sigma))
+    return np.where(np.isfinite(logs), logs, -np.inf)
+
+
+def _ms_parameters(u: np.ndarray) -> tuple:
+    return u[0], u[1], np.tanh(u[2]), np.tanh(u[3]), np.exp(u[4]), 1 / (1 + np.exp(-u[5])), 1 / (1 + np.exp(-u[6]))
+
+
 def fit_ms_ar2(y: np.ndarray, starts: int = 3, seed: int = 0) -> dict:
     """ML estimates from a few starting points; regime 0 is the high-mean regime."""
-    y = np.asarray(y, dtype=float)
-    sd, mean = float(np.std(y)), float(np.mean(y))
+    return fit_ms_ar2_many([y], starts, seed)[0]
 
-    def unpack(u):
-        return (u[0], u[1], math.tanh(u[2]), math.tanh(u[3]), math.exp(u[4]),
-                1 / (1 + math.exp(-u[5])), 1 / (1 + math.exp(-u[6])))
 
-    def nll(u):
-        if np.max(np.abs(u[5:])) > 15 or abs(u[4]) > 15:
-            return 1e12
-        ll, _, _ = ms_ar2_filter(y, *unpack(u))
-        return -ll if math.isfinite(ll) else 1e12
+def fit_ms_ar2_many(series: list[np.ndarray], starts: int = 3, seed: int = 0) -> list[dict]:
+    """:func:`fit_ms_ar2` of many series, whose searches run side by side."""
+    series = [np.asarray(y, dtype=float) for y in series]
+
+    def begin(i: int) -> list[Search]:
+        sd, mean, rng = float(np.std(series[i])), float(np.mean(series[i])), np.random.default_rng(seed)
+        first = np.array([mean + sd, mean - sd, 0.2, 0.0, math.log(sd / 1.5), 2.5, 1.0])
+        return [polished_search(first + (rng.normal(scale=0.3, size=7) if s else 0.0), step=0.4, max_iter=3000, restarts=2)
+                for s in range(starts)]
+
+    def value(y, n, points, _):
+        inside = (np.abs(points[:, 5:]).max(axis=1) <= 15) & (np.abs(points[:, 4]) <= 15)
+        found = np.full(len(points), 1e12)
+        if inside.any():
+            ll = ms_ar2_logliks(y[:, inside], n[inside], *_ms_parameters(points[inside].T))
+            found[inside] = np.where(np.isfinite(ll), -ll, 1e12)
+        return found
+
+    return [_ms_ar2_fit(y, *min(found, key=lambda end: end[1])) for y, found in zip(series, search_series(series, begin, value))]
+
 
-    rng = np.random.default_rng(seed)
-    best = None
-    for s in range(starts):
-        jitter = rng.normal(scale=0.3, size=7) if s else np.zeros(7)
-        u0 = np.array([mean + sd, mean - sd, 0.2, 0.0, math.log(sd / 1.5), 2.5, 1.0]) + jitter
-        u, f = nelder_mead(nll, u0, step=0.4, tol=1e-10, max_iter=3000, restarts=2)
-        if best is None or f < best[1]:
-            best = (u, f)
-    mu0, mu1, f1, f2, sig, p00, p11 = unpack(best[0])
+def _ms_ar2_fit(y: np.ndarray, u: np.ndarray, least: float) -> dict:
+    mu0, mu1, f1, f2, sig, p00, p11 = map(float, _ms_parameters(u))
     if mu1 > mu0:
         mu0, mu1, p00, p11 = mu1, mu0, p11, p00
     ll, filt, pred = ms_ar2_filter(y, mu0, mu1, f1, f2, sig, p00, p11)
@@ -229,4 +264,4 @@ def fit_ms_ar2(y: np.ndarray, starts: int = 3, seed: int = 0) -> dict:
     return {"mu0": mu0, "mu1": mu1, "phi1": f1, "phi2": f2, "sigma": sig, "p00": p00, "p11": p11,
             "ergodic_high": (1 - p11) / (2 - p00 - p11), "forecast_next": forecast,
             "loglik": ll, "filtered_low": filt[:, low].sum(axis=1), "smoothed_low": sm[:, low].sum(axis=1),
-            "status": "ok" if best[1] < 1e11 else "not_converged"}
+            "status": "ok" if least < 1e11 else "not_converged"}

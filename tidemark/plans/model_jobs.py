@@ -19,7 +19,7 @@ from tidemark.functions import smoothing as sm
 from tidemark.functions import statespace as ss
 from tidemark.functions import unitroot as ur
 from tidemark.operators.model_search import series_arrays
-from tidemark.operators.series_map import per_series, spread
+from tidemark.operators.series_map import gather, per_series, spread
 from tidemark.operators.transforms import lag_exact, longest_run, tag_intervals
 from tidemark.plans.common import growth_run, level_run, panel
 from tidemark.sources.tables import read_table
@@ -142,29 +142,23 @@ def markov_switching_ar(spark: SparkSession, root: str, min_len: int = 40) -> Da
     g = growth_run(panel(spark, root, concepts=["gdp_real"]), 400.0, min_len=min_len)
     g = tag_intervals(g, read_table(spark, root, "recessions"))
 
-    def fn(pdf):
-        y = pdf["x"].to_numpy(float)
-        fit = ss.fit_ms_ar2(y)
-        sid = int(pdf["series_id"].iloc[0])
-        d0 = 1.0 / (1.0 - fit["p00"]) if fit["p00"] < 1 else None
-        d1 = 1.0 / (1.0 - fit["p11"]) if fit["p11"] < 1 else None
-        rows = []
-        for i in range(2, len(y)):
-            rows.append({"series_id": sid, "ts": pdf["ts"].iloc[i], "y": float(y[i]),
-                         "filtered_low": float(fit["filtered_low"][i - 2]),
-                         "smoothed_low": float(fit["smoothed_low"][i - 2]),
-                         "in_recession": bool(pdf["in_recession"].iloc[i]),
-                         "mu_high": fit["mu0"], "mu_low": fit["mu1"], "phi1": fit["phi1"], "phi2": fit["phi2"],
-                         "sigma": fit["sigma"], "p_stay_high": fit["p00"], "p_stay_low": fit["p11"],
-                         "duration_high": d0, "duration_low": d1, "ergodic_high": fit["ergodic_high"],
-                         "forecast_next": float(fit["forecast_next"][i - 2]), "loglik": fit["loglik"]})
-        return rows
+    arrays = series_arrays(g, S, "pidx", ["ts", "x", "in_recession"])
 
-    return per_series(g, S, "pidx", ["ts", "x", "in_recession"], fn,
-                      "series_id bigint, ts date, y double, filtered_low double, smoothed_low double, "
-                      "in_recession boolean, mu_high double, mu_low double, phi1 double, phi2 double, "
-                      "sigma double, p_stay_high double, p_stay_low double, duration_high double, "
-                      "duration_low double, ergodic_high double, forecast_next double, loglik double")
+    def run(batches):
+        for pdf in batches:
+            for sid, ts, y, dated, fit in zip(pdf["series_id"], pdf["ts"], pdf["x"], pdf["in_recession"], ss.fit_ms_ar2_many(list(pdf["x"]))):
+                yield pd.DataFrame({
+                    "series_id": sid, "ts": ts[2:], "y": y[2:], "filtered_low": fit["filtered_low"], "smoothed_low": fit["smoothed_low"],
+                    "in_recession": dated[2:], "mu_high": fit["mu0"], "mu_low": fit["mu1"], "phi1": fit["phi1"], "phi2": fit["phi2"],
+                    "sigma": fit["sigma"], "p_stay_high": fit["p00"], "p_stay_low": fit["p11"],
+                    "duration_high": 1.0 / (1.0 - fit["p00"]) if fit["p00"] < 1 else np.nan,
+                    "duration_low": 1.0 / (1.0 - fit["p11"]) if fit["p11"] < 1 else np.nan,
+                    "ergodic_high": fit["ergodic_high"], "forecast_next": fit["forecast_next"], "loglik": fit["loglik"]})
+
+    return gather(arrays, S).mapInPandas(
+        run, "series_id bigint, ts date, y double, filtered_low double, smoothed_low double, in_recession boolean, mu_high double, "
+             "mu_low double, phi1 double, phi2 double, sigma double, p_stay_high double, p_stay_low double, duration_high double, "
+             "duration_low double, ergodic_high double, forecast_next double, loglik double")
 
 
 def tvp_regression(spark: SparkSession, root: str) -> DataFrame:
