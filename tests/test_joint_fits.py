@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tidemark.functions import arma as A
 from tidemark.functions import smoothing as sm
 from tidemark.functions import statespace as ss
 from tidemark.functions.kernels import nelder_mead
@@ -57,3 +58,24 @@ def test_regime_fits_side_by_side_equal_single_fits():
         names = ("mu0", "mu1", "phi1", "phi2", "sigma", "p00", "p11")
         np.testing.assert_allclose(fit["loglik"], ss.ms_ar2_filter(y, *(fit[name] for name in names))[0], rtol=1e-10)
         np.testing.assert_allclose([fit[name] for name in names], [alone[name] for name in names], rtol=1e-4, atol=1e-5)
+
+
+def test_seasonal_arima_fits_side_by_side_are_at_their_peak():
+    rng = np.random.default_rng(8)
+    series = []
+    for n in (90, 120, 150):
+        e = rng.normal(size=n + 13)
+        changes = e[13:] - 0.4 * e[12:-1] - 0.5 * e[1:-12] + 0.2 * e[:-13]
+        y = np.zeros(n + 13)
+        for t in range(13, n + 13):
+            y[t] = y[t - 1] + y[t - 12] - y[t - 13] + changes[t - 13]
+        series.append(y[13:])
+    for y, fit in zip(series, A.fit_sarima_many(series)):
+        w = y[13:] - y[12:-1] - y[1:-12] + y[:-13]
+
+        def loglik(ar, ma, season, w=w):
+            return A.concentrated_loglik(w, [ar], A.seasonal_ma(ma, season, 12))[0]
+
+        at = np.array([fit["ar1"], fit["ma1"], fit["sma1"]])
+        np.testing.assert_allclose(fit["loglik"], loglik(*at), rtol=1e-8)
+        assert all(loglik(*np.clip(at + move, -0.999, 0.999)) <= fit["loglik"] + 1e-6 for move in np.concatenate([np.eye(3), -np.eye(3)]) * 1e-2)
