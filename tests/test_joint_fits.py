@@ -79,3 +79,16 @@ def test_seasonal_arima_fits_side_by_side_are_at_their_peak():
         at = np.array([fit["ar1"], fit["ma1"], fit["sma1"]])
         np.testing.assert_allclose(fit["loglik"], loglik(*at), rtol=1e-8)
         assert all(loglik(*np.clip(at + move, -0.999, 0.999)) <= fit["loglik"] + 1e-6 for move in np.concatenate([np.eye(3), -np.eye(3)]) * 1e-2)
+
+
+def test_joint_kalman_likelihoods_equal_the_filter_with_gaps_and_drifting_designs():
+    rng = np.random.default_rng(4)
+    series = [np.cumsum(rng.normal(size=n)) for n in (50, 35, 44)]
+    series[1][7] = np.nan
+    trend = [ss.local_linear_trend(np.array([-1.0, -0.5, -3.0 - i]), float(y[0])) for i, y in enumerate(series)]
+    drift = [{**model, "T": np.eye(2), "Z": np.column_stack([np.ones(len(y)), rng.normal(size=len(y))])} for model, y in zip(trend, series)]
+    n = np.array([len(y) for y in series])
+    columns = np.column_stack([np.append(np.zeros(n.max() - len(y)), y) for y in series])
+    for models in (trend, drift):
+        alone = [ss.kalman(y, *(model[name] for name in ("Z", "H", "T", "RQR", "a0", "P0")), 2)[0] for y, model in zip(series, models)]
+        np.testing.assert_allclose(ss.kalman_logliks(columns, n, models, 2), alone, rtol=1e-9)

@@ -16,8 +16,7 @@ from typing import Callable
 
 import numpy as np
 
-from tidemark.functions.arma import bfgs
-from tidemark.functions.searches import Search, polished_search, search_series
+from tidemark.functions.searches import Search, bfgs_search, polished_search, search_series
 
 LOG2PI = math.log(2.0 * math.pi)
 
@@ -88,21 +87,77 @@ def kalman(y: np.ndarray, Z, H: float, T: np.ndarray, RQR: np.ndarray, a0: np.nd
     return ll, states, variances, stdres
 
 
+def kalman_logliks(y: np.ndarray, n: np.ndarray, models: list[dict], skip: int = 0) -> np.ndarray:
+    """The log-likelihood that :func:`kalman` gives for every column of ``y``, each with its own model of the same size; a column's last ``n`` values count."""
+    (rows, count), first = y.shape, len(y) - n
+    stack = lambda name: np.moveaxis(np.array([model[name] for model in models], dtype=float), 0, -1)
+    H, T, RQR, a0, P0 = map(stack, ("H", "T", "RQR", "a0", "P0"))
+    vary = any(np.ndim(model["Z"]) == 2 for model in models)
+    if vary:
+        design = np.zeros((rows, len(a0), count))
+        for k, model in enumerate(models):
+            design[first[k]:, :, k] = model["Z"]
+    else:
+        design = stack("Z")
+    missing = np.isnan(y)
+    gaps, begins, TT = missing.any(axis=1), set(first.tolist()), T[:, :, None]
+    error, variance = np.empty((2, rows, count))
+    a, P = a0, P0
+    for t in range(rows):
+        if t and t in begins:
+            a, P = np.where(first == t, a0, a), np.where(first == t, P0, P)
+        z = design[t] if vary else design
+        Pz = (P * z).sum(axis=1)
+        f = np.add((z * Pz).sum(axis=0), H, out=variance[t])
+        v = np.subtract(y[t], (z * a).sum(axis=0), out=error[t])
+        gain = Pz / f
+        if gaps[t]:
+            gain, v = np.where(missing[t], 0.0, gain), np.where(missing[t], 0.0, v)
+        a = (T * (a + gain * v)).sum(axis=1)
+        P = P - gain[:, None] * Pz
+        P = (TT * P).sum(axis=1)
+        P = (P[:, None] * T).sum(axis=2) + RQR
+    place = np.arange(rows)[:, None] - first
+    counts = (place >= 0) & ~missing
+    bad = (counts & ~(variance > 0)).any(axis=0)
+    terms = np.where(counts & (place >= skip), LOG2PI + np.log(variance) + error * error / variance, 0.0)
+    return np.where(bad, -np.inf, -0.5 * terms.sum(axis=0))
+
+
 def fit_state_space(y: np.ndarray, build: Callable[[np.ndarray], dict], x0, skip: int = 0) -> dict:
     """Maximum likelihood for a model given by ``build(params) -> dict(Z, H, T, RQR, a0, P0)``."""
-    def nll(u):
-        try:
-            s = build(u)
-            ll, *_ = kalman(y, s["Z"], s["H"], s["T"], s["RQR"], s["a0"], s["P0"], skip)
-        except (ValueError, OverflowError, np.linalg.LinAlgError):
-            return 1e12
-        return -ll if math.isfinite(ll) else 1e12
-
-    u, f, converged = bfgs(nll, np.asarray(x0, dtype=float), gtol=1e-4, max_iter=150)
-    s = build(u)
-    ll, states, variances, stdres = kalman(y, s["Z"], s["H"], s["T"], s["RQR"], s["a0"], s["P0"], skip)
-    return {"params": u, "loglik": ll, "states": states, "variances": variances, "stdres": stdres,
-            "status": "ok" if f < 1e11 else "not_converged"}
+    return fit_state_space_many([y], lambda u, _: build(u), x0, skip)[0]
+
+
+def fit_state_space_many(series: list[np.ndarray], build: Callable[[np.ndarray, np.ndarray], dict], x0, skip: int = 0) -> list[dict]:
+    """:func:`fit_state_space` of many series, whose searches run side by side; ``build`` also gets the series."""
+    series = [np.asarray(y, dtype=float) for y in series]
+
+    def value(y, n, points, owners):
+        models, sizes = [], np.zeros(len(points), dtype=int)
+        for k, (i, u) in enumerate(zip(owners, points)):
+            try:
+                models.append(build(u, series[i]))
+                sizes[k] = len(models[k]["a0"])
+            except (ValueError, OverflowError, np.linalg.LinAlgError):
+                models.append(None)
+        found = np.full(len(points), 1e12)
+        for size in set(sizes[sizes > 0].tolist()):
+            same = np.flatnonzero(sizes == size)
+            with np.errstate(all="ignore"):
+                ll = kalman_logliks(y[:, same], n[same], [models[k] for k in same], skip)
+            found[same] = np.where(np.isfinite(ll), -ll, 1e12)
+        return found
+
+    start = np.asarray(x0, dtype=float)
+    searches = search_series(series, lambda _: [bfgs_search(start, gtol=1e-4, max_iter=150)], value, cells=1_000_000)
+    fits = []
+    for y, [(u, f, _)] in zip(series, searches):
+        s = build(u, y)
+        ll, states, variances, stdres = kalman(y, s["Z"], s["H"], s["T"], s["RQR"], s["a0"], s["P0"], skip)
+        fits.append({"params": u, "loglik": ll, "states": states, "variances": variances, "stdres": stdres,
+                     "status": "ok" if f < 1e11 else "not_converged"})
+    return fits
 
 
 def local_linear_trend(u: np.ndarray, y0: float) -> dict:

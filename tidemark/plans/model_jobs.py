@@ -203,16 +203,15 @@ def custom_state_space_fit(spark: SparkSession, root: str, build=None, x0=None,
         x0 = [-4.0, -4.0, -8.0]
     lv = level_run(panel(spark, root), min_len=min_len)
 
-    def fn(pdf):
-        y = pdf["y"].to_numpy(float)
-        fit = ss.fit_state_space(y, lambda u: build(u, y), x0, skip=2)
-        sid = int(pdf["series_id"].iloc[0])
-        params = [float(v) for v in fit["params"]]
-        return [{"series_id": sid, "ts": ts, "y": float(v), "state": [float(a) for a in st],
-                 "state_var": [float(a) for a in var], "std_resid": (None if np.isnan(z) else float(z)),
-                 "params": params, "loglik": fit["loglik"], "status": fit["status"]}
-                for ts, v, st, var, z in zip(pdf["ts"], y, fit["states"], fit["variances"], fit["stdres"])]
+    arrays = series_arrays(lv, S, "pidx", ["ts", "y"])
 
-    return per_series(lv, S, "pidx", ["ts", "y"], fn,
-                      "series_id bigint, ts date, y double, state array<double>, state_var array<double>, "
-                      "std_resid double, params array<double>, loglik double, status string")
+    def run(batches):
+        for pdf in batches:
+            for first in range(0, len(pdf), 1000):  # some series at a time, because a fit holds all its states
+                part = pdf.iloc[first:first + 1000]
+                for sid, ts, y, fit in zip(part["series_id"], part["ts"], part["y"], ss.fit_state_space_many(list(part["y"]), build, x0, skip=2)):
+                    yield pd.DataFrame({"series_id": sid, "ts": ts, "y": y, "state": list(fit["states"]), "state_var": list(fit["variances"]),
+                                        "std_resid": fit["stdres"], "params": [fit["params"]] * len(y), "loglik": fit["loglik"], "status": fit["status"]})
+
+    return gather(arrays, S).mapInPandas(run, "series_id bigint, ts date, y double, state array<double>, state_var array<double>, "
+                                              "std_resid double, params array<double>, loglik double, status string")
