@@ -61,3 +61,15 @@ def test_later_releases_never_change_a_nowcast(data):
     plain, later = (nowcast_year(ReleaseHistory(*(np.array(c) for c in zip(*r))), 1972, 5) for r in (rows, revised))
     assert len(plain) == 12 and [r[:9] for r in plain[:6]] == [r[:9] for r in later[:6]]
     assert [r[8] for r in plain[6:]] != [r[8] for r in later[6:]] and all(np.isclose(r[10], r[9] - r[8]) for r in plain)
+
+
+def test_joint_likelihoods_equal_single_ones():
+    rng = np.random.default_rng(6)
+    ends, loads, noise = np.array([48, 36]), np.array([[0.8, -0.5], [1.1, 0.4]]), np.array([[0.5, 0.7], [1.0, 0.3], [0.2, 0.9]])
+    panels = np.full((3, 48, 2), np.nan)
+    for k, end in enumerate(ends):
+        panels[:2, :end, k] = rng.normal(size=(2, end))
+        panels[2, 2:end:3, k] = rng.normal(size=end // 3)
+        panels[0, 5:9, k] = np.nan
+    alone = [factor.loglik(panels[:2, :end, k], panels[2, :end, k], loads[:, k], noise[:, k]) for k, end in enumerate(ends)]
+    np.testing.assert_allclose(factor.logliks(*factor.joint_terms(panels[:2], panels[2], ends), ends, loads, noise), alone, rtol=1e-10)

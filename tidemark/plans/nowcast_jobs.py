@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.factor import expected_factor, fit_factor
+from tidemark.functions.factor import expected_factor, fit_factor_many, last_known
 from tidemark.functions.periods import utc_day
-from tidemark.operators.series_map import spread
+from tidemark.operators.series_map import gather
 from tidemark.sources.panel import usable
 from tidemark.sources.tables import read_table
 
@@ -51,32 +51,37 @@ def _centred(known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def nowcast_year(history: ReleaseHistory, year: int, least: int) -> list[tuple]:
     """Nowcasts at the twelve month ends of a year, with parameters from what was known as it began."""
-    final, fit_month, rows, fit = history.known()[2], (year - 1970) * 12 - 1, [], None
-    fitted = False
-    for month in range(fit_month + 1, fit_month + 13):
-        last = month - month % 3 + 2
-        at = last - history.first
-        if not 2 <= at < history.size or np.isnan(final[at]):
-            continue
-        known = history.known(month)
-        if (~np.isnan(known[2])).sum() < least:
-            continue
-        if not fitted:
-            fitted = True
-            before, _ = _centred(history.known(fit_month))
-            try:
-                fit = fit_factor(before[:2], before[2])
-            except (ValueError, OverflowError, ZeroDivisionError, np.linalg.LinAlgError):
-                fit = None
-        values = [None] * 6
+    return nowcast_years([(history, year)], least)[0]
+
+
+def nowcast_years(wanted: list[tuple[ReleaseHistory, int]], least: int) -> list[list[tuple]]:
+    """:func:`nowcast_year` of many histories and years, whose models are fitted side by side."""
+    due, before = [], []
+    for history, year in wanted:
+        final, fit_month = history.known()[2], (year - 1970) * 12 - 1
+        ends = [(month, month - month % 3 + 2 - history.first) for month in range(fit_month + 1, fit_month + 13)]
+        months = [(month, at, history.known(month)) for month, at in ends if 2 <= at < history.size and not np.isnan(final[at])]
+        months = [(month, at, known) for month, at, known in months if (~np.isnan(known[2])).sum() >= least]
+        due.append([(month, at, known, float(final[at])) for month, at, known in months])
+        if months:
+            before.append(_centred(history.known(fit_month))[0])
+    fits = iter(fit_factor_many([(known[:2], known[2]) for known in before]))
+    return [_nowcasts(year, months, next(fits)) if months else [] for (_, year), months in zip(wanted, due)]
+
+
+def _nowcasts(year: int, months: list[tuple], fit: tuple[np.ndarray, np.ndarray] | None) -> list[tuple]:
+    rows = []
+    for month, at, known, actual in months:
+        last, values = month - month % 3 + 2, [None] * 6
         if fit:
-            centred, means = _centred(known)
-            factor = expected_factor(centred[:2], centred[2], *fit)
             # A quarter that is already out needs no estimate.
-            nowcast = known[2, at] if not np.isnan(known[2, at]) else factor[at - 2:at + 1].mean() + means[2]
+            nowcast = known[2, at]
+            if np.isnan(nowcast):
+                centred, means = _centred(known)
+                end = max(at, last_known(centred[:2], centred[2])) + 1
+                nowcast = expected_factor(centred[:2, :end], centred[2, :end], *fit)[at - 2:at + 1].mean() + means[2]
             values = [*map(float, fit[0]), *map(float, fit[1]), float(nowcast)]
-        actual = float(final[at])
-        rows.append((month_end(month), date(1970 + last // 12, last % 12 - 1, 1), month_end(fit_month), *values, actual,
+        rows.append((month_end(month), date(1970 + last // 12, last % 12 - 1, 1), month_end((year - 1970) * 12 - 1), *values, actual,
                      None if values[5] is None else actual - values[5]))
     return rows
 
@@ -84,8 +89,8 @@ def nowcast_year(history: ReleaseHistory, year: int, least: int) -> list[tuple]:
 def realtime_nowcast(spark: SparkSession, root: str, least: int = 40) -> DataFrame:
     """Each region's GDP growth nowcast at every month end from the figures released by then, and its error once GDP is out.
 
-    A region's release history, bounded by the calendar, goes to one task per year: it fits the factor model on what was known
-    before the year and nowcasts at each of its month ends. Failed fits leave nulls.
+    A region's release history, bounded by the calendar, goes to one task. For every year the factor model is fitted on what was known
+    before it, for many regions and years side by side, and nowcasts are made at each of its month ends. Failed fits leave nulls.
     """
     series = read_table(spark, root, "series").where(F.col("concept").isin(CONCEPTS)).select("series_id", "region_code", "concept")
     month = F.expr("(year(ts) - 1970) * 12 + month(ts) - 1")
@@ -97,17 +102,20 @@ def realtime_nowcast(spark: SparkSession, root: str, least: int = 40) -> DataFra
                                 (month + F.when(F.col("concept") == "gdp_real", 2).otherwise(0)).alias("month"), "value",
                                 known_from.alias("known_from")).alias("row"))
     histories = rows.groupBy("region_code").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    years = histories.select("region_code", *[F.col("rows")[c].alias(c) for c in ("concept", "month", "value", "known_from")]).withColumn(
-        "year", F.explode(F.expr("sequence(1970 + cast(floor(array_min(month) / 12) as int), 1970 + cast(floor(array_max(month) / 12) as int))")))
+    columns = ["concept", "month", "value", "known_from"]
 
     def run(batches):
         for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
-                history = ReleaseHistory(*(np.asarray(c) for c in (r.concept, r.month, r.value, r.known_from)))
-                out += [(r.region_code, *row) for row in nowcast_year(history, r.year, least)]
-            yield pd.DataFrame(out, columns=NAMES).astype({name: float for name in NAMES[4:]})
-
-    return spread(years, ["region_code", "year"]).mapInPandas(
+            for first in range(0, len(batch), 20):  # some regions at a time, because each has decades of monthly panels
+                regions, wanted = [], []
+                for region, *arrays in batch.iloc[first:first + 20][["region_code", *columns]].itertuples(index=False, name=None):
+                    history = ReleaseHistory(*(np.asarray(c) for c in arrays))
+                    years = range(1970 + int(arrays[1].min()) // 12, 1971 + int(arrays[1].max()) // 12)
+                    regions += [region] * len(years)
+                    wanted += [(history, year) for year in years]
+                out = [(region, *row) for region, rows in zip(regions, nowcast_years(wanted, least)) for row in rows]
+                yield pd.DataFrame(out, columns=NAMES).astype({name: float for name in NAMES[4:]})
+
+    return gather(histories.select("region_code", *[F.col("rows")[c].alias(c) for c in columns]), ["region_code"]).mapInPandas(
         run, "region_code string, vintage date, quarter date, fit_vintage date, lambda_ip double, lambda_ur double, s2_ip double, "
              "s2_ur double, s2_gdp double, nowcast double, actual double, error double")
