@@ -120,6 +120,17 @@ def test_smoothing_search_reaches_the_lowest_criterion():
         assert aicc(squares, model.parameters, 80) < aicc(lowest, model.parameters, 80) + 0.1
 
 
+def test_smoothing_fits_side_by_side_equal_single_ones():
+    rng = np.random.default_rng(7)
+    series = [np.cumsum(rng.normal(size=n)) + np.tile([1.0, -2.0, 0.5, 0.5], n)[:n] for n in (60, 95, 41, 80)]
+    for trend, m in (("N", 0), ("Ad", 0), ("A", 4)):
+        model = SmoothingModel(trend, m)
+        for y, (point, squares, mean) in zip(series, model.fit_many(series, 5)):
+            alone, ahead = model.forecast(y, model.fit(y), 5)
+            assert np.isclose(squares, alone) and np.isclose(squares, (model.residuals(y, point[None]) ** 2).sum())
+            assert np.allclose(mean, ahead, atol=1e-4)
+
+
 def test_chosen_forms_fit_the_series(spark):
     rng = np.random.default_rng(6)
     t, day = np.arange(120), dt.date(2020, 10, 1)
