@@ -60,6 +60,16 @@ def test_regime_fits_side_by_side_equal_single_fits():
         np.testing.assert_allclose([fit[name] for name in names], [alone[name] for name in names], rtol=1e-4, atol=1e-5)
 
 
+def test_arma_fits_side_by_side_are_no_worse_than_single_ones():
+    series = _series()
+    for p, q in ((1, 0), (0, 2), (1, 1), (2, 2)):
+        for x, fit in zip(series, A.fit_arma_many(series, p, q)):
+            alone = A.fit_arma(x, p, q)
+            assert fit["status"] == "ok" and fit["n"] == len(x)
+            assert alone["status"] != "ok" or fit["loglik"] > alone["loglik"] - 1e-6
+            np.testing.assert_allclose(fit["loglik"], A.concentrated_loglik(x - fit["mu"], fit["phi"], fit["theta"])[0], rtol=1e-8)
+
+
 def test_seasonal_arima_fits_side_by_side_are_at_their_peak():
     rng = np.random.default_rng(8)
     series = []
