@@ -4,6 +4,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from tidemark.operators import transforms
 from tidemark.operators import intraday, regression, returns, transforms
 from tidemark.sources import panel as src
 
@@ -162,3 +163,13 @@ def test_benchmark_forecasts_match_pandas(spark, data_dir):
         drift, actual = want[(r.series_id, idx[r.origin], r.h)]
         assert abs(r.drift - drift) < 1e-9
         assert (actual is None and np.isnan(r.actual)) or abs(r.actual - actual) < 1e-9
+
+
+def test_longest_run_takes_one_sort_and_the_latest_of_equal_runs(spark):
+    rows = [(1, i, 1.0) for i in (1, 2, 3, 5, 6, 7, 9)] + [(2, i, 1.0 if i != 3 else None) for i in range(1, 7)] + [(3, 1, -1.0), (3, 2, 1.0)]
+    df = spark.createDataFrame(rows, "series_id long, pidx long, value double")
+    run = transforms.longest_run(transforms.all_positive(df), "value")
+    got = [tuple(r) for r in run.select("series_id", "pidx", "pos", "run_len").orderBy("series_id", "pidx").collect()]
+    assert got == [(1, 5, 1, 3), (1, 6, 2, 3), (1, 7, 3, 3), (2, 4, 1, 3), (2, 5, 2, 3), (2, 6, 3, 3)]
+    assert run._jdf.queryExecution().sparkPlan().toString().count("Window") > 1
+    assert run._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
