@@ -51,6 +51,13 @@ def test_holt_winters_fits_side_by_side_equal_single_searches():
         np.testing.assert_allclose(fit["sse"], least, rtol=1e-9)
 
 
+def test_holt_winters_searches_end_with_few_values(monkeypatch):
+    series, asked, together = [np.cumsum(y) + 5 * np.sin(np.arange(len(y)) * np.pi / 2) for y in _series((60, 90, 75))], [], sm.together
+    monkeypatch.setattr(sm, "together", lambda searches, f: together(searches, lambda owners, points: (asked.append(len(points)), f(owners, points))[1]))
+    sm.fit_holt_winters_many(series, 4)
+    assert sum(asked) < 2700
+
+
 def test_regime_fits_side_by_side_equal_single_fits():
     series = [np.where(np.arange(len(y)) % 40 < 30, 4.0, -2.0) + y for y in _series((60, 90, 75))]
     for y, fit in zip(series, ss.fit_ms_ar2_many(series, starts=2)):

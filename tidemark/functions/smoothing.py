@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 
-from tidemark.functions.searches import by_length, in_parts, nelder_mead_search, together
+from tidemark.functions.searches import by_length, in_parts, polished_search, together
 
 
 def _sig(u: float, lo: float = 0.0, hi: float = 1.0) -> float:
@@ -65,9 +65,11 @@ def _least_squares(series: list[np.ndarray], start: np.ndarray, max_iter: int, e
             rows = n[owners].max()
             e = errors(y[:rows, owners], points.T)
             e[np.arange(rows)[:, None] >= n[owners]] = 0.0
-            return np.einsum("tk,tk->k", e, e)
+            # The logarithm makes the searches' tolerances relative; below rounding error every fit is equally perfect.
+            return n[owners] / 2 * np.log(np.maximum(np.einsum("tk,tk->k", e, e), least[owners]))
 
-        searches = [nelder_mead_search(start, step=0.5, tol=1e-10, max_iter=max_iter, restarts=2) for _ in group]
+        least = 1e-26 * np.einsum("tk,tk->k", y, y) + 1e-300
+        searches = [polished_search(start, step=0.5, max_iter=max_iter, restarts=2) for _ in group]
         for i, (u, _) in zip(group, together(searches, in_parts(squares, len(y), 2_000_000))):
             out[i] = u
     return out
