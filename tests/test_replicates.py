@@ -16,6 +16,18 @@ def test_every_chunk_of_replicates_leaves_the_task_alone(spark, monkeypatch):
     assert [len(f) for f in frames] == [2 * 4 * 9] * 4
 
 
+def test_fitted_responses_leave_the_task_in_small_lots(spark, monkeypatch):
+    """However many regions a task has, it must not hold the responses of all."""
+    caught = {}
+    monkeypatch.setattr(type(spark.range(0)), "mapInPandas", lambda self, fn, schema: caught.setdefault("fn", fn))
+    system_jobs._point_irfs(spark.range(0), H=3, p_col=None, p=1)
+    rng = np.random.default_rng(0)
+    batch = pd.DataFrame([{"region_code": str(r), **{v: rng.normal(size=40) for v in system_jobs.VARS}} for r in range(250)])
+    frames = list(caught["fn"](iter([batch])))
+    assert [len(f) for f in frames] == [100 * 4 * 9, 100 * 4 * 9, 50 * 4 * 9]
+    assert list(pd.concat(frames)["region_code"].unique()) == list(batch["region_code"])
+
+
 def test_replicate_rows_follow_the_array():
     irfs = np.arange(2 * 3 * 4.0).reshape(2, 3, 2, 2)
     rows = system_jobs.replicate_rows("A", irfs, ["x", "y"])
