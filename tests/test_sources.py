@@ -33,3 +33,19 @@ def test_read_series_files_and_merge(spark):
     got = {(r.series, str(r.ts)): r.value for r in files.merge_extracts([a, b]).collect()}
     assert got == {("CLAIMS", "2020-01-04"): 210000.0, ("CLAIMS", "2020-01-11"): None,
                    ("CLAIMS", "2020-01-18"): 220000.0}
+
+
+def test_series_files_are_opened_once(spark):
+    # made-up files: other line ends, blank lines, and one file without a header
+    d = tempfile.mkdtemp(prefix="extracts-")
+    for name, text in (("a.csv", "Date,CLAIMS\r\n2020-01-04,210000\r\n\r\n2020-01-11,.\r\n"), ("b.csv", "date, GDP\n2020-01-01,1.5"), ("c.csv", "2020-01-01,7\n")):
+        with open(os.path.join(d, name), "w", newline="") as fh:
+            fh.write(text)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    got = files.read_series_files(spark, d)
+    assert spark.conf.get(setting) == before
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Join" not in plan
+    assert sorted((r.series, str(r.ts), r.value) for r in got.collect()) == [
+        ("CLAIMS", "2020-01-04", 210000.0), ("CLAIMS", "2020-01-11", None), ("GDP", "2020-01-01", 1.5)]

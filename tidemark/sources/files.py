@@ -1,28 +1,46 @@
 """Series files: two-column ``date,<ID>`` text files, one series per file.
 
 Published macro series commonly arrive as one small CSV per series whose
-header names the series. Reading them as text keeps each file's header
-next to its rows (through the file path in the scan metadata), so a whole
-folder of files with different headers becomes one long panel in a single
-scan and one join on the file path.
+header names the series. Reading each file as one text keeps its header
+next to its rows, so a whole folder of files with different headers becomes
+one long panel in a single scan, without a join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
+@contextmanager
+def listing_in_lots(spark: SparkSession) -> Iterator[None]:
+    """Let Spark list many folders with about three tasks per core. By default each folder gets its own task, which takes far longer than the listing."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(3 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_series_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Long panel ``(series, ts, value)`` from ``date,<ID>`` files; a non-numeric value (such as ".") is null."""
-    raw = spark.read.schema("value string").text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
-    parts = F.split(F.col("line"), ",", 2)
-    lines = raw.select("file", F.trim(parts.getItem(0)).alias("a"), F.trim(parts.getItem(1)).alias("b"))
-    heads = lines.filter(F.lower(F.col("a")) == "date").select("file", F.col("b").alias("series"))
-    data = lines.filter((F.lower(F.col("a")) != "date") & (F.col("a") != "")).select(
-        "file", F.to_date("a").alias("ts"), F.col("b").try_cast("double").alias("value"))
-    return data.join(heads, "file").select("series", "ts", "value")
+    """Long panel ``(series, ts, value)`` from ``date,<ID>`` files; a non-numeric value (such as ".") is null.
+
+    Each file is opened once and read whole: a series is short, as its span is fixed.
+    """
+    with listing_in_lots(spark):
+        raw = spark.read.schema("value string").text(paths, wholetext=True)
+    head = F.regexp_substr("value", F.lit(r"(?im)^ *date *,[^\r\n]*"))
+    lines = raw.select(F.trim(F.split(head, ",", 2).getItem(1)).alias("series"), F.explode(F.split("value", r"\r\n|\r|\n")).alias("line"))
+    parts = F.split("line", ",", 2)
+    data = lines.select("series", F.trim(parts.getItem(0)).alias("a"), F.trim(F.get(parts, F.lit(1))).alias("b"))
+    return data.filter(F.col("series").isNotNull() & (F.lower("a") != "date") & (F.col("a") != "")).select(
+        "series", F.to_date("a").alias("ts"), F.col("b").try_cast("double").alias("value"))
 
 
 def merge_extracts(parts: list[DataFrame], keys=("series", "ts")) -> DataFrame:
