@@ -49,3 +49,14 @@ def test_series_files_are_opened_once(spark):
     assert plan.count("FileScan text") == 1 and "Join" not in plan
     assert sorted((r.series, str(r.ts), r.value) for r in got.collect()) == [
         ("CLAIMS", "2020-01-04", 210000.0), ("CLAIMS", "2020-01-11", None), ("GDP", "2020-01-01", 1.5)]
+
+
+def test_headers_are_read_once_per_file(spark, tmp_path):
+    # made-up files: an empty one, one without a name, a header below a row, and a date that comes twice
+    for name, text in (("a.csv", ""), ("b.csv", "date\n2020-01-01,1\n"), ("c.csv", "2020-01-01,2\n Date ,CPI\n,3\n2020-02-01\n"), ("d.csv", "date,GDP\n2020-01-01,4\n2020-01-01,4\n")):
+        (tmp_path / name).write_text(text)
+    got = files.read_series_files(spark, str(tmp_path))
+    per_line, _, per_file = got._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    assert "regexp" in per_file and "regexp" not in per_line
+    assert sorted((r.series, str(r.ts), r.value) for r in got.collect()) == [
+        ("CPI", "2020-01-01", 2.0), ("CPI", "2020-02-01", None), ("GDP", "2020-01-01", 4.0), ("GDP", "2020-01-01", 4.0)]

@@ -36,7 +36,9 @@ def read_series_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     with listing_in_lots(spark):
         raw = spark.read.schema("value string").text(paths, wholetext=True)
     head = F.regexp_substr("value", F.lit(r"(?im)^ *date *,[^\r\n]*"))
-    lines = raw.select(F.trim(F.split(head, ",", 2).getItem(1)).alias("series"), F.explode(F.split("value", r"\r\n|\r|\n")).alias("line"))
+    # The name comes in a step of its own: beside the explode, Spark would search the whole text again for every line.
+    named = raw.select(F.trim(F.split(head, ",", 2).getItem(1)).alias("series"), "value")
+    lines = named.select("series", F.explode(F.split("value", r"\r\n|\r|\n")).alias("line"))
     parts = F.split("line", ",", 2)
     data = lines.select("series", F.trim(parts.getItem(0)).alias("a"), F.trim(F.get(parts, F.lit(1))).alias("b"))
     return data.filter(F.col("series").isNotNull() & (F.lower("a") != "date") & (F.col("a") != "")).select(
