@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import transforms
 from tidemark.operators import intraday, regression, returns, transforms
+from tidemark.plans import market_jobs
 from tidemark.sources import panel as src
 
 D = dt.date
@@ -99,6 +100,33 @@ def test_clean_trades_quarantine_reasons(spark):
     assert sorted(r.tick_id for r in intraday.clean_trades(ticks).collect()) == [1, 5]
 
 
+def test_clean_ticks_classifies_each_trade_once(spark, tmp_path, monkeypatch):
+    # made-up trades: two rows without a key, one without instrument, one without size and venue, a repeat, a tenfold print
+    t0 = TS(2024, 1, 2, 15, 0)
+    rows = [(1, 0, t0, 100.0, 10, "A", None, t0), (1, 0, t0, 100.0, 10, "A", None, t0), (2, 0, t0, 1000.0, 5, "A", None, t0),
+            (3, 0, t0, 99.0, None, None, "T", t0), (4, None, t0, 98.0, 5, "A", None, t0), (None, 0, t0, 97.0, 5, "A", None, t0),
+            (None, 0, t0, 97.0, 5, "A", None, t0), (5, 0, t0, float("nan"), 5, "A", "X", t0)]
+    schema = "tick_id long, instrument_id long, ts timestamp, price double, size int, venue string, cond string, received_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "ticks.parquet"))
+    classify, classified = intraday.classify_ticks, spark.sparkContext.accumulator(0)
+
+    def counted(ticks):
+        def count(batches):
+            for batch in batches:
+                classified.add(batch.num_rows)
+                yield batch
+        tagged = classify(ticks)
+        return tagged.mapInArrow(count, tagged.schema)
+
+    monkeypatch.setattr(intraday, "classify_ticks", counted)
+    clean = market_jobs.clean_ticks(spark, str(tmp_path), str(tmp_path / "out"))
+    assert classified.value == len(rows)
+    assert sorted((r.tick_id or 0, r.instrument_id, r.price, r.size, r.venue, r.cond) for r in clean.collect()) == [
+        (0, 0, 97.0, 5, "A", None), (1, 0, 100.0, 10, "A", None), (3, 0, 99.0, None, None, "T"), (4, None, 98.0, 5, "A", None)]
+    rejected = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    assert sorted((r.tick_id or 0, r.reason) for r in rejected.collect()) == [(0, "repeat"), (1, "repeat"), (2, "bad_print"), (5, "cancelled")]
+
+
 def test_bars_open_close_ties(spark):
     t0 = TS(2024, 1, 2, 15, 1)
     rows = [(2, 0, t0, 10.0, 1), (1, 0, t0, 11.0, 2), (3, 0, TS(2024, 1, 2, 15, 4), 12.0, 3)]

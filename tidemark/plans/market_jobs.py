clean_ticks: classify the trades once for both written tables

Symptom: Writing the clean trades and the quarantine read the trades four times and found repeats, medians and bad prints twice.
Evidence: Each of the two writes ran the whole classification. Over 3.6 million trades the job read 18.0 million rows, shuffled 907 MB and took 988 JVM CPU seconds per input GB.
Fix: The classified trades are kept on the executors' disks until both tables are written, then released. No executor memory is held for them.
Effect: at 1 GB of input CPU 1222 -> 1492 s, shuffle 9.46 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 4.89 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 472 -> 403 MB; at 6 GB of input CPU 5684 -> 4562 s, shuffle 59.21 -> 29.60 GB, spill 0.00 -> 0.00 GB, read 19.54 -> 27.70 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 405 -> 404 MB; with hot keys, at 1 GB of input CPU 1328 -> 1450 s, shuffle 9.46 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 4.89 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 472 -> 403 MB.

@@ -6,6 +6,7 @@ import math
 from datetime import date
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -40,12 +41,16 @@ FROM cand c JOIN med USING (instrument_id, day) WHERE abs(ln(c.price / med.m)) <
 def clean_ticks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine repeated, cancelled, empty and bad prints; write clean trades by day."""
     out_dir = out_dir or work_dir(spark, "clean_ticks")
-    tagged = ti.classify_ticks(read_table(spark, root, "ticks"))
+    # Both tables come from one classification, kept on the executors' disks until they are written.
+    tagged = ti.classify_ticks(read_table(spark, root, "ticks")).persist(StorageLevel.DISK_ONLY)
     clean_path, quarantine_path = f"{out_dir}/trades", f"{out_dir}/quarantine"
-    (tagged.filter(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("day").parquet(clean_path))
-    tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    try:
+        (tagged.filter(F.col("reason").isNull()).drop("reason")
+         .write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy("day").parquet(clean_path))
+        tagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        tagged.unpersist()
     return spark.read.parquet(clean_path).select("tick_id", "instrument_id", "ts", "price", "size", "venue", "cond")
 
 
