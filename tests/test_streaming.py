@@ -1,8 +1,10 @@
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tidemark.functions.kernels import local_level_filter
@@ -11,6 +13,7 @@ from tidemark.plans import macro_jobs, market_jobs, stream_jobs
 from tidemark.plans.common import growth_run, panel
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming.changelog import current_view, read_changelog, run_to_changelog
+from tidemark.streaming.keyed import _PagedFilter
 from tidemark.streaming.realized import DailyRealizedVariance
 from tidemark.streaming.sources import stream_path
 
@@ -199,3 +202,54 @@ def test_ses_stream_matches_batch_growth_and_recursion(spark, data_dir):
         for v in g["x"]:
             level.append(v if not level else level[-1] + 0.3 * (v - level[-1]))
         assert np.allclose(got.loc[got["series_id"] == sid, "level"].to_numpy(), level)
+
+
+class _CountedState:
+    """Map and value state in memory, with the number of reads."""
+
+    def __init__(self):
+        self.held, self.reads = {}, 0
+
+    def getMapState(self, name, keys, values):
+        return self
+
+    def getValueState(self, name, schema):
+        return SimpleNamespace(exists=lambda: "span" in self.held, get=lambda: self.held["span"], update=lambda span: self.held.update(span=span))
+
+    def containsKey(self, key):
+        self.reads += 1
+        return key in self.held
+
+    def getValue(self, key):
+        self.reads += 1
+        return self.held[key]
+
+    def updateValue(self, key, value):
+        self.held[key] = value
+
+
+def test_filter_reads_each_stored_page_once():
+    # made-up months from before 1970 on, with two years missing, a repeated row and a month whose release number is null
+    months = [m for m in range(-30, 60) if not 6 <= m < 30]
+    rows = pd.DataFrame({"period": months, "released_at": 1, "release": 1.0, "value": [100.0 + (7 * m) % 11 for m in months]})
+    rows.loc[3, "release"] = None
+    rows = pd.concat([rows, rows[5:6]], ignore_index=True)
+
+    def run(*parts):
+        state, current = _CountedState(), {}
+        levels = _PagedFilter("series_id", ["period", "x", "level", "run", "positive"], stream_jobs.ses_step(), (float("nan"),) * 4, 12)
+        levels.init(state)
+        reads = []
+        for part in parts:
+            before = state.reads
+            for out in levels.handleInputRows((1,), iter([part]), None):
+                current.update({r.period: repr(tuple(r)) for r in out.itertuples(index=False)})
+            reads.append(state.reads - before)
+        return current, reads
+
+    whole, reads = run(rows)
+    assert len(whole) == len(months) and reads == [0]
+    assert run(rows[::2], rows[1::2])[0] == whole
+    # The same value released again: its page is read once (is it there, what does it hold) and nothing is computed.
+    again, reads = run(rows, rows[-1:].assign(released_at=2))
+    assert again == whole and reads == [0, 2]

stream_ses_level: ask the state store for each page of a series once

Symptom: Smoothing the growth of newly read series took most of its time in Python, and much of that in calls to the state store.
Evidence: For every page the filter asked the store twice whether it exists, also for a series that had nothing stored yet. Over 1.18 million releases the job took 1221 Python CPU seconds per input GB, and the stage with the filter ran for 49 s in all tasks.
Fix: The filter asks only for pages within the span stored so far, and keeps what it has read of a page until it writes it. The format of stored state is unchanged, so existing stores go on.
Effect: at 1 GB of input CPU 1156 -> 796 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4461 -> 2808 s, shuffle 6.96 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1026 -> 796 s, shuffle 1.14 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -36,8 +36,9 @@ class _PagedFilter(StatefulProcessor):
         self.pages = handle.getMapState("pages", "page int", "rows binary, carry binary")
         self.span = handle.getValueState("span", "first int, last int")
 
-    def _load(self, page: int) -> tuple[np.ndarray, bytes | None]:
-        if not self.pages.containsKey((page,)):
+    def _load(self, page: int, stored: range) -> tuple[np.ndarray, bytes | None]:
+        """The rows of a page and what it carried out. Outside the span stored so far there is no page to ask for."""
+        if page not in stored or not self.pages.containsKey((page,)):
             return np.zeros((0, 4)), None
         rows, carry = self.pages.getValue((page,))
         return np.frombuffer(rows).reshape(-1, 4), carry
@@ -48,34 +49,38 @@ class _PagedFilter(StatefulProcessor):
                 return tuple(np.frombuffer(self.pages.getValue((before,))[1]))
         return self.start
 
-    def _merge(self, new: np.ndarray) -> tuple[dict[int, np.ndarray], dict[int, int]]:
-        """The touched pages with their new rows, and the first changed period of each that has one."""
+    def _merge(self, new: np.ndarray, stored: range) -> tuple[dict[int, tuple[np.ndarray, bytes | None]], dict[int, int]]:
+        """The touched pages with their new rows and what they carried out before, and the first changed period of each that has one."""
         touched, changed = {}, {}
         page_of = (new[:, 0] // self.size).astype(int)
         for page in np.unique(page_of).tolist():
-            held, _ = self._load(page)
-            touched[page] = _latest(np.concatenate([held, new[page_of == page]]))
+            held, carry = self._load(page, stored)
+            rows = new[page_of == page]
+            if len(held):
+                rows = _latest(np.concatenate([held, rows]))
+            touched[page] = rows, carry
             values = dict(held[:, [0, 3]].tolist())
-            differs = [int(period) for period, value in touched[page][:, [0, 3]].tolist() if values.get(period) != value]
+            differs = [int(period) for period, value in rows[:, [0, 3]].tolist() if values.get(period) != value]
             if differs:
                 changed[page] = differs[0]
         return touched, changed
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        touched, changed = self._merge(_latest(np.concatenate([batch[_COLUMNS].to_numpy(dtype=float) for batch in rows])))
-        first, last = self.span.get() if self.span.exists() else (min(touched), max(touched))
-        first, last = min(first, *touched), max(last, *touched)
+        first, last = self.span.get() if self.span.exists() else (0, -1)
+        stored = range(first, last + 1)
+        touched, changed = self._merge(_latest(np.concatenate([batch[_COLUMNS].to_numpy(dtype=float) for batch in rows])), stored)
+        first, last = min([*stored[:1], *touched]), max([*stored[-1:], *touched])
         self.span.update((first, last))
         for page in touched.keys() - changed.keys():
             # A newer release of the same value: nothing to recompute.
-            self.pages.updateValue((page,), (touched[page].tobytes(), self._load(page)[1]))
+            held, carry = touched[page]
+            self.pages.updateValue((page,), (held.tobytes(), carry))
         results = {}
         while changed:
             page = min(changed)
             since, carry = changed[page], self._carried_into(page, first)
             while page <= last:
-                held, before = self._load(page)
-                held = touched.get(page, held)
+                held, before = touched[page] if page in touched else self._load(page, stored)
                 for period, _, _, value in held.tolist():
                     carry, settled = self.step(carry, int(period), value)
                     if period >= since:
